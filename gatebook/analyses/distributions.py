@@ -91,14 +91,18 @@ def party_size_histogram(
 
 
 def measure_histograms(
-    visits: DataFrame, convention: Convention = STANDARD, duration_bins: Bins = DURATION_BINS
+    visits: DataFrame,
+    convention: Convention = STANDARD,
+    duration_bins: Bins = DURATION_BINS,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
-    """The three histograms above from one pass, which parses each time once, by ``measure``."""
+    """The three histograms above by ``measure``, from one pass that parses each time once."""
     bins = {"lateness": LATENESS_BINS, "duration": duration_bins, "party_size": PARTY_SIZE_BINS}
-    measures = minute_measures(convention).items()
-    return histograms(
-        visits, {name: (value, closed_by(bins[name], convention)) for name, value in measures}
-    )
+    measures = {
+        name: (value, closed_by(bins[name], convention))
+        for name, value in minute_measures(convention).items()
+    }
+    return histograms(visits, measures, groups)
 
 
 def party_size_per_appointment(visits: DataFrame, bins: Bins = PARTY_SIZE_BINS) -> DataFrame:

@@ -18,7 +18,7 @@ from gatebook.operators.graph.bipartite import (
 )
 from gatebook.operators.graph.communities import find_communities
 from gatebook.operators.graph.components import connected_components
-from gatebook.operators.joins import hot_keys, skew_join
+from gatebook.operators.joins import HotKeys, skew_join
 from gatebook.operators.overlap import overlapping_sets
 from gatebook.operators.rows import union_by_position
 from gatebook.schema import VISITEE, VISITOR
@@ -103,7 +103,7 @@ class VisitNetwork:
 
     def influence(self, iterations: int = 20, damping: float = 0.85) -> DataFrame:
         """Each person's ``strength`` in rows, and their weighted PageRank ``score``."""
-        rank = 1 - damping + F.col("gain") * F.col("strength")
+        rank = 1 - damping + F.col("gain") * F.col("strength") if iterations else F.lit(1.0)
         ranked = skew_join(self.people, pagerank_gains(self.graph, iterations, damping), ["node"])
         return ranked.select(*PERSON, "strength", (rank / self.people.count()).alias("score"))
 
@@ -138,6 +138,6 @@ def _people(links: DataFrame, names: tuple[str, ...], *figures: Column) -> DataF
 
 def _with_ids(links: DataFrame, people: DataFrame, names: tuple[str, ...], node: str) -> DataFrame:
     """The links of ``people``, with their id in place of their names."""
-    hubs = hot_keys(people, names, weight="degree")
+    hubs = HotKeys(people, names, weight="degree")
     ids = people.select(*names, node)
     return skew_join(links, ids, names, hot=hubs, null_safe=True).drop(*names)

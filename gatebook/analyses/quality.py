@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.csv_text import header_fields, is_blank, split_fields
 from gatebook.functions.measures import has_visitee, has_visitor
-from gatebook.functions.text import MISSING_WORDS
+from gatebook.functions.text import MISSING_WORDS, fingerprint
 from gatebook.functions.times import gate_time, loose_time, minutes_between, month_of, slash_time
-from gatebook.operators.rows import union_by_name, where_derived
+from gatebook.operators.joins import HotKeys, skew_join
+from gatebook.operators.rows import constant_rows, union_by_name, where_derived
 from gatebook.schema import (
     RECORD_COLUMNS,
     SLASH_TIME_COLUMNS,
@@ -128,10 +129,8 @@ def column_profile(raw: DataFrame) -> DataFrame:
     """
     texts = raw.selectExpr(*(f"string({name}) AS {name}" for name in RECORD_COLUMNS))
     values = texts.unpivot([], list(RECORD_COLUMNS), "column_name", "value")
-    every_column = raw.sparkSession.range(1, numPartitions=1).select(
-        F.explode(F.lit(list(RECORD_COLUMNS))).alias("column_name"), F.lit(0).alias("count")
-    )
-    counts = union_by_name([values.groupBy("column_name", "value").count(), every_column])
+    every_column = constant_rows(raw.sparkSession, "column_name", RECORD_COLUMNS)
+    counts = union_by_name([values.groupBy("column_name", "value").count(), every_column]).fillna(0)
     value, count = F.col("value"), F.col("count")
 
     def rows_where(condition: Column) -> Column:
@@ -149,7 +148,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 def headcount(raw: DataFrame) -> DataFrame:
     """One row: the log's rows beside exact counts of different records, people and appointments."""
-    records = raw.groupBy(*RECORD_COLUMNS).count()
+    records = raw.groupBy(fingerprint(RECORD_COLUMNS).alias("record")).count()
     visitors = (
         raw.where(has_visitor()).groupBy(*VISITOR).agg(F.count(gate_time("toa")).alias("arrivals"))
     )
@@ -171,17 +170,17 @@ def release_coverage(raw: DataFrame, releases: DataFrame) -> DataFrame:
     """Per listed release: its records by the month that they belong to, and how many are new.
 
     A record is new if no release of an earlier month holds an equal one. Copies within a release
-    are merged first, so that comparison sees one row per release at most. The list of releases has
-    one row per month, which is why it can be broadcast.
+    are merged first, so that comparison sees one row per release at most.
     """
     listed = releases.select("release_id", "covers_month")
-    records = raw.groupBy("release_id", *RECORD_COLUMNS).count()
+    records = raw.groupBy(
+        "release_id",
+        fingerprint(RECORD_COLUMNS).alias("record"),
+        month_of(slash_time("appt_start")).alias("month"),
+    ).count()
     covered, month = F.col("covers_month"), F.col("month")
-    dated = records.join(F.broadcast(listed), "release_id").withColumns(
-        {
-            "first_covered": F.min(covered).over(Window.partitionBy(*RECORD_COLUMNS)),
-            "month": month_of(slash_time("appt_start")),
-        }
+    dated = skew_join(records, listed, ["release_id"], hot=HotKeys(raw, ["release_id"])).withColumn(
+        "first_covered", F.min(covered).over(Window.partitionBy("record"))
     )
 
     def rows_where(condition: Column) -> Column:

@@ -43,10 +43,14 @@ def visit_counts(
 
 
 def top_names(
-    visits: DataFrame, names: Sequence[str], k: int = TOP, convention: Convention = STANDARD
+    visits: DataFrame,
+    names: Sequence[str],
+    k: int = TOP,
+    convention: Convention = STANDARD,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """The ``k`` most frequent combinations of any columns."""
-    return top_k(visit_counts(visits, names, convention), names, k)
+    """The ``k`` most frequent combinations of any columns, overall or ``by`` further ones."""
+    return top_k(visit_counts(visits, [*by, *names], convention), names, k, by)
 
 
 def top_visitors(visits: DataFrame, k: int = TOP, convention: Convention = STANDARD) -> DataFrame:

@@ -11,30 +11,42 @@ from pyspark.sql import functions as F
 
 from gatebook.analyses import distributions, rankings
 from gatebook.analyses.distributions import DURATION_BINS
-from gatebook.analyses.rankings import DEFAULT_VISITEE, PAIR_NAMES, TOP
+from gatebook.analyses.rankings import DEFAULT_VISITEE, PAIR_NAMES, TOP, VISITOR_NAMES
 from gatebook.conventions import STANDARD, Convention
 from gatebook.functions.bins import Bins
 from gatebook.operators.ranking import rank_order, top_k_per_group
 from gatebook.operators.rows import check_row_count, constant_rows, replicate, union_by_name
+from gatebook.schema import VISITEE
 from gatebook.workspace import cached, materialize
 
 # The nine columns that the reports read. Select them before caching or storing a table.
 REPORT_COLUMNS = (*PAIR_NAMES, "toa", "appt_start", "appt_end", "total_people")
 MULTIPLIERS = (1, 2, 5, 10, 20)
 
+_RANKINGS = {"top_visitors": VISITOR_NAMES, "top_visitees": VISITEE, "top_pairs": PAIR_NAMES}
+
 
 def suite(
     visits: DataFrame,
     convention: Convention = STANDARD,
     k: int = TOP,
     duration_bins: Bins = DURATION_BINS,
+    groups: DataFrame | None = None,
 ) -> DataFrame:
     """The three rankings and the three histograms, as one query.
 
     The histograms share one pass, so each time is parsed once. The rankings read only names.
+    ``groups`` lists the values of some columns of ``visits``, to get a suite for each of them.
     """
-    tops = _ranking_rows(_main_rankings(visits, convention, k), k)
-    return union_by_name([tops, _histogram_rows(visits, convention, duration_bins)])
+    by = () if groups is None else groups.columns
+    tops = {
+        statistic: rankings.top_names(visits, names, k, convention, by)
+        for statistic, names in _RANKINGS.items()
+    }
+    bins = distributions.measure_histograms(visits, convention, duration_bins, groups).selectExpr(
+        *by, "concat(measure, '_histogram') AS statistic", "bin AS item", "count"
+    )
+    return union_by_name([_ranking_rows(tops, k, by), bins])
 
 
 def full_report(
@@ -43,15 +55,12 @@ def full_report(
     k: int = TOP,
     visitee: str = DEFAULT_VISITEE,
 ) -> DataFrame:
-    """The number of records, four rankings, three summaries and three histograms.
+    """The suite, one visitee's most frequent visitors, three summaries and the number of records.
 
     ``item`` is text here, and a summary's value stands in ``figure``.
     """
-    tops = _main_rankings(visits, convention, k)
-    tops["top_visitors_of"] = rankings.top_visitors_of(visits, visitee, k, convention)
-    counted = union_by_name(
-        [_ranking_rows(tops, k), _histogram_rows(visits, convention, DURATION_BINS)]
-    )
+    guests = {"top_visitors_of": rankings.top_visitors_of(visits, visitee, k, convention)}
+    counted = union_by_name([suite(visits, convention, k), _ranking_rows(guests, k)])
     figures = (
         distributions.measure_stats(visits)
         .withColumn("statistic", F.concat("measure", F.lit("_stats")))
@@ -68,44 +77,36 @@ def scaled_suite(
 ) -> DataFrame:
     """The suite and the row count with every record repeated, once for each ``multiplier``.
 
-    This shows how the statistics cope with growth. The visits are loaded once and cached; the
-    enlarged tables are generated from the cache and checked for their length, but never stored.
+    This shows how the statistics cope with growth. The visits are loaded once and cached. The
+    enlarged tables are generated from the cache and checked for their length, but never stored;
+    they go through the suite side by side, so five sizes take no more shuffles than one.
     """
-    results = []
+    multipliers = list(dict.fromkeys(multipliers))
+    sizes = constant_rows(visits.sparkSession, "multiplier", multipliers)
     with cached(visits.select(*REPORT_COLUMNS)) as loaded:
         records = loaded.count()
-        for multiplier in dict.fromkeys(multipliers):
-            enlarged = replicate(loaded, multiplier)
-            length = enlarged.count()
-            check_row_count(f"replication by {multiplier}", length, multiplier * records)
-            row_count = constant_rows(visits.sparkSession, "count", [length]).withColumns(
-                {"statistic": F.lit("row_count"), "item": F.lit(0)}
-            )
-            result = union_by_name([suite(enlarged, convention), row_count])
-            results.append(result.select(F.lit(multiplier).alias("multiplier"), "*"))
-        return materialize(union_by_name(results), "scaled-suite")
-
-
-def _main_rankings(visits: DataFrame, convention: Convention, k: int) -> dict[str, DataFrame]:
-    return {
-        "top_visitors": rankings.top_visitors(visits, k, convention),
-        "top_visitees": rankings.top_visitees(visits, k, convention),
-        "top_pairs": rankings.top_pairs(visits, k, convention),
-    }
-
-
-def _ranking_rows(tops: Mapping[str, DataFrame], k: int) -> DataFrame:
+        enlarged = union_by_name(
+            replicate(loaded, times).withColumn("multiplier", F.lit(times)) for times in multipliers
+        )
+        lengths = sizes.join(enlarged.groupBy("multiplier").count(), "multiplier", "left")
+        lengths = lengths.fillna(0).selectExpr("*", "'row_count' AS statistic", "0 AS item")
+        result = union_by_name([suite(enlarged, convention, groups=sizes), lengths])
+        result = materialize(result, "scaled-suite")
+    counted = result.where(F.col("statistic") == "row_count").select("multiplier", "count")
+    for times, length in counted.collect():
+        check_row_count(f"replication by {times}", length, times * records)
+    return result
+
+
+def _ranking_rows(tops: Mapping[str, DataFrame], k: int, by: Sequence[str] = ()) -> DataFrame:
     """Number each ranking's rows. Its names break ties in the order of its own columns."""
-    rows = union_by_name(
-        top.select(F.lit(name).alias("statistic"), F.array(*top.columns[:-1]).alias("ties"), "*")
-        for name, top in tops.items()
-    )
-    ties = [F.expr(f"get(ties, {position})") for position in range(len(PAIR_NAMES))]
-    placed = top_k_per_group(rows, ["statistic"], rank_order(ties), k)
-    return placed.selectExpr("statistic", "place AS item", *PAIR_NAMES, "count")
 
+    def tagged(statistic: str, top: DataFrame) -> DataFrame:
+        names = ", ".join(name for name in top.columns if name in PAIR_NAMES)
+        return top.selectExpr("*", f"'{statistic}' AS statistic", f"array({names}) AS ties")
 
-def _histogram_rows(visits: DataFrame, convention: Convention, duration_bins: Bins) -> DataFrame:
-    return distributions.measure_histograms(visits, convention, duration_bins).selectExpr(
-        "concat(measure, '_histogram') AS statistic", "bin AS item", "count"
-    )
+    rows = union_by_name(tagged(*ranking) for ranking in tops.items())
+    ties = [F.expr(f"get(ties, {position})") for position in range(len(PAIR_NAMES))]
+    placed = top_k_per_group(rows, [*by, "statistic"], rank_order(ties), k)
+    names = (name for name in PAIR_NAMES if name in rows.columns)
+    return placed.selectExpr(*by, "statistic", "place AS item", *names, "count")

@@ -89,13 +89,14 @@ def frequent_visitees(
     lanes = keys.groupBy("lane").agg(
         F.expr(f"approx_top_k_accumulate(visitee, {tracked}) AS sketch"), F.count("*").alias("rows")
     )
-    whole = lanes.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total_rows"
+    # Sketches cannot be combined from none, so an empty log must give no group at all.
+    whole = lanes.groupBy(F.lit(True)).agg(
+        F.expr(f"approx_top_k_combine(sketch, {tracked}) AS sketch"),
+        F.sum("rows").alias("total_rows"),
     )
     names = F.from_json("item", visits.select(*VISITEE).schema)
     return (
-        whole.where("total_rows > 0")
-        .selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_rows")
+        whole.selectExpr(f"inline(approx_top_k_estimate(sketch, {reported}))", "total_rows")
         .where(F.col("count") >= F.col("total_rows") * (min_share - error))
         .withColumn("names", names)
         .selectExpr("names.*", "count AS estimate", "total_rows")

@@ -67,14 +67,14 @@ def arrivals_by_weekday_hour(visits: DataFrame) -> DataFrame:
 
 
 def daily_arrivals(visits: DataFrame) -> DataFrame:
-    """``arrived`` per ``appt_day`` without gaps, beside the series' ``first_day`` and ``last_day``."""
+    """``arrived`` per ``appt_day`` without gaps, beside the ``first_day`` and ``last_day``."""
     days = _dated(visits).groupBy(appt_day()).agg(F.count("toa").alias("arrived"))
     days = materialize(days, "days")
     return calendar(days, "appt_day").join(days, "appt_day", "left").fillna({"arrived": 0})
 
 
 def daily_trend(visits: DataFrame) -> DataFrame:
-    """Bookings and arrivals per day, their weekly mean, and the last four weeks' different visitors.
+    """Bookings and arrivals per day, a weekly mean, and the last four weeks' different visitors.
 
     The sliding count of visitors is exact, yet keeps no sets: a visitor's day counts for 28 days
     or until their next one, whichever ends first. Only the totals per day and such a reach, 29 rows
@@ -113,7 +113,7 @@ def daily_trend(visits: DataFrame) -> DataFrame:
 
 
 def peak_occupancy(visits: DataFrame) -> DataFrame:
-    """The most people booked into a building at once, and when, for each day on which some start."""
+    """The most people booked into a building at once, and when, for each day with a start."""
     bookings = where_derived(visits, is_standing_booking())
     busiest = F.min(F.struct(-F.col("in_force"), "instant"))
     return (

@@ -9,7 +9,7 @@ from gatebook.functions.measures import appt_day, has_visitee, has_visitor, is_s
 from gatebook.functions.times import month_of
 from gatebook.operators.graph.components import connected_components
 from gatebook.operators.intervals import new_overlaps, sweep
-from gatebook.operators.joins import join_null_safe, recurring_keys, skew_join
+from gatebook.operators.joins import recurring_keys, skew_join
 from gatebook.operators.rows import union_by_name, where_derived
 from gatebook.operators.spellings import one_edit_links
 from gatebook.schema import VISITEE, VISITOR
@@ -23,15 +23,23 @@ def visitor_profiles(visits: DataFrame) -> DataFrame:
     visitor than the calendar has days.
     """
     named = visits.where(has_visitor())
+    days = named.groupBy(*VISITOR, appt_day()).agg(
+        F.count("*").alias("bookings"),
+        F.count("toa").alias("arrivals"),
+        F.min("appt_start").alias("first_start"),
+        F.max("appt_start").alias("last_start"),
+    )
+    usual = F.min(F.struct(-F.col("count"), F.isnull("visitee_first_name"), *VISITEE))
+    hosts = (
+        named.where(has_visitee())
+        .groupBy(*VISITOR, *VISITEE)
+        .count()
+        .groupBy(*VISITOR)
+        .agg(F.count("*").alias("visitees"), usual.alias("usual"))
+    )
     day_before = F.lag("appt_day").over(Window.partitionBy(*VISITOR).orderBy("appt_day"))
-    history = (
-        named.groupBy(*VISITOR, appt_day())
-        .agg(
-            F.count("*").alias("bookings"),
-            F.count("toa").alias("arrivals"),
-            F.min("appt_start").alias("first_start"),
-            F.max("appt_start").alias("last_start"),
-        )
+    return (
+        union_by_name([days, hosts])
         .withColumn("gap", F.datediff("appt_day", day_before))
         .groupBy(*VISITOR)
         .agg(
@@ -40,25 +48,15 @@ def visitor_profiles(visits: DataFrame) -> DataFrame:
             F.min("first_start").alias("first_start"),
             F.max("last_start").alias("last_start"),
             F.max("gap").alias("longest_gap_days"),
+            F.coalesce(F.max("visitees"), F.lit(0)).alias("visitees"),
+            F.max("usual.visitee_first_name").alias("usual_first_name"),
+            F.max("usual.visitee_last_name").alias("usual_last_name"),
         )
     )
-    usual = F.min(F.struct(-F.col("count"), F.isnull("visitee_first_name"), *VISITEE))
-    hosts = (
-        named.where(has_visitee())
-        .groupBy(*VISITOR, *VISITEE)
-        .count()
-        .groupBy(*VISITOR)
-        .agg(
-            F.count("*").alias("visitees"),
-            usual["visitee_first_name"].alias("usual_first_name"),
-            usual["visitee_last_name"].alias("usual_last_name"),
-        )
-    )
-    return join_null_safe(history, hosts, VISITOR, "left").fillna({"visitees": 0})
 
 
 def visitor_retention(visits: DataFrame) -> DataFrame:
-    """Of the visitors who first came in a month, the number and ``share`` seen in each later one."""
+    """Of those who first came in a month, the number and ``share`` seen in each later one."""
     months = arrivals(visits.where(has_visitor())).select(*VISITOR, month_of("toa").alias("month"))
     cohort_size = F.max("visitors").over(Window.partitionBy("cohort_month"))
     months_later = F.months_between("month", "cohort_month").cast("int")
@@ -78,7 +76,8 @@ def double_booked_visitors(visits: DataFrame) -> DataFrame:
     Pairs are counted, never formed: a sweep over each visitor's bookings gives all their overlaps,
     and a sweep within each of their appointments gives those to take off again.
     """
-    standing = where_derived(visits.where(has_visitor() & F.isnotnull("uin")), is_standing_booking())
+    named = visits.where(has_visitor() & F.isnotnull("uin"))
+    standing = where_derived(named, is_standing_booking())
     bookings = standing.select(*VISITOR, "uin", "appt_start", "appt_end").distinct()
     bookings = materialize(bookings, "bookings")
     returning, bookings = recurring_keys(bookings, VISITOR, "visitor", "bookings")

@@ -107,7 +107,7 @@ def _parser() -> argparse.ArgumentParser:
         return added
 
     report = add("report", _report, folder, top)
-    report.add_argument("--visitee", default=DEFAULT_VISITEE, help="last name for the fourth ranking")
+    report.add_argument("--visitee", default=DEFAULT_VISITEE, help="whose visitors to rank")
     report.add_argument("--preview", type=int, default=20, help="records to show while loading")
     lenient_report = add("lenient-report", _lenient_report, folder, top)
     lenient_report.add_argument("--preview", type=int, default=5, help="records to show first")

@@ -34,8 +34,9 @@ _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 def blank_out(columns: Iterable[str], words: Iterable[str]) -> dict[str, Column]:
     """Replacements for ``withColumns`` that turn each of ``words`` into null."""
-    literals = [F.lit(word) for word in words]
-    return {name: F.when(~F.col(name).isin(literals), F.col(name)) for name in columns}
+    missing = F.lit(list(words))
+    values = {name: F.col(name) for name in columns}
+    return {name: F.when(~F.array_contains(missing, text), text) for name, text in values.items()}
 
 
 def whole_number(text: Column) -> Column:
@@ -48,6 +49,15 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
+def fingerprint(columns: Iterable[str]) -> Column:
+    """32 bytes that are equal exactly when all the columns are, to shuffle instead of a wide row.
+
+    JSON keeps nulls and field boundaries apart, and no collision of SHA-256 is known.
+    """
+    texts = F.expr(f"array({', '.join(f'string(`{name}`)' for name in columns)})")
+    return F.unhex(F.sha2(F.to_json(texts), 256))
+
+
 def clean_name(name: Column | str) -> Column:
     """A name in upper case without outer or repeated spaces; null if nothing is left."""
     return F.nullif(F.upper(F.regexp_replace(F.trim(name), "  +", " ")), F.lit(""))

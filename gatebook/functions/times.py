@@ -8,8 +8,7 @@ avoided on purpose: each passes through that zone and moves times around a clock
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-MINUTES_PER_DAY = 1440
-
+_SECONDS_PER_DAY = 86_400
 _MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 
 # The three text forms of a time. Each captures month, day, year and clock reading.
@@ -43,8 +42,10 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def minutes_between(start: Column, end: Column, wrap_day: bool = False) -> Column:
     """Minutes from ``start`` to ``end`` with their fraction, optionally modulo one day."""
-    minutes = (end - start).cast("decimal(18, 6)").cast("double") / 60
-    return F.pmod(minutes, F.lit(MINUTES_PER_DAY)) if wrap_day else minutes
+    seconds = (end - start).cast("decimal(18, 6)")
+    if wrap_day:
+        seconds = F.pmod(seconds, F.lit(_SECONDS_PER_DAY))
+    return seconds.cast("double") / 60
 
 
 def epoch_seconds(time: Column) -> Column:

@@ -79,7 +79,7 @@ class LatenessModel:
 
     @classmethod
     def fit(cls, visits: DataFrame, tail_pct: int = 2) -> LatenessModel:
-        """Some arrivals are a day off, so the ``tail_pct`` at either end is drawn in to the rest."""
+        """Some arrivals are a day off, so the ``tail_pct`` at either end is clipped."""
         examples = _categorized(timed_arrivals(visits))
         cells = materialize(examples.groupBy(*_FEATURES, "actual_minutes").count(), "cells")
         whole_minutes = cells.groupBy(F.round("actual_minutes").cast("long").alias("value"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.functions.measures import duration_minutes, has_visitee, lead_hours
-from gatebook.operators.joins import hot_keys, skew_join
+from gatebook.operators.joins import HotKeys, skew_join
 from gatebook.schema import VISITEE
 from gatebook.workspace import materialize
 
@@ -31,7 +31,8 @@ class Trait:
     min_spread: float
 
     def scaled(self) -> str:
-        return f"sign({self.name}) * log1p(abs({self.name}))" if self.by_ratio else self.name
+        value = f"double({self.name})"
+        return f"sign({value}) * log1p(abs({value}))" if self.by_ratio else value
 
     def unscaled(self, value: str) -> str:
         return f"sign({value}) * expm1(abs({value}))" if self.by_ratio else value
@@ -79,7 +80,7 @@ def score_appointments(visits: DataFrame, prior_appointments: int = 10) -> DataF
         *(_norm(*pair, prior_appointments) for pair in zip(TRAITS, site, strict=True)),
     )
     norms = materialize(norms, "norms")
-    busy = hot_keys(norms, VISITEE, weight="appointments")
+    busy = HotKeys(norms, VISITEE, weight="appointments")
     return (
         skew_join(appointments, norms, VISITEE, hot=busy, null_safe=True)
         .withColumn("oddest", F.greatest(*(_deviation(trait) for trait in TRAITS)))

@@ -46,7 +46,8 @@ def visitee_segments(
     numbered from the quietest to the busiest.
     """
     traffic = materialize(visitee_traffic(visits, min_rows), "traffic")
-    if traffic.isEmpty():
+    segments = traffic.drop(*VISITEE).distinct().limit(segments).count()
+    if segments < 2:
         return traffic.withColumn("segment", F.lit(0))
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="raw")
     raw = assembler.transform(traffic.withColumn("log_rows", F.ln("row_count")))

@@ -5,7 +5,7 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.operators.joins import hot_keys, skew_join
+from gatebook.operators.joins import HotKeys, skew_join
 from gatebook.operators.rows import union_by_position
 from gatebook.workspace import materialize, scratch_path
 
@@ -25,7 +25,7 @@ class BipartiteGraph:
     def __init__(self, links: DataFrame) -> None:
         self.links = materialize(links, "links")
         ends = self.links.select(F.explode(F.array(LEFT, RIGHT)).alias("node"))
-        self.hubs = hot_keys(ends, ["node"])
+        self.hubs = HotKeys(ends, ["node"])
 
     def attach(self, values: DataFrame, side: str, links: DataFrame | None = None) -> DataFrame:
         """The links whose ``side`` is a ``node`` of ``values``, with that node's other columns."""
@@ -66,8 +66,8 @@ def distances(graph: BipartiteGraph, sources: DataFrame) -> DataFrame:
 def pagerank_gains(graph: BipartiteGraph, iterations: int, damping: float) -> DataFrame:
     """``(node, gain)`` after the given iterations of weighted PageRank, everyone starting at 1.
 
-    The rank of a node's member is ``1 - damping + gain * strength``, where strength is the weight
-    of that member's own links.
+    From the first iteration on, the rank of a node's member is ``1 - damping + gain * strength``,
+    where strength is the weight of that member's own links.
 
     In one iteration each side's new ranks depend only on the other side's old ones. So each step
     here crosses the links in one direction only, carrying two successive iterations, ``newer`` and

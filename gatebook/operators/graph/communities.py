@@ -4,14 +4,12 @@ Modularity is the weight inside communities less the weight expected there from
 alone. That discount keeps a hub from absorbing the graph, as it would under label propagation.
 """
 
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.operators.graph.bipartite import LEFT, RIGHT, BipartiteGraph
-from gatebook.operators.graph.components import contract, relabel
-from gatebook.operators.joins import hot_keys, skew_join
+from gatebook.operators.graph.components import relabel, relabel_ends
+from gatebook.operators.joins import HotKeys, skew_join
 from gatebook.workspace import materialize
 
 
@@ -32,12 +30,12 @@ def find_communities(
     )
     for _ in range(max_passes):
         flows = materialize(flows.groupBy("a", "b").agg(*_sums("sent", "received")), "flows")
-        hubs = hot_keys(flows, ["a"])
+        hubs = HotKeys(flows, ["a"])
         merges = materialize(_merges(flows, hubs, total), "merges")
         rights = materialize(relabel(rights, "community", merges), "communities")
         if (merges.agg(F.sum("gain")).first()[0] or 0) <= tolerance * total:
             break
-        flows = contract(flows, merges, hubs)
+        flows = relabel_ends(flows, merges, hubs)
 
     ends = _labelled_links(graph, _choose(graph, rights, total), rights).selectExpr(
         f"stack(2, {LEFT}, a, {RIGHT}, b) AS (node, community)",
@@ -48,13 +46,14 @@ def find_communities(
     return ends.groupBy("node", "community").agg(share.alias("inside_share"))
 
 
-def _sums(*columns: str) -> list:
+def _sums(*columns: str) -> list[Column]:
     return [F.sum(column).alias(column) for column in columns]
 
 
 def _labelled_links(graph: BipartiteGraph, lefts: DataFrame, rights: DataFrame) -> DataFrame:
     """The links with the community ``a`` of their left node and ``b`` of their right node."""
-    return graph.attach(rights.toDF("node", "b"), RIGHT, graph.attach(lefts.toDF("node", "a"), LEFT))
+    links = graph.attach(lefts.toDF("node", "a"), LEFT)
+    return graph.attach(rights.toDF("node", "b"), RIGHT, links)
 
 
 def _choose(graph: BipartiteGraph, rights: DataFrame, total: int) -> DataFrame:
@@ -68,7 +67,7 @@ def _choose(graph: BipartiteGraph, rights: DataFrame, total: int) -> DataFrame:
     return options.groupBy(LEFT).agg(best).toDF("node", "community")
 
 
-def _merges(flows: DataFrame, hubs: Sequence[int], total: int) -> DataFrame:
+def _merges(flows: DataFrame, hubs: HotKeys, total: int) -> DataFrame:
     """``(node, leader, gain)``: the communities that join their best partner in this pass.
 
     A community moves only to a larger one that stays where it is, so moves form no chains.

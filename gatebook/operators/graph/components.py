@@ -1,11 +1,9 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.operators.joins import hot_keys, skew_join
+from gatebook.operators.joins import HotKeys, skew_join
 from gatebook.workspace import materialize
 
 
@@ -20,9 +18,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     arcs = _simplified(both_ways)
     passes = []
     while not arcs.isEmpty():
-        hubs = hot_keys(arcs, ["a"])
+        hubs = HotKeys(arcs, ["a"])
         leaders = materialize(_leaders(arcs, hubs, seed=len(passes)), "leaders")
-        arcs = _simplified(contract(arcs, leaders, hubs))
+        arcs = _simplified(relabel_ends(arcs, leaders, hubs))
         passes.append(leaders)
 
     final = passes.pop() if passes else arcs.toDF("node", "leader")
@@ -32,7 +30,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def relabel(
-    rows: DataFrame, column: str, leaders: DataFrame, hubs: Sequence[int] | None = None
+    rows: DataFrame, column: str, leaders: DataFrame, hubs: HotKeys | None = None
 ) -> DataFrame:
     """Replace each node in ``column`` that ``leaders (node, leader)`` lists by its leader."""
     mapping = leaders.selectExpr(f"node AS {column}", "leader AS _leader")
@@ -40,7 +38,7 @@ def relabel(
     return joined.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)
 
 
-def contract(arcs: DataFrame, leaders: DataFrame, hubs: Sequence[int]) -> DataFrame:
+def relabel_ends(arcs: DataFrame, leaders: DataFrame, hubs: HotKeys) -> DataFrame:
     """``relabel`` both ends of ``arcs (a, b)``, which must hold each edge in both directions."""
     return relabel(relabel(arcs, "a", leaders, hubs), "b", leaders, hubs)
 
@@ -49,7 +47,7 @@ def _simplified(arcs: DataFrame) -> DataFrame:
     return materialize(arcs.where("a != b").distinct(), "arcs")
 
 
-def _leaders(arcs: DataFrame, hubs: Sequence[int], seed: int) -> DataFrame:
+def _leaders(arcs: DataFrame, hubs: HotKeys, seed: int) -> DataFrame:
     """A node's best neighbour, or that one's best if better. The second step folds a whole star."""
 
     def rank(node: str) -> Column:

@@ -1,8 +1,9 @@
 """Joins on keys that may be null, and on keys that may hold a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.workspace import materialize
@@ -12,55 +13,77 @@ HOT_KEY_ROWS = 20_000
 MAX_HOT_KEYS = 1_000
 
 
+class HotKeys:
+    """The keys of a table that have too many rows for one task, counted when first needed.
+
+    If the keys have been counted already, ``weight`` names the column with their rows.
+    """
+
+    def __init__(
+        self,
+        rows: DataFrame,
+        keys: Sequence[str],
+        weight: str | None = None,
+        min_rows: int | None = None,
+    ) -> None:
+        self._rows, self._keys, self._weight = rows, keys, weight
+        self._min_rows = min(min_rows or HOT_KEY_ROWS, HOT_KEY_ROWS)
+
+    @cached_property
+    def hashes(self) -> list[int]:
+        counts = self._rows.groupBy(F.xxhash64(*self._keys).alias("hash")).agg(
+            F.sum(self._weight or F.lit(1)).alias("rows")
+        )
+        hot = counts.where(F.col("rows") >= self._min_rows)
+        return [row.hash for row in hot.orderBy(F.desc("rows")).limit(MAX_HOT_KEYS).collect()]
+
+    def match(self, keys: Sequence[str]) -> Column:
+        """Whether columns of the same types as the counted ones hold a hot key.
+
+        This is one SQL text, because ``isin`` would make a call to the JVM for each hash.
+        """
+        columns = ", ".join(f"`{key}`" for key in keys)
+        hashes = ", ".join(f"{value}L" for value in self.hashes)
+        return F.expr(f"xxhash64({columns}) IN ({hashes})" if hashes else "false")
+
+
 def join_null_safe(
     rows: DataFrame, other: DataFrame, keys: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """An inner, left, semi or anti join on equally named keys, in which null equals null."""
     aliases = {key: f"_other_{key}" for key in keys}
-    equal = [F.col(key).eqNullSafe(F.col(alias)) for key, alias in aliases.items()]
+    equal = F.expr(" AND ".join(f"`{key}` <=> `{alias}`" for key, alias in aliases.items()))
     return rows.join(other.withColumnsRenamed(aliases), equal, how).drop(*aliases.values())
 
 
-def hot_keys(
-    rows: DataFrame, keys: Sequence[str], weight: str | None = None, min_rows: int | None = None
-) -> list[int]:
-    """Hashes of the keys with too many rows for one task.
-
-    If the keys have been counted already, ``weight`` names the column with their rows.
-    """
-    counts = rows.groupBy(F.xxhash64(*keys).alias("hash")).agg(
-        F.sum(weight or F.lit(1)).alias("rows")
-    )
-    hot = counts.where(F.col("rows") >= (min_rows or HOT_KEY_ROWS))
-    return [row.hash for row in hot.orderBy(F.desc("rows")).limit(MAX_HOT_KEYS).collect()]
-
-
 def skew_join(
     rows: DataFrame,
     other: DataFrame,
     keys: Sequence[str],
     how: str = "inner",
     *,
-    hot: Sequence[int] | None = None,
+    hot: HotKeys | None = None,
     spread_by: str | None = None,
     null_safe: bool = False,
 ) -> DataFrame:
-    """An inner, left, semi or anti join that salts the hot keys of ``rows``.
+    """An inner, left, semi or anti join that never gathers a hot key of ``rows`` in one task.
 
-    Their rows are spread over as many lanes as there are shuffle partitions, and their partners in
+    If ``other`` is below the session's broadcast threshold, it is broadcast. If not, the rows of
+    hot keys are spread over as many lanes as there are shuffle partitions, and their partners in
     ``other`` are copied to each lane. Adaptive execution cannot be left to do this: it splits a
     partition only when neither side of the join comes straight from an aggregation.
 
     Args:
-        hot: The result of ``hot_keys``, where it is known. Otherwise it is counted here, which
-            reads the key columns of ``rows`` once more.
+        hot: The hot keys, to share them among joins or to take them from a smaller table. By
+            default they are counted in ``rows``, which reads its key columns once more.
         spread_by: A column that varies within a key. Without one, rows keep the spread that they
             were read with, which also separates identical copies.
     """
-    hot = hot_keys(rows, keys) if hot is None else hot
-    if hot:
-        lanes = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        is_hot = _hash_in(keys, hot)
+    hot = hot or HotKeys(rows, keys)
+    if fits_broadcast(other):
+        other = F.broadcast(other)
+    elif hot.hashes:
+        lanes, is_hot = shuffle_partitions(rows.sparkSession), hot.match(keys)
         spread = F.hash(spread_by) if spread_by else F.spark_partition_id()
         rows = rows.withColumn("_lane", F.when(is_hot, F.pmod(spread, F.lit(lanes))).otherwise(0))
         last_lane = F.when(is_hot, lanes - 1).otherwise(0)
@@ -81,12 +104,15 @@ def recurring_keys(
     """
     counts = rows.groupBy(*keys).agg(F.count("*").alias(count)).where(F.col(count) >= at_least)
     numbered = materialize(counts.withColumn(number, F.monotonically_increasing_id()), number)
-    hot = hot_keys(numbered, keys, weight=count)
+    hot = HotKeys(numbered, keys, weight=count)
     return numbered, skew_join(rows, numbered, keys, hot=hot, null_safe=True)
 
 
-def _hash_in(keys: Sequence[str], hashes: Sequence[int]) -> Column:
-    """One SQL text, because ``isin`` would make a call to the JVM for each of the hashes."""
-    columns = ", ".join(f"`{key}`" for key in keys)
-    literals = ", ".join(f"{value}L" for value in hashes)
-    return F.expr(f"xxhash64({columns}) IN ({literals})")
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Whether the size of the files behind ``rows`` is within the session's broadcast threshold."""
+    threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

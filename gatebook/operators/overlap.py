@@ -15,7 +15,7 @@ from itertools import combinations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.operators.joins import hot_keys, recurring_keys, skew_join
+from gatebook.operators.joins import HotKeys, recurring_keys, skew_join
 from gatebook.operators.ranking import top_k_per_group
 from gatebook.workspace import materialize
 
@@ -44,8 +44,8 @@ def overlapping_sets(
     items, held = recurring_keys(held, item, "item", "popularity")
     held = materialize(held.drop(*item), "held")
 
-    large_owners = hot_keys(owners, ["owner"], weight="size")
-    popular_items = hot_keys(items, ["item"], weight="popularity", min_rows=_HOT_SELF_JOIN_ROWS)
+    large_owners = HotKeys(owners, ["owner"], weight="size")
+    popular_items = HotKeys(items, ["item"], weight="popularity", min_rows=_HOT_SELF_JOIN_ROWS)
     pairs = _large_set_pairs(held, min_shared, small_set, large_owners, popular_items)
     if small_set >= min_shared:
         pairs = pairs.unionByName(_small_set_pairs(held, min_shared, small_set))
@@ -58,14 +58,11 @@ def _small_set_pairs(held: DataFrame, min_shared: int, small_set: int) -> DataFr
         .groupBy("owner")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
-    subsets = ", ".join(
-        f"if(size(items) > {places[-1]}, xxhash64({', '.join(f'items[{i}]' for i in places)}), NULL)"
-        for places in combinations(range(small_set), min_shared)
-    )
+    subsets = ", ".join(map(_subset_hash, combinations(range(small_set), min_shared)))
     signed = sets.selectExpr("*", f"explode(array({subsets})) AS subset").dropna()
     signed = materialize(signed, "subsets")
     others = signed.toDF("other", "other_items", "subset")
-    hot = hot_keys(signed, ["subset"], min_rows=_HOT_SELF_JOIN_ROWS)
+    hot = HotKeys(signed, ["subset"], min_rows=_HOT_SELF_JOIN_ROWS)
     return (
         skew_join(signed, others, ["subset"], hot=hot, spread_by="owner")
         .where("owner < other")
@@ -75,12 +72,17 @@ def _small_set_pairs(held: DataFrame, min_shared: int, small_set: int) -> DataFr
     )
 
 
+def _subset_hash(places: Sequence[int]) -> str:
+    items = ", ".join(f"items[{place}]" for place in places)
+    return f"if(size(items) > {places[-1]}, xxhash64({items}), NULL)"
+
+
 def _large_set_pairs(
     held: DataFrame,
     min_shared: int,
     small_set: int,
-    large_owners: Sequence[int],
-    popular_items: Sequence[int],
+    large_owners: HotKeys,
+    popular_items: HotKeys,
 ) -> DataFrame:
     # A set's ``cut`` is the last item that it joins on; the more popular ones are ``withheld``.
     most_popular = [F.desc("popularity"), F.desc("item")]
@@ -124,7 +126,7 @@ def _named(pairs: DataFrame, owners: DataFrame, names: Sequence[str]) -> DataFra
     described = owners.selectExpr(
         "owner", f"struct(struct({nulls_last}), struct({', '.join(names)}) AS names, size)"
     )
-    hot = hot_keys(pairs.select(F.explode(F.array("owner", "other")).alias("end")), ["end"])
+    hot = HotKeys(pairs.select(F.explode(F.array("owner", "other")).alias("end")), ["end"])
     for end, side in (("owner", "x"), ("other", "y")):
         pairs = skew_join(pairs, described.toDF(end, side), [end], hot=hot)
     return pairs.selectExpr("least(x, y) AS x", "greatest(x, y) AS y", "shared").selectExpr(

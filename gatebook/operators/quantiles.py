@@ -23,7 +23,7 @@ def value_counts(rows: DataFrame, group: Sequence[str], value: Column) -> DataFr
 
 
 def accumulate(counts: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add to ``value_counts`` the group's ``total`` and how many of them are ``at_most`` a value."""
+    """Add to ``value_counts`` the group's ``total``, and how many are ``at_most`` each value."""
     counts = counts.withColumn("_block", F.shiftright("value", _BLOCK_BITS))
     in_group = Window.partitionBy(*group)
     blocks = (

@@ -29,8 +29,10 @@ def rank_order(keys: Sequence[str | Column]) -> list[Column]:
     return [F.desc("count"), *(F.asc_nulls_last(key) for key in keys)]
 
 
-def top_k(counts: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
-    """The first ``k`` groups in rank order. Each task keeps a heap of ``k``; nothing is sorted."""
+def top_k(counts: DataFrame, keys: Sequence[str], k: int, by: Sequence[str] = ()) -> DataFrame:
+    """The first ``k`` rows in rank order, overall or ``by`` group. No task passes on any more."""
+    if by:
+        return top_k_per_group(counts, by, rank_order(keys), k).drop("place")
     return counts.orderBy(*rank_order(keys)).limit(k)
 
 

@@ -63,6 +63,11 @@ def stack_measures(
     return wide.unpivot(list(keep), list(measures), "measure", "value")
 
 
+def one_row(spark: SparkSession) -> DataFrame:
+    """A table with one row and no columns."""
+    return spark.range(1, numPartitions=1).select()
+
+
 def constant_rows(spark: SparkSession, column: str, values: Iterable) -> DataFrame:
     """A one-column table of a few given values, to make groups appear even without data."""
-    return spark.range(1, numPartitions=1).select(F.explode(F.lit(list(values))).alias(column))
+    return one_row(spark).select(F.explode(F.lit(list(values))).alias(column))

@@ -1,13 +1,11 @@
 """Plain extracts of the released log, as input for other tools."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.analyses import distributions, quality, rankings, records
 from gatebook.analyses.reports import REPORT_COLUMNS
-from gatebook.conventions import LENIENT, STANDARD
+from gatebook.conventions import LENIENT, Convention
 from gatebook.functions import measures, times
 from gatebook.schema import CALLER, RECORD_COLUMNS, TIME_COLUMNS, UPPER_HEADERS, VISITEE, VISITOR
 from gatebook.sources.tables import visit_log, visits
@@ -27,8 +25,9 @@ def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 def cache_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cache the report columns, and count from the cache how many values each of them has."""
     with cached(project_columns(spark, data_dir)) as table:
+        rows = F.lit(table.count()).cast("long")
         filled = table.agg(*(F.count(name).alias(name) for name in REPORT_COLUMNS))
-        return materialize(filled.withColumn("row_count", F.lit(table.count()).cast("long")), "fill")
+        return materialize(filled.withColumn("row_count", rows), "filled")
 
 
 def derive_column(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,9 +82,7 @@ def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def histogram_right_closed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same three histograms in right-closed bins, the values unchanged."""
-    return distributions.measure_histograms(
-        visits(spark, data_dir), replace(STANDARD, closed="right")
-    )
+    return distributions.measure_histograms(visits(spark, data_dir), Convention(closed="right"))
 
 
 def bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,5 +103,5 @@ def parse_arrival_time_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def time_delta_wrapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's lateness and length in minutes, as the lenient histograms see them."""
-    deltas = records.time_deltas(visits(spark, data_dir, LENIENT))
+    deltas = records.time_deltas(visits(spark, data_dir, Convention(ignore_meridiem=True)))
     return deltas.select("uin", "last_name", "lateness_wrapped", "duration_wrapped")

@@ -25,28 +25,28 @@ class StrictLoad:
 def load_strictly(lines: DataFrame, path: str, convention: Convention = STANDARD) -> StrictLoad:
     """Write the archived record lines to a new folder, and check that none went missing.
 
-    One pass writes the typed records to ``verdict=accepted``, and the refused lines, unchanged and
-    with their reason, to ``verdict=quarantine``.
+    One pass writes the typed records to ``status=accepted``, and the refused lines, unchanged and
+    with their reason, to ``status=quarantine``.
     """
     refused = F.isnotnull("reason")
-    judged = judge_lines(record_lines(lines), convention).withColumns(
+    inspected = inspect_lines(record_lines(lines), convention).withColumns(
         {
             "line_text": F.when(refused, F.col("line_text")),
-            "verdict": F.when(refused, "quarantine").otherwise("accepted"),
+            "status": F.when(refused, "quarantine").otherwise("accepted"),
         }
     )
-    judged.write.partitionBy("verdict").parquet(path)
+    inspected.write.partitionBy("status").parquet(path)
 
-    stored = lines.sparkSession.read.schema(judged.schema).parquet(path)
+    stored = lines.sparkSession.read.schema(inspected.schema).parquet(path)
     place = ("file_name", "line_no")
-    accepted = stored.where("verdict = 'accepted'").select(*place, *RECORD_COLUMNS)
-    quarantine = stored.where("verdict = 'quarantine'").select(*place, "reason", "line_text")
+    accepted = stored.where("status = 'accepted'").select(*place, *RECORD_COLUMNS)
+    quarantine = stored.where("status = 'quarantine'").select(*place, "reason", "line_text")
     written = accepted.count() + quarantine.count()
     check_row_count("accepted plus refused lines", written, count_record_lines(lines))
     return StrictLoad(accepted, quarantine)
 
 
-def judge_lines(lines: DataFrame, convention: Convention = STANDARD) -> DataFrame:
+def inspect_lines(lines: DataFrame, convention: Convention = STANDARD) -> DataFrame:
     """Each record line with its typed record and the ``reason`` to refuse it, null if it is sound.
 
     The reason is ``field_count``, or else the first column that fails: an appointment time that is

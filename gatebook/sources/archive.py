@@ -9,11 +9,13 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatebook.functions.csv_text import is_blank
+from gatebook.operators.joins import shuffle_partitions
 from gatebook.operators.numbering import number_rows
 from gatebook.sources.exports import FILE_OPTIONS, file_name
 from gatebook.workspace import materialize
 
-LINES_PER_PIECE = 250_000
+_MIN_PIECE_LINES = 20_000
+_MAX_PIECE_LINES = 2_000_000
 
 
 def archive_exports(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,35 +40,27 @@ def restore_exports(
     lines: DataFrame,
     folder: str,
     subfolders: Sequence[str] = (),
-    lines_per_piece: int = LINES_PER_PIECE,
+    lines_per_piece: int | None = None,
 ) -> None:
     """Write the archived lines back out, unchanged and in order, as CSV files in a new folder.
 
     A file lands in ``file_name=<name>/piece=0/``, below a level for each of the ``subfolders``
-    columns. One task writes one piece, so a long file goes on in further pieces. Each of those
-    opens with the file's header, which makes it a complete CSV file.
+    columns. One task writes one piece, so a long file goes on in further pieces, by default about
+    four to a shuffle partition. Each opens with the file's header and so is a complete CSV file.
     """
+    total, longest = lines.selectExpr("count(*)", "coalesce(max(line_no), 0)").first()
+    if lines_per_piece is None:
+        even_share = total // (4 * shuffle_partitions(lines.sparkSession))
+        lines_per_piece = min(max(even_share, _MIN_PIECE_LINES), _MAX_PIECE_LINES)
     file = [*subfolders, "file_name"]
     piece = [*file, "piece"]
-    lines = lines.select(
-        *file, F.expr(f"(line_no - 1) DIV {lines_per_piece}").alias("piece"), "line_no", "line_text"
-    )
-    repeated_headers = (
-        lines.where(~is_blank("line_text"))
-        .groupBy(*piece)
-        .agg(F.min(F.struct("line_no", "line_text")).alias("opening"))
-        .withColumn("header", F.min("opening").over(Window.partitionBy(*file)))
-        .where(F.col("opening") != F.col("header"))
-        .select(*piece, "header.*")
-    )
-    (
-        lines.unionByName(repeated_headers)
-        .repartition(*piece)
-        .sortWithinPartitions(*piece, "line_no")
-        .drop("line_no")
-        .write.partitionBy(*piece)
-        .text(folder, compression="none")
+    lines = lines.selectExpr(
+        *file, f"(line_no - 1) DIV {lines_per_piece} AS piece", "line_no", "line_text"
     )
+    if longest > lines_per_piece:
+        lines = lines.unionByName(_repeated_headers(lines, file))
+    in_order = lines.repartition(*piece).sortWithinPartitions(*piece, "line_no").drop("line_no")
+    in_order.write.partitionBy(*piece).text(folder, compression="none")
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
@@ -79,3 +73,15 @@ def record_lines(lines: DataFrame) -> DataFrame:
 def count_record_lines(lines: DataFrame) -> int:
     filled = lines.where(~is_blank("line_text"))
     return filled.agg(F.count("*") - F.count_distinct("file_name")).first()[0]
+
+
+def _repeated_headers(lines: DataFrame, file: Sequence[str]) -> DataFrame:
+    """A copy of the file's header for each piece that would otherwise open with a record."""
+    return (
+        lines.where(~is_blank("line_text"))
+        .groupBy(*file, "piece")
+        .agg(F.min(F.struct("line_no", "line_text")).alias("opening"))
+        .withColumn("header", F.min("opening").over(Window.partitionBy(*file)))
+        .where(F.col("opening") != F.col("header"))
+        .select(*file, "piece", "header.*")
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gatebook.conventions import STANDARD, Convention
 from gatebook.functions.csv_text import header_fields, is_blank
-from gatebook.operators.joins import hot_keys, skew_join
+from gatebook.operators.joins import HotKeys, skew_join
 from gatebook.schema import RECORD_COLUMNS, TEXT_RECORD, UPPER_HEADERS
 from gatebook.sources.inbox import inbox_reader
 from gatebook.sources.records import parse_records, raw_records
@@ -59,7 +59,7 @@ def scan_exports_by_name(
     schema = ", ".join(f"field_{number} STRING" for number in range(width))
     lines = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(folder)
     lines = lines.select(file_name(), "_metadata.file_path", F.array("*").alias("fields"))
-    long_files = hot_keys(layouts, ["file_path"], weight="estimated_lines")
+    long_files = HotKeys(layouts, ["file_path"], weight="estimated_lines")
     bound = skew_join(lines, layouts, ["file_path"], hot=long_files).selectExpr(
         "file_name",
         *(f"get(fields, positions[{i}] - 1) AS {name}" for i, name in enumerate(RECORD_COLUMNS)),

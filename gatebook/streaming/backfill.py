@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from gatebook.folders import Folder
-from gatebook.operators.joins import hot_keys, skew_join
+from gatebook.operators.joins import HotKeys, skew_join
 from gatebook.sources.archive import restore_exports
 from gatebook.sources.inbox import inbox_reader
 from gatebook.streaming.ingest import ExportIngest
@@ -42,21 +42,23 @@ def backfill_exports(
 ) -> ExportIngest:
     """Ingest the archived files in order of publication, those of unlisted releases last.
 
-    The list of releases has one row per month, so it is ordered in one task and broadcast.
+    Only the list of releases, with its one row per month, is put in order by a single task.
     """
     staging, inbox = _new_inbox(Folder(lines.sparkSession, folder))
     turn = F.ntile(deliveries).over(Window.orderBy("published_on", "release_id"))
     turns = releases.select("release_id", turn.alias("turn"))
     files = materialize(
-        lines.join(F.broadcast(turns), "release_id", "left")
+        lines.groupBy("file_name", "release_id")
+        .count()
+        .join(turns, "release_id", "left")
         .groupBy("file_name")
         .agg(
             F.coalesce(F.min("turn"), F.lit(deliveries + 1)).alias("delivery"),
-            F.count("*").alias("lines"),
+            F.sum("count").alias("lines"),
         ),
         "files",
     )
-    long_files = hot_keys(files, ["file_name"], weight="lines")
+    long_files = HotKeys(files, ["file_name"], weight="lines")
     scheduled = skew_join(lines, files, ["file_name"], hot=long_files)
     restore_exports(scheduled, staging.path, subfolders=["delivery"])
     ingest = ExportIngest(lines.sparkSession, inbox.path, folder)

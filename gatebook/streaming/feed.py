@@ -170,7 +170,7 @@ class FirstTimeVisitors(FeedJob):
         )
 
     def store(self, changed: DataFrame) -> None:
-        """Once the batch's size is known, a small one is broadcast and the known are only scanned."""
+        """Counting tells Spark the batch's size, so a small one spares the known a shuffle."""
         with cached(changed):
             if changed.count():
                 known = join_null_safe(self._known.read(), changed, VISITOR, "left_semi")

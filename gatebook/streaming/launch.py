@@ -3,6 +3,8 @@
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from gatebook.workspace import is_local
+
 # State is never expired, so it is kept on the executors' disks and not on their heaps.
 _STATE_DEFAULTS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -22,9 +24,13 @@ def launch(
     as it starts; the state settings that the session leaves open are filled in for that moment.
     """
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    left_open = [name for name in _STATE_DEFAULTS if spark.conf.get(name, None) is None]
+    defaults = dict(_STATE_DEFAULTS)
+    if is_local(spark):
+        # State partitions are never coalesced, and Spark's 200 would swamp a single machine.
+        defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
+    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
     for name in left_open:
-        spark.conf.set(name, _STATE_DEFAULTS[name])
+        spark.conf.set(name, defaults[name])
     try:
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
     finally:

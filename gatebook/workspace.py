@@ -19,12 +19,17 @@ SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 _application_folders: WeakKeyDictionary = WeakKeyDictionary()
 
 
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that all executors can reach. Only a local session may go without the setting."""
     folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder
-    if spark.sparkContext.master.partition("[")[0] != "local":
+    if not is_local(spark):
         raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
     return tempfile.gettempdir()
 

@@ -1,7 +1,10 @@
 """Comparing results with each other and with their SQL statements."""
 
+import contextlib
 import importlib.util
+import io
 import math
+from collections import defaultdict
 from collections.abc import Iterable
 from pathlib import Path
 
@@ -29,15 +32,40 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def physical_plan(result: DataFrame) -> str:
+    """The plan as text; after the query has run, the plan that did run."""
+    with contextlib.redirect_stdout(io.StringIO()) as text:
+        result.explain()
+    return text.getvalue().partition("+- == Initial Plan ==")[0]
+
+
 def rows_of(result: DataFrame) -> list[tuple]:
     return list(zip(*(column.to_pylist() for column in result.toArrow().columns), strict=True))
 
 
+def grouped(pairs: Iterable[tuple]) -> dict[object, list]:
+    """The second values of ``pairs`` by their first."""
+    groups = defaultdict(list)
+    for key, value in pairs:
+        groups[key].append(value)
+    return dict(groups)
+
+
+def connected_sets(edges: Iterable[tuple]) -> set[frozenset]:
+    sets = {}
+    for a, b in edges:
+        smaller, larger = sorted((sets.setdefault(a, {a}), sets.setdefault(b, {b})), key=len)
+        if smaller is not larger:
+            larger.update(smaller)
+            sets.update(dict.fromkeys(smaller, larger))
+    return {frozenset(members) for members in {id(s): s for s in sets.values()}.values()}
+
+
 def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tuple]) -> None:
     """The same rows equally often in any order, floats being equal to nine digits."""
 
     def order(row: tuple) -> tuple:
-        exact = [repr(value) for value in row if not isinstance(value, float)]
+        exact = ["" if isinstance(value, float) else repr(value) for value in row]
         return exact, [value for value in row if isinstance(value, float)]
 
     def same(a: object, b: object) -> bool:
