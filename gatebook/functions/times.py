@@ -8,7 +8,7 @@ avoided on purpose: each passes through that zone and moves times around a clock
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_SECONDS_PER_DAY = 86_400
+_MICROS_PER_MINUTE = 60_000_000
 _MONTHS = "JAN,FEB,MAR,APR,MAY,JUN,JUL,AUG,SEP,OCT,NOV,DEC"
 
 # The three text forms of a time. Each captures month, day, year and clock reading.
@@ -42,10 +42,10 @@ def seconds_between(start: Column, end: Column) -> Column:
 
 def minutes_between(start: Column, end: Column, wrap_day: bool = False) -> Column:
     """Minutes from ``start`` to ``end`` with their fraction, optionally modulo one day."""
-    seconds = (end - start).cast("decimal(18, 6)")
+    micros = F.call_function("div", end - start, F.expr("INTERVAL 1 MICROSECOND"))
     if wrap_day:
-        seconds = F.pmod(seconds, F.lit(_SECONDS_PER_DAY))
-    return seconds.cast("double") / 60
+        micros = F.pmod(micros, F.lit(1440 * _MICROS_PER_MINUTE))
+    return micros / _MICROS_PER_MINUTE
 
 
 def epoch_seconds(time: Column) -> Column:

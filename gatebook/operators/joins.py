@@ -1,20 +1,23 @@
 """Joins on keys that may be null, and on keys that may hold a large share of the rows."""
 
+from collections import defaultdict
 from collections.abc import Sequence
 from functools import cached_property
+from math import ceil, log2
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gatebook.session import shuffle_partitions
 from gatebook.workspace import materialize
 
-HOT_KEY_ROWS = 20_000
+ROWS_PER_LANE = 10_000
 # Any key beyond the most frequent 1,000 holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
 
 class HotKeys:
-    """The keys of a table that have too many rows for one task, counted when first needed.
+    """The keys of a table with more than ``rows_per_lane`` rows, counted when first needed.
 
     If the keys have been counted already, ``weight`` names the column with their rows.
     """
@@ -24,27 +27,35 @@ class HotKeys:
         rows: DataFrame,
         keys: Sequence[str],
         weight: str | None = None,
-        min_rows: int | None = None,
+        rows_per_lane: int | None = None,
     ) -> None:
         self._rows, self._keys, self._weight = rows, keys, weight
-        self._min_rows = min(min_rows or HOT_KEY_ROWS, HOT_KEY_ROWS)
+        self._rows_per_lane = rows_per_lane or ROWS_PER_LANE
 
     @cached_property
-    def hashes(self) -> list[int]:
+    def by_lanes(self) -> dict[int, list[int]]:
+        """The keys' hashes by their number of lanes: a power of two that fits their rows."""
         counts = self._rows.groupBy(F.xxhash64(*self._keys).alias("hash")).agg(
-            F.sum(self._weight or F.lit(1)).alias("rows")
+            (F.sum(self._weight or F.lit(1)) / self._rows_per_lane).alias("lanes")
         )
-        hot = counts.where(F.col("rows") >= self._min_rows)
-        return [row.hash for row in hot.orderBy(F.desc("rows")).limit(MAX_HOT_KEYS).collect()]
+        hottest = counts.where("lanes > 1").orderBy(F.desc("lanes")).limit(MAX_HOT_KEYS)
+        most_lanes = shuffle_partitions(self._rows.sparkSession)
+        hashes = defaultdict(list)
+        for key in hottest.collect():
+            hashes[min(2 ** ceil(log2(key.lanes)), most_lanes)].append(key.hash)
+        return dict(hashes)
 
-    def match(self, keys: Sequence[str]) -> Column:
-        """Whether columns of the same types as the counted ones hold a hot key.
+    def lanes(self, keys: Sequence[str]) -> Column:
+        """The number of lanes for the key in these columns, whose types are the counted ones'.
 
         This is one SQL text, because ``isin`` would make a call to the JVM for each hash.
         """
-        columns = ", ".join(f"`{key}`" for key in keys)
-        hashes = ", ".join(f"{value}L" for value in self.hashes)
-        return F.expr(f"xxhash64({columns}) IN ({hashes})" if hashes else "false")
+        key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+        cases = " ".join(
+            f"WHEN {key} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {lanes}"
+            for lanes, hashes in self.by_lanes.items()
+        )
+        return F.expr(f"CASE {cases} ELSE 1 END" if cases else "1")
 
 
 def join_null_safe(
@@ -69,7 +80,7 @@ def skew_join(
     """An inner, left, semi or anti join that never gathers a hot key of ``rows`` in one task.
 
     If ``other`` is below the session's broadcast threshold, it is broadcast. If not, the rows of
-    hot keys are spread over as many lanes as there are shuffle partitions, and their partners in
+    a hot key are spread over several lanes, at most one per shuffle partition, and its partners in
     ``other`` are copied to each lane. Adaptive execution cannot be left to do this: it splits a
     partition only when neither side of the join comes straight from an aggregation.
 
@@ -82,12 +93,11 @@ def skew_join(
     hot = hot or HotKeys(rows, keys)
     if fits_broadcast(other):
         other = F.broadcast(other)
-    elif hot.hashes:
-        lanes, is_hot = shuffle_partitions(rows.sparkSession), hot.match(keys)
+    elif hot.by_lanes:
+        lanes = hot.lanes(keys)
         spread = F.hash(spread_by) if spread_by else F.spark_partition_id()
-        rows = rows.withColumn("_lane", F.when(is_hot, F.pmod(spread, F.lit(lanes))).otherwise(0))
-        last_lane = F.when(is_hot, lanes - 1).otherwise(0)
-        other = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), last_lane)))
+        rows = rows.withColumn("_lane", F.pmod(spread, lanes))
+        other = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         keys = [*keys, "_lane"]
     if null_safe:
         return join_null_safe(rows, other, keys, how).drop("_lane")
@@ -112,7 +122,3 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Whether the size of the files behind ``rows`` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
-
-
-def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -20,8 +20,8 @@ from gatebook.operators.ranking import top_k_per_group
 from gatebook.workspace import materialize
 
 SMALL_SET = 8
-# A self-join's work is the square of a key's rows, so its keys count as hot much sooner.
-_HOT_SELF_JOIN_ROWS = 500
+# A self-join's work is the square of a key's rows, so its lanes take far fewer of them.
+SELF_JOIN_LANE = 250
 
 
 def overlapping_sets(
@@ -45,7 +45,7 @@ def overlapping_sets(
     held = materialize(held.drop(*item), "held")
 
     large_owners = HotKeys(owners, ["owner"], weight="size")
-    popular_items = HotKeys(items, ["item"], weight="popularity", min_rows=_HOT_SELF_JOIN_ROWS)
+    popular_items = HotKeys(items, ["item"], weight="popularity", rows_per_lane=SELF_JOIN_LANE)
     pairs = _large_set_pairs(held, min_shared, small_set, large_owners, popular_items)
     if small_set >= min_shared:
         pairs = pairs.unionByName(_small_set_pairs(held, min_shared, small_set))
@@ -62,7 +62,7 @@ def _small_set_pairs(held: DataFrame, min_shared: int, small_set: int) -> DataFr
     signed = sets.selectExpr("*", f"explode(array({subsets})) AS subset").dropna()
     signed = materialize(signed, "subsets")
     others = signed.toDF("other", "other_items", "subset")
-    hot = HotKeys(signed, ["subset"], min_rows=_HOT_SELF_JOIN_ROWS)
+    hot = HotKeys(signed, ["subset"], rows_per_lane=SELF_JOIN_LANE)
     return (
         skew_join(signed, others, ["subset"], hot=hot, spread_by="owner")
         .where("owner < other")

@@ -1,12 +1,13 @@
-"""A Spark session for the command line. The library itself works in any classic session."""
+"""Spark sessions and their settings. The library itself works in any classic session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
 _SETTINGS = {
     "spark.ui.enabled": "false",
-    # Recording the Python line of every column expression triples the time to build a query.
+    # Recording the Python line of every column expression doubles the time to build a query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -15,3 +16,28 @@ def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
     """Master, memory and shuffle partitions come from ``settings`` or from ``spark-submit``."""
     builder = SparkSession.builder.appName("gatebook")
     return builder.config(map={**_SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def is_local(spark: SparkSession) -> bool:
+    """Whether the session runs all its tasks in its own JVM."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply ``settings`` inside the block, and put back what was there before."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

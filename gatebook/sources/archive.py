@@ -9,8 +9,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gatebook.functions.csv_text import is_blank
-from gatebook.operators.joins import shuffle_partitions
 from gatebook.operators.numbering import number_rows
+from gatebook.session import shuffle_partitions
 from gatebook.sources.exports import FILE_OPTIONS, file_name
 from gatebook.workspace import materialize
 

@@ -208,7 +208,10 @@ class ArrivalWaves(FeedJob):
         )
 
     def result(self) -> DataFrame:
-        """Neighbouring slots joined into waves, so that a late message can unite two of them."""
+        """Neighbouring slots joined into waves, so that a late message can unite two of them.
+
+        However large a party is, its slots are bounded by the clock: 96 a day at 15 minutes.
+        """
         party = Window.partitionBy("uin").orderBy("slot")
         quiet = F.col("first_arrival") - F.lag("last_arrival").over(party)
         return (

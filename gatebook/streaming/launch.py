@@ -1,9 +1,11 @@
 """Starting streaming queries."""
 
+from threading import Lock
+
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from gatebook.workspace import is_local
+from gatebook.session import is_local, session_settings
 
 # State is never expired, so it is kept on the executors' disks and not on their heaps.
 _STATE_DEFAULTS = {
@@ -12,6 +14,7 @@ _STATE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = Lock()
 
 
 def launch(
@@ -28,11 +31,7 @@ def launch(
     if is_local(spark):
         # State partitions are never coalesced, and Spark's 200 would swamp a single machine.
         defaults["spark.sql.shuffle.partitions"] = str(spark.sparkContext.defaultParallelism)
-    left_open = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in left_open:
-        spark.conf.set(name, defaults[name])
-    try:
-        return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()
-    finally:
-        for name in left_open:
-            spark.conf.unset(name)
+    with _starting:
+        left_open = {name: defaults[name] for name in defaults if not spark.conf.get(name, None)}
+        with session_settings(spark, left_open):
+            return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

@@ -7,21 +7,16 @@ that this application makes for itself and that is removed when the application
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
-from weakref import WeakKeyDictionary
+from contextlib import contextmanager, suppress
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from gatebook.folders import Folder
+from gatebook.session import is_local
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
-
-_application_folders: WeakKeyDictionary = WeakKeyDictionary()
-
-
-def is_local(spark: SparkSession) -> bool:
-    """Whether the session runs all its tasks in its own JVM."""
-    return spark.sparkContext.master.partition("[")[0] == "local"
+_OWN_FOLDER = f"gatebook-{uuid.uuid4().hex}"
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,12 +31,10 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
     """A path in the shared folder that nothing has used yet."""
-    context = spark.sparkContext
-    if context not in _application_folders:
-        folder = Folder(spark, shared_folder(spark)) / f"gatebook-{uuid.uuid4().hex}"
+    folder = Folder(spark, shared_folder(spark)) / _OWN_FOLDER
+    with suppress(FileExistsError):
         folder.create(temporary=True)
-        _application_folders[context] = folder.path
-    return f"{_application_folders[context]}/{purpose}-{uuid.uuid4().hex}"
+    return f"{folder.path}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame, purpose: str) -> DataFrame:
@@ -58,7 +51,13 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in executor memory, spilling to disk, for the queries inside the block."""
+    """Keep ``rows`` in executor memory, spilling to disk, for the queries inside the block.
+
+    A table that the caller has cached already stays cached.
+    """
+    if rows.storageLevel != StorageLevel.NONE:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows

@@ -72,7 +72,8 @@ class AwkwardTables:
 
     LAST_NAMES = (
         *("ALDER", "ALDEN", "ALDE", "BALDER", "alder ", " Alder", "VAN  OAK", "VAN OAK", "OAK, JR"),
-        *("RÉE", "RÉE", "rée", "𠮷川", "吉川", "Ａ", "A", "B", 'O"B', "NULL", "", " ", None),
+        *("RÉE", "RE\u0301E", "rée", "𠮷川", "吉川", "Ａ", "A", "B", 'O"B'),
+        *("NULL", "", " ", None),
     )
     VISITEES = (
         *[(None, "POTUS")] * 5,

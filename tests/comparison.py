@@ -80,9 +80,12 @@ def assert_same_rows(actual: DataFrame | Iterable[tuple], expected: Iterable[tup
     assert len(actual) == len(expected), f"{len(actual)} rows instead of {len(expected)}"
 
 
-def assert_matches_sql(result: DataFrame, statement: str, data_dir: str | Path) -> None:
+def assert_matches_sql(
+    dtypes: list[tuple[str, str]], rows: list[tuple], statement: str, data_dir: str | Path
+) -> None:
+    """The same column names, types and rows as the statement gives."""
     expected = connect(data_dir).sql(statement)
     types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
     columns = list(zip(expected.columns, types, strict=True))
-    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-    assert_same_rows(result, expected.fetchall())
+    assert dtypes == columns, f"{dtypes} != {columns}"
+    assert_same_rows(rows, expected.fetchall())

@@ -1,9 +1,11 @@
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
-from gatebook.session import build_session
+from gatebook.session import build_session, session_settings
+from tests.scale import large_data_paths
 
 
 @pytest.fixture(scope="session")
@@ -36,28 +38,11 @@ def data_root() -> Path:
 @pytest.fixture
 def configure(spark):
     """Change session settings for one test."""
-    before = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for name, value in settings.items():
-            before.setdefault(name, spark.conf.get(name, None))
-            spark.conf.set(name, value)
-
-    yield change
-    for name, value in before.items():
-        if value is None:
-            spark.conf.unset(name)
-        else:
-            spark.conf.set(name, value)
+    with ExitStack() as changes:
+        yield lambda settings: changes.enter_context(session_settings(spark, settings))
 
 
 @pytest.fixture
-def as_at_scale(configure, monkeypatch):
-    """Make small data take the paths of large data: salted, shuffled and in many partitions."""
-    monkeypatch.setattr("gatebook.operators.joins.HOT_KEY_ROWS", 5)
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        }
-    )
+def as_at_scale(spark):
+    with large_data_paths(spark):
+        yield

@@ -1,54 +1,54 @@
 """Every plan against its SQL statement, on ordinary, awkward and empty tables."""
 
 import re
+from concurrent.futures import ThreadPoolExecutor
+from contextlib import nullcontext
 
 import pytest
 
 from gatebook.plans.catalog import all_plans
 from tests.builders import AwkwardTables, write_tables
-from tests.comparison import assert_matches_sql, physical_plan, statement_of
+from tests.comparison import assert_matches_sql, physical_plan, rows_of, statement_of
+from tests.scale import large_data_paths
 
 PLANS = all_plans()
-STATED = [name for name, plan in PLANS.items() if statement_of(plan)]
-UNSTATED = [name for name in PLANS if name not in STATED]
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return str(AwkwardTables().write(tmp_path_factory.mktemp("awkward")))
+@pytest.fixture(scope="module", params=["ordinary", "awkward", "empty"])
+def kind(request):
+    return request.param
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return str(write_tables(tmp_path_factory.mktemp("empty")))
-
-
-def check(spark, name, data_dir):
-    result = PLANS[name](spark, data_dir)
-    assert_matches_sql(result, statement_of(PLANS[name]), data_dir)
-    assert not UNSCALABLE_STEPS.search(physical_plan(result))
+def data_dir(kind, data_root, tmp_path_factory):
+    if kind == "ordinary":
+        return str(data_root / "sf0.01")
+    write = AwkwardTables().write if kind == "awkward" else write_tables
+    return str(write(tmp_path_factory.mktemp(kind)))
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_ordinary_tables(spark, data_root, name):
-    check(spark, name, str(data_root / "sf0.001"))
-
-
-@pytest.mark.usefixtures("as_at_scale")
-@pytest.mark.parametrize("name", STATED)
-def test_awkward_tables(spark, awkward_dir, name):
-    check(spark, name, awkward_dir)
+@pytest.fixture(scope="module")
+def runs(request, spark, kind, data_dir):
+    """The finished run of each selected plan. They run side by side, as each leaves cores idle."""
 
+    def run(name):
+        result = PLANS[name](spark, data_dir)
+        return result, rows_of(result)
 
-@pytest.mark.parametrize("name", STATED)
-def test_empty_tables(spark, empty_dir, name):
-    check(spark, name, empty_dir)
+    tests = (item.callspec.params for item in request.session.items if item.path == request.path)
+    names = [test["name"] for test in tests if test["kind"] == kind]
+    paths = large_data_paths(spark) if kind == "awkward" else nullcontext()
+    with paths, ThreadPoolExecutor(max_workers=5) as pool:
+        return {name: pool.submit(run, name) for name in names}
 
 
-@pytest.mark.parametrize("name", UNSTATED)
-def test_open_ended_plans_survive_awkward_and_empty_tables(spark, awkward_dir, empty_dir, name):
-    awkward, empty = PLANS[name](spark, awkward_dir), PLANS[name](spark, empty_dir)
-    assert awkward.dtypes == empty.dtypes
-    assert all(value == value for row in awkward.collect() for value in row), "found NaN"
-    assert empty.collect() == []
+@pytest.mark.parametrize("name", PLANS)
+def test_plan(runs, kind, data_dir, name):
+    result, rows = runs[name].result()
+    assert not UNSCALABLE_STEPS.search(physical_plan(result))
+    if statement := statement_of(PLANS[name]):
+        assert_matches_sql(result.dtypes, rows, statement, data_dir)
+    else:
+        assert bool(rows) == (kind != "empty")
+        assert all(value == value for row in rows for value in row), "found NaN"

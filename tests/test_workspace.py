@@ -41,6 +41,13 @@ def test_the_cache_is_released_after_a_failure(spark):
     assert not numbers.is_cached
 
 
+def test_the_callers_own_cache_is_kept(spark):
+    with cached(spark.range(5)) as outer:
+        with cached(outer.select("id")):
+            pass
+        assert outer.storageLevel.useMemory
+
+
 def test_an_existing_folder_is_never_taken_over(spark, tmp_path):
     with pytest.raises(FileExistsError):
         Folder(spark, str(tmp_path)).create(temporary=True)
