@@ -19,6 +19,7 @@ from gatebook.functions.measures import (
     lateness_seconds,
     lead_hours,
 )
+from gatebook.functions.times import gate_time, minutes_between
 from gatebook.operators.histogram import fill_bins, histogram, histograms, summaries, summary
 from gatebook.operators.quantiles import accumulate, median, percentile, value_counts
 from gatebook.operators.rows import constant_rows, stack_measures, union_by_name
@@ -186,6 +187,27 @@ def lateness_by_visitee(visits: DataFrame) -> DataFrame:
     )
 
 
+def stay_lengths(visits: DataFrame) -> DataFrame:
+    """Per building: how many minutes people really stay, from arrival to leaving.
+
+    The scheduled length says little, as many appointments are simply booked until midnight. Only
+    visitors who were also scanned on their way out count.
+    """
+    left = visits.where(F.isnotnull("tod")).withColumn("tod", gate_time("tod"))
+    minutes = F.when(F.col("tod") >= F.col("toa"), minutes_between(F.col("toa"), F.col("tod")))
+    building = ["meeting_location"]
+    return (
+        accumulate(value_counts(left, building, minutes), building)
+        .groupBy(*building)
+        .agg(
+            F.sum("frequency").alias("stays"),
+            median().alias("median_minutes"),
+            percentile(90).alias("p90_minutes"),
+            F.max("value").alias("max_minutes"),
+        )
+    )
+
+
 def _measure_counts(visits: DataFrame) -> DataFrame:
     return value_counts(stack_measures(visits, minute_measures()), ["measure"], F.col("value"))
 

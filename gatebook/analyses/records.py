@@ -1,4 +1,4 @@
-"""Views of the records themselves: combined, measured, collapsed and in their history."""
+"""Views of the records themselves: combined, measured, collapsed and rolled up."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -7,9 +7,8 @@ from gatebook.analyses.rankings import DEFAULT_VISITEE, bookings_of
 from gatebook.functions import measures
 from gatebook.functions.measures import has_visitor
 from gatebook.functions.times import epoch_seconds
-from gatebook.operators.numbering import number_rows
 from gatebook.operators.rows import union_by_position, where_derived
-from gatebook.schema import AMENDMENT_ORDER, RECORD_COLUMNS, RECORD_KEY, VISITOR
+from gatebook.schema import RECORD_COLUMNS, RECORD_KEY, VISITOR
 
 # What makes one version of a record later than another, most significant first.
 VERSION_ORDER = ("last_entry", "toa", "appt_start", "appt_end", "total_people")
@@ -89,29 +88,3 @@ def appointment_roster(visits: DataFrame) -> DataFrame:
         F.max("last_arrival").alias("last_arrival"),
         F.every("cancelled").alias("cancelled"),
     )
-
-
-def amendment_history(amendments: DataFrame) -> DataFrame:
-    """Each amendment's ``version_no`` within its record, and the period in which it was valid.
-
-    A record's last amendment has no ``valid_to``, and ``is_current`` unless it withdraws the
-    record. Resent amendments count once; those without an appointment number are left out.
-    """
-    versions = (
-        amendments.where(F.isnotnull("uin"))
-        .select(*RECORD_KEY, *AMENDMENT_ORDER, "withdrawn")
-        .fillna({"withdrawn": False})
-        .distinct()
-    )
-    history = number_rows(
-        versions, AMENDMENT_ORDER, "version_no", RECORD_KEY, following={"valid_to": "issued_at"}
-    )
-    return history.select(
-        "amendment_id",
-        *RECORD_KEY,
-        F.col("version_no").cast("int"),
-        F.col("issued_at").alias("valid_from"),
-        "valid_to",
-        "withdrawn",
-        (F.isnull("valid_to") & ~F.col("withdrawn")).alias("is_current"),
-    )

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from gatebook.session import shuffle_partitions
 from gatebook.workspace import materialize
 
-ROWS_PER_LANE = 10_000
+ROWS_PER_LANE = 2_000
+# Lanes fall on partitions by hash, so it takes a few for each to load them evenly.
+_MAX_LANES_PER_PARTITION = 4
 # Any key beyond the most frequent 1,000 holds under a thousandth of the rows.
 MAX_HOT_KEYS = 1_000
 
@@ -39,7 +41,7 @@ class HotKeys:
             (F.sum(self._weight or F.lit(1)) / self._rows_per_lane).alias("lanes")
         )
         hottest = counts.where("lanes > 1").orderBy(F.desc("lanes")).limit(MAX_HOT_KEYS)
-        most_lanes = shuffle_partitions(self._rows.sparkSession)
+        most_lanes = _MAX_LANES_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
         hashes = defaultdict(list)
         for key in hottest.collect():
             hashes[min(2 ** ceil(log2(key.lanes)), most_lanes)].append(key.hash)
@@ -80,23 +82,24 @@ def skew_join(
     """An inner, left, semi or anti join that never gathers a hot key of ``rows`` in one task.
 
     If ``other`` is below the session's broadcast threshold, it is broadcast. If not, the rows of
-    a hot key are spread over several lanes, at most one per shuffle partition, and its partners in
-    ``other`` are copied to each lane. Adaptive execution cannot be left to do this: it splits a
-    partition only when neither side of the join comes straight from an aggregation.
+    a hot key are spread over several lanes, and its partners in ``other`` are copied to each lane.
+    Adaptive execution cannot be left to do this: it splits a partition only when neither side of
+    the join comes straight from an aggregation.
 
     Args:
         hot: The hot keys, to share them among joins or to take them from a smaller table. By
             default they are counted in ``rows``, which reads its key columns once more.
-        spread_by: A column that varies within a key. Without one, rows keep the spread that they
-            were read with, which also separates identical copies.
+        spread_by: A column that varies within a key. By default the lane goes by the whole row
+            and its input partition, which also separates identical copies. Either way, a task that
+            is run again puts every row in the same lane.
     """
     hot = hot or HotKeys(rows, keys)
     if fits_broadcast(other):
         other = F.broadcast(other)
     elif hot.by_lanes:
         lanes = hot.lanes(keys)
-        spread = F.hash(spread_by) if spread_by else F.spark_partition_id()
-        rows = rows.withColumn("_lane", F.pmod(spread, lanes))
+        spread = F.hash(spread_by) if spread_by else F.hash("*", F.spark_partition_id())
+        rows = rows.withColumn("_lane", F.when(lanes > 1, F.pmod(spread, lanes)).otherwise(0))
         other = other.withColumn("_lane", F.explode(F.sequence(F.lit(0), lanes - 1)))
         keys = [*keys, "_lane"]
     if null_safe:

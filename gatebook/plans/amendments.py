@@ -1,12 +1,14 @@
 """Corrections to the released log."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gatebook.analyses import records
+from gatebook.analyses import amendments
 from gatebook.schema import RECORD_COLUMNS
 from gatebook.sinks.amended_log import AmendedLog
-from gatebook.sources.tables import visit_amendments, visit_log
+from gatebook.sources.tables import monthly_releases, visit_amendments, visit_log
 from gatebook.streaming.amendments import follow_amendments
 from gatebook.streaming.backfill import backfill_rows
 from gatebook.workspace import scratch_path
@@ -14,7 +16,15 @@ from gatebook.workspace import scratch_path
 
 def amendment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each amendment with its period of validity."""
-    return records.amendment_history(visit_amendments(spark, data_dir))
+    return amendments.amendment_history(visit_amendments(spark, data_dir))
+
+
+def log_as_of(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
+    """The log as it was known on a day, by default that of the latest release."""
+    releases = monthly_releases(spark, data_dir)
+    day = day or releases.agg(F.max("published_on")).first()[0] or date.max
+    log, issued = visit_log(spark, data_dir), visit_amendments(spark, data_dir)
+    return amendments.log_as_of(log, releases, issued, day)
 
 
 def merge_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +41,7 @@ def stream_apply_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill_rows(
         visit_amendments(spark, data_dir),
         folder,
-        lambda amendments: follow_amendments(amendments, log, f"{folder}/checkpoint"),
+        lambda stream: follow_amendments(stream, log, f"{folder}/checkpoint"),
     )
     log.compact()
     return log.records().where(F.isnotnull("amendment_id")).select("amendment_id", *RECORD_COLUMNS)

@@ -2,12 +2,22 @@
 
 from gatebook.plans.shared_sql import RECORD, RECORD_KEY
 
-_WINNERS = f"""(
-    FROM visit_amendments WHERE uin IS NOT NULL
-    QUALIFY 1 = row_number() OVER (
-        PARTITION BY {RECORD_KEY} ORDER BY issued_at DESC, amendment_id DESC
-    )
-)"""
+
+def _amended(log: str, amendments: str) -> str:
+    return f"""(
+        WITH winners AS (
+            FROM {amendments} WHERE uin IS NOT NULL
+            QUALIFY 1 = row_number() OVER (
+                PARTITION BY {RECORD_KEY} ORDER BY issued_at DESC, amendment_id DESC
+            )
+        )
+        SELECT release_id, {RECORD}, NULL AS amendment_id FROM {log}
+        WHERE to_json([{RECORD_KEY}]) NOT IN (SELECT to_json([{RECORD_KEY}]) FROM winners)
+        UNION ALL SELECT NULL, {RECORD}, amendment_id FROM winners WHERE withdrawn IS NOT TRUE
+    )"""
+
+
+_AMENDED_LOG = _amended("visit_log", "visit_amendments")
 
 AMENDMENT_HISTORY = f"""
     SELECT amendment_id, {RECORD_KEY}, (row_number() OVER versions)::INT AS version_no,
@@ -18,13 +28,16 @@ AMENDMENT_HISTORY = f"""
     WINDOW versions AS (PARTITION BY {RECORD_KEY} ORDER BY issued_at, amendment_id)
 """
 
-MERGE_AMENDMENTS = f"""
-    SELECT {RECORD}, amendment_id FROM {_WINNERS} WHERE withdrawn IS NOT TRUE
-    UNION ALL
-    SELECT {RECORD}, NULL FROM visit_log
-    WHERE to_json([{RECORD_KEY}]) NOT IN (SELECT to_json([{RECORD_KEY}]) FROM {_WINNERS})
-"""
+LOG_AS_OF = "SELECT * FROM " + _amended(
+    "(FROM visit_log SEMI JOIN monthly_releases USING (release_id))",
+    """(
+        FROM visit_amendments
+        WHERE (issued_at::DATE > (SELECT max(published_on) FROM monthly_releases)) IS NOT TRUE
+    )""",
+)
+
+MERGE_AMENDMENTS = f"SELECT {RECORD}, amendment_id FROM {_AMENDED_LOG}"
 
 STREAM_APPLY_AMENDMENTS = f"""
-    SELECT amendment_id, {RECORD} FROM {_WINNERS} WHERE withdrawn IS NOT TRUE
+    SELECT amendment_id, {RECORD} FROM {_AMENDED_LOG} WHERE amendment_id IS NOT NULL
 """

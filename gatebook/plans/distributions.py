@@ -89,3 +89,8 @@ def measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def lateness_by_visitee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each visitee's lateness summary, median and share of late visitors."""
     return distributions.lateness_by_visitee(visits(spark, data_dir))
+
+
+def stay_length_by_location(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long people really stay in each building, as opposed to how long they are booked."""
+    return distributions.stay_lengths(visits(spark, data_dir))

@@ -5,6 +5,7 @@ from gatebook.plans.shared_sql import (
     LATENESS,
     VISITEE,
     VISITS,
+    gate,
     histogram,
     in_bin,
     summary,
@@ -100,3 +101,10 @@ LATENESS_BY_VISITEE = f"""
     FROM (SELECT *, {LATENESS}::BIGINT AS late FROM {VISITS})
     WHERE late IS NOT NULL GROUP BY ALL
 """
+
+STAY_LENGTH_BY_LOCATION = f"""
+    SELECT meeting_location, count(*) AS stays, median(stay) AS median_minutes,
+        list_sort(list(stay))[(90 * stays + 99) // 100] AS p90_minutes, max(stay) AS max_minutes
+    FROM (SELECT *, (epoch({gate("tod")} - toa) / 60)::BIGINT AS stay FROM {VISITS})
+    WHERE stay >= 0 GROUP BY meeting_location
+"""

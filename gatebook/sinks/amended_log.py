@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from gatebook.analyses.amendments import latest_amendments
 from gatebook.operators.joins import join_null_safe
 from gatebook.schema import AMENDMENT_ORDER, RECORD_COLUMNS, RECORD_KEY
 from gatebook.sinks.keyed_table import KeyedTable
@@ -15,10 +16,8 @@ _STORED_RECORD = StructType([VISIT_LOG["release_id"], *VISIT_AMENDMENTS])
 class AmendedLog:
     """Raw records under ``<path>/records``, and refused amendments under ``<path>/rejected``.
 
-    A record is named by its appointment number and the visitor's names. Its latest amendment
-    replaces all its rows by one, inserts it if it is unknown, or withdraws it. Every amended row
-    remembers its amendment and a withdrawal stays behind as a hidden row, so amendments can come
-    in any order and any number of times.
+    Every amended row remembers its amendment, and a withdrawal stays behind as a hidden row. So
+    amendments can come in any order and any number of times.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
@@ -38,20 +37,13 @@ class AmendedLog:
         """
         self._rejected.upsert(amendments.where(F.isnull("uin")).distinct())
         version = F.struct(*AMENDMENT_ORDER)
-        content = F.struct(*(name for name in VISIT_AMENDMENTS.names if name not in RECORD_KEY))
-        winners = (
-            amendments.where(F.isnotnull("uin"))
-            .groupBy(*RECORD_KEY)
-            .agg(F.max_by(content, version).alias("content"))
-            .select(*RECORD_KEY, "content.*")
-        )
         applied = (
             self._records.versions()
             .where(F.isnotnull("amendment_id"))
             .groupBy(*RECORD_KEY)
             .agg(F.max(version).alias("applied"))
         )
-        compared = join_null_safe(winners, applied, RECORD_KEY, "left")
+        compared = join_null_safe(latest_amendments(amendments), applied, RECORD_KEY, "left")
         newer = compared.where(F.isnull("applied") | (version > F.col("applied")))
         self._records.upsert(newer.to(_STORED_RECORD))
 

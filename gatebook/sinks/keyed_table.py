@@ -53,12 +53,13 @@ class KeyedTable:
         values = F.struct(*(name for name in self._schema.names if name not in self._keys))
         changed = versions.groupBy(*self._keys).agg(F.min_by(values, "_age").alias("_values"))
         unchanged = skew_join(
-            self._scan([snapshot]),
+            self._scan([snapshot]).withColumn("_position", F.col("_metadata.row_index")),
             self._scan(changes).select(*self._keys),
             self._keys,
             "left_anti",
+            spread_by="_position",
             null_safe=True,
-        )
+        ).drop("_position")
         return unchanged.unionByName(changed.select(*self._keys, "_values.*"))
 
     def versions(self) -> DataFrame:

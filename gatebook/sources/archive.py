@@ -14,7 +14,7 @@ from gatebook.session import shuffle_partitions
 from gatebook.sources.exports import FILE_OPTIONS, file_name
 from gatebook.workspace import materialize
 
-_MIN_PIECE_LINES = 20_000
+_MIN_PIECE_LINES = 5_000
 _MAX_PIECE_LINES = 2_000_000
 
 

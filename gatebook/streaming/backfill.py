@@ -59,7 +59,7 @@ def backfill_exports(
         "files",
     )
     long_files = HotKeys(files, ["file_name"], weight="lines")
-    scheduled = skew_join(lines, files, ["file_name"], hot=long_files)
+    scheduled = skew_join(lines, files, ["file_name"], hot=long_files, spread_by="line_no")
     restore_exports(scheduled, staging.path, subfolders=["delivery"])
     ingest = ExportIngest(lines.sparkSession, inbox.path, folder)
     _deliver(staging, inbox, ingest.start)

@@ -5,12 +5,13 @@ from pathlib import Path
 
 import pytest
 
+from gatebook.analyses.amendments import log_as_of
 from gatebook.sinks.amended_log import AmendedLog
 from gatebook.sinks.keyed_table import KeyedTable
 from gatebook.sinks.monthly_table import MonthlyTable
 from gatebook.sinks.strict_load import load_strictly
 from gatebook.sources.records import parse_records
-from gatebook.sources.tables import EXPORT_LINES, VISIT_AMENDMENTS, VISIT_LOG
+from gatebook.sources.tables import EXPORT_LINES, MONTHLY_RELEASES, VISIT_AMENDMENTS, VISIT_LOG
 from tests.builders import UPPER_HEADER, csv_line, frame
 from tests.comparison import assert_same_rows
 
@@ -86,6 +87,17 @@ def test_older_and_repeated_amendments_undo_nothing(spark, tmp_path):
     assert_same_rows(log.rejected().select("amendment_id"), [(4,)])
 
 
+def test_the_log_of_an_earlier_day_lacks_later_releases_and_amendments(spark):
+    log = frame(spark, VISIT_LOG, [{"release_id": n, "uin": f"U{n}"} for n in (1, 1, 2)])
+    published = [{"release_id": n, "published_on": date(2023, 7, 12 + n)} for n in (1, 2)]
+    issued = [amendment(1, 13, "U1", 5), amendment(2, 14, "U1", withdrawn=True)]
+    releases = frame(spark, MONTHLY_RELEASES, published)
+    amendments = frame(spark, VISIT_AMENDMENTS, issued)
+    for day, expected in {12: [], 13: [("U1", 5)], 14: [("U2", None)]}.items():
+        known = log_as_of(log, releases, amendments, date(2023, 7, day))
+        assert_same_rows(known.select("uin", "total_people"), expected)
+
+
 def test_publishing_a_month_leaves_the_others_untouched(spark, tmp_path):
     def visits(*starts):
         rows = [{"release_id": 1, "appt_start": start} for start in starts]
