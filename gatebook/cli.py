@@ -51,7 +51,7 @@ def _growth(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the files as one typed table."""
-    return load_exports(spark, options.folder, options.convention, options.strict, options.by_name)
+    return load_exports(spark, options.folder, options.convention, options.by_name, options.strict)
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:

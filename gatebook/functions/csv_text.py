@@ -17,19 +17,26 @@ def split_fields(line: Column) -> Column:
     return F.when(line.contains('"'), quoted).otherwise(F.split(line, ","))
 
 
-def unquote(field: Column) -> Column:
-    """The value that a field spells: enclosing quotes removed and doubled quotes made single."""
-    inside = F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1")
-    value = F.replace(inside, F.lit('""'), F.lit('"'))
-    return F.when(field.startswith('"'), value).otherwise(field)
+def field_values(line: Column, unescape: bool = True) -> Column:
+    """The values of a line's fields: without enclosing quotes, and null if empty.
+
+    Doubled quotes become single ones. Without ``unescape``, a field that has any stays as it is.
+    """
+
+    def value(field: Column) -> Column:
+        inside = F.regexp_replace(field, r'(?s)\A"(.*)"\z' if unescape else r'\A"([^"]*)"\z', "$1")
+        unquoted = F.replace(inside, F.lit('""'), F.lit('"')) if unescape else inside
+        return F.nullif(F.when(field.startswith('"'), unquoted).otherwise(field), F.lit(""))
+
+    return F.transform(split_fields(line), value)
 
 
 def requote(column: str) -> Column:
     """The CSV spelling of a value that holds a double quote; any other value unchanged."""
-    spelled = f"""concat('"', replace(`{column}`, '"', '""'), '"')"""
+    spelled = f"""replace('"_"', '_', replace(`{column}`, '"', '""'))"""
     return F.expr(f"""if(contains(`{column}`, '"'), {spelled}, `{column}`)""")
 
 
 def header_fields(line: Column | str) -> Column:
     """The names in a header line, less a leading byte-order mark."""
-    return F.transform(split_fields(F.regexp_replace(line, "\\A\ufeff", "")), unquote)
+    return field_values(F.regexp_replace(line, "\\A\ufeff", ""))

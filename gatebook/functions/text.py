@@ -1,6 +1,6 @@
 """Reading values out of text fields."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -32,11 +32,14 @@ _WHOLE_NUMBER = r"\A[+-]?\d+\z"
 _DECIMAL_NUMBER = r"\A[+-]?(?:\d++\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\z"
 
 
-def blank_out(columns: Iterable[str], words: Iterable[str]) -> dict[str, Column]:
-    """Replacements for ``withColumns`` that turn each of ``words`` into null."""
-    missing = F.lit(list(words))
-    values = {name: F.col(name) for name in columns}
-    return {name: F.when(~F.array_contains(missing, text), text) for name, text in values.items()}
+def unless_missing(column: str, words: Collection[str] = MISSING_WORDS) -> Column:
+    """The column's text, or null if that is one of ``words``.
+
+    This is one SQL text, because ``isin`` would make a call to the JVM for each word.
+    """
+    escaped = (word.replace("\\", "\\\\").replace("'", "\\'") for word in words)
+    listed = ", ".join(f"'{word}'" for word in escaped)
+    return F.expr(f"if(`{column}` IN ({listed}), NULL, `{column}`)") if words else F.col(column)
 
 
 def whole_number(text: Column) -> Column:

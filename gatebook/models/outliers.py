@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gatebook.functions.measures import duration_minutes, has_visitee, lead_hours
 from gatebook.operators.joins import HotKeys, skew_join
+from gatebook.operators.rows import where_derived
 from gatebook.schema import VISITEE
 from gatebook.workspace import materialize
 
@@ -50,7 +51,8 @@ def unusual_appointments(
     visits: DataFrame, threshold: float = 3.0, prior_appointments: int = 10
 ) -> DataFrame:
     """The rows of ``score_appointments`` that lie ``threshold`` deviations or more from normal."""
-    return score_appointments(visits, prior_appointments).where(F.col("score") >= threshold)
+    scored = score_appointments(visits, prior_appointments)
+    return where_derived(scored, F.col("score") >= threshold)
 
 
 def score_appointments(visits: DataFrame, prior_appointments: int = 10) -> DataFrame:

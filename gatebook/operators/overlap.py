@@ -10,7 +10,6 @@ are split by size (Deng, Tao and Li, SIGMOD 2018), and both parts are exact:
 """
 
 from collections.abc import Sequence
-from itertools import combinations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -58,9 +57,7 @@ def _small_set_pairs(held: DataFrame, min_shared: int, small_set: int) -> DataFr
         .groupBy("owner")
         .agg(F.sort_array(F.collect_list("item")).alias("items"))
     )
-    subsets = ", ".join(map(_subset_hash, combinations(range(small_set), min_shared)))
-    signed = sets.selectExpr("*", f"explode(array({subsets})) AS subset").dropna()
-    signed = materialize(signed, "subsets")
+    signed = materialize(_subsets(sets, min_shared), "subsets")
     others = signed.toDF("other", "other_items", "subset")
     hot = HotKeys(signed, ["subset"], rows_per_lane=SELF_JOIN_LANE)
     return (
@@ -72,9 +69,17 @@ def _small_set_pairs(held: DataFrame, min_shared: int, small_set: int) -> DataFr
     )
 
 
-def _subset_hash(places: Sequence[int]) -> str:
-    items = ", ".join(f"items[{place}]" for place in places)
-    return f"if(size(items) > {places[-1]}, xxhash64({items}), NULL)"
+def _subsets(sets: DataFrame, size: int) -> DataFrame:
+    """A row for each way to pick ``size`` of a set's ``items``, with their hash as ``subset``."""
+    picked = sets.selectExpr("owner", "items", "0L AS subset", "items AS rest")
+    for _ in range(size):
+        picked = picked.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
+            "owner",
+            "items",
+            "xxhash64(subset, item) AS subset",
+            "slice(rest, place + 2, size(rest)) AS rest",
+        )
+    return picked.drop("rest")
 
 
 def _large_set_pairs(

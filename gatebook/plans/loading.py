@@ -7,8 +7,7 @@ from gatebook.conventions import LENIENT
 from gatebook.sinks.monthly_table import MonthlyTable
 from gatebook.sinks.strict_load import load_strictly
 from gatebook.sources import tables
-from gatebook.sources.exports import load_exports, scan_exports, scan_exports_by_name
-from gatebook.sources.records import read_values
+from gatebook.sources.exports import load_exports, scan_exports
 from gatebook.streaming.backfill import backfill_exports
 from gatebook.workspace import scratch_path
 
@@ -20,8 +19,7 @@ def csv_scan_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def csv_scan_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
     """The CSV files as one raw table bound by header, with values read leniently."""
-    raw = scan_exports_by_name(spark, tables.export_folder(spark, data_dir), LENIENT)
-    return read_values(raw, LENIENT)
+    return scan_exports(spark, tables.export_folder(spark, data_dir), LENIENT, by_name=True)
 
 
 def load_visit_log(spark: SparkSession, data_dir: str) -> DataFrame:

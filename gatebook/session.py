@@ -9,6 +9,8 @@ _SETTINGS = {
     "spark.ui.enabled": "false",
     # Recording the Python line of every column expression doubles the time to build a query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # The JVM does not optimise longer methods, so have Spark split them.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
 

@@ -6,12 +6,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.conventions import STANDARD, Convention
-from gatebook.functions.csv_text import split_fields, unquote
-from gatebook.functions.text import MISSING_WORDS
+from gatebook.functions.csv_text import field_values
+from gatebook.functions.text import MISSING_WORDS, whole_number
 from gatebook.operators.rows import check_row_count
 from gatebook.schema import RECORD_COLUMNS, SLASH_TIME_COLUMNS
 from gatebook.sources.archive import count_record_lines, record_lines
-from gatebook.sources.records import parse_records, raw_records
+from gatebook.sources.records import parse_records
 
 
 @dataclass(frozen=True)
@@ -52,21 +52,22 @@ def inspect_lines(lines: DataFrame, convention: Convention = STANDARD) -> DataFr
     The reason is ``field_count``, or else the first column that fails: an appointment time that is
     neither readable nor a missing-value word, or a party size that is not a whole number.
     """
-    values = F.transform(split_fields(F.col("line_text")), unquote)
-    fields = lines.select("file_name", "line_no", "line_text", values.alias("fields")).selectExpr(
-        "*", *(f"nullif(get(fields, {i}), '') AS {name}" for i, name in enumerate(RECORD_COLUMNS))
+    values = field_values(F.col("line_text"), convention.unescape_quotes)
+    raw = (
+        lines.select("file_name", "line_no", "line_text", values.alias("fields"))
+        .selectExpr("*", *(f"get(fields, {i}) AS {name}" for i, name in enumerate(RECORD_COLUMNS)))
+        .withColumn("total_people", whole_number(F.col("total_people")))
     )
-    typed = parse_records(raw_records(fields, convention), convention)
-    return typed.withColumn("reason", _first_failure()).drop("fields")
+    return parse_records(raw, convention).withColumn("reason", _first_failure()).drop("fields")
 
 
 def _first_failure() -> Column:
-    missing_words = F.lit(list(MISSING_WORDS))
+    missing_words = [F.lit(word) for word in MISSING_WORDS]
     reason = F.when(F.size("fields") != len(RECORD_COLUMNS), "field_count")
     for position, name in enumerate(RECORD_COLUMNS):
         if name == "total_people":
             reason = reason.when(F.isnull(name), name)
         elif name in SLASH_TIME_COLUMNS:
-            stated = ~F.array_contains(missing_words, F.get("fields", position))
+            stated = ~F.get("fields", position).isin(missing_words)
             reason = reason.when(F.isnull(name) & stated, name)
     return reason

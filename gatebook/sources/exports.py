@@ -12,7 +12,7 @@ from gatebook.functions.csv_text import header_fields, is_blank
 from gatebook.operators.joins import HotKeys, skew_join
 from gatebook.schema import RECORD_COLUMNS, TEXT_RECORD, UPPER_HEADERS
 from gatebook.sources.inbox import inbox_reader
-from gatebook.sources.records import parse_records, raw_records
+from gatebook.sources.records import raw_records, typed_records
 from gatebook.workspace import materialize
 
 # CSV files at any depth, plain or compressed, and the parts of files restored from the archive.
@@ -29,54 +29,35 @@ _CSV_OPTIONS = FILE_OPTIONS | {
 _TYPICAL_LINE_BYTES = 200
 
 
-def scan_exports(spark: SparkSession, folder: str, convention: Convention = STANDARD) -> DataFrame:
-    """``file_name`` and the raw record of every line, whatever the headers say.
-
-    Fields bind by position, so files of every header spelling come out under the same names.
-    """
-    fields = spark.read.schema(TEXT_RECORD).options(**_CSV_OPTIONS).csv(folder)
-    return raw_records(fields.select(file_name(), "*"), convention)
-
-
-def stream_exports(
-    spark: SparkSession, folder: str, convention: Convention = STANDARD
-) -> DataFrame:
-    """``scan_exports`` as a stream that picks up files as they appear."""
-    fields = inbox_reader(spark, TEXT_RECORD).options(**_CSV_OPTIONS).csv(folder)
-    return raw_records(fields.select(file_name(), "*"), convention)
-
-
-def scan_exports_by_name(
-    spark: SparkSession, folder: str, convention: Convention = STANDARD
+def scan_exports(
+    spark: SparkSession, folder: str, convention: Convention = STANDARD, by_name: bool = False
 ) -> DataFrame:
-    """``scan_exports`` for releases that moved, added or dropped columns.
+    """``file_name`` and the raw record of every line, with times still text.
 
-    Each column is found by its header, ignoring case, spaces and underscores, and is null in a
-    file that lacks it. All layouts are read in one scan, joined to a table of their positions.
+    Fields bind by position, so files of every header spelling come out under the same names.
+    ``by_name`` is for releases that moved, added or dropped columns: each column is then found by
+    its header, ignoring case, spaces and underscores, and is null in a file that lacks it.
     """
-    layouts = materialize(_layouts(spark, folder), "layouts")
-    width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
-    schema = ", ".join(f"field_{number} STRING" for number in range(width))
-    lines = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(folder)
-    lines = lines.select(file_name(), "_metadata.file_path", F.array("*").alias("fields"))
-    long_files = HotKeys(layouts, ["file_path"], weight="estimated_lines")
-    bound = skew_join(lines, layouts, ["file_path"], hot=long_files).selectExpr(
-        "file_name",
-        *(f"get(fields, positions[{i}] - 1) AS {name}" for i, name in enumerate(RECORD_COLUMNS)),
-    )
-    return raw_records(bound, convention)
+    return raw_records(_fields(spark, folder, by_name), convention)
 
 
 def load_exports(
     spark: SparkSession,
     folder: str,
     convention: Convention = STANDARD,
-    strict: bool = False,
     by_name: bool = False,
+    strict: bool = False,
 ) -> DataFrame:
-    """The typed visit table of a folder of CSV files. See ``parse_records`` for ``strict``."""
-    scan = scan_exports_by_name if by_name else scan_exports
-    return parse_records(scan(spark, folder, convention).drop("file_name"), convention, strict)
+    """The typed visit table. See ``scan_exports`` and ``parse_records`` for the options."""
+    return typed_records(_fields(spark, folder, by_name).drop("file_name"), convention, strict)
+
+
+def stream_exports(
+    spark: SparkSession, folder: str, convention: Convention = STANDARD
+) -> DataFrame:
+    """``file_name`` and the typed record of every line, as a stream that picks up new files."""
+    fields = inbox_reader(spark, TEXT_RECORD).options(**_CSV_OPTIONS).csv(folder)
+    return typed_records(fields.select(file_name(), "*"), convention)
 
 
 def file_name() -> Column:
@@ -91,6 +72,28 @@ def _percent_decode(text: Column) -> Column:
     return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
 
 
+def _fields(spark: SparkSession, folder: str, by_name: bool) -> DataFrame:
+    """``file_name`` and the 27 fields as text."""
+    if by_name:
+        return _fields_by_name(spark, folder)
+    lines = spark.read.schema(TEXT_RECORD).options(**_CSV_OPTIONS).csv(folder)
+    return lines.select(file_name(), "*")
+
+
+def _fields_by_name(spark: SparkSession, folder: str) -> DataFrame:
+    """Files of all layouts are read in one scan, which is joined to a table of their positions."""
+    layouts = materialize(_layouts(spark, folder), "layouts")
+    width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
+    schema = ", ".join(f"field_{number} STRING" for number in range(width))
+    lines = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(folder)
+    lines = lines.select(file_name(), "_metadata.file_path", F.array("*").alias("fields"))
+    long_files = HotKeys(layouts, ["file_path"], weight="estimated_lines")
+    return skew_join(lines, layouts, ["file_path"], hot=long_files).selectExpr(
+        "file_name",
+        *(f"get(fields, positions[{i}] - 1) AS {name}" for i, name in enumerate(RECORD_COLUMNS)),
+    )
+
+
 def _layouts(spark: SparkSession, folder: str) -> DataFrame:
     """Per file: the place of each record column in its header, from 1, or 0 if it is missing."""
 

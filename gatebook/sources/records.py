@@ -1,38 +1,40 @@
-"""From the text of CSV fields to raw records, and from raw records to typed ones."""
+"""From the text of CSV fields to raw records, and from either to typed ones.
+
+Spark compiles all these steps into one method, and the JVM leaves a method of over 8,000 bytes
+unoptimised. So columns that are about to become times skip the steps that cannot affect a time.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.conventions import STANDARD, Convention
 from gatebook.functions.csv_text import requote
-from gatebook.functions.text import blank_out, decimal_number, whole_number
+from gatebook.functions.text import decimal_number, unless_missing, whole_number
 from gatebook.functions.times import gate_time, loose_time, slash_time
-from gatebook.schema import RECORD_COLUMNS, SLASH_TIME_COLUMNS
+from gatebook.schema import RECORD_COLUMNS, SLASH_TIME_COLUMNS, TIME_COLUMNS
 
-_TEXT_COLUMNS = tuple(name for name in RECORD_COLUMNS if name != "total_people")
+_RAW_TEXT = tuple(name for name in RECORD_COLUMNS if name != "total_people")
+_TYPED_TEXT = tuple(name for name in _RAW_TEXT if name not in TIME_COLUMNS)
 
 
 def raw_records(fields: DataFrame, convention: Convention = STANDARD) -> DataFrame:
-    """Turn 27 unquoted text fields into a raw record: the party size a number, the rest text."""
-    columns = {"total_people": whole_number(F.col("total_people"))}
-    if not convention.unescape_quotes:
-        columns |= {name: requote(name) for name in _TEXT_COLUMNS}
-    return fields.withColumns(columns)
+    """Read 27 unquoted text fields by the convention, but leave the times as text."""
+    return _read_values(_read_fields(fields, convention, _RAW_TEXT), convention, _RAW_TEXT)
 
 
-def read_values(raw: DataFrame, convention: Convention = STANDARD) -> DataFrame:
-    """Apply the convention's missing-value words and badge type. Times stay text."""
-    if convention.missing_words:
-        raw = raw.withColumns(blank_out(_TEXT_COLUMNS, convention.missing_words))
-    if convention.numeric_badges:
-        raw = raw.withColumn("badge_number", decimal_number(F.col("badge_number")))
-    return raw
+def typed_records(
+    fields: DataFrame, convention: Convention = STANDARD, strict: bool = False
+) -> DataFrame:
+    """Read 27 unquoted text fields as a typed record. See ``parse_records`` for ``strict``."""
+    return parse_records(_read_fields(fields, convention, _TYPED_TEXT), convention, strict)
 
 
 def parse_records(
     raw: DataFrame, convention: Convention = STANDARD, strict: bool = False
 ) -> DataFrame:
-    """Type raw records; further columns pass through. Works on streams too.
+    """Type the raw records of the stored log; further columns pass through.
 
     A time in the wrong form becomes null. With ``strict``, reading an appointment time in the
     wrong form or a missing party size fails the job instead. A bad arrival time never does,
@@ -41,9 +43,10 @@ def parse_records(
     columns = time_readings(convention)
     if strict:
         for name in SLASH_TIME_COLUMNS:
-            columns[name] = F.when(F.isnotnull(name), _or_fail(columns[name], name))
+            stated = unless_missing(name, convention.missing_words).isNotNull()
+            columns[name] = F.when(stated, _or_fail(columns[name], name))
         columns["total_people"] = _or_fail(F.col("total_people"), "total_people")
-    return read_values(raw, convention).withColumns(columns)
+    return _read_values(raw, convention, _TYPED_TEXT).withColumns(columns)
 
 
 def time_readings(convention: Convention = STANDARD) -> dict[str, Column]:
@@ -52,6 +55,20 @@ def time_readings(convention: Convention = STANDARD) -> dict[str, Column]:
     return {"toa": arrival_time("toa")} | {name: slash_time(name) for name in SLASH_TIME_COLUMNS}
 
 
+def _read_fields(fields: DataFrame, convention: Convention, text: Sequence[str]) -> DataFrame:
+    columns = {} if convention.unescape_quotes else {name: requote(name) for name in text}
+    return fields.withColumns(columns | {"total_people": whole_number(F.col("total_people"))})
+
+
+def _read_values(raw: DataFrame, convention: Convention, text: Sequence[str]) -> DataFrame:
+    columns = {}
+    if convention.missing_words:
+        columns = {name: unless_missing(name, convention.missing_words) for name in text}
+    if convention.numeric_badges:
+        columns["badge_number"] = decimal_number(columns.get("badge_number", F.col("badge_number")))
+    return raw.withColumns(columns) if columns else raw
+
+
 def _or_fail(value: Column, name: str) -> Column:
     message = F.concat_ws(": ", F.lit(f"unreadable {name}"), F.col(name).cast("string"))
     return F.coalesce(value, F.raise_error(message))

@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from gatebook.conventions import STANDARD, Convention
 from gatebook.sources.exports import stream_exports
-from gatebook.sources.records import parse_records
 from gatebook.streaming.launch import launch
 
 
@@ -23,7 +22,7 @@ class ExportIngest:
         self._spark = spark
         self._table = f"{folder}/table"
         self._checkpoint = f"{folder}/checkpoint"
-        self._records = parse_records(stream_exports(spark, inbox, convention), convention)
+        self._records = stream_exports(spark, inbox, convention)
 
     def start(self, interval: str | None = None) -> StreamingQuery:
         """Load the files that are new. See ``launch`` for ``interval``."""

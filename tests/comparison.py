@@ -32,10 +32,10 @@ def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def physical_plan(result: DataFrame) -> str:
+def physical_plan(result: DataFrame, mode: str = "simple") -> str:
     """The plan as text; after the query has run, the plan that did run."""
     with contextlib.redirect_stdout(io.StringIO()) as text:
-        result.explain()
+        result.explain(mode)
     return text.getvalue().partition("+- == Initial Plan ==")[0]
 
 

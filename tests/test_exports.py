@@ -4,7 +4,7 @@ import gzip
 
 import pytest
 
-from gatebook import LENIENT
+from gatebook import LENIENT, Convention
 from gatebook.schema import RECORD_COLUMNS
 from gatebook.sources.archive import archive_exports, restore_exports
 from gatebook.sources.exports import load_exports, scan_exports
@@ -29,6 +29,12 @@ def test_fields_by_each_convention(spark, tmp_path):
     )
 
 
+def test_any_text_can_be_a_missing_word(spark, tmp_path):
+    write_csv(tmp_path / "a.csv", "\\N,can't say", "N,NULL")
+    loaded = load_exports(spark, str(tmp_path), Convention(missing_words=("\\N", "can't say")))
+    assert_same_rows(loaded.select(*NAMES), [(None, None), ("N", "NULL")])
+
+
 def test_numbers(spark, tmp_path):
     readings = {
         "007": (7, 7.0),

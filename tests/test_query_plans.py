@@ -4,8 +4,10 @@ import re
 
 import pytest
 
+from gatebook import LENIENT, STANDARD
 from gatebook.plans.catalog import all_plans
 from gatebook.schema import VISITOR
+from gatebook.sources.exports import load_exports
 from gatebook.sources.tables import visit_log
 from tests.comparison import physical_plan
 
@@ -57,6 +59,12 @@ def test_two_level_sums_read_the_log_once(executed, name):
     assert len(columns_read(executed(name))) == 1
 
 
+@pytest.mark.parametrize("convention", [STANDARD, LENIENT])
+def test_the_loader_is_short_enough_for_the_jvm_to_compile(spark, tmp_path, convention):
+    code = physical_plan(load_exports(spark, str(tmp_path), convention), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000
+
+
 def test_preview_gives_rows_of_the_log(spark, data_root):
     data_dir = str(data_root / "sf0.001")
     preview = all_plans()["preview_rows"](spark, data_dir)
