@@ -12,8 +12,8 @@ from gatebook.operators.rows import where_derived
 from gatebook.schema import VISITEE
 from gatebook.workspace import materialize
 
-# The quartiles of a normal distribution lie this many standard deviations from its median.
-_QUARTILE_SIGMAS = 0.6745
+# The outer deciles of a normal distribution lie this many standard deviations from its median.
+_DECILE_SIGMAS = 1.2816
 
 
 @dataclass(frozen=True)
@@ -39,16 +39,20 @@ class Trait:
         return f"sign({value}) * expm1(abs({value}))" if self.by_ratio else value
 
 
+def _start_hour() -> Column:
+    return F.hour("appt_start") + F.minute("appt_start") / 60
+
+
 TRAITS = (
-    Trait("start_hour", lambda: F.hour("appt_start") + F.minute("appt_start") / 60, False, 1.0),
-    Trait("party_size", lambda: F.col("total_people"), True, 0.5),
-    Trait("length_minutes", duration_minutes, True, 0.5),
-    Trait("lead_hours", lead_hours, True, 0.5),
+    Trait("start_hour", _start_hour, by_ratio=False, min_spread=1),
+    Trait("party_size", lambda: F.col("total_people"), by_ratio=True, min_spread=0.5),
+    Trait("length_minutes", duration_minutes, by_ratio=False, min_spread=30),
+    Trait("lead_hours", lead_hours, by_ratio=True, min_spread=0.5),
 )
 
 
 def unusual_appointments(
-    visits: DataFrame, threshold: float = 3.0, prior_appointments: int = 10
+    visits: DataFrame, threshold: float = 3.5, prior_appointments: int = 10
 ) -> DataFrame:
     """The rows of ``score_appointments`` that lie ``threshold`` deviations or more from normal."""
     scored = score_appointments(visits, prior_appointments)
@@ -59,9 +63,9 @@ def score_appointments(visits: DataFrame, prior_appointments: int = 10) -> DataF
     """Per appointment and visitee: its traits, and how far the oddest of them is from normal.
 
     ``reason`` names that trait, ``usual`` is the visitee's normal value of it, and ``score`` the
-    distance in robust standard deviations. Normal is given by the visitee's quartiles, which the
+    distance in robust standard deviations. Normal is given by the visitee's deciles, which the
     outliers themselves hardly move, with a separate spread on either side of the median. They are
-    blended with the whole site's quartiles, which weigh as much as ``prior_appointments`` and so
+    blended with the whole site's deciles, which weigh as much as ``prior_appointments`` and so
     stand in for visitees with little history.
     """
     appointments = materialize(
@@ -76,7 +80,7 @@ def score_appointments(visits: DataFrame, prior_appointments: int = 10) -> DataF
         .select("uin", *VISITEE, "appt_start", *(t.value().alias(t.name) for t in TRAITS)),
         "appointments",
     )
-    site = appointments.selectExpr(*(_quartiles(trait) for trait in TRAITS)).first()
+    site = appointments.selectExpr(*(_deciles(trait) for trait in TRAITS)).first()
     norms = appointments.groupBy(*VISITEE).agg(
         F.count("*").alias("appointments"),
         *(_norm(*pair, prior_appointments) for pair in zip(TRAITS, site, strict=True)),
@@ -90,14 +94,14 @@ def score_appointments(visits: DataFrame, prior_appointments: int = 10) -> DataF
     )
 
 
-def _quartiles(trait: Trait) -> str:
-    return f"approx_percentile({trait.scaled()}, array(0.25, 0.5, 0.75))"
+def _deciles(trait: Trait) -> str:
+    return f"approx_percentile({trait.scaled()}, array(0.1, 0.5, 0.9))"
 
 
 def _norm(trait: Trait, site: list[float] | None, prior: int) -> Column:
     seen = f"count({trait.name})"
     blended = (
-        f"try_divide(coalesce({_quartiles(trait)}[{i}], 0) * {seen} + {mark * prior}D, "
+        f"try_divide(coalesce({_deciles(trait)}[{i}], 0) * {seen} + {mark * prior}D, "
         f"{seen} + {prior})"
         for i, mark in enumerate(site or [0.0] * 3)
     )
@@ -108,7 +112,7 @@ def _deviation(trait: Trait) -> Column:
     low, middle, high = (f"{trait.name}_norm[{i}]" for i in range(3))
     distance = f"{trait.scaled()} - {middle}"
     reach = f"if({distance} < 0, {middle} - {low}, {high} - {middle})"
-    spread = f"greatest({reach} / {_QUARTILE_SIGMAS}D, {trait.min_spread}D)"
+    spread = f"greatest({reach} / {_DECILE_SIGMAS}D, {trait.min_spread}D)"
     return F.expr(
         f"""if({trait.name} IS NULL, NULL, struct(
             abs({distance}) / {spread} AS score,

@@ -119,7 +119,7 @@ def _large_set_pairs(
     )
     found = held.selectExpr("owner AS other", "item", "true AS found")
     return (
-        candidates.join(found, ["other", "item"], "left")
+        skew_join(materialize(candidates, "candidates"), found, ["other", "item"], "left")
         .groupBy("owner", "other")
         .agg((F.max("count") + F.count("found")).alias("shared"))
         .where(F.col("shared") >= min_shared)

@@ -17,91 +17,91 @@ def row_count(spark: SparkSession, data_dir: str) -> DataFrame:
     return visit_log(spark, data_dir).agg(F.count("*").alias("row_count"))
 
 
-def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nine typed columns that the reports read."""
     return visits(spark, data_dir).select(*REPORT_COLUMNS)
 
 
-def cache_table(spark: SparkSession, data_dir: str) -> DataFrame:
+def report_column_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cache the report columns, and count from the cache how many values each of them has."""
-    with cached(project_columns(spark, data_dir)) as table:
+    with cached(report_columns(spark, data_dir)) as table:
         rows = F.lit(table.count()).cast("long")
         filled = table.agg(*(F.count(name).alias(name) for name in REPORT_COLUMNS))
         return materialize(filled.withColumn("row_count", rows), "filled")
 
 
-def derive_column(spark: SparkSession, data_dir: str) -> DataFrame:
+def visit_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed log with each row's ``outcome``: arrived, cancelled or no-show."""
     return visits(spark, data_dir).withColumn("outcome", measures.outcome())
 
 
-def drop_column(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_without_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log without the names of visitors and callers and without badge numbers."""
     return visit_log(spark, data_dir).drop(*VISITOR, *CALLER, "badge_number")
 
 
-def rename_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_under_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records under the headers of the published files, ready to be written as CSV."""
     return visit_log(spark, data_dir).select(*RECORD_COLUMNS).toDF(*UPPER_HEADERS.values())
 
 
-def filter_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+def arrived_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of everyone who arrived."""
     return records.arrivals(visits(spark, data_dir))
 
 
-def filter_equals(spark: SparkSession, data_dir: str) -> DataFrame:
+def bookings_of_visitee(spark: SparkSession, data_dir: str) -> DataFrame:
     """All bookings to see POTUS, kept or not."""
     return rankings.bookings_of(visit_log(spark, data_dir))
 
 
-def group_count_nonnull(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitee_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visitee with their number of rows that name a visitor."""
     return rankings.visit_counts(visit_log(spark, data_dir), VISITEE)
 
 
-def group_size(spark: SparkSession, data_dir: str) -> DataFrame:
+def visitee_counts_complete(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every visitee who has both names, with their number of rows."""
     return rankings.visit_counts(visits(spark, data_dir, LENIENT), VISITEE, LENIENT)
 
 
-def top_k(spark: SparkSession, data_dir: str) -> DataFrame:
+def top_callers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten callers who book the most visitors."""
     return rankings.top_names(visit_log(spark, data_dir), CALLER)
 
 
-def summary_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, greatest and least lateness, length and party size, one row each."""
     return distributions.measure_stats(visits(spark, data_dir))
 
 
-def histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_histograms(spark: SparkSession, data_dir: str) -> DataFrame:
     """The histograms of lateness, length and party size with their edges, ready to be plotted."""
     return distributions.measure_histograms(visits(spark, data_dir))
 
 
-def histogram_right_closed(spark: SparkSession, data_dir: str) -> DataFrame:
+def measure_histograms_right(spark: SparkSession, data_dir: str) -> DataFrame:
     """The same three histograms in right-closed bins, the values unchanged."""
     return distributions.measure_histograms(visits(spark, data_dir), Convention(closed="right"))
 
 
-def bin_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+def auto_range_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fifty even edges over the usual range of each measure, to bin other tables alike."""
     return distributions.auto_range_edges(visits(spark, data_dir))
 
 
-def epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
+def times_in_epoch_seconds(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's six times as seconds since 1970, for tools without a timestamp type."""
     seconds = (times.epoch_seconds(F.col(name)).alias(name) for name in TIME_COLUMNS)
     return visits(spark, data_dir).select("uin", "last_name", *seconds)
 
 
-def parse_arrival_time_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
+def loose_arrival_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arrival text with its loose reading alone."""
     return quality.arrival_time_readings(visit_log(spark, data_dir)).drop("toa")
 
 
-def time_delta_wrapped(spark: SparkSession, data_dir: str) -> DataFrame:
+def wrapped_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each record's lateness and length in minutes, as the lenient histograms see them."""
     deltas = records.time_deltas(visits(spark, data_dir, Convention(ignore_meridiem=True)))
     return deltas.select("uin", "last_name", "lateness_wrapped", "duration_wrapped")

@@ -34,63 +34,63 @@ def _histograms(right: bool) -> str:
 
 ROW_COUNT = "SELECT count(*) AS row_count FROM visit_log"
 
-PROJECT_COLUMNS = f"""
+REPORT_COLUMNS = f"""
     SELECT {VISITOR}, {VISITEE}, toa, appt_start, appt_end, total_people FROM {VISITS}
 """
 
-CACHE_TABLE = f"SELECT count(COLUMNS(*)), count(*) AS row_count FROM ({PROJECT_COLUMNS})"
+REPORT_COLUMN_FILL = f"SELECT count(COLUMNS(*)), count(*) AS row_count FROM ({REPORT_COLUMNS})"
 
-DERIVE_COLUMN = f"""
+VISIT_OUTCOMES = f"""
     SELECT *,
         CASE WHEN toa NOT NULL THEN 'arrived' WHEN appt_cancel NOT NULL THEN 'cancelled'
             ELSE 'no_show' END AS outcome
     FROM {VISITS}
 """
 
-DROP_COLUMN = f"SELECT * EXCLUDE ({VISITOR}, {_CALLER}, badge_number) FROM visit_log"
+LOG_WITHOUT_NAMES = f"SELECT * EXCLUDE ({VISITOR}, {_CALLER}, badge_number) FROM visit_log"
 
-RENAME_BY_POSITION = "SELECT {} FROM visit_log".format(
+LOG_UNDER_CSV_HEADERS = "SELECT {} FROM visit_log".format(
     ", ".join(f'{name} AS "{header}"' for name, header in UPPER_HEADERS.items())
 )
 
-FILTER_NOT_NULL = f"SELECT * FROM {VISITS} WHERE toa IS NOT NULL"
+ARRIVED_VISITS = f"SELECT * FROM {VISITS} WHERE toa IS NOT NULL"
 
-FILTER_EQUALS = "SELECT * FROM visit_log WHERE visitee_last_name = 'POTUS'"
+BOOKINGS_OF_VISITEE = "SELECT * FROM visit_log WHERE visitee_last_name = 'POTUS'"
 
-GROUP_COUNT_NONNULL = f"SELECT {VISITEE}, count(last_name) AS count FROM visit_log GROUP BY ALL"
+VISITEE_COUNTS = f"SELECT {VISITEE}, count(last_name) AS count FROM visit_log GROUP BY ALL"
 
-GROUP_SIZE = f"""
+VISITEE_COUNTS_COMPLETE = f"""
     SELECT {VISITEE}, count(*) AS count FROM visit_log
     WHERE visitee_first_name NOT IN {MISSING} AND visitee_last_name NOT IN {MISSING} GROUP BY ALL
 """
 
-TOP_K = top_ten("visit_log", _CALLER)
+TOP_CALLERS = top_ten("visit_log", _CALLER)
 
-SUMMARY_STATS = f"""
+MEASURE_STATS = f"""
     SELECT 'lateness' AS measure, * FROM ({summary(VISITS, LATENESS)})
     UNION ALL SELECT 'duration', * FROM ({summary(VISITS, DURATION)})
     UNION ALL SELECT 'party_size', * FROM ({summary(VISITS, "total_people")})
 """
 
-HISTOGRAM = _histograms(right=False)
+MEASURE_HISTOGRAMS = _histograms(right=False)
 
-HISTOGRAM_RIGHT_CLOSED = _histograms(right=True)
+MEASURE_HISTOGRAMS_RIGHT = _histograms(right=True)
 
-BIN_EDGES = f"""
+AUTO_RANGE_EDGES = f"""
     SELECT measure, position::INT AS position, a + position * (b - a) / 49 AS edge
     FROM (SELECT *, unnest(range(50)) AS position FROM {USUAL_RANGES})
 """
 
-EPOCH_SECONDS = f"""
+TIMES_IN_EPOCH_SECONDS = f"""
     SELECT uin, last_name, {", ".join(f"epoch({c})::BIGINT AS {c}" for c in TIME_COLUMNS)}
     FROM {VISITS}
 """
 
-PARSE_ARRIVAL_TIME_LENIENT = f"""
+LOOSE_ARRIVAL_TIMES = f"""
     SELECT uin, toa AS toa_text, {loose("toa")} AS toa_loose FROM visit_log WHERE toa IS NOT NULL
 """
 
-TIME_DELTA_WRAPPED = f"""
+WRAPPED_MINUTES = f"""
     SELECT uin, last_name,
         {wrapped(LATENESS)} AS lateness_wrapped, {wrapped(DURATION)} AS duration_wrapped
     FROM {typed("visit_log", lenient=True)}
