@@ -20,7 +20,15 @@ from gatebook.functions.measures import (
     lead_hours,
 )
 from gatebook.functions.times import gate_time, minutes_between
-from gatebook.operators.histogram import fill_bins, histogram, histograms, summaries, summary
+from gatebook.operators.histogram import (
+    BinnedMeasures,
+    fill_bins,
+    histogram,
+    histograms,
+    summaries,
+    summary,
+    with_bins,
+)
 from gatebook.operators.quantiles import accumulate, median, percentile, value_counts
 from gatebook.operators.rows import constant_rows, stack_measures, union_by_name
 from gatebook.schema import VISITEE
@@ -91,19 +99,18 @@ def party_size_histogram(
     return histogram(visits, F.col("total_people"), closed_by(bins, convention))
 
 
-def measure_histograms(
-    visits: DataFrame,
-    convention: Convention = STANDARD,
-    duration_bins: Bins = DURATION_BINS,
-    groups: DataFrame | None = None,
-) -> DataFrame:
-    """The three histograms above by ``measure``, from one pass that parses each time once."""
+def binned_measures(
+    convention: Convention = STANDARD, duration_bins: Bins = DURATION_BINS
+) -> BinnedMeasures:
+    """The value and the bins of each of the three histograms above."""
     bins = {"lateness": LATENESS_BINS, "duration": duration_bins, "party_size": PARTY_SIZE_BINS}
-    measures = {
-        name: (value, closed_by(bins[name], convention))
-        for name, value in minute_measures(convention).items()
-    }
-    return histograms(visits, measures, groups)
+    measures = minute_measures(convention)
+    return {name: (value, closed_by(bins[name], convention)) for name, value in measures.items()}
+
+
+def measure_histograms(visits: DataFrame, convention: Convention = STANDARD) -> DataFrame:
+    """The three histograms from one pass, told apart by ``measure``."""
+    return histograms(visits, binned_measures(convention))
 
 
 def party_size_per_appointment(visits: DataFrame, bins: Bins = PARTY_SIZE_BINS) -> DataFrame:
@@ -122,12 +129,11 @@ def label_bins(
 ) -> DataFrame:
     """Add each row's ``duration_bin`` and ``party_bin``, to get from a histogram to its rows."""
     measured = visits.withColumn("duration_minutes", duration_minutes().cast("long"))
-    return measured.withColumns(
-        {
-            "duration_bin": duration_bins.index(F.col("duration_minutes")),
-            "party_bin": party_bins.index(F.col("total_people")),
-        }
-    )
+    labels = {
+        "duration_bin": (F.col("duration_minutes"), duration_bins),
+        "party_bin": (F.col("total_people"), party_bins),
+    }
+    return with_bins(measured, labels)
 
 
 def measure_percentiles(visits: DataFrame, pcts: Sequence[int] = PERCENTILES) -> DataFrame:

@@ -43,21 +43,19 @@ def visit_counts(
 
 
 def top_names(
-    visits: DataFrame,
-    names: Sequence[str],
-    k: int = TOP,
-    convention: Convention = STANDARD,
-    by: Sequence[str] = (),
+    visits: DataFrame, names: Sequence[str], k: int = TOP, convention: Convention = STANDARD
 ) -> DataFrame:
-    """The ``k`` most frequent combinations of any columns, overall or ``by`` further ones."""
-    return top_k(visit_counts(visits, [*by, *names], convention), names, k, by)
+    """The ``k`` most frequent combinations of any columns."""
+    return top_k(visit_counts(visits, names, convention), names, k)
 
 
 def top_visitors(visits: DataFrame, k: int = TOP, convention: Convention = STANDARD) -> DataFrame:
+    """The most frequent visitors."""
     return top_names(visits, VISITOR_NAMES, k, convention)
 
 
 def top_visitees(visits: DataFrame, k: int = TOP, convention: Convention = STANDARD) -> DataFrame:
+    """The most visited people."""
     return top_names(visits, VISITEE, k, convention)
 
 

@@ -4,7 +4,7 @@ A row is named by its ``statistic`` and ``item``: a ranking's place, a histogram
 summary's figure. Columns that a statistic does not use are null.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +14,18 @@ from gatebook.analyses.distributions import DURATION_BINS
 from gatebook.analyses.rankings import DEFAULT_VISITEE, PAIR_NAMES, TOP, VISITOR_NAMES
 from gatebook.conventions import STANDARD, Convention
 from gatebook.functions.bins import Bins
-from gatebook.operators.ranking import rank_order, top_k_per_group
-from gatebook.operators.rows import check_row_count, constant_rows, replicate, union_by_name
-from gatebook.schema import VISITEE
+from gatebook.functions.measures import has_visitor
+from gatebook.operators.histogram import BinnedMeasures, with_bins
+from gatebook.operators.ranking import aggregate_sets, rank_order, top_k_per_group
+from gatebook.operators.rows import (
+    check_row_count,
+    constant_rows,
+    one_row,
+    replicate,
+    union_by_name,
+    where_derived,
+)
+from gatebook.schema import VISITEE, VISITOR
 from gatebook.workspace import cached, materialize
 
 # The nine columns that the reports read. Select them before caching or storing a table.
@@ -33,20 +42,41 @@ def suite(
     duration_bins: Bins = DURATION_BINS,
     groups: DataFrame | None = None,
 ) -> DataFrame:
-    """The three rankings and the three histograms, as one query.
+    """The three rankings and the three histograms, from a single pass over the visits.
 
-    The histograms share one pass, so each time is parsed once. The rankings read only names.
-    ``groups`` lists the values of some columns of ``visits``, to get a suite for each of them.
+    All six are grouping sets of one aggregation, so the table is read and parsed once. ``groups``
+    lists non-null values of some columns of ``visits``, to get a suite for each of them.
     """
-    by = () if groups is None else groups.columns
-    tops = {
-        statistic: rankings.top_names(visits, names, k, convention, by)
-        for statistic, names in _RANKINGS.items()
-    }
-    bins = distributions.measure_histograms(visits, convention, duration_bins, groups).selectExpr(
-        *by, "concat(measure, '_histogram') AS statistic", "bin AS item", "count"
+    groups = one_row(visits.sparkSession) if groups is None else groups
+    by = groups.columns
+    measures = distributions.binned_measures(convention, duration_bins)
+    histograms = {f"{name}_histogram": measure for name, measure in measures.items()}
+    keys = _RANKINGS | {statistic: (statistic,) for statistic in histograms}
+    counts = aggregate_sets(
+        with_bins(visits, histograms).withColumn("named", has_visitor()),
+        {statistic: (*by, *names) for statistic, names in keys.items()},
+        "statistic",
+        F.count("*").alias("rows"),
+        F.count_if("named").alias("visitors"),
+    )
+    keeps_nulls = F.col("statistic").isin([] if convention.complete_names else list(_RANKINGS))
+    counts = where_derived(counts, F.col("complete") | keeps_nulls).select(
+        *by,
+        "statistic",
+        F.coalesce(*histograms).alias("bin"),
+        *PAIR_NAMES,
+        F.when(keeps_nulls, F.col("visitors")).otherwise(F.col("rows")).alias("count"),
+    )
+
+    # A bin is ranked too, against a row of zero that remains only if the bin is empty.
+    entrants = union_by_name([counts, _empty_bins(groups, histograms)])
+    visitors_last_name = F.when(F.col("statistic") == "top_visitors", F.col("last_name"))
+    ties = [PAIR_NAMES[0], visitors_last_name, *PAIR_NAMES[1:]]
+    return (
+        top_k_per_group(entrants, [*by, "statistic", "bin"], rank_order(ties), k)
+        .where("bin IS NULL OR place = 1")
+        .selectExpr(*by, "statistic", "coalesce(bin, place) AS item", *PAIR_NAMES, "count")
     )
-    return union_by_name([_ranking_rows(tops, k, by), bins])
 
 
 def full_report(
@@ -59,8 +89,12 @@ def full_report(
 
     ``item`` is text here, and a summary's value stands in ``figure``.
     """
-    guests = {"top_visitors_of": rankings.top_visitors_of(visits, visitee, k, convention)}
-    counted = union_by_name([suite(visits, convention, k), _ranking_rows(guests, k)])
+    host = ["visitee_last_name"]
+    hosted = rankings.bookings_of(visits, visitee)
+    guests = top_k_per_group(
+        rankings.visit_counts(hosted, [*host, *VISITOR], convention), host, rank_order(VISITOR), k
+    ).selectExpr("'top_visitors_of' AS statistic", "place AS item", *VISITOR, "count")
+    counted = union_by_name([suite(visits, convention, k), guests])
     figures = (
         distributions.measure_stats(visits)
         .withColumn("statistic", F.concat("measure", F.lit("_stats")))
@@ -98,15 +132,8 @@ def scaled_suite(
     return result
 
 
-def _ranking_rows(tops: Mapping[str, DataFrame], k: int, by: Sequence[str] = ()) -> DataFrame:
-    """Number each ranking's rows. Its names break ties in the order of its own columns."""
-
-    def tagged(statistic: str, top: DataFrame) -> DataFrame:
-        names = ", ".join(name for name in top.columns if name in PAIR_NAMES)
-        return top.selectExpr("*", f"'{statistic}' AS statistic", f"array({names}) AS ties")
-
-    rows = union_by_name(tagged(*ranking) for ranking in tops.items())
-    ties = [F.expr(f"get(ties, {position})") for position in range(len(PAIR_NAMES))]
-    placed = top_k_per_group(rows, [*by, "statistic"], rank_order(ties), k)
-    names = (name for name in PAIR_NAMES if name in rows.columns)
-    return placed.selectExpr(*by, "statistic", "place AS item", *names, "count")
+def _empty_bins(groups: DataFrame, histograms: BinnedMeasures) -> DataFrame:
+    sizes = ", ".join(f"'{statistic}', {bins.count}" for statistic, (_, bins) in histograms.items())
+    return groups.selectExpr("*", f"explode(map({sizes})) AS (statistic, size)").selectExpr(
+        *groups.columns, "statistic", "explode(sequence(0, size - 1)) AS bin", "0L AS count"
+    )

@@ -20,6 +20,14 @@ from gatebook.streaming.ingest import ExportIngest
 
 Command = Callable[[SparkSession, argparse.Namespace], DataFrame]
 
+# Spaces are part of a name, and Spark's CSV writer would trim them. Other formats ignore these.
+_CSV_OUTPUT = {
+    "header": True,
+    "escape": '"',
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+}
+
 
 def main(arguments: Sequence[str] | None = None) -> None:
     options = _parser().parse_args(arguments)
@@ -29,7 +37,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     result = options.command(build_session(), options)
     if options.output:
-        result.write.save(options.output, format=options.format, header=True, escape='"')
+        result.write.save(options.output, format=options.format, **_CSV_OUTPUT)
     else:
         result.show(options.rows, truncate=False)
 

@@ -59,6 +59,10 @@ class EdgeBins:
         if len(self.edges) < 2 or any(lo >= hi for lo, hi in pairwise(self.edges)):
             raise ValueError(f"need two or more ascending edges, got {self.edges}")
 
+    @property
+    def count(self) -> int:
+        return len(self.edges) - 1
+
     def edge_array(self) -> Column:
         return F.lit([float(edge) for edge in self.edges])
 
@@ -70,7 +74,7 @@ class EdgeBins:
         index = F.when(below(lowest), None)
         for number, edge in enumerate(inner):
             index = index.when(below(edge), number)
-        return index.when(value <= highest, len(inner))
+        return index.when(value <= highest, self.count - 1)
 
 
 Bins = EvenBins | EdgeBins

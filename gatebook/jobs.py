@@ -30,7 +30,8 @@ def report(
     if preview:
         raw.show(preview)
         visits.show(preview)
-    return reports.full_report(_loaded(visits), k=k, visitee=visitee)
+    loaded = materialize(visits.select(*reports.REPORT_COLUMNS), "visits")
+    return reports.full_report(loaded, k=k, visitee=visitee)
 
 
 def lenient_report(spark: SparkSession, folder: str, k: int = TOP, preview: int = 5) -> DataFrame:
@@ -38,7 +39,7 @@ def lenient_report(spark: SparkSession, folder: str, k: int = TOP, preview: int
     visits = load_exports(spark, folder, LENIENT)
     if preview:
         visits.show(preview)
-    return reports.suite(_loaded(visits), LENIENT, k, duration_bins=LATENESS_BINS)
+    return reports.suite(visits, LENIENT, k, duration_bins=LATENESS_BINS)
 
 
 def growth_experiment(
@@ -49,7 +50,3 @@ def growth_experiment(
 ) -> DataFrame:
     """The suite with the records repeated by each of the ``multipliers``."""
     return reports.scaled_suite(load_exports(spark, folder, convention), multipliers, convention)
-
-
-def _loaded(visits: DataFrame) -> DataFrame:
-    return materialize(visits.select(*reports.REPORT_COLUMNS), "visits")

@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.functions.bins import Bins
-from gatebook.operators.rows import one_row, stack_measures, union_by_name
+from gatebook.operators.rows import constant_rows, union_by_name
+
+BinnedMeasures = Mapping[str, tuple[Column, Bins]]
 
 
 def summary(rows: DataFrame, value: Column) -> DataFrame:
@@ -36,31 +38,27 @@ def histogram(rows: DataFrame, value: Column, bins: Bins, by: Sequence[str] = ()
     return fill_bins(count_bins(rows, value, bins, by), bins.edge_array(), by)
 
 
-def histograms(
-    rows: DataFrame,
-    measures: Mapping[str, tuple[Column, Bins]],
-    groups: DataFrame | None = None,
-) -> DataFrame:
-    """``(measure, bin, lo, hi, count)`` for several values and their bins, from a single pass.
-
-    With ``groups``, there is such a set for each of its rows, whether or not ``rows`` has any.
-    """
-    groups = one_row(rows.sparkSession) if groups is None else groups
-    values = rows.select(*groups.columns, *(v.alias(name) for name, (v, _) in measures.items()))
-    indexes = {name: bins.index(F.col(name)) for name, (_, bins) in measures.items()}
-    binned = stack_measures(values, indexes, groups.columns).withColumnRenamed("value", "bin")
-    expected = groups.withColumn("measure", F.explode(F.lit(list(measures))))
-    counts = union_by_name([binned, expected]).groupBy(*expected.columns, "bin").count()
+def histograms(rows: DataFrame, measures: BinnedMeasures) -> DataFrame:
+    """``(measure, bin, lo, hi, count)`` for several values and their bins, from a single pass."""
+    binned = with_bins(rows, measures).unpivot([], list(measures), "measure", "bin")
+    every_measure = constant_rows(rows.sparkSession, "measure", measures)
+    counts = union_by_name([binned, every_measure]).groupBy("measure", "bin").count()
     edges = F.map_from_arrays(
         F.lit(list(measures)), F.array(*(bins.edge_array() for _, bins in measures.values()))
     )
-    return fill_bins(counts, edges[F.col("measure")], expected.columns)
+    return fill_bins(counts, edges[F.col("measure")], ["measure"])
+
+
+def with_bins(rows: DataFrame, measures: BinnedMeasures) -> DataFrame:
+    """Add each row's bin under the name of each measure."""
+    values = rows.withColumns({name: value for name, (value, _) in measures.items()})
+    indexes = {name: bins.index(F.col(name)) for name, (_, bins) in measures.items()}
+    return values.withColumns(indexes)
 
 
 def count_bins(rows: DataFrame, value: Column, bins: Bins, by: Sequence[str] = ()) -> DataFrame:
     """``(*by, bin, count)`` of the occupied bins, the null bin included. Works on streams too."""
-    values = rows.select(*by, value.alias("_value"))
-    return values.groupBy(*by, bins.index(F.col("_value")).alias("bin")).count()
+    return with_bins(rows, {"bin": (value, bins)}).groupBy(*by, "bin").count()
 
 
 def fill_bins(counts: DataFrame, edges: Column, by: Sequence[str] = ()) -> DataFrame:

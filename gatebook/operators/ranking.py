@@ -4,7 +4,7 @@ Counts are combined inside each task before the shuffle, so a key that holds mos
 one shuffled row per task. Ties always go by the keys, which makes every ranking repeatable.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,15 +24,35 @@ def count_complete(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     return rows.dropna(subset=list(keys)).groupBy(*keys).count()
 
 
+def aggregate_sets(
+    rows: DataFrame, sets: Mapping[str, Sequence[str]], name: str, *figures: Column
+) -> DataFrame:
+    """Group by several named sets of keys, with one scan and one shuffle for them all.
+
+    The column ``name`` tells a row's set, and ``complete`` whether none of that set's keys is
+    null. Keys outside the set are always null.
+    """
+    keys = list(dict.fromkeys(key for members in sets.values() for key in members))
+    labels, checks = [], []
+    for label, members in sets.items():
+        grouping_id = sum(1 << bit for bit, key in enumerate(reversed(keys)) if key not in members)
+        present = " AND ".join(f"`{key}` IS NOT NULL" for key in members)
+        labels.append(f"WHEN {grouping_id} THEN '{label}'")
+        checks.append(f"WHEN {grouping_id} THEN {present}")
+    return rows.groupingSets(list(sets.values()), *keys).agg(
+        F.expr(f"CASE grouping_id() {' '.join(labels)} END").alias(name),
+        F.expr(f"CASE grouping_id() {' '.join(checks)} END").alias("complete"),
+        *figures,
+    )
+
+
 def rank_order(keys: Sequence[str | Column]) -> list[Column]:
     """Highest ``count`` first, then the keys ascending with nulls last."""
     return [F.desc("count"), *(F.asc_nulls_last(key) for key in keys)]
 
 
-def top_k(counts: DataFrame, keys: Sequence[str], k: int, by: Sequence[str] = ()) -> DataFrame:
-    """The first ``k`` rows in rank order, overall or ``by`` group. No task passes on any more."""
-    if by:
-        return top_k_per_group(counts, by, rank_order(keys), k).drop("place")
+def top_k(counts: DataFrame, keys: Sequence[str], k: int) -> DataFrame:
+    """The first ``k`` groups in rank order. Each task keeps a heap of ``k``; nothing is sorted."""
     return counts.orderBy(*rank_order(keys)).limit(k)
 
 
@@ -45,6 +65,8 @@ def top_k_per_group(
     large a group is, each task sends on only ``k`` of its rows. For a ``k`` beyond the session's
     threshold for that plan, the groups are numbered in slices instead.
     """
+    if k < 1:
+        raise ValueError(f"k must be at least 1, got {k}")
     if k <= int(rows.sparkSession.conf.get(_GROUP_LIMIT_SETTING)):
         place = F.row_number().over(Window.partitionBy(*group).orderBy(*order))
         return rows.withColumn("place", place).where(F.col("place") <= k)

@@ -19,7 +19,7 @@ _MAX_PIECE_LINES = 2_000_000
 
 
 def archive_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of a folder of CSV files whose names all differ."""
+    """The numbered lines of a folder of CSV files. No two files may have the same name."""
     lines = (
         spark.read.options(**FILE_OPTIONS)
         .text(folder)
@@ -33,6 +33,9 @@ def archive_exports(spark: SparkSession, folder: str) -> DataFrame:
     )
     order = ["file_path", "file_block_start", "position"]
     numbered = number_rows(lines, order, "line_no", group=["file_name"])
+    files = numbered.groupBy("file_name").agg(F.count_distinct("file_path").alias("paths"))
+    if clash := files.where("paths > 1").first():
+        raise ValueError(f"{folder} has {clash.paths} files named {clash.file_name}")
     return numbered.select("file_name", "line_no", "line_text")
 
 

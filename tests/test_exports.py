@@ -110,6 +110,14 @@ def test_restoring_and_archiving_is_an_exact_round_trip(spark, archive, tmp_path
     assert [path.name for path in tmp_path.iterdir()] == ["files"]
 
 
+def test_files_of_the_same_name_are_not_archived_as_one(spark, tmp_path):
+    for month in ("june", "july"):
+        (tmp_path / month).mkdir()
+        write_csv(tmp_path / month / "log.csv", "ALDER")
+    with pytest.raises(ValueError, match="2 files named log.csv"):
+        archive_exports(spark, str(tmp_path))
+
+
 @pytest.mark.parametrize("lines_per_piece", [2, 100])
 def test_a_file_in_pieces_reads_like_the_whole(spark, archive, tmp_path, lines_per_piece):
     archive = archive.where(f"line_no <= {lines_per_piece * 5}")

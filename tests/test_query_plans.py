@@ -46,8 +46,10 @@ def test_each_time_is_parsed_once(executed, name, times):
     assert executed(name).count("regexp_replace") == times
 
 
-def test_a_busy_visitee_is_cut_down_before_the_shuffle(executed):
-    plan = executed("top_visitors_per_visitee")
+@pytest.mark.parametrize("name", ["top_visitors_per_visitee", "report_suite"])
+def test_long_rankings_come_from_one_scan_and_are_cut_before_the_shuffle(executed, name):
+    plan = executed(name)
+    assert len(columns_read(plan)) == 1
     assert re.search(r"Exchange.*\n.*WindowGroupLimit.*Partial", plan)
 
 
