@@ -19,6 +19,7 @@ from gatebook.operators.graph.bipartite import (
 from gatebook.operators.graph.communities import find_communities
 from gatebook.operators.graph.components import connected_components
 from gatebook.operators.joins import HotKeys, skew_join
+from gatebook.operators.numbering import number_rows
 from gatebook.operators.overlap import overlapping_sets
 from gatebook.operators.rows import union_by_position
 from gatebook.schema import VISITEE, VISITOR
@@ -60,25 +61,11 @@ class VisitNetwork:
         linked = visits.where(has_visitor() & has_visitee())
         links = linked.groupBy(*VISITOR, *VISITEE).agg(F.count("*").alias("weight"))
         links = materialize(links, "links")
-
-        # Ids are 3n for a visitee, 3n + 1 for their pool and 3n + 2 for any other visitor.
-        fresh_id = F.monotonically_increasing_id() * 3
-        visitees = materialize(_people(links, VISITEE).withColumn(RIGHT, fresh_id), "visitees")
+        visitees = _visitee_nodes(links)
         links = _with_ids(links, visitees, VISITEE, RIGHT)
-        visitors = _people(links, VISITOR, F.min(RIGHT).alias("host")).withColumn(
-            LEFT, F.when(F.col("degree") == 1, F.col("host") + 1).otherwise(fresh_id + 2)
-        )
-        visitors = materialize(visitors, "visitors")
-        links = _with_ids(links, visitors.where("degree > 1"), VISITOR, LEFT)
-        pools = visitors.where("degree = 1").groupBy(LEFT, "host")
-        self.graph = BipartiteGraph(
-            union_by_position(
-                [
-                    links.select(LEFT, RIGHT, "weight", F.lit(1).alias("members")),
-                    pools.agg(F.sum("strength"), F.count("*")),
-                ]
-            )
-        )
+        visitors = _visitor_nodes(links)
+        self.graph = BipartiteGraph(_pooled_links(links, visitors))
+
         first_name, last_name = VISITEE
         self.people = union_by_position(
             [
@@ -130,6 +117,30 @@ class VisitNetwork:
         )
 
 
+def _visitee_nodes(links: DataFrame) -> DataFrame:
+    """Visitees get the ids 3n in order of name, so that ties fall the same way in every run."""
+    numbered = number_rows(_people(links, VISITEE), VISITEE, RIGHT)
+    return materialize(numbered.withColumn(RIGHT, F.col(RIGHT) * 3), "visitees")
+
+
+def _visitor_nodes(links: DataFrame) -> DataFrame:
+    """The visitors of only the visitee 3n share the id 3n + 1. Any other gets an id 3m + 2."""
+    visitors = _people(links, VISITOR, F.min(RIGHT).alias(RIGHT))
+    own_id = F.monotonically_increasing_id() * 3 + 2
+    node = F.when(F.col("degree") == 1, F.col(RIGHT) + 1).otherwise(own_id)
+    return materialize(visitors.withColumn(LEFT, node), "visitors")
+
+
+def _pooled_links(links: DataFrame, visitors: DataFrame) -> DataFrame:
+    pools = (
+        visitors.where("degree = 1")
+        .groupBy(LEFT, RIGHT)
+        .agg(F.sum("strength").alias("weight"), F.count("*").alias("members"))
+    )
+    others = _with_ids(links, visitors.where("degree > 1"), VISITOR, LEFT)
+    return pools.unionByName(others.withColumn("members", F.lit(1)))
+
+
 def _people(links: DataFrame, names: tuple[str, ...], *figures: Column) -> DataFrame:
     return links.groupBy(*names).agg(
         F.sum("weight").alias("strength"), F.count("*").alias("degree"), *figures

@@ -3,21 +3,20 @@
 Both models see only what is known beforehand, and all of it as categories. Bookings that agree in
 every category are therefore merged into one weighted row before fitting. The whole log is read
 once, and the solver iterates over a table that hardly grows with it.
-"""
-
-from __future__ import annotations
 
-from dataclasses import dataclass
+A fitted model is a Spark ML pipeline: keep it with ``save`` and get it back with
+``PipelineModel.load``. If the log leaves nothing to learn, it predicts a constant.
+"""
 
-from pyspark.ml import Model
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.feature import FeatureHasher, SQLTransformer
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.functions.measures import lateness_minutes, lead_hours
+from gatebook.functions.measures import lateness_minutes
 from gatebook.operators.quantiles import accumulate, percentile
 from gatebook.operators.rows import where_derived
 from gatebook.workspace import materialize
@@ -25,9 +24,17 @@ from gatebook.workspace import materialize
 # All that a prediction reads of a booking.
 BOOKING_COLUMNS = ("access_type", "meeting_location", "appt_made", "appt_start", "total_people")
 
-_FEATURES = ("_access", "_location", "_weekday", "_hour", "_party", "_lead")
+# Party sizes and booking leads go by powers of two. A missing value is a category too.
+_FEATURES = {
+    "_access": "access_type",
+    "_location": "meeting_location",
+    "_weekday": "weekday(appt_start)",
+    "_hour": "hour(appt_start)",
+    "_party": "floor(log2(total_people))",
+    "_lead": "floor(log2(bigint(appt_start - appt_made) / 3600))",
+}
 _HASH_BUCKETS = 2**14
-# The ridge penalty, as the number of bookings that a category needs before it is half believed.
+# A ridge penalty that weighs as much as this many bookings keeps rare categories near zero.
 _PRIOR_BOOKINGS = 10
 
 
@@ -37,102 +44,83 @@ def expected_bookings(visits: DataFrame) -> DataFrame:
     return expected.withColumn("no_show", F.isnull("toa"))
 
 
+def fit_no_shows(visits: DataFrame) -> PipelineModel:
+    """A logistic regression on the ``expected_bookings``."""
+    examples = expected_bookings(visits).withColumn("label", F.col("no_show").cast("double"))
+    cells = _cells(examples, "label")
+    bookings, no_shows = cells.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
+    if no_shows in (0, bookings):
+        return _constant("probability", (no_shows + 1) / (bookings + 2))
+    return _fit(LogisticRegression, cells, bookings)
+
+
+def predict_no_shows(model: PipelineModel, bookings: DataFrame) -> DataFrame:
+    """Add each booking's ``probability`` of being a no-show."""
+    scored = model.transform(bookings)
+    if dict(scored.dtypes)["probability"] == "vector":
+        scored = scored.withColumn("probability", vector_to_array("probability")[1])
+    return scored.select(*bookings.columns, "probability")
+
+
 def timed_arrivals(visits: DataFrame) -> DataFrame:
     """The rows with a start and an arrival, and their lateness as ``actual_minutes``."""
     timed = visits.withColumn("actual_minutes", lateness_minutes())
     return where_derived(timed, F.isnotnull("actual_minutes"))
 
 
-@dataclass(frozen=True)
-class NoShowModel:
-    """A logistic regression, or just the ``base_rate`` if the log shows only one outcome."""
-
-    base_rate: float
-    regression: Model | None = None
-
-    @classmethod
-    def fit(cls, visits: DataFrame) -> NoShowModel:
-        examples = _categorized(expected_bookings(visits))
-        cells = examples.groupBy(*_FEATURES, F.col("no_show").cast("double").alias("label")).count()
-        cells = materialize(cells, "cells")
-        bookings, no_shows = cells.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
-        base_rate = (no_shows + 1) / (bookings + 2)
-        if no_shows in (0, bookings):
-            return cls(base_rate)
-        return cls(base_rate, LogisticRegression(**_ridge(bookings)).fit(_hashed(cells)))
-
-    def predict(self, bookings: DataFrame) -> DataFrame:
-        """Add each booking's ``probability`` of being a no-show."""
-        if self.regression is None:
-            return bookings.withColumn("probability", F.lit(self.base_rate))
-        scored = self.regression.transform(_hashed(_categorized(bookings)))
-        probability = vector_to_array("probability")[1]
-        return scored.select(*bookings.columns, probability.alias("probability"))
-
-
-@dataclass(frozen=True)
-class LatenessModel:
-    """A linear regression, or just the ``typical_minutes`` if lateness does not vary."""
-
-    typical_minutes: float
-    regression: Model | None = None
-
-    @classmethod
-    def fit(cls, visits: DataFrame, tail_pct: int = 2) -> LatenessModel:
-        """Some arrivals are a day off, so the ``tail_pct`` at either end is clipped."""
-        examples = _categorized(timed_arrivals(visits))
-        cells = materialize(examples.groupBy(*_FEATURES, "actual_minutes").count(), "cells")
-        whole_minutes = cells.groupBy(F.round("actual_minutes").cast("long").alias("value"))
-        counts = whole_minutes.agg(F.sum("count").alias("frequency"))
-        marks = (percentile(pct) for pct in (tail_pct, 50, 100 - tail_pct))
-        spread = accumulate(counts, []).agg(F.max("total"), *marks).fillna(0)
-        bookings, low, typical, high = spread.first()
-        if low == high:
-            return cls(float(typical))
-        clipped = f"greatest({low}, least({high}, actual_minutes))"
-        means = cells.groupBy(*_FEATURES).agg(
-            F.expr(f"sum(count * {clipped}) / sum(count) AS label"), F.sum("count").alias("count")
-        )
-        regression = LinearRegression(**_ridge(bookings)).fit(_hashed(materialize(means, "cells")))
-        return cls(float(typical), regression)
-
-    def predict(self, bookings: DataFrame) -> DataFrame:
-        """Add each booking's ``predicted_minutes`` of lateness."""
-        if self.regression is None:
-            return bookings.withColumn("predicted_minutes", F.lit(self.typical_minutes))
-        scored = self.regression.transform(_hashed(_categorized(bookings)))
-        return scored.select(*bookings.columns, F.col("prediction").alias("predicted_minutes"))
-
-
-def _categorized(bookings: DataFrame) -> DataFrame:
-    """Add the features. Sizes and leads go by powers of two; a missing value is a category too."""
-
-    def doublings(value: Column) -> Column:
-        return F.when(value < 1, -1).otherwise(F.floor(F.log2(value)))
-
-    values = (
-        F.col("access_type"),
-        F.col("meeting_location"),
-        F.weekday("appt_start"),
-        F.hour("appt_start"),
-        doublings(F.col("total_people")),
-        doublings(lead_hours()),
+def fit_lateness(visits: DataFrame, tail_pct: int = 2) -> PipelineModel:
+    """A linear regression on the ``timed_arrivals``.
+
+    Some arrivals are a day off, so the ``tail_pct`` at either end is clipped to the rest.
+    """
+    examples = timed_arrivals(visits).withColumn("value", F.col("actual_minutes").cast("long"))
+    cells = _cells(examples, "value")
+    counts = cells.groupBy("value").agg(F.sum("count").alias("frequency"))
+    spread = accumulate(counts, []).agg(
+        F.max("total"), percentile(tail_pct), percentile(100 - tail_pct)
     )
-    categories = (F.coalesce(value.cast("string"), F.lit("")) for value in values)
-    return bookings.withColumns(dict(zip(_FEATURES, categories, strict=True)))
+    bookings, low, high = spread.fillna(0).first()
+    if low == high:
+        return _constant("prediction", low)
+    means = cells.groupBy(*_FEATURES).agg(
+        F.expr(f"sum(count * greatest({low}, least({high}, value))) / sum(count) AS label"),
+        F.sum("count").alias("count"),
+    )
+    return _fit(LinearRegression, materialize(means, "cells"), bookings)
+
+
+def predict_lateness(model: PipelineModel, bookings: DataFrame) -> DataFrame:
+    """Add each booking's ``predicted_minutes`` of lateness."""
+    scored = model.transform(bookings)
+    return scored.select(*bookings.columns, F.col("prediction").alias("predicted_minutes"))
+
 
+def _categorizer() -> SQLTransformer:
+    columns = (f"coalesce(string({value}), '') AS {name}" for name, value in _FEATURES.items())
+    return SQLTransformer(statement=f"SELECT *, {', '.join(columns)} FROM __THIS__")
 
-def _hashed(rows: DataFrame) -> DataFrame:
-    """Hashing needs no vocabulary, and gives an unseen category a weight of zero."""
-    hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASH_BUCKETS)
-    return hasher.transform(rows)
+
+def _cells(examples: DataFrame, target: str) -> DataFrame:
+    """The ``count`` of examples for each combination of features and target."""
+    categorized = _categorizer().transform(examples)
+    return materialize(categorized.groupBy(*_FEATURES, target).count(), "cells")
+
+
+def _fit(
+    kind: type[LogisticRegression | LinearRegression], cells: DataFrame, bookings: int
+) -> PipelineModel:
+    """Hashing the categories needs no vocabulary, and gives an unseen one no weight."""
+    hasher = FeatureHasher(inputCols=[*_FEATURES], outputCol="features", numFeatures=_HASH_BUCKETS)
+    regression = kind(
+        weightCol="count",
+        regParam=_PRIOR_BOOKINGS / bookings,
+        standardization=False,
+        maxIter=50,
+        tol=1e-4,
+    )
+    return PipelineModel([_categorizer(), hasher, regression.fit(hasher.transform(cells))])
 
 
-def _ridge(bookings: int) -> dict:
-    return {
-        "weightCol": "count",
-        "regParam": _PRIOR_BOOKINGS / bookings,
-        "standardization": False,
-        "maxIter": 50,
-        "tol": 1e-4,
-    }
+def _constant(column: str, value: float) -> PipelineModel:
+    statement = f"SELECT *, {value}D AS {column} FROM __THIS__"
+    return PipelineModel([SQLTransformer(statement=statement)])

@@ -1,33 +1,47 @@
-"""Forecasting daily arrivals."""
+"""Forecasting daily arrivals.
+
+Traffic follows the week, with rare large events on top. So a day's forecast is the median of its
+weekday over the recent weeks, which such events hardly move. A weekday that has not occurred yet
+gets the median of all days, and without any history the forecast is zero.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.analyses.traffic import daily_arrivals
 
+HORIZON_DAYS = 28
+HISTORY_WEEKS = 26
+
+
+def forecast_daily_arrivals(
+    visits: DataFrame, horizon_days: int = HORIZON_DAYS, history_weeks: int = HISTORY_WEEKS
+) -> DataFrame:
+    """The ``forecast`` for each of the ``horizon_days`` after the log's last day."""
+    series = _series(visits)
+    coming = F.sequence(F.date_add("appt_day", 1), F.date_add("appt_day", horizon_days))
+    days = series.where(F.col("age") == 0).select(F.explode(coming).alias("appt_day"))
+    return _with_forecast(days, series.where(F.col("age") < 7 * history_weeks))
+
 
 def backtest_daily_arrivals(
-    visits: DataFrame, horizon_days: int = 28, history_weeks: int = 26
+    visits: DataFrame, horizon_days: int = HORIZON_DAYS, history_weeks: int = HISTORY_WEEKS
 ) -> DataFrame:
-    """The ``actual`` arrivals of the last ``horizon_days`` beside a ``forecast`` made before them.
-
-    Traffic follows the week, with rare large events on top. So a day's forecast is the median of
-    its weekday over the last ``history_weeks``, which such events hardly move. A weekday that has
-    not occurred yet gets the median of all days, and without any history the forecast is zero.
-    """
-    series = daily_arrivals(visits).withColumns(
-        {"age": F.datediff("last_day", "appt_day"), "weekday": F.weekday("appt_day")}
-    )
-    history = series.where(F.col("age").between(horizon_days, horizon_days + 7 * history_weeks - 1))
-    medians = (
-        F.expr(f"coalesce(median(arrived) FILTER (WHERE weekday = {weekday}), median(arrived))")
-        for weekday in range(7)
-    )
-    week = history.agg(F.array(*medians).alias("medians")).select(
-        F.posexplode("medians").alias("weekday", "forecast")
-    )
-    return (
-        series.where(F.col("age") < horizon_days)
-        .join(week, "weekday")
-        .selectExpr("appt_day", "arrived AS actual", "coalesce(forecast, 0) AS forecast")
+    """The ``actual`` arrivals of the last ``horizon_days`` beside the ``forecast`` from before."""
+    series, age = _series(visits), F.col("age")
+    days = series.where(age < horizon_days).selectExpr("appt_day", "arrived AS actual")
+    history = series.where((age >= horizon_days) & (age < horizon_days + 7 * history_weeks))
+    return _with_forecast(days, history)
+
+
+def _series(visits: DataFrame) -> DataFrame:
+    return daily_arrivals(visits).withColumn("age", F.datediff("last_day", "appt_day"))
+
+
+def _with_forecast(days: DataFrame, history: DataFrame) -> DataFrame:
+    medians = ", ".join(
+        f"coalesce(median(arrived) FILTER (WHERE weekday(appt_day) = {day}), median(arrived), 0)"
+        for day in range(7)
     )
+    week = history.selectExpr(f"posexplode(array({medians})) AS (weekday, forecast)")
+    return days.join(week, F.weekday("appt_day") == F.col("weekday")).drop("weekday")

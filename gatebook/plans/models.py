@@ -2,29 +2,23 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatebook.models import forecast, outliers, segments
-from gatebook.models.bookings import (
-    BOOKING_COLUMNS,
-    LatenessModel,
-    NoShowModel,
-    expected_bookings,
-    timed_arrivals,
-)
+from gatebook.models import bookings, forecast, outliers, segments
+from gatebook.models.bookings import BOOKING_COLUMNS
 from gatebook.sources.tables import visit_feed, visits
 
 
 def no_show_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each standing booking of the feed with its probability of a no-show, and what happened."""
-    model = NoShowModel.fit(visits(spark, data_dir))
-    bookings = _each_once(expected_bookings(visit_feed(spark, data_dir)), "no_show")
-    return model.predict(bookings).drop(*BOOKING_COLUMNS)
+    model = bookings.fit_no_shows(visits(spark, data_dir))
+    expected = _each_once(bookings.expected_bookings(visit_feed(spark, data_dir)), "no_show")
+    return bookings.predict_no_shows(model, expected).drop(*BOOKING_COLUMNS)
 
 
 def lateness_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each arrival of the feed with its actual and its predicted lateness."""
-    model = LatenessModel.fit(visits(spark, data_dir))
-    arrivals = _each_once(timed_arrivals(visit_feed(spark, data_dir)), "actual_minutes")
-    return model.predict(arrivals).drop(*BOOKING_COLUMNS)
+    model = bookings.fit_lateness(visits(spark, data_dir))
+    arrivals = _each_once(bookings.timed_arrivals(visit_feed(spark, data_dir)), "actual_minutes")
+    return bookings.predict_lateness(model, arrivals).drop(*BOOKING_COLUMNS)
 
 
 def daily_arrivals_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,6 +26,11 @@ def daily_arrivals_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast.backtest_daily_arrivals(visits(spark, data_dir))
 
 
+def daily_arrivals_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The arrivals to expect on each day of the four weeks after the log ends."""
+    return forecast.forecast_daily_arrivals(visits(spark, data_dir))
+
+
 def visitee_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Visitees in five segments by the kind of traffic that they receive."""
     return segments.visitee_segments(visits(spark, data_dir))

@@ -78,6 +78,12 @@ def test_communities_recover_planted_departments_despite_a_front_desk(spark):
             assert row.inside_share == pytest.approx(6 / 7)
 
 
+def test_communities_do_not_depend_on_partitioning(spark, bookings, random_network, configure):
+    expected = rows_of(random_network.communities())
+    configure({"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"})
+    assert_same_rows(network(spark, bookings[::-1]).communities(), expected)
+
+
 def test_communities_split_the_large_circle_of_the_log(spark, data_root):
     log = visit_log(spark, str(data_root / "sf0.01"))
     people = rows_of(VisitNetwork(log).communities())

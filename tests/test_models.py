@@ -5,9 +5,10 @@ from datetime import datetime, timedelta
 
 import numpy as np
 import pytest
+from pyspark.ml import PipelineModel
 
-from gatebook.models.bookings import LatenessModel, NoShowModel
-from gatebook.models.forecast import backtest_daily_arrivals
+from gatebook.models.bookings import fit_lateness, fit_no_shows, predict_lateness, predict_no_shows
+from gatebook.models.forecast import backtest_daily_arrivals, forecast_daily_arrivals
 from gatebook.models.outliers import unusual_appointments
 from gatebook.models.segments import visitee_segments
 from gatebook.plans import models
@@ -50,13 +51,14 @@ def test_lateness_of_later_months_beats_the_median(spark, data_root, scale):
     assert error < 0.87 * (scored.actual_minutes - median).abs().mean()
 
 
-def test_lateness_model_shrugs_off_outliers_and_unseen_values(spark):
+def test_a_saved_lateness_model_shrugs_off_outliers_and_unseen_values(spark, tmp_path):
     rows = [booking(late=20 + n % 5, meeting_location="FAR") for n in range(500)]
     rows += [booking(late=-10 + n % 5, meeting_location="NEAR") for n in range(500)]
     rows += [booking(late=14_400, meeting_location="NEAR")] * 5
-    model = LatenessModel.fit(frame(spark, TYPED_RECORD, rows))
+    fit_lateness(frame(spark, TYPED_RECORD, rows)).save(str(tmp_path / "model"))
+    model = PipelineModel.load(str(tmp_path / "model"))
     unseen = [booking(meeting_location=name) for name in ("FAR", "NEAR", "NEW")] + [{}]
-    predicted = model.predict(frame(spark, TYPED_RECORD, unseen)).collect()
+    predicted = predict_lateness(model, frame(spark, TYPED_RECORD, unseen)).collect()
     assert [row.predicted_minutes for row in predicted] == pytest.approx([22, -8, 7, 7], abs=1)
 
 
@@ -64,8 +66,8 @@ def test_lateness_model_shrugs_off_outliers_and_unseen_values(spark):
 def test_models_fall_back_when_nothing_varies(spark, rows, probability, minutes):
     log = frame(spark, TYPED_RECORD, [booking(late=3)] * rows)
     blank = frame(spark, TYPED_RECORD, [{}])
-    assert NoShowModel.fit(log).predict(blank).first().probability == probability
-    assert LatenessModel.fit(log).predict(blank).first().predicted_minutes == minutes
+    assert predict_no_shows(fit_no_shows(log), blank).first().probability == probability
+    assert predict_lateness(fit_lateness(log), blank).first().predicted_minutes == minutes
 
 
 def test_forecast_beats_the_mean_of_the_earlier_days(spark, data_root):
@@ -89,6 +91,13 @@ def test_forecast_never_sees_the_days_that_it_predicts(spark):
     assert {row.forecast for row in backtest_daily_arrivals(log, horizon_days=99).collect()} == {0}
 
 
+def test_the_outlook_follows_the_recent_weeks(spark):
+    arrivals = [50] * 14 + [1, 2, 3, 4, 5, 6, 7]
+    rows = [booking(MONDAY + timedelta(n), 0) for n in range(21) for _ in range(arrivals[n])]
+    outlook = forecast_daily_arrivals(frame(spark, TYPED_RECORD, rows), 9, history_weeks=1)
+    assert_same_rows(outlook, [(MONDAY.date() + timedelta(21 + n), n % 7 + 1.0) for n in range(9)])
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_explain_most_of_the_variance(spark, data_root, scale):
     result = models.visitee_segments(spark, str(data_root / scale))
