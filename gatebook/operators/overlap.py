@@ -1,12 +1,14 @@
-"""Finding all pairs of sets that have several items in common.
+"""Finding all pairs of sets that have at least ``t`` items in common, exactly.
 
-Joining the sets on their items would pair up everyone who holds a popular item. Instead the sets
-are split by size (Deng, Tao and Li, SIGMOD 2018), and both parts are exact:
+Joining the sets on their items would pair up everyone who holds a popular item. But with items
+ordered from rare to popular, the first ``j`` common items of two such sets lie before the last
+``t - j`` of either (Wang, Li and Feng, SIGMOD 2012). That gives two ways for sets to meet:
 
-* Small sets meet on their subsets of the required size, so only true results are ever paired.
-* Pairs with a large set meet on rare items. Two sets that share ``t`` items share one that is not
-  among the ``t - 1`` most popular of either, so those are never joined on. They are looked up
-  afterwards, for the pairs that did meet.
+* Small sets meet each other on two items at once, so sharing one crowded item pairs nobody.
+* A set for which that would take more rows than it saves meets all others on single items.
+
+Either way a set withholds its most popular items. They are looked up afterwards, and only for the
+pairs that did meet.
 """
 
 from collections.abc import Sequence
@@ -14,11 +16,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.operators.joins import HotKeys, recurring_keys, skew_join
+from gatebook.operators.joins import HotKeys, fits_broadcast, recurring_keys, skew_join
 from gatebook.operators.ranking import top_k_per_group
+from gatebook.session import shuffle_partitions
 from gatebook.workspace import materialize
 
-SMALL_SET = 8
+SMALL_SET = 32
 # A self-join's work is the square of a key's rows, so its lanes take far fewer of them.
 SELF_JOIN_LANE = 250
 
@@ -33,96 +36,89 @@ def overlapping_sets(
     """``(a, b, shared, a_size, b_size)`` for all owners with ``min_shared`` items in common.
 
     An owner's set is the different ``item`` values on its rows. ``a`` and ``b`` are structs of the
-    ``owner`` columns, ``a`` being the lesser with nulls last.
+    ``owner`` columns, ``a`` being the lesser with nulls last. ``small_set`` bounds the sets that
+    meet on two items; the result does not depend on it.
     """
     if min_shared < 1:
         raise ValueError(f"min_shared must be at least 1, got {min_shared}")
     held = materialize(rows.select(*owner, *item).distinct(), "held")
     owners, held = recurring_keys(held, owner, "owner", "size", at_least=min_shared)
     held = materialize(held.drop(*owner), "held")
-    items, held = recurring_keys(held, item, "item", "popularity")
+    _, held = recurring_keys(held, item, "item", "popularity")
     held = materialize(held.drop(*item), "held")
 
-    large_owners = HotKeys(owners, ["owner"], weight="size")
-    popular_items = HotKeys(items, ["item"], weight="popularity", rows_per_lane=SELF_JOIN_LANE)
-    pairs = _large_set_pairs(held, min_shared, small_set, large_owners, popular_items)
-    if small_set >= min_shared:
-        pairs = pairs.unionByName(_small_set_pairs(held, min_shared, small_set))
+    large_sets = HotKeys(owners, ["owner"], weight="size")
+    profiled = skew_join(held, _most_popular(held, min_shared), ["owner"], hot=large_sets)
+    by_two = f"{min_shared} > 1 AND size <= least({small_set}, 2 * array_min(popular).popularity)"
+    profiled = materialize(profiled.withColumn("by_two", F.expr(by_two)), "profiled")
+    candidates = _meet_on_one_item(profiled, min_shared)
+    if min_shared > 1:
+        candidates = candidates.unionByName(_meet_on_two_items(profiled, min_shared))
+    pairs = _add_withheld(candidates, held).where(F.col("shared") >= min_shared)
     return _named(materialize(pairs, "pairs"), owners, owner)
 
 
-def _small_set_pairs(held: DataFrame, min_shared: int, small_set: int) -> DataFrame:
-    sets = (
-        held.where(F.col("size") <= small_set)
-        .groupBy("owner")
-        .agg(F.sort_array(F.collect_list("item")).alias("items"))
-    )
-    signed = materialize(_subsets(sets, min_shared), "subsets")
-    others = signed.toDF("other", "other_items", "subset")
-    hot = HotKeys(signed, ["subset"], rows_per_lane=SELF_JOIN_LANE)
-    return (
-        skew_join(signed, others, ["subset"], hot=hot, spread_by="owner")
-        .where("owner < other")
-        .selectExpr("owner", "other", "bigint(size(array_intersect(items, other_items))) AS shared")
-        .where(F.col("shared") >= min_shared)
-        .distinct()
+def _most_popular(held: DataFrame, count: int) -> DataFrame:
+    """``(owner, popular)``: the ``count`` most popular items of each owner who has as many."""
+    top = top_k_per_group(held, ["owner"], [F.desc("popularity"), F.desc("item")], count)
+    popular = F.sort_array(F.collect_list(F.struct("popularity", "item")), asc=False)
+    return top.groupBy("owner").agg(popular.alias("popular")).where(F.size("popular") == count)
+
+
+def _offered(profiled: DataFrame, withhold: int) -> DataFrame:
+    """The items up to each set's ``cut``; those beyond it are ``withheld``."""
+    cut, withheld = f"popular[{withhold}]", f"slice(popular.item, 1, {withhold})"
+    return profiled.where(f"struct(popularity, item) <= {cut}").selectExpr(
+        "owner", "item", "by_two", f"struct({cut} AS cut, owner, {withheld} AS withheld) AS offer"
     )
 
 
-def _subsets(sets: DataFrame, size: int) -> DataFrame:
-    """A row for each way to pick ``size`` of a set's ``items``, with their hash as ``subset``."""
-    picked = sets.selectExpr("owner", "items", "0L AS subset", "items AS rest")
-    for _ in range(size):
-        picked = picked.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
-            "owner",
-            "items",
-            "xxhash64(subset, item) AS subset",
-            "slice(rest, place + 2, size(rest)) AS rest",
-        )
-    return picked.drop("rest")
+def _meet_on_one_item(profiled: DataFrame, min_shared: int) -> DataFrame:
+    offers = _offered(profiled, min_shared - 1).selectExpr("item", "offer", "NOT by_two AS seeks")
+    return _meetings(offers, ["item"]).withColumnRenamed("count", "seen")
 
 
-def _large_set_pairs(
-    held: DataFrame,
-    min_shared: int,
-    small_set: int,
-    large_owners: HotKeys,
-    popular_items: HotKeys,
-) -> DataFrame:
-    # A set's ``cut`` is the last item that it joins on; the more popular ones are ``withheld``.
-    most_popular = [F.desc("popularity"), F.desc("item")]
-    cuts = (
-        top_k_per_group(held, ["owner"], most_popular, min_shared)
-        .groupBy("owner")
-        .agg(
-            F.expr(f"min(struct(popularity, item)) FILTER (WHERE place = {min_shared}) AS cut"),
-            F.expr(f"collect_list(item) FILTER (WHERE place < {min_shared}) AS withheld"),
-        )
-    )
-    rare = (
-        skew_join(held, cuts, ["owner"], hot=large_owners, spread_by="item")
-        .where("struct(popularity, item) <= cut")
-        .selectExpr("item", f"size > {small_set} AS large", "struct(cut, owner, withheld) AS x")
+def _meet_on_two_items(profiled: DataFrame, min_shared: int) -> DataFrame:
+    first = _offered(profiled.where("by_two"), min_shared - 2)
+    offers = (
+        first.join(first.selectExpr("owner", "item AS second"), "owner")
+        .where("item < second")
+        .selectExpr("item", "second", "offer", "true AS seeks")
     )
-    rare = materialize(rare, "rare")
-    others = rare.toDF("item", "both_large", "y")
-    met = skew_join(rare.where("large"), others, ["item"], hot=popular_items, spread_by="x.owner")
-
-    # Up to the earlier cut, the join has seen every common item. Beyond it lie only the withheld
-    # items of the set with that cut, which are looked up in the other set.
-    candidates = (
-        met.where("NOT both_large OR x.owner < y.owner")
-        .selectExpr("least(x, y) AS early", "greatest(x, y).owner AS other")
+    meetings = _meetings(materialize(offers, "offers"), ["item", "second"])
+    # Sets with s offered items in common meet s * (s - 1) / 2 times.
+    return meetings.selectExpr("* EXCEPT (count)", "bigint(sqrt(2 * count)) + 1 AS seen")
+
+
+def _meetings(offers: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``(owner, other, withheld, count)``: how often two sets meet if at least one ``seeks``.
+
+    ``owner`` is the set with the earlier cut. Up to there the join has seen every common item, so
+    only the items that this set has ``withheld`` can add to them.
+    """
+    partners = offers.selectExpr(*keys, "offer AS partner", "seeks AS both_seek")
+    hot = HotKeys(offers, keys, rows_per_lane=SELF_JOIN_LANE)
+    seekers = offers.where("seeks")
+    if fits_broadcast(partners):
+        # A small table is read by few tasks, but can still meet itself very often.
+        seekers = seekers.repartition(shuffle_partitions(offers.sparkSession), "offer.owner")
+    return (
+        skew_join(seekers, partners, keys, hot=hot, spread_by="offer.owner")
+        .where("NOT both_seek OR offer.owner < partner.owner")
+        .selectExpr("least(offer, partner) AS early", "greatest(offer, partner).owner AS other")
         .groupBy("early.owner", "other", "early.withheld")
         .count()
-        .select("owner", "other", "count", F.explode_outer("withheld").alias("item"))
     )
-    found = held.selectExpr("owner AS other", "item", "true AS found")
+
+
+def _add_withheld(candidates: DataFrame, held: DataFrame) -> DataFrame:
+    """``(owner, other, shared)``: the items ``seen``, plus the withheld ones that both hold."""
+    questions = candidates.selectExpr("owner", "other", "seen", "explode_outer(withheld) AS item")
+    answers = held.selectExpr("owner AS other", "item", "true AS found")
     return (
-        skew_join(materialize(candidates, "candidates"), found, ["other", "item"], "left")
+        skew_join(materialize(questions, "candidates"), answers, ["other", "item"], "left")
         .groupBy("owner", "other")
-        .agg((F.max("count") + F.count("found")).alias("shared"))
-        .where(F.col("shared") >= min_shared)
+        .agg((F.max("seen") + F.count("found")).alias("shared"))
     )
 
 

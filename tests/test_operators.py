@@ -118,7 +118,7 @@ def test_sweep_counts_spans_and_overlaps(spark, chance):
         assert overlaps[group] == sum(x[0] < y[1] and y[0] < x[1] for x, y in pairs)
 
 
-@pytest.mark.parametrize(("min_shared", "small_set"), [(3, 6), (2, 0), (1, 3)])
+@pytest.mark.parametrize(("min_shared", "small_set"), [(3, 6), (4, 32), (2, 0), (1, 3)])
 def test_overlapping_sets_are_all_found(spark, chance, min_shared, small_set):
     sets = {
         owner: {int(chance.expovariate(0.12)) for _ in range(chance.choice([1, 3, 4, 6, 12, 60]))}
@@ -136,11 +136,12 @@ def test_overlapping_sets_are_all_found(spark, chance, min_shared, small_set):
     )
 
 
-def test_items_that_everyone_holds_pair_nobody(spark):
+@pytest.mark.parametrize("small_set", [0, 32])
+def test_items_that_everyone_holds_pair_nobody(spark, small_set):
     """Pairing the holders of the two common items would take over a billion rows."""
     items = "explode(array(-1, -2, id DIV 2))"
     rows = spark.range(40_000).selectExpr("id", f"{items} AS thing")
-    assert overlapping_sets(rows, ["id"], ["thing"], 3, small_set=0).count() == 20_000
+    assert overlapping_sets(rows, ["id"], ["thing"], 3, small_set).count() == 20_000
 
 
 def test_one_edit_links_connect_exactly_the_close_words(spark, chance):
