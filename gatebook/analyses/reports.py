@@ -70,6 +70,7 @@ def suite(
 
     # A bin is ranked too, against a row of zero that remains only if the bin is empty.
     entrants = union_by_name([counts, _empty_bins(groups, histograms)])
+    # Only the visitors' ranking puts the last name before the middle initial.
     visitors_last_name = F.when(F.col("statistic") == "top_visitors", F.col("last_name"))
     ties = [PAIR_NAMES[0], visitors_last_name, *PAIR_NAMES[1:]]
     return (

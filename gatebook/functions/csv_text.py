@@ -23,16 +23,20 @@ def field_values(line: Column, unescape: bool = True) -> Column:
     Doubled quotes become single ones. Without ``unescape``, a field that has any stays as it is.
     """
 
+    def unquoted(field: Column) -> Column:
+        if not unescape:
+            return F.regexp_replace(field, r'\A"([^"]*)"\z', "$1")
+        return F.replace(F.regexp_replace(field, r'(?s)\A"(.*)"\z', "$1"), F.lit('""'), F.lit('"'))
+
     def value(field: Column) -> Column:
-        inside = F.regexp_replace(field, r'(?s)\A"(.*)"\z' if unescape else r'\A"([^"]*)"\z', "$1")
-        unquoted = F.replace(inside, F.lit('""'), F.lit('"')) if unescape else inside
-        return F.nullif(F.when(field.startswith('"'), unquoted).otherwise(field), F.lit(""))
+        return F.nullif(F.when(field.startswith('"'), unquoted(field)).otherwise(field), F.lit(""))
 
     return F.transform(split_fields(line), value)
 
 
 def requote(column: str) -> Column:
     """The CSV spelling of a value that holds a double quote; any other value unchanged."""
+    # Filling a template generates less code than concat, which adds up over a whole record.
     spelled = f"""replace('"_"', '_', replace(`{column}`, '"', '""'))"""
     return F.expr(f"""if(contains(`{column}`, '"'), {spelled}, `{column}`)""")
 

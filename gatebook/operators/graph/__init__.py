@@ -1,5 +1,6 @@
 """Graph algorithms on tables of 64-bit node ids.
 
-Each is a series of joins and aggregations. Hubs are salted in every join, and each pass is written
-to the shared folder, so that plans stay short and a lost executor costs one pass at most.
+Each is a series of joins and aggregations. Hubs are salted in every join, and the state is written
+to the shared folder every few steps at least, so that plans stay short and a lost executor costs no
+more than those steps.
 """

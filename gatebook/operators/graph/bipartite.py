@@ -1,6 +1,6 @@
 """A weighted graph with two kinds of nodes, and distances and PageRank on it."""
 
-from itertools import count
+from itertools import count, cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -73,27 +73,26 @@ def pagerank_gains(graph: BipartiteGraph, iterations: int, damping: float) -> Da
     here crosses the links in one direction only, carrying two successive iterations, ``newer`` and
     ``older``. That halves the joins' work.
     """
-    members = {LEFT: "max(members)", RIGHT: "1"}
-
-    def gather(links: DataFrame, side: str, **gains: str) -> DataFrame:
-        figures = {"base": f"{1 - damping}D * {members[side]}", **gains}
-        return links.groupBy(F.expr(f"{side} AS node")).agg(
-            *(F.expr(f"{figure} / sum(weight) AS {name}") for name, figure in figures.items())
-        )
-
-    def initial(side: str) -> str:
-        return f"{damping}D * {members[side]}"
-
-    def inflow(gain: str) -> str:
-        return f"{damping}D * sum((base + {gain}) * weight)"
-
-    side = LEFT
-    state = gather(graph.links, side, newer=initial(side))
-    for step in range(1, iterations + 2):
-        before, sent, side = state, graph.attach(state, side), OPPOSITE[side]
-        older = initial(side) if step == 1 else inflow("older")
-        state = gather(sent, side, newer=inflow("newer"), older=older)
+    state = _gather(graph.links, LEFT, damping, newer=None)
+    for step, side in zip(range(1, iterations + 2), cycle([RIGHT, LEFT])):
+        before, sent = state, graph.attach(state, OPPOSITE[side])
+        state = _gather(sent, side, damping, newer="newer", older="older" if step > 1 else None)
         if step == iterations or step % _STEPS_PER_CHECKPOINT == 0:
             state = materialize(state, "ranks")
     sides = [before.select("node", "newer"), state.select("node", "older")]
     return union_by_position(sides, ["node", "gain"])
+
+
+def _gather(links: DataFrame, side: str, damping: float, **sources: str | None) -> DataFrame:
+    """The next gains of the nodes on ``side``, each from the named gain of their neighbours.
+
+    A node sends ``base + gain`` along each unit of weight. Without a source, the gain is the one
+    with which each of its members has the starting rank of 1.
+    """
+    members = "max(members)" if side == LEFT else "1"
+    ranks = {"base": f"{1 - damping}D * {members}"}
+    for name, source in sources.items():
+        inflow = f"sum((base + {source}) * weight)" if source else members
+        ranks[name] = f"{damping}D * {inflow}"
+    per_weight = (F.expr(f"{rank} / sum(weight) AS {name}") for name, rank in ranks.items())
+    return links.groupBy(F.expr(f"{side} AS node")).agg(*per_weight)

@@ -70,7 +70,9 @@ def _choose(graph: BipartiteGraph, rights: DataFrame, total: int) -> DataFrame:
 def _merges(flows: DataFrame, hubs: HotKeys, total: int) -> DataFrame:
     """``(node, leader, gain)``: the communities that join their best partner in this pass.
 
-    A community moves only to a larger one that stays where it is, so moves form no chains.
+    ``flows`` has the weight that the left nodes of ``a`` have ``sent`` to the right nodes of ``b``,
+    and the weight ``received`` the other way. A community moves only to a larger one that stays
+    where it is, so moves form no chains.
     """
     sizes = flows.groupBy("a").agg(*_sums("sent", "received"))
     pairs = flows.where("a != b")

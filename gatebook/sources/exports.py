@@ -83,19 +83,19 @@ def _fields(spark: SparkSession, folder: str, by_name: bool) -> DataFrame:
 def _fields_by_name(spark: SparkSession, folder: str) -> DataFrame:
     """Files of all layouts are read in one scan, which is joined to a table of their positions."""
     layouts = materialize(_layouts(spark, folder), "layouts")
-    width = layouts.agg(F.max(F.array_max("positions"))).first()[0] or 1
+    (width,) = layouts.selectExpr("greatest(max(array_max(positions)), 0) + 1").first()
     schema = ", ".join(f"field_{number} STRING" for number in range(width))
     lines = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(folder)
     lines = lines.select(file_name(), "_metadata.file_path", F.array("*").alias("fields"))
     long_files = HotKeys(layouts, ["file_path"], weight="estimated_lines")
     return skew_join(lines, layouts, ["file_path"], hot=long_files).selectExpr(
         "file_name",
-        *(f"get(fields, positions[{i}] - 1) AS {name}" for i, name in enumerate(RECORD_COLUMNS)),
+        *(f"get(fields, get(positions, {i})) AS {name}" for i, name in enumerate(RECORD_COLUMNS)),
     )
 
 
 def _layouts(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file: the place of each record column in its header, from 1, or 0 if it is missing."""
+    """Per file: the place of each record column in its header, from 0, or -1 if it is missing."""
 
     def simplified(name: Column) -> Column:
         return F.lower(F.translate(name, " _", ""))
@@ -111,7 +111,7 @@ def _layouts(spark: SparkSession, folder: str) -> DataFrame:
     )
     positions = F.transform(
         F.lit(list(UPPER_HEADERS.values())),
-        lambda header: F.array_position("names", simplified(header)).cast("int"),
+        lambda header: F.array_position("names", simplified(header)).cast("int") - 1,
     )
     return headers.select(
         "file_path",

@@ -6,8 +6,9 @@ from gatebook import LENIENT, jobs
 from gatebook.analyses import reports
 from gatebook.cli import main
 from gatebook.operators.rows import RowCountError
+from gatebook.schema import TYPED_RECORD
 from gatebook.sources.exports import load_exports
-from tests.builders import TITLE_HEADER, csv_line, write_csv
+from tests.builders import TITLE_HEADER, csv_line, frame, write_csv
 
 COLUMNS = ("last_name", "first_name", "middle_initial", "toa", "appt_start", "appt_end")
 COLUMNS += ("total_people", "visitee_last_name", "visitee_first_name")
@@ -112,6 +113,14 @@ def test_lenient_histograms_wrap_days_and_close_on_the_right(lenient):
     assert bins(lenient, "party_size_histogram", 49) == {0: 4, 1: 1, 2: 1, 12: 1, 48: 1}
 
 
+def test_the_suite_breaks_ties_like_the_single_rankings(spark):
+    names = [("A", "YEW"), ("B", "ASH"), (None, "ASH")]
+    rows = [{"first_name": "ANN", "middle_initial": m, "last_name": last} for m, last in names]
+    result = reports.suite(frame(spark, TYPED_RECORD, rows), k=2).collect()
+    assert ranking(result, "top_visitors") == ["ANN B ASH 1", "ANN ASH 1"]
+    assert ranking(result, "top_pairs") == ["ANN A YEW 1", "ANN B ASH 1"]
+
+
 def test_growth_multiplies_every_count(spark, folder):
     rows = jobs.growth_experiment(spark, folder, [3, 1, 3], LENIENT).collect()
     once, thrice = ({row[1:] for row in rows if row.multiplier == times} for times in (1, 3))
