@@ -35,6 +35,8 @@ class AmendedLog:
         Amendments without an appointment number name no record and are rejected. Released rows
         are neither shuffled nor rewritten here.
         """
+        if not self._records.exists():
+            raise RuntimeError("initialize the log before applying amendments to it")
         self._rejected.upsert(amendments.where(F.isnull("uin")).distinct())
         version = F.struct(*AMENDMENT_ORDER)
         applied = (

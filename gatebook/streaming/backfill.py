@@ -1,7 +1,8 @@
 """Bringing a streaming job up to date from stored history.
 
 The history goes unchanged into the job's inbox in a few deliveries, and the job runs to its end on
-each. That bounds the size of a batch, and leaves a checkpoint from which live files can follow.
+each. That bounds the size of a batch, and leaves a checkpoint from which live files can follow. A
+backfill that stopped goes on where it was when it is run again on the same folder.
 """
 
 from collections.abc import Callable
@@ -30,27 +31,37 @@ def backfill_rows(
 
     The rows are dealt out in turn, so the deliveries are even whatever the data's skew.
     """
-    staging, inbox = _new_inbox(Folder(rows.sparkSession, folder))
     dealt = rows.withColumn("delivery", F.monotonically_increasing_id() % deliveries)
-    dealt.write.partitionBy("delivery").parquet(staging.path)
-    stream = inbox_reader(rows.sparkSession, rows.schema).parquet(inbox.path)
-    _deliver(staging, inbox, lambda: start(stream))
+    reader = inbox_reader(rows.sparkSession, rows.schema)
+    _deliver(
+        Folder(rows.sparkSession, folder),
+        stage=dealt.write.partitionBy("delivery").parquet,
+        start=lambda inbox: start(reader.parquet(inbox)),
+    )
 
 
 def backfill_exports(
     lines: DataFrame, releases: DataFrame, folder: str, deliveries: int = DELIVERIES
 ) -> ExportIngest:
-    """Ingest the archived files in order of publication, those of unlisted releases last.
+    """Ingest the archived files in order of publication, those of unlisted releases last."""
+    spark = lines.sparkSession
 
-    Only the list of releases, with its one row per month, is put in order by a single task.
-    """
-    staging, inbox = _new_inbox(Folder(lines.sparkSession, folder))
+    def stage(path: str) -> None:
+        restore_exports(_scheduled(lines, releases, deliveries), path, subfolders=["delivery"])
+
+    def job(inbox: str) -> ExportIngest:
+        return ExportIngest(spark, inbox, folder)
+
+    return job(_deliver(Folder(spark, folder), stage, lambda inbox: job(inbox).start()))
+
+
+def _scheduled(lines: DataFrame, releases: DataFrame, deliveries: int) -> DataFrame:
+    """The lines with their file's ``delivery``. Only the monthly releases meet in one task."""
     turn = F.ntile(deliveries).over(Window.orderBy("published_on", "release_id"))
-    turns = releases.select("release_id", turn.alias("turn"))
     files = materialize(
         lines.groupBy("file_name", "release_id")
         .count()
-        .join(turns, "release_id", "left")
+        .join(releases.select("release_id", turn.alias("turn")), "release_id", "left")
         .groupBy("file_name")
         .agg(
             F.coalesce(F.min("turn"), F.lit(deliveries + 1)).alias("delivery"),
@@ -59,24 +70,33 @@ def backfill_exports(
         "files",
     )
     long_files = HotKeys(files, ["file_name"], weight="lines")
-    scheduled = skew_join(lines, files, ["file_name"], hot=long_files, spread_by="line_no")
-    restore_exports(scheduled, staging.path, subfolders=["delivery"])
-    ingest = ExportIngest(lines.sparkSession, inbox.path, folder)
-    _deliver(staging, inbox, ingest.start)
-    return ingest
-
-
-def _new_inbox(folder: Folder) -> tuple[Folder, Folder]:
-    staging, inbox = folder / "staging", folder / "inbox"
-    inbox.create()
-    return staging, inbox
-
-
-def _deliver(staging: Folder, inbox: Folder, start: Callable[[], StreamingQuery]) -> None:
-    """Move the staged deliveries over one by one. A job with no history still runs once."""
-    names = [name for name in staging.names() if name.startswith("delivery=")]
-    for name in sorted(names, key=lambda name: int(name.removeprefix("delivery="))):
-        (staging / name).move_to(inbox / name)
-        start().awaitTermination()
-    if not names:
-        start().awaitTermination()
+    return skew_join(lines, files, ["file_name"], hot=long_files, spread_by="line_no")
+
+
+def _deliver(
+    folder: Folder, stage: Callable[[str], None], start: Callable[[str], StreamingQuery]
+) -> str:
+    """Move the staged deliveries to the inbox one by one, and return its path.
+
+    With none left the job still runs once, in case it stopped before finishing the last.
+    """
+    staged, inbox = _staged(folder / "staging", stage), folder / "inbox"
+    if not inbox.exists():
+        inbox.create()
+    waiting = [name for name in staged.names() if name.startswith("delivery=")]
+    for name in sorted(waiting, key=lambda name: int(name.removeprefix("delivery="))):
+        (staged / name).move_to(inbox / name)
+        start(inbox.path).awaitTermination()
+    if not waiting:
+        start(inbox.path).awaitTermination()
+    return inbox.path
+
+
+def _staged(staging: Folder, stage: Callable[[str], None]) -> Folder:
+    """The deliveries, written once. They count only after the move that follows a whole write."""
+    ready = staging / "ready"
+    if not ready.exists():
+        attempt = staging / f"attempt-{len(staging.names())}"
+        stage(attempt.path)
+        attempt.move_to(ready)
+    return ready

@@ -87,6 +87,11 @@ def test_older_and_repeated_amendments_undo_nothing(spark, tmp_path):
     assert_same_rows(log.rejected().select("amendment_id"), [(4,)])
 
 
+def test_amendments_need_a_stored_log(spark, tmp_path):
+    with pytest.raises(RuntimeError, match="initialize"):
+        AmendedLog(spark, str(tmp_path)).apply(frame(spark, VISIT_AMENDMENTS, []))
+
+
 def test_the_log_of_an_earlier_day_lacks_later_releases_and_amendments(spark):
     log = frame(spark, VISIT_LOG, [{"release_id": n, "uin": f"U{n}"} for n in (1, 1, 2)])
     published = [{"release_id": n, "published_on": date(2023, 7, 12 + n)} for n in (1, 2)]

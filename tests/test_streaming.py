@@ -10,8 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from gatebook.sources.inbox import inbox_reader
 from gatebook.sources.tables import VISIT_FEED
+from gatebook.streaming.backfill import backfill_rows
 from gatebook.streaming.feed import ArrivalWaves, HourlyArrivals, LatenessHistogram, TopPairs
 from gatebook.streaming.ingest import ExportIngest
+from gatebook.streaming.launch import launch
 from tests.builders import arrow_table, write_csv
 from tests.comparison import assert_same_rows
 
@@ -77,6 +79,22 @@ def test_a_batch_replayed_after_a_crash_counts_once(deliver, kind, column):
     assert_same_rows(result.select(column).where(f"{column} > 0"), [(4,)])
 
 
+def test_a_stopped_backfill_goes_on_where_it_was(spark, tmp_path):
+    starts, table = count(1), str(tmp_path / "table")
+
+    def start(stream):
+        if next(starts) in (2, 3):
+            raise RuntimeError("power cut")
+        return launch(spark, stream.writeStream.option("path", table), str(tmp_path / "checkpoint"))
+
+    unreadable = spark.range(9).selectExpr("if(id = 5, raise_error('power cut'), id) AS id")
+    for rows in (unreadable, spark.range(9), spark.range(9)):
+        with pytest.raises(Exception, match="power cut"):
+            backfill_rows(rows, str(tmp_path), start)
+    backfill_rows(spark.range(9), str(tmp_path), start)
+    assert_same_rows(spark.read.parquet(table), [(number,) for number in range(9)])
+
+
 def test_starting_a_job_leaves_the_session_settings_alone(spark, deliver):
     before = spark.conf.getAll
     deliver(HourlyArrivals)
