@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -37,6 +39,16 @@ class Folder:
         if temporary:
             system.deleteOnExit(path)
 
+    @contextmanager
+    def while_needed(self) -> Iterator[Folder]:
+        """Make a new folder for the block, and remove it afterwards. An existing one is refused."""
+        self.create()
+        try:
+            yield self
+        finally:
+            system, path = self._resolve()
+            system.delete(path, True)
+
     def move_to(self, target: Folder) -> None:
         system, path = self._resolve()
         if target.exists() or not system.rename(path, target._resolve()[1]):
