@@ -1,7 +1,7 @@
 """Joins on keys that may be null, and on keys that may hold a large share of the rows."""
 
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import cached_property
 from math import ceil, log2
 
@@ -11,53 +11,70 @@ from pyspark.sql import functions as F
 from gatebook.session import shuffle_partitions
 from gatebook.workspace import materialize
 
+# Splitting a key with fewer rows would cost more than it saves.
 ROWS_PER_LANE = 2_000
 # Lanes fall on partitions by hash, so it takes a few for each to load them evenly.
-_MAX_LANES_PER_PARTITION = 4
-# Any key beyond the most frequent 1,000 holds under a thousandth of the rows.
-MAX_HOT_KEYS = 1_000
+_LANES_PER_PARTITION = 4
 
 
 class HotKeys:
-    """The keys of a table with more than ``rows_per_lane`` rows, counted when first needed.
+    """The keys of a table that have more rows than one lane takes, counted when first needed.
 
+    A lane takes a quarter of a shuffle partition's even share of the rows, and at least
+    ``ROWS_PER_LANE``. So there are never more than four hot keys per partition, and all are split.
     If the keys have been counted already, ``weight`` names the column with their rows.
     """
 
-    def __init__(
-        self,
-        rows: DataFrame,
-        keys: Sequence[str],
-        weight: str | None = None,
-        rows_per_lane: int | None = None,
-    ) -> None:
+    def __init__(self, rows: DataFrame, keys: Sequence[str], weight: str | None = None) -> None:
         self._rows, self._keys, self._weight = rows, keys, weight
-        self._rows_per_lane = rows_per_lane or ROWS_PER_LANE
 
     @cached_property
     def by_lanes(self) -> dict[int, list[int]]:
         """The keys' hashes by their number of lanes: a power of two that fits their rows."""
-        counts = self._rows.groupBy(F.xxhash64(*self._keys).alias("hash")).agg(
-            (F.sum(self._weight or F.lit(1)) / self._rows_per_lane).alias("lanes")
-        )
-        hottest = counts.where("lanes > 1").orderBy(F.desc("lanes")).limit(MAX_HOT_KEYS)
-        most_lanes = _MAX_LANES_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
+        size = F.sum(self._weight or F.lit(1)).alias("size")
+        all_lanes = _LANES_PER_PARTITION * shuffle_partitions(self._rows.sparkSession)
+        counts = self._rows.groupBy(F.xxhash64(*self._keys).alias("hash")).agg(size)
+        large = counts.where(F.col("size") > ROWS_PER_LANE).orderBy(F.desc("size")).take(all_lanes)
         hashes = defaultdict(list)
-        for key in hottest.collect():
-            hashes[min(2 ** ceil(log2(key.lanes)), most_lanes)].append(key.hash)
+        if large:
+            lane = max(ROWS_PER_LANE, self._rows.agg(size).first().size / all_lanes)
+            for key in large:
+                if key.size > lane:
+                    hashes[min(2 ** ceil(log2(key.size / lane)), all_lanes)].append(key.hash)
         return dict(hashes)
 
     def lanes(self, keys: Sequence[str]) -> Column:
-        """The number of lanes for the key in these columns, whose types are the counted ones'.
-
-        This is one SQL text, because ``isin`` would make a call to the JVM for each hash.
-        """
-        key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
-        cases = " ".join(
-            f"WHEN {key} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {lanes}"
-            for lanes, hashes in self.by_lanes.items()
-        )
-        return F.expr(f"CASE {cases} ELSE 1 END" if cases else "1")
+        """The number of lanes for the key in these columns, whose types are the counted ones'."""
+        return lanes_of(keys, self.by_lanes)
+
+
+def lanes_of(keys: Sequence[str], by_lanes: Mapping[int, Sequence[int]]) -> Column:
+    """A key's lanes, as one SQL text because ``isin`` would call the JVM for each hash."""
+    key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"
+    cases = " ".join(
+        f"WHEN {key} IN ({', '.join(f'{value}L' for value in hashes)}) THEN {lanes}"
+        for lanes, hashes in by_lanes.items()
+    )
+    return F.expr(f"CASE {cases} ELSE 1 END" if cases else "1")
+
+
+def tiles_of(
+    group: Sequence[str], member: str, seeks: Column, seeking: Column, offering: Column
+) -> Column:
+    """A generator of the tiles that a member of a group goes to, for work on the group's pairs.
+
+    A group's seekers are dealt over ``seeking`` blocks and its other members over ``offering``
+    blocks. A tile is one block of each, so every seeker meets every other member in exactly one
+    tile. A side is copied once for each block of the other, and so not at all if that is small.
+    """
+    own = F.pmod(F.xxhash64(member), F.when(seeks, seeking).otherwise(offering))
+    others = F.sequence(F.lit(0).cast("long"), F.when(seeks, offering).otherwise(seeking) - 1)
+
+    def tile(other: Column) -> Column:
+        as_seeker, as_offer = F.xxhash64(*group, own, other), F.xxhash64(*group, other, own)
+        return F.when(seeks, as_seeker).otherwise(as_offer)
+
+    return F.explode(F.transform(others, tile))
 
 
 def join_null_safe(

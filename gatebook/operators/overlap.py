@@ -13,10 +13,10 @@ pairs that did meet.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.operators.joins import HotKeys, fits_broadcast, recurring_keys, skew_join
+from gatebook.operators.joins import HotKeys, fits_broadcast, recurring_keys, skew_join, tiles_of
 from gatebook.operators.ranking import top_k_per_group
 from gatebook.session import shuffle_partitions
 from gatebook.workspace import materialize
@@ -96,14 +96,12 @@ def _meetings(offers: DataFrame, keys: Sequence[str]) -> DataFrame:
     ``owner`` is the set with the earlier cut. Up to there the join has seen every common item, so
     only the items that this set has ``withheld`` can add to them.
     """
-    partners = offers.selectExpr(*keys, "offer AS partner", "seeks AS both_seek")
-    hot = HotKeys(offers, keys, rows_per_lane=SELF_JOIN_LANE)
-    seekers = offers.where("seeks")
+    seekers, partners = tiled_sides(offers, keys)
     if fits_broadcast(partners):
         # A small table is read by few tasks, but can still meet itself very often.
         seekers = seekers.repartition(shuffle_partitions(offers.sparkSession), "offer.owner")
     return (
-        skew_join(seekers, partners, keys, hot=hot, spread_by="offer.owner")
+        seekers.join(partners, [*keys, "tile"])
         .where("NOT both_seek OR offer.owner < partner.owner")
         .selectExpr("least(offer, partner) AS early", "greatest(offer, partner).owner AS other")
         .groupBy("early.owner", "other", "early.withheld")
@@ -111,6 +109,28 @@ def _meetings(offers: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
 
 
+def tiled_sides(offers: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """The seekers and the partners of each key that someone seeks, in tiles of bounded work.
+
+    A copy of a row is made only to meet a whole further block, so copies are few beside meetings.
+    """
+    loads = offers.groupBy(*keys).agg(F.count_if("seeks").alias("seeking"), F.count("*").alias("n"))
+    sought = materialize(loads.where("seeking > 0 AND n > 1"), "sought")
+    hot = HotKeys(sought, keys, weight="n")
+    offers = skew_join(offers, sought, keys, hot=hot, spread_by="offer.owner")
+    offers = materialize(offers, "offers")
+
+    def tile(seeks: bool) -> Column:
+        blocks = (F.ceil(F.col(name) / SELF_JOIN_LANE) for name in ("seeking", "n"))
+        return tiles_of(keys, "offer.owner", F.lit(seeks), *blocks).alias("tile")
+
+    partner, both_seek = F.col("offer").alias("partner"), F.col("seeks").alias("both_seek")
+    return (
+        offers.where("seeks").select(*keys, tile(True), "offer"),
+        offers.select(*keys, tile(False), partner, both_seek),
+    )
+
+
 def _add_withheld(candidates: DataFrame, held: DataFrame) -> DataFrame:
     """``(owner, other, shared)``: the items ``seen``, plus the withheld ones that both hold."""
     questions = candidates.selectExpr("owner", "other", "seen", "explode_outer(withheld) AS item")
