@@ -82,21 +82,3 @@ def unpack_row(rows: DataFrame, names: Sequence[str], new: Mapping[str, Column])
     """
     columns = {name: F.col("row")[name] for name in names} | dict(new)
     return rows.select(*(column.alias(name) for name, column in columns.items()))
-
-
-def tiles_of(group: str, member: str, seeks: str, seeking: Column, offering: Column) -> Column:
-    """A generator of the tiles that a member of a group goes to.
-
-    A group's seekers are dealt over ``seeking`` blocks and its other members over ``offering``
-    blocks. A tile is one block of each, so every seeker meets every other member in exactly one
-    tile, and no task holds more than two blocks however large the group.
-    """
-    seeker = F.col(seeks)
-    own = F.pmod(F.xxhash64(member), F.when(seeker, seeking).otherwise(offering))
-    others = F.sequence(F.lit(0).cast("long"), F.when(seeker, offering).otherwise(seeking) - 1)
-
-    def tile(other: Column) -> Column:
-        as_seeker, as_offer = F.xxhash64(group, own, other), F.xxhash64(group, other, own)
-        return F.when(seeker, as_seeker).otherwise(as_offer)
-
-    return F.explode(F.transform(others, tile))

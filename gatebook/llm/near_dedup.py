@@ -43,12 +43,11 @@ from gatebook.llm.frames import (
     interim_tables,
     one_row_per_id,
     store,
-    tiles_of,
     without_documents,
 )
 from gatebook.llm.words import Words, run_hashes
 from gatebook.operators.graph.components import connected_components, relabel
-from gatebook.operators.joins import HotKeys, skew_join
+from gatebook.operators.joins import HotKeys, skew_join, tiles_of
 
 BAND_HASHES = 5
 BATCH_HASHES = 32
@@ -211,7 +210,7 @@ def _tiles_across_groups(members: DataFrame, groups: DataFrame, interim: Store)
     rows = skew_join(others, mixed, ["bucket"], hot=hot, spread_by="doc_id")
     rows = rows.withColumn("outsider", F.col("label") != F.col("largest"))
     rows = rows.withColumn("seeks", F.explode(F.array_distinct(F.array(F.lit(False), "outsider"))))
-    tile = tiles_of("bucket", "doc_id", "seeks", _blocks("outside"), _blocks("total"))
+    tile = tiles_of(["bucket"], "doc_id", F.col("seeks"), _blocks("outside"), _blocks("total"))
     return rows.select(tile.alias("tile"), "doc_id", "label", "seeks", "outsider", "band")
 
 

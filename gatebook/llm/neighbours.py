@@ -20,8 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
 from gatebook.llm.arrays import Batches, random_words, row_lists
-from gatebook.llm.frames import bounded_sample, one_row_per_id, store, tiles_of
-from gatebook.operators.joins import HotKeys, skew_join
+from gatebook.llm.frames import bounded_sample, one_row_per_id, store
+from gatebook.operators.joins import HotKeys, skew_join, tiles_of
 
 BUCKET_ROWS = 512
 # One task compares at most about so many queries with so many vectors, however full their bucket.
@@ -193,7 +193,7 @@ def _nearest(rows: DataFrame, queries: Column, vectors: Column, k: int) -> DataF
     def blocks(size: Column) -> Column:
         return F.greatest(F.ceil(size / BLOCK_ROWS), F.lit(1))
 
-    tile = tiles_of("bucket", "vec_id", "seeks", blocks(queries), blocks(vectors))
+    tile = tiles_of(["bucket"], "vec_id", F.col("seeks"), blocks(queries), blocks(vectors))
     tiles = rows.select(tile.alias("tile"), "vec_id", "embedding", "seeks").groupBy("tile")
     schema = "query_id long, vec_id long, score double"
     found = tiles.applyInArrow(lambda tile: _rank_tile(tile, k), schema)
