@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from gatebook.llm.arrays import Batches, list_array, ranges, slices, sorted_distinct
 from gatebook.llm.frames import id_and_text, one_row_per_id, store, without_documents
-from gatebook.llm.spans import SPAN, cut_spans, merge_spans, span_array, words_in
+from gatebook.llm.spans import SPAN, cut_spans, merged, span_array, words_in
 from gatebook.llm.words import ALPHANUMERIC, Words, run_hashes, sliding_hashes
 
 WINDOW_WORDS = 13
@@ -115,8 +115,9 @@ def _scan(docs: DataFrame, block: DataFrame) -> DataFrame:
 
 
 def _combine(scans: DataFrame) -> DataFrame:
-    lists = (F.flatten(F.collect_list(name)).alias(name) for name in ("spans", "item_ids"))
-    return merge_spans(scans.groupBy("doc_id", "n_words").agg(*lists))
+    spans, items = (F.flatten(F.collect_list(name)) for name in ("spans", "item_ids"))
+    by_document = scans.groupBy("doc_id", "n_words")
+    return by_document.agg(merged(spans).alias("spans"), items.alias("item_ids"))
 
 
 class NgramSet:

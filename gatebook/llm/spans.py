@@ -20,26 +20,33 @@ def span_array(words: Words, starts: np.ndarray, ends: np.ndarray) -> pa.StructA
     return pa.StructArray.from_arrays([field.astype(np.int32) for field in fields], SPAN_FIELDS)
 
 
-def merge_spans(rows: DataFrame) -> DataFrame:
-    """Sort each row's ``spans``, and join those that overlap or have no word between them.
+def merged(spans: Column) -> Column:
+    """The spans in order, those joined that overlap or have no word between them.
 
     With starts and ends sorted apart, the text is uncovered wherever the n-th end comes before
     the next start.
     """
 
     def edges(side: str) -> Column:
-        edge = f"named_struct('word', span.{side}_word, 'byte', span.{side}_byte)"
-        return F.expr(f"sort_array(transform(spans, span -> {edge}))")
+        def edge(span: Column) -> Column:
+            return F.struct(span[f"{side}_word"].alias("word"), span[f"{side}_byte"].alias("byte"))
 
-    merged = F.expr(
-        """zip_with(
-            filter(_starts, (edge, i) -> coalesce(edge.word > get(_ends, i - 1).word, true)),
-            filter(_ends, (edge, i) -> coalesce(edge.word < get(_starts, i + 1).word, true)),
-            (head, tail) -> named_struct('start_word', head.word, 'end_word', tail.word,
-                                         'start_byte', head.byte, 'end_byte', tail.byte))"""
-    )
-    rows = rows.withColumns({"_starts": edges("start"), "_ends": edges("end")})
-    return rows.withColumn("spans", merged).drop("_starts", "_ends")
+        return F.sort_array(F.transform(spans, edge)).alias(side)
+
+    def apart(end: Column, start: Column) -> Column:
+        return F.coalesce(end.word < start.word, F.lit(True))
+
+    def span(start: Column, end: Column) -> Column:
+        fields = zip((start.word, end.word, start.byte, end.byte), SPAN_FIELDS)
+        return F.struct(*(field.alias(name) for field, name in fields))
+
+    def join(edge: Column) -> Column:
+        starts = F.filter(edge.start, lambda start, i: apart(F.get(edge.end, i - 1), start))
+        ends = F.filter(edge.end, lambda end, i: apart(end, F.get(edge.start, i + 1)))
+        return F.zip_with(starts, ends, span)
+
+    # As a lambda's argument the edges are sorted once; as columns, Catalyst may inline them.
+    return F.transform(F.array(F.struct(edges("start"), edges("end"))), join)[0]
 
 
 def words_in(spans: Column | str) -> Column:

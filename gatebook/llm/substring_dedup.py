@@ -19,8 +19,9 @@ from pyspark.sql import functions as F
 
 from gatebook.llm.arrays import Batches, mix, random_words, slices
 from gatebook.llm.frames import id_and_text, one_row_per_id, store
-from gatebook.llm.spans import SPAN, cut_spans, merge_spans, span_array
+from gatebook.llm.spans import SPAN, cut_spans, merged, span_array
 from gatebook.llm.words import EXACT_CASE, LANE, Words, run_hashes
+from gatebook.operators.rows import where_derived
 
 GEAR = random_words(256, seed=1).astype(np.uint32)
 # Each byte shifts the 32-bit hash so far, which makes it forget a byte after LANE more.
@@ -75,9 +76,9 @@ def _repeated_spans(docs: DataFrame, chunking: Chunking) -> DataFrame:
     chunks = docs.mapInArrow(partial(_chunk_rows, chunking=chunking), schema)
     owned = chunks.withColumn("owner", F.min("doc_id").over(Window.partitionBy("digest")))
     repeats = owned.where("seen OR doc_id > owner")
-    runs = merge_spans(repeats.groupBy("doc_id").agg(F.collect_list("span").alias("spans")))
-    long = F.filter("spans", lambda run: run.end_word - run.start_word >= chunking.min_run)
-    return runs.select("doc_id", long.alias("spans")).where(F.size("spans") > 0)
+    runs = merged(F.collect_list("span"))
+    long = F.filter(runs, lambda run: run.end_word - run.start_word >= chunking.min_run)
+    return where_derived(repeats.groupBy("doc_id").agg(long.alias("spans")), F.size("spans") > 0)
 
 
 def _chunk_rows(batches: Batches, chunking: Chunking) -> Batches:
