@@ -15,12 +15,15 @@ Store = Callable[[DataFrame, str], DataFrame]
 
 # So many rows of a few numbers take some tens of megabytes as a hash table.
 BROADCAST_ROWS = 500_000
-_RELEASE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_FRUGAL_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
 
 
 def write_table(rows: DataFrame, path: str) -> DataFrame:
-    """Write a new Parquet table and read it. The shuffle files behind it are freed at once."""
-    with session_settings(rows.sparkSession, _RELEASE_SHUFFLE_FILES):
+    """Write a new Parquet table and read it. Batches stay small, and shuffle files are freed."""
+    with session_settings(rows.sparkSession, _FRUGAL_SETTINGS):
         rows.write.parquet(path, compression="zstd")
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 

@@ -9,7 +9,7 @@ hot keys, being frequent, are in none of them.
 A question is a record ``(doc_id, asks for a backoff weight, tokens...)``.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
@@ -39,7 +39,7 @@ from gatebook.llm.words import Words
 
 _QUESTIONS, _ENTRIES, _ANSWERS = "questions", "entries", "answers"
 _BYTES_PER_TOKEN = 6
-_POSTED_ENTRIES = 500_000
+_POSTED_ENTRIES = 300_000
 
 
 def score_documents(docs: DataFrame, model: KatzModel) -> DataFrame:
@@ -65,13 +65,12 @@ def _backoff_scores(docs: DataFrame, model: KatzModel, ranked: Broadcast) -> Dat
     frequent, rare = [], {}
     for length, least in enumerate(model.frequent_from, start=1):
         entries = _entries(model, length)
-        records = _entry_records(entries.where(F.col("count") >= least).drop("count").toArrow())
-        frequent.append((keys_of(records[:-1]), records[-1].view(np.float64)))
+        frequent.append(entries.where(F.col("count") >= least).drop("count").toArrow())
         rare[length] = entries.where(F.col("count") < least).drop("count")
 
     recursion = _Recursion(
         ranked,
-        model.spark.sparkContext.broadcast([np.concatenate(part) for part in zip(*frequent)]),
+        model.spark.sparkContext.broadcast(_keys_and_values(map(_entry_records, frequent))),
         model.unknown,
         shard_count(model.spark, max(tokens, model.tokens)),
     )
@@ -98,6 +97,14 @@ def _entry_records(entries: pa.Table) -> np.ndarray:
     return np.stack([*fields, values.view(np.int64)])
 
 
+def _keys_and_values(parts: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    keys, values = [np.empty(0, np.uint64)], [np.empty(0)]
+    for records in parts:
+        keys.append(keys_of(records[:-1]))
+        values.append(records[-1].view(np.float64).copy())
+    return np.concatenate(keys), np.concatenate(values)
+
+
 class _Lookup:
     """Values by key."""
 
@@ -138,10 +145,7 @@ class _Recursion:
     def begin(self, batches: Batches, order: int) -> Batches:
         index, frequent = pd.Index(self.ranked.value[0]), _Lookup(*self.frequent.value)
         for docs in slices(batches, size=2**22):
-            words = Words(docs["text"])
-            ids = np.repeat(docs["doc_id"].to_numpy(), words.counts + 1)
-            questions = np.vstack([ids, np.zeros_like(ids), ngrams_of(words, index, order)])
-            answers, questions = frequent.answer(questions)
+            answers, questions = frequent.answer(_first_questions(docs, index, order))
             yield self._post(_ANSWERS, answers, answers[:1])
             yield self._post(_QUESTIONS, questions, questions[1:])
 
@@ -151,8 +155,7 @@ class _Recursion:
             yield self._post(_ENTRIES, records, records[:-1])
 
     def step(self, shard: pa.Table, length: int) -> pa.Table:
-        entries = all_records(shard, _ENTRIES, length + 2)
-        here = _Lookup(keys_of(entries[:-1]), entries[-1].view(np.float64))
+        here = _Lookup(*_keys_and_values(opened(shard, _ENTRIES)))
         frequent = _Lookup(*self.frequent.value) if length > 1 else None
         answers, onward = [all_records(shard, _ANSWERS, 2)], []
         for questions in opened(shard, _QUESTIONS):
@@ -172,6 +175,12 @@ class _Recursion:
         return post(kind, records, keys_of(by) % np.uint64(self.shards))
 
 
+def _first_questions(docs: pa.RecordBatch, ranked: pd.Index, order: int) -> np.ndarray:
+    words = Words(docs["text"])
+    ids = np.repeat(docs["doc_id"].to_numpy(), words.counts + 1)
+    return np.vstack([ids, np.zeros_like(ids), ngrams_of(words, ranked, order)])
+
+
 def _backed_off(unseen: np.ndarray) -> np.ndarray:
     ids, tokens = unseen[0], unseen[2:]
     weights = np.vstack([ids, np.ones_like(ids), tokens[:-1]])

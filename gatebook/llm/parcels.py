@@ -33,7 +33,7 @@ _SCHEMA = pa.schema(
         "content": pa.binary(),
     }
 )
-_OPENED_RECORDS = 500_000
+_OPENED_RECORDS = 200_000
 
 
 def shard_count(spark: SparkSession, records: int) -> int:
