@@ -94,10 +94,11 @@ class Similarity:
         """After each batch, the fewest equal hashes with which a pair stays a candidate.
 
         Under a uniform prior, m matches among n hashes give the similarity the posterior
-        Beta(m + 1, n - m + 1), whose mass above t is the chance that Binomial(n + 1, t) <= m.
+        Beta(m + 1, n - m + 1), whose mass above t is the chance that Binomial(n + 1, t) <= m. A pair
+        exactly at t has so few matches at most 1 / (1 - t) times as often as that.
         """
-        allowed, t = self.miss_probability / 2 / self.batches, self.threshold
-        bounds = []
+        t, bounds = self.threshold, []
+        allowed = (1 - t) * self.miss_probability / 2 / self.batches
         for n in range(BATCH_HASHES, (self.batches + 1) * BATCH_HASHES, BATCH_HASHES):
             masses = [comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m) for m in range(n)]
             bounds.append(int(np.searchsorted(np.cumsum(masses), allowed)))
