@@ -15,12 +15,12 @@ from gatebook.llm.toxicity.lexicon import FOLDS, Lexicon, Terms
 from gatebook.llm.words import byte_class
 
 FEATURES = (
-    "lexicon_hits",
+    "damped_weight_density",
+    "damped_lexicon_density",
+    "damped_strong_density",
+    "weight_density",
     "lexicon_density",
-    "strong_hits",
     "strong_density",
-    "lexicon_weight",
-    "weight_density",
     "second_person_density",
     "second_person_proximity",
     "capital_rate",
@@ -31,6 +31,9 @@ FEATURES = (
     "log_words",
 )
 STRONG_WEIGHT = 0.7
+# Any long text has some hits, so only densities are features. A damped one counts so many further
+# clean words, so that one hit in a very short text is not the strongest evidence of all.
+DAMPING_WORDS = 100
 # How one addresses the reader in English, German, French and Spanish.
 SECOND_PERSON = (
     "you your yours yourself yourselves u ur "
@@ -72,12 +75,12 @@ def dense_features(terms: Terms, weights: np.ndarray) -> dict[str, np.ndarray]:
     masked = letter[:-2] & words.bytes_in(_MASKS)[1:-1] & letter[2:]
     tripled = letter[:-2] & (data[:-2] == data[1:-1]) & (data[:-2] == data[2:])
     return {
-        "lexicon_hits": hits,
+        "damped_weight_density": weight / (size + DAMPING_WORDS),
+        "damped_lexicon_density": hits / (size + DAMPING_WORDS),
+        "damped_strong_density": strong / (size + DAMPING_WORDS),
+        "weight_density": weight / size,
         "lexicon_density": hits / size,
-        "strong_hits": strong,
         "strong_density": strong / size,
-        "lexicon_weight": weight,
-        "weight_density": weight / size,
         "second_person_density": words.per_text(addressing) / size,
         "second_person_proximity": _proximity(terms, weights, np.flatnonzero(addressing)),
         "capital_rate": count(words.bytes_in(_CAPITALS)) / size,
