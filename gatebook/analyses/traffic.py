@@ -67,10 +67,14 @@ def arrivals_by_weekday_hour(visits: DataFrame) -> DataFrame:
 
 
 def daily_arrivals(visits: DataFrame) -> DataFrame:
-    """``arrived`` per ``appt_day`` without gaps, beside the ``first_day`` and ``last_day``."""
+    """``arrived`` per ``appt_day`` without gaps, beside the ``first_day`` and ``last_day``.
+
+    A day is ``recorded`` if the log has any row for it.
+    """
     days = _dated(visits).groupBy(appt_day()).agg(F.count("toa").alias("arrived"))
     days = materialize(days, "days")
-    return calendar(days, "appt_day").join(days, "appt_day", "left").fillna({"arrived": 0})
+    series = calendar(days, "appt_day").join(days, "appt_day", "left")
+    return series.withColumn("recorded", F.isnotnull("arrived")).fillna({"arrived": 0})
 
 
 def daily_trend(visits: DataFrame) -> DataFrame:

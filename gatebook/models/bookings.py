@@ -5,7 +5,8 @@ every category are therefore merged into one weighted row before fitting. The wh
 once, and the solver iterates over a table that hardly grows with it.
 
 A fitted model is a Spark ML pipeline: keep it with ``save`` and get it back with
-``PipelineModel.load``. If the log leaves nothing to learn, it predicts a constant.
+``PipelineModel.load``. If the log leaves nothing to learn, it predicts a constant. A fit that
+reaches ``max_iterations`` gives a ``ConvergenceWarning``.
 """
 
 from pyspark.ml import PipelineModel
@@ -17,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.functions.measures import lateness_minutes
+from gatebook.models.convergence import MAX_ITERATIONS, check_converged
 from gatebook.operators.quantiles import accumulate, percentile
 from gatebook.operators.rows import where_derived
 from gatebook.workspace import materialize
@@ -44,14 +46,14 @@ def expected_bookings(visits: DataFrame) -> DataFrame:
     return expected.withColumn("no_show", F.isnull("toa"))
 
 
-def fit_no_shows(visits: DataFrame) -> PipelineModel:
+def fit_no_shows(visits: DataFrame, max_iterations: int = MAX_ITERATIONS) -> PipelineModel:
     """A logistic regression on the ``expected_bookings``."""
     examples = expected_bookings(visits).withColumn("label", F.col("no_show").cast("double"))
     cells = _cells(examples, "label")
     bookings, no_shows = cells.selectExpr("sum(count)", "sum(count * label)").fillna(0).first()
     if no_shows in (0, bookings):
         return _constant("probability", (no_shows + 1) / (bookings + 2))
-    return _fit(LogisticRegression, cells, bookings)
+    return _fit(LogisticRegression, cells, bookings, max_iterations)
 
 
 def predict_no_shows(model: PipelineModel, bookings: DataFrame) -> DataFrame:
@@ -68,7 +70,9 @@ def timed_arrivals(visits: DataFrame) -> DataFrame:
     return where_derived(timed, F.isnotnull("actual_minutes"))
 
 
-def fit_lateness(visits: DataFrame, tail_pct: int = 2) -> PipelineModel:
+def fit_lateness(
+    visits: DataFrame, tail_pct: int = 2, max_iterations: int = MAX_ITERATIONS
+) -> PipelineModel:
     """A linear regression on the ``timed_arrivals``.
 
     Some arrivals are a day off, so the ``tail_pct`` at either end is clipped to the rest.
@@ -86,7 +90,7 @@ def fit_lateness(visits: DataFrame, tail_pct: int = 2) -> PipelineModel:
         F.expr(f"sum(count * greatest({low}, least({high}, value))) / sum(count) AS label"),
         F.sum("count").alias("count"),
     )
-    return _fit(LinearRegression, materialize(means, "cells"), bookings)
+    return _fit(LinearRegression, materialize(means, "cells"), bookings, max_iterations)
 
 
 def predict_lateness(model: PipelineModel, bookings: DataFrame) -> DataFrame:
@@ -107,7 +111,7 @@ def _cells(examples: DataFrame, target: str) -> DataFrame:
 
 
 def _fit(
-    kind: type[LogisticRegression | LinearRegression], cells: DataFrame, bookings: int
+    kind: type[LogisticRegression | LinearRegression], cells: DataFrame, bookings: int, limit: int
 ) -> PipelineModel:
     """Hashing the categories needs no vocabulary, and gives an unseen one no weight."""
     hasher = FeatureHasher(inputCols=[*_FEATURES], outputCol="features", numFeatures=_HASH_BUCKETS)
@@ -115,10 +119,12 @@ def _fit(
         weightCol="count",
         regParam=_PRIOR_BOOKINGS / bookings,
         standardization=False,
-        maxIter=50,
+        maxIter=limit,
         tol=1e-4,
     )
-    return PipelineModel([_categorizer(), hasher, regression.fit(hasher.transform(cells))])
+    model = regression.fit(hasher.transform(cells))
+    check_converged(kind.__name__, model.summary.totalIterations, limit)
+    return PipelineModel([_categorizer(), hasher, model])
 
 
 def _constant(column: str, value: float) -> PipelineModel:

@@ -1,47 +1,74 @@
 """Forecasting daily arrivals.
 
 Traffic follows the week, with rare large events on top. So a day's forecast is the median of its
-weekday over the recent weeks, which such events hardly move. A weekday that has not occurred yet
-gets the median of all days, and without any history the forecast is zero.
+weekday, which such events hardly move. All earlier days count, recent ones more. A weekday that has
+not occurred yet gets the median of all days, and without any history the forecast is zero.
+
+A few days without a record are days on which nobody came. A longer silence is a hole in the log, or
+the way to a mistyped date; it teaches nothing and does not make the days before it older.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatebook.analyses.traffic import daily_arrivals
 
 HORIZON_DAYS = 28
-HISTORY_WEEKS = 26
+HALF_LIFE_WEEKS = 26
+LONGEST_CLOSURE_DAYS = 14
+_ANY_WEEKDAY = -1
 
 
 def forecast_daily_arrivals(
-    visits: DataFrame, horizon_days: int = HORIZON_DAYS, history_weeks: int = HISTORY_WEEKS
+    visits: DataFrame, horizon_days: int = HORIZON_DAYS, half_life_weeks: float = HALF_LIFE_WEEKS
 ) -> DataFrame:
     """The ``forecast`` for each of the ``horizon_days`` after the log's last day."""
     series = _series(visits)
     coming = F.sequence(F.date_add("appt_day", 1), F.date_add("appt_day", horizon_days))
     days = series.where(F.col("age") == 0).select(F.explode(coming).alias("appt_day"))
-    return _with_forecast(days, series.where(F.col("age") < 7 * history_weeks))
+    return _with_forecast(days, _history(series, 0, half_life_weeks))
 
 
 def backtest_daily_arrivals(
-    visits: DataFrame, horizon_days: int = HORIZON_DAYS, history_weeks: int = HISTORY_WEEKS
+    visits: DataFrame, horizon_days: int = HORIZON_DAYS, half_life_weeks: float = HALF_LIFE_WEEKS
 ) -> DataFrame:
     """The ``actual`` arrivals of the last ``horizon_days`` beside the ``forecast`` from before."""
-    series, age = _series(visits), F.col("age")
-    days = series.where(age < horizon_days).selectExpr("appt_day", "arrived AS actual")
-    history = series.where((age >= horizon_days) & (age < horizon_days + 7 * history_weeks))
-    return _with_forecast(days, history)
+    series = _series(visits)
+    days = series.where(F.col("age") < horizon_days).selectExpr("appt_day", "arrived AS actual")
+    return _with_forecast(days, _history(series, horizon_days, half_life_weeks))
 
 
 def _series(visits: DataFrame) -> DataFrame:
     return daily_arrivals(visits).withColumn("age", F.datediff("last_day", "appt_day"))
 
 
+def _history(series: DataFrame, min_age: int, half_life_weeks: float) -> DataFrame:
+    """The days to learn from, with their ``weight``. One task sorts them: a row per date."""
+    age = F.col("age")
+    silence = age - F.lead(age, default=min_age - 1).over(Window.orderBy("appt_day")) - 1
+    closed = F.when(F.col("silence") <= LONGEST_CLOSURE_DAYS, F.col("silence")).otherwise(0)
+    days = (
+        series.where(F.col("recorded") & (age >= min_age))
+        .withColumn("silence", silence)
+        .withColumn("later", F.explode(F.sequence(F.lit(0), closed)))
+        .selectExpr("date_add(appt_day, later) AS appt_day", "if(later = 0, arrived, 0) AS arrived")
+    )
+    newer_days = F.row_number().over(Window.orderBy(F.desc("appt_day"))) - 1
+    return days.withColumn("weight", F.pow(0.5, newer_days / (7 * half_life_weeks)))
+
+
 def _with_forecast(days: DataFrame, history: DataFrame) -> DataFrame:
+    alike = Window.partitionBy("weekday")
+    upper_half = 2 * F.sum("weight").over(alike.orderBy("arrived")) >= F.sum("weight").over(alike)
     medians = ", ".join(
-        f"coalesce(median(arrived) FILTER (WHERE weekday(appt_day) = {day}), median(arrived), 0)"
+        f"""double(coalesce(min(arrived) FILTER (WHERE weekday = {day}),
+                            min(arrived) FILTER (WHERE weekday = {_ANY_WEEKDAY}), 0))"""
         for day in range(7)
     )
-    week = history.selectExpr(f"posexplode(array({medians})) AS (weekday, forecast)")
+    week = (
+        history.withColumn("weekday", F.explode(F.array(F.weekday("appt_day"), F.lit(_ANY_WEEKDAY))))
+        .withColumn("upper_half", upper_half)
+        .where("upper_half")
+        .selectExpr(f"posexplode(array({medians})) AS (weekday, forecast)")
+    )
     return days.join(week, F.weekday("appt_day") == F.col("weekday")).drop("weekday")

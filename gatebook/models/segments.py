@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.functions.measures import has_visitee
+from gatebook.models.convergence import MAX_ITERATIONS, check_converged
 from gatebook.schema import VISITEE, VISITOR
 from gatebook.workspace import materialize
 
@@ -38,12 +39,16 @@ def visitee_traffic(visits: DataFrame, min_rows: int = 10) -> DataFrame:
 
 
 def visitee_segments(
-    visits: DataFrame, segments: int = 5, min_rows: int = 10, restarts: int = 3
+    visits: DataFrame,
+    segments: int = 5,
+    min_rows: int = 10,
+    restarts: int = 3,
+    max_iterations: int = MAX_ITERATIONS,
 ) -> DataFrame:
     """``visitee_traffic`` with each visitee's ``segment``, by k-means on standardised features.
 
     K-means can settle badly, so the best of several seeded ``restarts`` is kept. Segments are
-    numbered from the quietest to the busiest.
+    numbered from the quietest to the busiest. A fit that has not settled gives a warning.
     """
     traffic = materialize(visitee_traffic(visits, min_rows), "traffic")
     segments = traffic.drop(*VISITEE).distinct().limit(segments).count()
@@ -53,8 +58,10 @@ def visitee_segments(
     raw = assembler.transform(traffic.withColumn("log_rows", F.ln("row_count")))
     scaler = StandardScaler(withMean=True, inputCol="raw", outputCol="features")
     points = scaler.fit(raw).transform(raw)
-    fits = (KMeans(k=segments, seed=seed, tol=0.02).fit(points) for seed in range(restarts))
+    k_means = KMeans(k=segments, maxIter=max_iterations)
+    fits = (k_means.setSeed(seed).fit(points) for seed in range(restarts))
     model = min(fits, key=lambda fit: fit.summary.trainingCost)
+    check_converged("k-means", model.summary.numIter, max_iterations)
 
     volumes = [centre[FEATURES.index("log_rows")] for centre in model.clusterCenters()]
     by_volume = sorted(range(len(volumes)), key=volumes.__getitem__)

@@ -2,18 +2,21 @@
 
 import random
 from datetime import datetime, timedelta
+from functools import partial
 
 import numpy as np
 import pytest
 from pyspark.ml import PipelineModel
 
 from gatebook.models.bookings import fit_lateness, fit_no_shows, predict_lateness, predict_no_shows
+from gatebook.models.convergence import ConvergenceWarning
 from gatebook.models.forecast import backtest_daily_arrivals, forecast_daily_arrivals
 from gatebook.models.outliers import unusual_appointments
 from gatebook.models.segments import visitee_segments
 from gatebook.plans import models
 from gatebook.plans.shared_sql import LATENESS, VISITEE, VISITOR, VISITS
 from gatebook.schema import TYPED_RECORD
+from gatebook.sources.tables import visits
 from tests.builders import frame
 from tests.comparison import assert_same_rows, connect
 
@@ -94,10 +97,30 @@ def test_forecast_never_sees_the_days_that_it_predicts(spark):
 def test_the_outlook_follows_the_recent_weeks(spark):
     arrivals = [50] * 14 + [1, 2, 3, 4, 5, 6, 7]
     rows = [booking(MONDAY + timedelta(n), 0) for n in range(21) for _ in range(arrivals[n])]
-    outlook = forecast_daily_arrivals(frame(spark, TYPED_RECORD, rows), 9, history_weeks=1)
+    outlook = forecast_daily_arrivals(frame(spark, TYPED_RECORD, rows), 9, half_life_weeks=0.5)
     assert_same_rows(outlook, [(MONDAY.date() + timedelta(21 + n), n % 7 + 1.0) for n in range(9)])
 
 
+def test_a_stray_future_booking_does_not_empty_the_outlook(spark):
+    rows = [booking(MONDAY + timedelta(n), 0) for n in range(28) if n % 7 < 5 for _ in range(4)]
+    log = frame(spark, TYPED_RECORD, [*rows, {"appt_start": MONDAY + timedelta(weeks=60)}])
+    week = sorted(forecast_daily_arrivals(log, 7).collect())
+    assert [row.forecast for row in week] == [4, 4, 4, 4, 0, 0, 4]
+
+
+def test_days_from_over_half_a_year_ago_still_count(spark):
+    arrivals = [5] * (7 * 40) + ([1] * 7 + [9] * 7) * 13
+    rows = [booking(MONDAY + timedelta(n), 0) for n, count in enumerate(arrivals) for _ in range(count)]
+    outlook = forecast_daily_arrivals(frame(spark, TYPED_RECORD, rows))
+    assert {row.forecast for row in outlook.collect()} == {5}
+
+
+@pytest.mark.parametrize("fit", [fit_no_shows, partial(visitee_segments, restarts=1)])
+def test_a_fit_that_did_not_converge_is_reported(spark, data_root, fit):
+    with pytest.warns(ConvergenceWarning):
+        fit(visits(spark, str(data_root / "sf0.001")), max_iterations=1)
+
+
 @pytest.mark.parametrize("scale", ["sf0.001", "sf0.01", "sf0.1"])
 def test_segments_explain_most_of_the_variance(spark, data_root, scale):
     result = models.visitee_segments(spark, str(data_root / scale))
