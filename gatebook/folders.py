@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass
 
@@ -49,6 +50,18 @@ class Folder:
             system, path = self._resolve()
             system.delete(path, True)
 
+    def build_once(self, write: Callable[[str], None]) -> None:
+        """Unless the folder exists, ``write`` to a path beside it and then move that here whole."""
+        if not self.exists():
+            attempt = Folder(self.spark, f"{self.path.rstrip('/')}-attempt-{uuid.uuid4().hex}")
+            write(attempt.path)
+            attempt.move_to(self)
+
+    def uri(self) -> str:
+        """The absolute path with its file system."""
+        system, path = self._resolve()
+        return system.makeQualified(path).toString()
+
     def move_to(self, target: Folder) -> None:
         system, path = self._resolve()
         if target.exists() or not system.rename(path, target._resolve()[1]):

@@ -1,11 +1,15 @@
 """A weighted graph with two kinds of nodes, and distances and PageRank on it."""
 
+from __future__ import annotations
+
+from dataclasses import dataclass, replace
 from itertools import count, cycle
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.operators.joins import HotKeys, skew_join
+from gatebook.operators.bucketed import BucketedRows
+from gatebook.operators.joins import HotKeys, fits_broadcast, skew_join
 from gatebook.operators.rows import union_by_position
 from gatebook.workspace import materialize, scratch_path
 
@@ -26,41 +30,84 @@ class BipartiteGraph:
         self.links = materialize(links, "links")
         ends = self.links.select(F.explode(F.array(LEFT, RIGHT)).alias("node"))
         self.hubs = HotKeys(ends, ["node"])
+        self._sides: dict[str, LinksBySide] = {}
+
+    def by(self, side: str) -> LinksBySide:
+        """The links laid out by one side, when first needed."""
+        if side not in self._sides:
+            links = self.links
+            if not fits_broadcast(links):
+                spark, path = links.sparkSession, scratch_path(links.sparkSession, "links")
+                BucketedRows.write(links, path, [side], self.hubs)
+                links = BucketedRows(spark, path, links.schema, [side])
+            self._sides[side] = LinksBySide(self, side, links)
+        return self._sides[side]
 
     def attach(self, values: DataFrame, side: str, links: DataFrame | None = None) -> DataFrame:
-        """The links whose ``side`` is a ``node`` of ``values``, with that node's other columns."""
-        return skew_join(
-            self.links if links is None else links,
-            values.withColumnRenamed("node", side),
-            [side],
-            hot=self.hubs,
-            spread_by=OPPOSITE[side],
-        )
+        """The links whose ``side`` is a ``node`` of ``values``, with that node's other columns.
+
+        ``links`` may be a table derived from the graph's own, which is then shuffled.
+        """
+        if links is None:
+            return self.by(side).attach(values)
+        values = values.withColumnRenamed("node", side)
+        return skew_join(links, values, [side], hot=self.hubs, spread_by=OPPOSITE[side])
+
+
+@dataclass(frozen=True)
+class LinksBySide:
+    """Links in buckets of their node on one side, hubs spread out, so that steps move only nodes.
+
+    Links that are few enough to broadcast are left as they are.
+    """
+
+    graph: BipartiteGraph
+    side: str
+    links: BucketedRows | DataFrame
+
+    def attach(self, values: DataFrame) -> DataFrame:
+        if isinstance(self.links, DataFrame):
+            return self.graph.attach(values, self.side, self.links)
+        return self.links.join(values.withColumnRenamed("node", self.side))
+
+    def neighbours(self, nodes: DataFrame) -> DataFrame:
+        """Every ``node`` linked to one of ``nodes``."""
+        return self.attach(nodes).selectExpr(f"{OPPOSITE[self.side]} AS node").distinct()
 
-    def neighbours(self, nodes: DataFrame, side: str) -> DataFrame:
-        """Every ``node`` linked to one of ``nodes``, which lie on ``side``."""
-        return self.attach(nodes, side).selectExpr(f"{OPPOSITE[side]} AS node").distinct()
+    def without(self, nodes: DataFrame) -> LinksBySide:
+        """For later steps that start from other nodes only."""
+        if isinstance(self.links, DataFrame):
+            return self
+        path = scratch_path(nodes.sparkSession, "links")
+        return replace(self, links=self.links.without(nodes.toDF(self.side), path))
 
 
 def distances(graph: BipartiteGraph, sources: DataFrame) -> DataFrame:
     """``(node, distance)`` of the left nodes that have a path to one of the right ``sources``.
 
     The distance is the fewest right nodes on such a path. The search goes breadth first, to any
-    depth. A layer can only touch the one before it, so older layers are never read again.
+    depth. A layer can only touch the one before it, so it is not compared with older ones. Whenever
+    half of the remaining nodes have been passed, their links are dropped.
     """
     spark = sources.sparkSession
     folder = scratch_path(spark, "layers")
-    reached, recent = graph.neighbours(sources.select("node"), RIGHT), []
+    layers = spark.read.schema("node BIGINT, distance INT")
+    lefts, rights = graph.by(LEFT), graph.by(RIGHT)
+    remaining, passed = graph.links.agg(F.approx_count_distinct(LEFT)).first()[0], 0
+    reached, recent = rights.neighbours(sources.select("node")), []
     for distance in count(1):
         path = f"{folder}/distance={distance}"
         reached.write.parquet(path)
         layer = spark.read.schema("node BIGINT").parquet(path)
-        if layer.isEmpty():
-            break
-        recent = [*recent[-1:], layer]
-        around = graph.neighbours(graph.neighbours(layer, LEFT), RIGHT)
+        if not (size := layer.count()):
+            return layers.parquet(folder)
+        if 2 * passed >= remaining > 0:
+            settled = layers.parquet(folder).where(F.col("distance") < distance).select("node")
+            lefts, rights = lefts.without(settled), rights.without(lefts.neighbours(settled))
+            remaining, passed = remaining - passed, 0
+        passed, recent = passed + size, [*recent[-1:], layer]
+        around = rights.neighbours(lefts.neighbours(layer))
         reached = around.join(union_by_position(recent), "node", "left_anti")
-    return spark.read.schema("node BIGINT, distance INT").parquet(folder)
 
 
 def pagerank_gains(graph: BipartiteGraph, iterations: int, damping: float) -> DataFrame:

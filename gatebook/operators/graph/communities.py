@@ -13,28 +13,26 @@ from gatebook.operators.joins import HotKeys, skew_join
 from gatebook.workspace import materialize
 
 
-def find_communities(
-    graph: BipartiteGraph, tolerance: float = 0.002, max_passes: int = 30
-) -> DataFrame:
+def find_communities(graph: BipartiteGraph) -> DataFrame:
     """``(node, community, inside_share)`` for every node; a community is named by a right node.
 
     Every right node founds a community, and every left node joins the one that suits it best.
-    Communities then merge, pass by pass, until a pass gains less modularity than ``tolerance``,
-    and the left nodes choose once more. ``inside_share`` is the part of a node's weight that stays
-    within its community.
+    Communities then merge, pass by pass, until no merge gains any modularity, and the left nodes
+    choose once more. ``inside_share`` is the part of a node's weight that stays within its
+    community.
     """
     total = graph.links.agg(F.sum("weight")).first()[0] or 1
     rights = graph.links.selectExpr(f"{RIGHT} AS node", f"{RIGHT} AS community").distinct()
     flows = _labelled_links(graph, _choose(graph, rights, total), rights).selectExpr(
         "stack(2, a, b, weight, 0L, b, a, 0L, weight) AS (a, b, sent, received)"
     )
-    for _ in range(max_passes):
+    while True:
         flows = materialize(flows.groupBy("a", "b").agg(*_sums("sent", "received")), "flows")
         hubs = HotKeys(flows, ["a"])
         merges = materialize(_merges(flows, hubs, total), "merges")
-        rights = materialize(relabel(rights, "community", merges), "communities")
-        if (merges.agg(F.sum("gain")).first()[0] or 0) <= tolerance * total:
+        if merges.isEmpty():
             break
+        rights = materialize(relabel(rights, "community", merges), "communities")
         flows = relabel_ends(flows, merges, hubs)
 
     ends = _labelled_links(graph, _choose(graph, rights, total), rights).selectExpr(
@@ -72,7 +70,7 @@ def _merges(flows: DataFrame, hubs: HotKeys, total: int) -> DataFrame:
 
     ``flows`` has the weight that the left nodes of ``a`` have ``sent`` to the right nodes of ``b``,
     and the weight ``received`` the other way. A community moves only to a larger one that stays
-    where it is, so moves form no chains.
+    where it is, so moves form no chains. The pair with the greatest gain always merges.
     """
     sizes = flows.groupBy("a").agg(*_sums("sent", "received"))
     pairs = flows.where("a != b")
@@ -81,7 +79,7 @@ def _merges(flows: DataFrame, hubs: HotKeys, total: int) -> DataFrame:
     offers = pairs.selectExpr(
         "a",
         "b",
-        f"sent + received - a_left / {total} * b_right - b_left / {total} * a_right AS gain",
+        f"sent + received - (a_left / {total} * b_right + b_left / {total} * a_right) AS gain",
         "xxhash64(least(a, b), greatest(a, b)) AS tie",
         "(a_left + a_right, xxhash64(a)) < (b_left + b_right, xxhash64(b)) AS smaller",
     )

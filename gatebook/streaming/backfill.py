@@ -80,7 +80,8 @@ def _deliver(
 
     With none left the job still runs once, in case it stopped before finishing the last.
     """
-    staged, inbox = _staged(folder / "staging", stage), folder / "inbox"
+    staged, inbox = folder / "staging" / "ready", folder / "inbox"
+    staged.build_once(stage)
     if not inbox.exists():
         inbox.create()
     waiting = [name for name in staged.names() if name.startswith("delivery=")]
@@ -90,13 +91,3 @@ def _deliver(
     if not waiting:
         start(inbox.path).awaitTermination()
     return inbox.path
-
-
-def _staged(staging: Folder, stage: Callable[[str], None]) -> Folder:
-    """The deliveries, written once. They count only after the move that follows a whole write."""
-    ready = staging / "ready"
-    if not ready.exists():
-        attempt = staging / f"attempt-{len(staging.names())}"
-        stage(attempt.path)
-        attempt.move_to(ready)
-    return ready
