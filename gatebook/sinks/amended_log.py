@@ -2,61 +2,56 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from gatebook.analyses.amendments import latest_amendments
-from gatebook.operators.joins import join_null_safe
+from gatebook.folders import Folder
+from gatebook.operators.bucketed import BucketedRows
+from gatebook.operators.rows import union_by_name
 from gatebook.schema import AMENDMENT_ORDER, RECORD_COLUMNS, RECORD_KEY
 from gatebook.sinks.keyed_table import KeyedTable
 from gatebook.sources.tables import VISIT_AMENDMENTS, VISIT_LOG
 
-_STORED_RECORD = StructType([VISIT_LOG["release_id"], *VISIT_AMENDMENTS])
-
 
 class AmendedLog:
-    """Raw records under ``<path>/records``, and refused amendments under ``<path>/rejected``.
+    """The raw log in ``<path>/released``, overlaid by ``<path>/amended``; and ``<path>/rejected``.
 
-    Every amended row remembers its amendment, and a withdrawal stays behind as a hidden row. So
-    amendments can come in any order and any number of times.
+    The released rows are stored once, in buckets of their record key, and are never shuffled or
+    written again. Of a record's amendments the latest holds, and a withdrawal stays behind as a
+    hidden row. So amendments can come in any order and any number of times.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._records = KeyedTable(spark, f"{path}/records", _STORED_RECORD, RECORD_KEY)
+        self._spark = spark
+        self._released = Folder(spark, f"{path}/released")
+        self._amended = KeyedTable(
+            spark, f"{path}/amended", VISIT_AMENDMENTS, RECORD_KEY, greatest=AMENDMENT_ORDER
+        )
         self._rejected = KeyedTable(spark, f"{path}/rejected", VISIT_AMENDMENTS, ["amendment_id"])
 
     def initialize(self, log: DataFrame) -> None:
         """Store the released log, unless an earlier run has done so."""
-        if not self._records.exists():
-            self._records.replace(log.to(_STORED_RECORD))
+        self._released.build_once(lambda to: BucketedRows.write(log.to(VISIT_LOG), to, RECORD_KEY))
 
     def apply(self, amendments: DataFrame) -> None:
-        """Store the updates, inserts and withdrawals that are newer than what the table holds.
+        """Store a batch's updates, inserts and withdrawals, without reading any stored row.
 
-        Amendments without an appointment number name no record and are rejected. Released rows
-        are neither shuffled nor rewritten here.
+        Amendments without an appointment number name no record and are rejected.
         """
-        if not self._records.exists():
+        if not self._released.exists():
             raise RuntimeError("initialize the log before applying amendments to it")
         self._rejected.upsert(amendments.where(F.isnull("uin")).distinct())
-        version = F.struct(*AMENDMENT_ORDER)
-        applied = (
-            self._records.versions()
-            .where(F.isnotnull("amendment_id"))
-            .groupBy(*RECORD_KEY)
-            .agg(F.max(version).alias("applied"))
-        )
-        compared = join_null_safe(latest_amendments(amendments), applied, RECORD_KEY, "left")
-        newer = compared.where(F.isnull("applied") | (version > F.col("applied")))
-        self._records.upsert(newer.to(_STORED_RECORD))
+        self._amended.upsert(latest_amendments(amendments))
 
     def compact(self) -> None:
-        """Rewrite the table with all amendments merged in. It also does so by itself at times."""
-        self._records.compact()
+        """Drop the amendments that later ones replaced. The table also does so by itself at times."""
+        self._amended.compact()
 
     def records(self) -> DataFrame:
         """The log as it now stands. A row has either its ``release_id`` or its ``amendment_id``."""
-        standing = self._records.read().where("withdrawn IS NOT TRUE")
-        return standing.select("release_id", *RECORD_COLUMNS, "amendment_id")
+        released = BucketedRows(self._spark, self._released.path, VISIT_LOG, RECORD_KEY)
+        untouched = released.join(self._amended.versions().select(*RECORD_KEY), "left_anti")
+        rows = union_by_name([untouched, self._amended.read().where("withdrawn IS NOT TRUE")])
+        return rows.select("release_id", *RECORD_COLUMNS, "amendment_id")
 
     def rejected(self) -> DataFrame:
         return self._rejected.read()

@@ -21,6 +21,9 @@ class KeyedTable:
     readers never see half a write, and a job that stops can simply be run again. An upsert costs
     as much as its own rows, however large the table is; after ``compact_after`` of them they are
     folded into a new snapshot. The table has one writer at a time and deletes nothing.
+
+    Of the rows with one key, the one written last holds; or, if ``greatest`` names columns, the one
+    that is greatest in those, whenever it was written.
     """
 
     def __init__(
@@ -30,12 +33,14 @@ class KeyedTable:
         schema: StructType | str,
         keys: Sequence[str],
         compact_after: int = 16,
+        greatest: Sequence[str] = (),
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
         self._schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self._keys = list(keys)
         self._compact_after = compact_after
+        self._greatest = greatest
 
     def exists(self) -> bool:
         return bool(self._live())
@@ -45,12 +50,16 @@ class KeyedTable:
         live = self._live()
         if len(live) < 2:
             return self._scan(live)
+        values = F.struct(*(name for name in self._schema.names if name not in self._keys))
+        if self._greatest:
+            holding = F.max_by(values, F.struct(*self._greatest)).alias("_values")
+            by_key = self._scan(live).groupBy(*self._keys)
+            return by_key.agg(holding).select(*self._keys, "_values.*").select(*self._schema.names)
         snapshot, *changes = live
         versions = union_by_name(
             self._scan([path]).withColumn("_age", F.lit(age))
             for age, path in enumerate(reversed(changes))
         )
-        values = F.struct(*(name for name in self._schema.names if name not in self._keys))
         changed = versions.groupBy(*self._keys).agg(F.min_by(values, "_age").alias("_values"))
         unchanged = skew_join(
             self._scan([snapshot]).withColumn("_position", F.col("_metadata.row_index")),
@@ -71,7 +80,7 @@ class KeyedTable:
         self._commit(rows, "snapshot")
 
     def upsert(self, rows: DataFrame) -> None:
-        """Let each of ``rows``, whose keys must differ, replace all stored rows with its key."""
+        """Let each of ``rows``, whose keys must differ, replace the stored rows with its key."""
         commits = len(self._live())
         self._commit(rows, "changes" if commits else "snapshot")
         if commits >= self._compact_after:

@@ -17,9 +17,9 @@ from gatebook.analyses.records import arrivals
 from gatebook.functions.bins import Bins
 from gatebook.functions.measures import has_visitor, lateness_minutes
 from gatebook.operators.histogram import count_bins, fill_bins
-from gatebook.operators.joins import join_null_safe
 from gatebook.operators.ranking import top_k
 from gatebook.schema import VISITOR
+from gatebook.sinks.key_set import KeySet
 from gatebook.sinks.keyed_table import KeyedTable
 from gatebook.streaming.launch import launch
 from gatebook.workspace import cached
@@ -149,7 +149,8 @@ class HourlyArrivals(FeedJob):
 class FirstTimeVisitors(FeedJob):
     """The arriving visitors who never arrived in the typed ``released`` log.
 
-    The known visitors are stored on the first run and are fixed from then on.
+    The known visitors are stored on the first run and are fixed from then on. A batch reads only
+    the buckets in which its own visitors would be.
     """
 
     reads = (*VISITOR, "toa")
@@ -158,9 +159,8 @@ class FirstTimeVisitors(FeedJob):
 
     def __init__(self, spark: SparkSession, folder: str, released: DataFrame) -> None:
         super().__init__(spark, folder)
-        self._known = KeyedTable(spark, f"{folder}/known", _text_columns(VISITOR), VISITOR)
-        if not self._known.exists():
-            self._known.replace(arrivals(released.where(has_visitor())).select(*VISITOR).distinct())
+        known = arrivals(released.where(has_visitor())).select(*VISITOR)
+        self._known = KeySet(spark, f"{folder}/known-visitors", known)
 
     def totals(self, messages: DataFrame) -> DataFrame:
         return (
@@ -173,8 +173,7 @@ class FirstTimeVisitors(FeedJob):
         """Counting tells Spark the batch's size, so a small one spares the known a shuffle."""
         with cached(changed):
             if changed.count():
-                known = join_null_safe(self._known.read(), changed, VISITOR, "left_semi")
-                self.table.upsert(join_null_safe(changed, known, VISITOR, "left_anti"))
+                self.table.upsert(self._known.strangers(changed))
 
 
 class ArrivalWaves(FeedJob):

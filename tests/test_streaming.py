@@ -2,19 +2,28 @@
 
 import os
 from datetime import datetime, timedelta
+from functools import partial
 from itertools import count
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from gatebook.sinks.amended_log import AmendedLog
 from gatebook.sources.inbox import inbox_reader
-from gatebook.sources.tables import VISIT_FEED
+from gatebook.sources.tables import VISIT_AMENDMENTS, VISIT_FEED, VISIT_LOG
+from gatebook.streaming.amendments import follow_amendments
 from gatebook.streaming.backfill import backfill_rows
-from gatebook.streaming.feed import ArrivalWaves, HourlyArrivals, LatenessHistogram, TopPairs
+from gatebook.streaming.feed import (
+    ArrivalWaves,
+    FirstTimeVisitors,
+    HourlyArrivals,
+    LatenessHistogram,
+    TopPairs,
+)
 from gatebook.streaming.ingest import ExportIngest
 from gatebook.streaming.launch import launch
-from tests.builders import arrow_table, write_csv
+from tests.builders import arrow_table, frame, write_csv
 from tests.comparison import assert_same_rows
 
 NINE = datetime(2023, 6, 1, 9)
@@ -64,14 +73,22 @@ def test_a_pair_outside_the_top_keeps_its_count(deliver):
 
 @pytest.mark.parametrize(
     ("kind", "column"),
-    [(HourlyArrivals, "arrivals"), (TopPairs, "count"), (LatenessHistogram, "count")],
+    [
+        (HourlyArrivals, "arrivals"),
+        (TopPairs, "count"),
+        (LatenessHistogram, "count"),
+        (ArrivalWaves, "arrivals"),
+        (FirstTimeVisitors, "arrivals"),
+    ],
 )
-def test_a_batch_replayed_after_a_crash_counts_once(deliver, kind, column):
+def test_a_batch_replayed_after_a_crash_counts_once(spark, deliver, kind, column):
     class CrashesAfterStoring(kind):
         def store(self, changed):
             super().store(changed)
             raise RuntimeError("power cut")
 
+    if kind is FirstTimeVisitors:
+        deliver = partial(deliver, released=frame(spark, VISIT_FEED, [message(0, 0, "BIRCH")]))
     deliver(kind, message(1))
     with pytest.raises(StreamingQueryException, match="power cut"):
         deliver(CrashesAfterStoring, message(2), message(3), message(1))
@@ -79,6 +96,32 @@ def test_a_batch_replayed_after_a_crash_counts_once(deliver, kind, column):
     assert_same_rows(result.select(column).where(f"{column} > 0"), [(4,)])
 
 
+def test_amendments_replayed_after_a_crash_apply_once(spark, tmp_path):
+    class CrashesAfterApplying(AmendedLog):
+        def apply(self, amendments):
+            super().apply(amendments)
+            raise RuntimeError("power cut")
+
+    def follow(kind, *amendments):
+        rows = [{"amendment_id": n, "issued_at": at(n), "uin": uin} for n, uin in amendments]
+        pq.write_table(arrow_table(VISIT_AMENDMENTS, rows), inbox / f"{kind.__name__}.parquet")
+        log = kind(spark, str(tmp_path / "log"))
+        log.initialize(frame(spark, VISIT_LOG, [{"uin": "U0"}, {"uin": "U1"}]))
+        stream = inbox_reader(spark, VISIT_AMENDMENTS).parquet(str(inbox))
+        follow_amendments(stream, log, str(tmp_path / "checkpoint")).awaitTermination()
+        return log
+
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    with pytest.raises(StreamingQueryException, match="power cut"):
+        follow(CrashesAfterApplying, (5, "U1"), (6, "U2"), (7, None))
+    log = follow(AmendedLog, (1, "U1"), (8, "U2"))
+    assert_same_rows(
+        log.records().select("uin", "amendment_id"), [("U0", None), ("U1", 5), ("U2", 8)]
+    )
+    assert_same_rows(log.rejected().select("amendment_id"), [(7,)])
+
+
 def test_a_stopped_backfill_goes_on_where_it_was(spark, tmp_path):
     starts, table = count(1), str(tmp_path / "table")
 
