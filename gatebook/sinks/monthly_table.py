@@ -8,6 +8,7 @@ from pyspark.sql.types import DateType, StructField, StructType
 
 from gatebook.functions.measures import appt_month
 from gatebook.schema import TYPED_RECORD
+from gatebook.sinks.partitioned_table import PartitionedTable
 from gatebook.sources.tables import VISIT_LOG
 
 _SCHEMA = StructType(
@@ -15,33 +16,25 @@ _SCHEMA = StructType(
 )
 
 
-class MonthlyTable:
-    """A Parquet table with one ``appt_month=<date>`` folder per month, and one for undated rows.
+class MonthlyTable(PartitionedTable):
+    """A table with one ``appt_month=<date>`` partition per month, and one for undated rows.
 
     Publishing replaces months as a whole, so running it again after a stop loses and doubles
     nothing.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._spark = spark
-        self._path = path
+        super().__init__(spark, path, _SCHEMA, "appt_month")
 
     def publish(self, visits: DataFrame) -> None:
-        """Replace the months in which ``visits`` has rows, and leave all others untouched.
-
-        Rebalancing gives a small month one file and splits a large one among many tasks.
-        """
-        rows = visits.select("*", appt_month()).to(_SCHEMA).hint("rebalance", "appt_month")
-        writer = rows.write.option("partitionOverwriteMode", "dynamic").partitionBy("appt_month")
-        writer.parquet(self._path, mode="overwrite")
+        """Replace the months in which ``visits`` has rows, and leave all others untouched."""
+        self.replace(visits.select("*", appt_month()))
 
     def publish_month(self, visits: DataFrame, month: date | None) -> None:
-        """Replace one month by its rows in ``visits``. ``None`` stands for the undated rows."""
-        first_day = month and month.replace(day=1)
-        self.publish(visits.where(appt_month().eqNullSafe(F.lit(first_day).cast("date"))))
-
-    def read(self) -> DataFrame:
-        return self._spark.read.schema(_SCHEMA).parquet(self._path)
+        """Replace one month by its rows in ``visits``, if any. ``None`` stands for undated rows."""
+        first_day = month and date(month.year, month.month, 1)
+        rows = visits.where(appt_month().eqNullSafe(F.lit(first_day).cast("date")))
+        self.replace(rows.select("*", appt_month()), first_day)
 
     def summary(self) -> DataFrame:
         """What each stored month holds."""
