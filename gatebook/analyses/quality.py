@@ -19,6 +19,7 @@ from gatebook.schema import (
     VISITOR,
 )
 from gatebook.sources.records import time_readings
+from gatebook.workspace import materialize
 
 
 def header_audit(lines: DataFrame) -> DataFrame:
@@ -29,11 +30,16 @@ def header_audit(lines: DataFrame) -> DataFrame:
     """
     text = F.when(~is_blank("line_text"), F.col("line_text"))
     width = len(RECORD_COLUMNS)
-    files = lines.groupBy("file_name").agg(
-        header_fields(F.min_by(text, F.when(text.isNotNull(), F.col("line_no")))).alias("header"),
+    counts = lines.groupBy("file_name").agg(
+        F.min(F.when(text.isNotNull(), F.col("line_no"))).alias("line_no"),
         F.count(text).alias("lines"),
         F.count_if(F.array_size(split_fields(text)) != width).alias("ragged"),
     )
+    counts, line = materialize(counts, "files"), ["file_name", "line_no"]
+    # The headers are then fetched from the few lines that are early enough to be one.
+    early = lines.where(F.col("line_no") <= (counts.agg(F.max("line_no")).first()[0] or 0))
+    headers = early.select(*line, "line_text")
+    files = counts.join(headers, line, "left").withColumn("header", header_fields("line_text"))
     header = F.col("header")
     header_width = F.coalesce(F.array_size(header), F.lit(0))
     upper, title = F.lit(list(UPPER_HEADERS.values())), F.lit(list(TITLE_HEADERS.values()))

@@ -5,10 +5,12 @@ defaults, quirks included, so that they can be checked and carried on. Mix singl
 ``dataclasses.replace``.
 """
 
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 
 from gatebook.functions.bins import Side
 from gatebook.functions.text import MISSING_WORDS
+from gatebook.schema import RECORD_COLUMNS, TIME_COLUMNS
 
 
 @dataclass(frozen=True)
@@ -23,6 +25,10 @@ class Convention:
         complete_names: Rank only rows that have every name, and count rows instead of visitors.
         wrap_day: Take time differences modulo one day, so ten minutes early is 1430.
         closed: The edge that belongs to a histogram's bin.
+        time_forms: For some time columns, the forms to try instead of the usual one, in order. A
+            form is a name from ``functions.times.NAMED_FORMS`` or a Spark datetime pattern.
+        types: For some other columns, the Spark type to read them as, such as ``bigint``. A value
+            that is not of its type is null.
     """
 
     missing_words: tuple[str, ...] = ()
@@ -32,6 +38,14 @@ class Convention:
     complete_names: bool = False
     wrap_day: bool = False
     closed: Side = "left"
+    time_forms: Mapping[str, Sequence[str]] = field(default_factory=dict, hash=False)
+    types: Mapping[str, str] = field(default_factory=dict, hash=False)
+
+    def __post_init__(self) -> None:
+        if unknown := set(self.time_forms) - set(TIME_COLUMNS):
+            raise ValueError(f"not time columns: {sorted(unknown)}")
+        if unknown := set(self.types) - (set(RECORD_COLUMNS) - set(TIME_COLUMNS)):
+            raise ValueError(f"not columns whose type can be chosen: {sorted(unknown)}")
 
 
 STANDARD = Convention()

@@ -4,6 +4,7 @@ from collections.abc import Collection, Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegralType, NumericType
 
 # The words that spreadsheets and dataframe libraries write for a missing value.
 MISSING_WORDS = (
@@ -52,6 +53,15 @@ def decimal_number(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
 
 
+def value_of(text: Column, kind: str) -> Column:
+    """The text as a value of a Spark type, or null. Numbers are read as strictly as above."""
+    target = DataType.fromDDL(kind)
+    if not isinstance(target, NumericType):
+        return text.try_cast(target)
+    form = _WHOLE_NUMBER if isinstance(target, IntegralType) else _DECIMAL_NUMBER
+    return F.when(text.rlike(form), text.try_cast(target))
+
+
 def fingerprint(columns: Iterable[str]) -> Column:
     """32 bytes that are equal exactly when all the columns are, to shuffle instead of a wide row.
 

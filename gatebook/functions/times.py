@@ -5,6 +5,8 @@ depends on the session's time zone. ``to_timestamp``, ``timestampdiff`` and ``da
 avoided on purpose: each passes through that zone and moves times around a clock change.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -16,6 +18,10 @@ _YEAR = r"((?!0000)\d{4})"
 _SLASH_FORM = rf"(\d\d?)/(\d\d?)/{_YEAR} (\d\d?:\d\d)"
 _GATE_FORM = rf"([A-Z]{{3}})  ?(\d\d?) {_YEAR}  ?((?:0?[1-9]|1[0-2]):\d\d)[AP]M"
 _LOOSE_FORM = rf"([A-Z]{{3}})\s+(\d\d?)\s+{_YEAR}\s+(\d\d?:\d\d?)[AP]M"
+# Forms in which single releases have written their times.
+_SLASH_SECONDS_FORM = rf"(\d\d?)/(\d\d?)/{_YEAR} (\d\d?:\d\d:\d\d)"
+_SHORT_YEAR_FORM = r"(\d\d?)/(\d\d?)/(\d\d) (\d\d?:\d\d)"
+_ISO_FORM = rf"{_YEAR}-\d\d-\d\d \d\d:\d\d:\d\d"
 
 
 def slash_time(text: Column | str) -> Column:
@@ -35,6 +41,47 @@ def loose_time(text: Column | str) -> Column:
     return _named_month_time(text, _LOOSE_FORM)
 
 
+def slash_seconds_time(text: Column | str) -> Column:
+    """Read ``M/d/yyyy H:mm:ss``."""
+    return _year_first(text, _SLASH_SECONDS_FORM).try_cast("timestamp_ntz")
+
+
+def slash_short_year_time(text: Column | str) -> Column:
+    """Read ``M/d/yy H:mm``, in the years 2000 to 2099."""
+    return F.concat(F.lit("20"), _year_first(text, _SHORT_YEAR_FORM)).try_cast("timestamp_ntz")
+
+
+def iso_time(text: Column | str) -> Column:
+    """Read ``yyyy-MM-dd HH:mm:ss``."""
+    return F.regexp_substr(text, F.lit(rf"\A{_ISO_FORM}\z")).try_cast("timestamp_ntz")
+
+
+def patterned_time(text: Column | str, pattern: str) -> Column:
+    """Read a Spark datetime pattern without a zone, such as ``dd.MM.yyyy HH:mm``."""
+    in_utc = F.try_to_timestamp(F.concat(text, F.lit(" Z")), F.lit(f"{pattern} X"))
+    since_1970 = F.unix_micros(in_utc) * F.expr("INTERVAL 1 MICROSECOND")
+    return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'") + since_1970
+
+
+NAMED_FORMS = {
+    "slash": slash_time,
+    "gate": gate_time,
+    "loose": loose_time,
+    "slash_seconds": slash_seconds_time,
+    "slash_short_year": slash_short_year_time,
+    "iso": iso_time,
+}
+
+
+def read_time(text: Column | str, forms: Sequence[str]) -> Column:
+    """The time in the first form that fits: one of ``NAMED_FORMS``, or else a Spark pattern."""
+    readings = [
+        NAMED_FORMS[form](text) if form in NAMED_FORMS else patterned_time(text, form)
+        for form in forms
+    ]
+    return F.coalesce(*readings) if readings else F.lit(None).cast("timestamp_ntz")
+
+
 def seconds_between(start: Column, end: Column) -> Column:
     """Whole seconds from ``start`` to ``end``, negative if ``end`` comes first."""
     return (end - start).cast("long")

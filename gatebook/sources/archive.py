@@ -5,13 +5,13 @@ A file's first line that is not blank is its header; the later ones are its reco
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.functions.csv_text import is_blank
 from gatebook.operators.numbering import number_rows
 from gatebook.session import shuffle_partitions
-from gatebook.sources.exports import FILE_OPTIONS, file_name
+from gatebook.sources.lines import FILE_OPTIONS, file_name, file_path, piece
 from gatebook.workspace import materialize
 
 _MIN_PIECE_LINES = 5_000
@@ -19,19 +19,23 @@ _MAX_PIECE_LINES = 2_000_000
 
 
 def archive_exports(spark: SparkSession, folder: str) -> DataFrame:
-    """The numbered lines of a folder of CSV files. No two files may have the same name."""
+    """The numbered lines of a folder of CSV files. No two files may have the same name.
+
+    The pieces of a restored file are that one file. Spark drops a file's byte-order mark.
+    """
     lines = (
         spark.read.options(**FILE_OPTIONS)
         .text(folder)
         .select(
             file_name(),
-            "_metadata.file_path",
+            file_path(),
+            piece(),
             "_metadata.file_block_start",
             F.monotonically_increasing_id().alias("position"),
             F.col("value").alias("line_text"),
         )
     )
-    order = ["file_path", "file_block_start", "position"]
+    order = ["file_path", "piece", "file_block_start", "position"]
     numbered = number_rows(lines, order, "line_no", group=["file_name"])
     files = numbered.groupBy("file_name").agg(F.count_distinct("file_path").alias("paths"))
     if clash := files.where("paths > 1").first():
@@ -49,28 +53,32 @@ def restore_exports(
 
     A file lands in ``file_name=<name>/piece=0/``, below a level for each of the ``subfolders``
     columns. One task writes one piece, so a long file goes on in further pieces, by default about
-    four to a shuffle partition. Each opens with the file's header and so is a complete CSV file.
+    four to a shuffle partition. End to end they are the file; the first one has its header.
     """
     total, longest = lines.selectExpr("count(*)", "coalesce(max(line_no), 0)").first()
     if lines_per_piece is None:
         even_share = total // (4 * shuffle_partitions(lines.sparkSession))
         lines_per_piece = min(max(even_share, _MIN_PIECE_LINES), _MAX_PIECE_LINES)
-    file = [*subfolders, "file_name"]
-    piece = [*file, "piece"]
-    lines = lines.selectExpr(
-        *file, f"(line_no - 1) DIV {lines_per_piece} AS piece", "line_no", "line_text"
-    )
+    file, header = [*subfolders, "file_name"], F.lit(1)
     if longest > lines_per_piece:
-        lines = lines.unionByName(_repeated_headers(lines, file))
-    in_order = lines.repartition(*piece).sortWithinPartitions(*piece, "line_no").drop("line_no")
-    in_order.write.partitionBy(*piece).text(folder, compression="none")
+        late = _header_numbers(lines, file).where(F.col("line_no") > lines_per_piece)
+        late = materialize(late.withColumnRenamed("line_no", "header"), "headers")
+        lines, header = lines.join(late, file, "left"), F.coalesce("header", header)
+    # A reader would drop a byte-order mark at the start of a piece, so that line goes before it.
+    marked = F.col("line_text").startswith("\ufeff").cast("int")
+    number = F.call_function("div", F.col("line_no") - 1 - marked, F.lit(lines_per_piece))
+    number = F.when(F.col("line_no") > header, number).otherwise(0)
+    lines = lines.select(*file, number.alias("piece"), "line_no", "line_text")
+    place = [*file, "piece"]
+    in_order = lines.repartition(*place).sortWithinPartitions(*place, "line_no").drop("line_no")
+    in_order.write.partitionBy(*place).text(folder, compression="none")
 
 
 def record_lines(lines: DataFrame) -> DataFrame:
     """The archived lines less blank lines and headers."""
     filled = lines.where(~is_blank("line_text"))
-    headers = filled.groupBy("file_name").agg(F.min("line_no").alias("line_no"))
-    return filled.join(materialize(headers, "headers"), ["file_name", "line_no"], "left_anti")
+    headers = materialize(_header_numbers(lines, ["file_name"]), "headers")
+    return filled.join(headers, ["file_name", "line_no"], "left_anti")
 
 
 def count_record_lines(lines: DataFrame) -> int:
@@ -78,13 +86,5 @@ def count_record_lines(lines: DataFrame) -> int:
     return filled.agg(F.count("*") - F.count_distinct("file_name")).first()[0]
 
 
-def _repeated_headers(lines: DataFrame, file: Sequence[str]) -> DataFrame:
-    """A copy of the file's header for each piece that would otherwise open with a record."""
-    return (
-        lines.where(~is_blank("line_text"))
-        .groupBy(*file, "piece")
-        .agg(F.min(F.struct("line_no", "line_text")).alias("opening"))
-        .withColumn("header", F.min("opening").over(Window.partitionBy(*file)))
-        .where(F.col("opening") != F.col("header"))
-        .select(*file, "piece", "header.*")
-    )
+def _header_numbers(lines: DataFrame, file: Sequence[str]) -> DataFrame:
+    return lines.where(~is_blank("line_text")).groupBy(*file).agg(F.min("line_no").alias("line_no"))

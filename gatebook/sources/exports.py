@@ -4,29 +4,20 @@ No record spans lines, so Spark splits a large file among many tasks. Blank line
 header are skipped, short lines are padded with nulls and extra fields are dropped.
 """
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.conventions import STANDARD, Convention
-from gatebook.functions.csv_text import header_fields, is_blank
-from gatebook.operators.joins import HotKeys, skew_join
-from gatebook.schema import RECORD_COLUMNS, TEXT_RECORD, UPPER_HEADERS
-from gatebook.sources.inbox import inbox_reader
+from gatebook.functions.csv_text import header_fields
+from gatebook.operators.joins import skew_join
+from gatebook.schema import RECORD_COLUMNS, UPPER_HEADERS
+from gatebook.sources.lines import read_headers, read_record_lines, stream_record_lines
 from gatebook.sources.records import raw_records, typed_records
 from gatebook.workspace import materialize
 
-# CSV files at any depth, plain or compressed, and the parts of files restored from the archive.
-FILE_OPTIONS = {
-    "recursiveFileLookup": True,
-    "pathGlobFilter": "{*.csv,*.CSV,*.csv.gz,*.csv.bz2,part-*.txt}",
-}
-_CSV_OPTIONS = FILE_OPTIONS | {
-    "header": True,
-    "enforceSchema": True,
-    "mode": "PERMISSIVE",
-    "escape": '"',
-}
-_TYPICAL_LINE_BYTES = 200
+_CSV_OPTIONS = {"mode": "PERMISSIVE", "escape": '"'}
 
 
 def scan_exports(
@@ -36,9 +27,10 @@ def scan_exports(
 
     Fields bind by position, so files of every header spelling come out under the same names.
     ``by_name`` is for releases that moved, added or dropped columns: each column is then found by
-    its header, ignoring case, spaces and underscores, and is null in a file that lacks it.
+    its header, ignoring case, spaces and underscores, and is null in a file that lacks it. Of two
+    columns with one name the first counts.
     """
-    return raw_records(_fields(spark, folder, by_name), convention)
+    return raw_records(read_fields(spark, folder, by_name), convention)
 
 
 def load_exports(
@@ -49,72 +41,55 @@ def load_exports(
     strict: bool = False,
 ) -> DataFrame:
     """The typed visit table. See ``scan_exports`` and ``parse_records`` for the options."""
-    return typed_records(_fields(spark, folder, by_name).drop("file_name"), convention, strict)
+    return typed_records(read_fields(spark, folder, by_name).drop("file_name"), convention, strict)
 
 
 def stream_exports(
     spark: SparkSession, folder: str, convention: Convention = STANDARD
 ) -> DataFrame:
     """``file_name`` and the typed record of every line, as a stream that picks up new files."""
-    fields = inbox_reader(spark, TEXT_RECORD).options(**_CSV_OPTIONS).csv(folder)
-    return typed_records(fields.select(file_name(), "*"), convention)
+    return typed_records(_by_position(stream_record_lines(spark, folder)), convention)
 
 
-def file_name() -> Column:
-    """The name of the file being read; for a restored file, the name that it was archived under."""
-    path = F.col("_metadata.file_path")
-    folder = F.substring_index(F.substring_index(path, "/file_name=", -1), "/", 1)
-    name = F.when(path.contains("/file_name="), _percent_decode(folder))
-    return _percent_decode(name.otherwise(F.col("_metadata.file_name"))).alias("file_name")
+def read_fields(spark: SparkSession, folder: str, by_name: bool = False) -> DataFrame:
+    """``file_name`` and the 27 fields as unquoted text."""
+    lines = read_record_lines(spark, folder)
+    return _by_name(lines, read_headers(spark, folder)) if by_name else _by_position(lines)
 
 
-def _percent_decode(text: Column) -> Column:
-    return F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+def _split(names: Iterable[str]) -> Column:
+    schema = ", ".join(f"{name} STRING" for name in names)
+    return F.from_csv("line", schema, _CSV_OPTIONS).alias("fields")
 
 
-def _fields(spark: SparkSession, folder: str, by_name: bool) -> DataFrame:
-    """``file_name`` and the 27 fields as text."""
-    if by_name:
-        return _fields_by_name(spark, folder)
-    lines = spark.read.schema(TEXT_RECORD).options(**_CSV_OPTIONS).csv(folder)
-    return lines.select(file_name(), "*")
+def _by_position(lines: DataFrame) -> DataFrame:
+    return lines.select("file_name", _split(RECORD_COLUMNS)).select("file_name", "fields.*")
 
 
-def _fields_by_name(spark: SparkSession, folder: str) -> DataFrame:
+def _by_name(lines: DataFrame, headers: DataFrame) -> DataFrame:
     """Files of all layouts are read in one scan, which is joined to a table of their positions."""
-    layouts = materialize(_layouts(spark, folder), "layouts")
+    layouts = materialize(_layouts(headers), "layouts")
     (width,) = layouts.selectExpr("greatest(max(array_max(positions)), 0) + 1").first()
-    schema = ", ".join(f"field_{number} STRING" for number in range(width))
-    lines = spark.read.schema(schema).options(**_CSV_OPTIONS).csv(folder)
-    lines = lines.select(file_name(), "_metadata.file_path", F.array("*").alias("fields"))
-    long_files = HotKeys(layouts, ["file_path"], weight="estimated_lines")
-    return skew_join(lines, layouts, ["file_path"], hot=long_files).selectExpr(
-        "file_name",
-        *(f"get(fields, get(positions, {i})) AS {name}" for i, name in enumerate(RECORD_COLUMNS)),
+    return (
+        skew_join(lines, layouts, ["file_path"])
+        .select("file_name", "positions", _split(f"field_{number}" for number in range(width)))
+        .selectExpr("file_name", "positions", "array(fields.*) AS fields")
+        .selectExpr(
+            "file_name",
+            *(f"get(fields, get(positions, {i})) AS {n}" for i, n in enumerate(RECORD_COLUMNS)),
+        )
     )
 
 
-def _layouts(spark: SparkSession, folder: str) -> DataFrame:
+def _layouts(headers: DataFrame) -> DataFrame:
     """Per file: the place of each record column in its header, from 0, or -1 if it is missing."""
 
     def simplified(name: Column) -> Column:
         return F.lower(F.translate(name, " _", ""))
 
-    first_splits = spark.read.options(**FILE_OPTIONS).text(folder)
-    first_splits = first_splits.where(F.col("_metadata.file_block_start") == 0)
-    headers = (
-        first_splits.where(~is_blank("value"))
-        .select("_metadata.*", "value", F.monotonically_increasing_id().alias("position"))
-        .groupBy("file_path", "file_size")
-        .agg(F.min_by("value", "position").alias("header"))
-        .withColumn("names", F.transform(header_fields("header"), simplified))
-    )
     positions = F.transform(
         F.lit(list(UPPER_HEADERS.values())),
         lambda header: F.array_position("names", simplified(header)).cast("int") - 1,
     )
-    return headers.select(
-        "file_path",
-        positions.alias("positions"),
-        (F.col("file_size") / _TYPICAL_LINE_BYTES).alias("estimated_lines"),
-    )
+    named = headers.withColumn("names", F.transform(header_fields("line"), simplified))
+    return named.select("file_path", positions.alias("positions")).hint("rebalance")

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 
 from gatebook.conventions import STANDARD, Convention
 from gatebook.functions.csv_text import requote
-from gatebook.functions.text import decimal_number, unless_missing, whole_number
-from gatebook.functions.times import gate_time, loose_time, slash_time
+from gatebook.functions.text import decimal_number, unless_missing, value_of, whole_number
+from gatebook.functions.times import read_time
 from gatebook.schema import RECORD_COLUMNS, SLASH_TIME_COLUMNS, TIME_COLUMNS
 
 _RAW_TEXT = tuple(name for name in RECORD_COLUMNS if name != "total_people")
@@ -51,22 +51,29 @@ def parse_records(
 
 def time_readings(convention: Convention = STANDARD) -> dict[str, Column]:
     """The expression that reads each of the six time columns."""
-    arrival_time = loose_time if convention.ignore_meridiem else gate_time
-    return {"toa": arrival_time("toa")} | {name: slash_time(name) for name in SLASH_TIME_COLUMNS}
+    usual = {"toa": ["loose" if convention.ignore_meridiem else "gate"]}
+    usual |= dict.fromkeys(SLASH_TIME_COLUMNS, ["slash"])
+    return {name: read_time(name, convention.time_forms.get(name, usual[name])) for name in usual}
 
 
 def _read_fields(fields: DataFrame, convention: Convention, text: Sequence[str]) -> DataFrame:
     columns = {} if convention.unescape_quotes else {name: requote(name) for name in text}
-    return fields.withColumns(columns | {"total_people": whole_number(F.col("total_people"))})
+    if "total_people" not in convention.types:
+        columns["total_people"] = whole_number(F.col("total_people"))
+    return fields.withColumns(columns) if columns else fields
 
 
 def _read_values(raw: DataFrame, convention: Convention, text: Sequence[str]) -> DataFrame:
     columns = {}
     if convention.missing_words:
         columns = {name: unless_missing(name, convention.missing_words) for name in text}
+    typed = {
+        name: value_of(columns.get(name, F.col(name).cast("string")), kind)
+        for name, kind in convention.types.items()
+    }
     if convention.numeric_badges:
         columns["badge_number"] = decimal_number(columns.get("badge_number", F.col("badge_number")))
-    return raw.withColumns(columns) if columns else raw
+    return raw.withColumns(columns | typed) if columns or typed else raw
 
 
 def _or_fail(value: Column, name: str) -> Column:

@@ -34,6 +34,7 @@ VISIT_AMENDMENTS = _table(
 EXPORT_LINES = _table(
     file_name=StringType(), line_no=LongType(), release_id=LongType(), line_text=StringType()
 )
+BADGE_LOANS = RAW_RECORD[:10]
 MONTHLY_RELEASES = _table(
     release_id=LongType(), covers_month=DateType(), published_on=DateType(), url=StringType()
 )
@@ -49,6 +50,11 @@ def visits(spark: SparkSession, data_dir: str, convention: Convention = STANDARD
     return parse_records(visit_log(spark, data_dir), convention)
 
 
+def gate_visits(spark: SparkSession, data_dir: str, convention: Convention = STANDARD) -> DataFrame:
+    """The ``visits`` with an arrival text. Unlike a filter on the time, this reaches the scan."""
+    return parse_records(visit_log(spark, data_dir).where("toa IS NOT NULL"), convention)
+
+
 def visit_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Typed records not yet released, as messages. A resent message repeats its ``message_id``."""
     return _read(spark, data_dir, "visit_feed", VISIT_FEED)
@@ -64,13 +70,21 @@ def export_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return _read(spark, data_dir, "export_lines", EXPORT_LINES)
 
 
-def export_folder(spark: SparkSession, data_dir: str) -> str:
-    """Restore the archive as CSV files in a new shared folder, and return that folder."""
+def export_folder(spark: SparkSession, data_dir: str, archive: str = "export_lines") -> str:
+    """Restore an archive as CSV files in a new shared folder, and return that folder.
+
+    The other archive is ``drifted_export_lines``, whose columns change from file to file.
+    """
     folder = scratch_path(spark, "exports")
-    restore_exports(export_lines(spark, data_dir), folder)
+    restore_exports(_read(spark, data_dir, archive, EXPORT_LINES), folder)
     return folder
 
 
+def badge_loans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Badges lent at the gates, as the first ten raw record columns."""
+    return _read(spark, data_dir, "badge_loans", BADGE_LOANS)
+
+
 def monthly_releases(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per published month."""
     return _read(spark, data_dir, "monthly_releases", MONTHLY_RELEASES)
