@@ -68,3 +68,49 @@ def amendment_history(amendments: DataFrame) -> DataFrame:
         "withdrawn",
         (F.isnull("valid_to") & ~F.col("withdrawn")).alias("is_current"),
     )
+
+
+def change_feed(log: DataFrame, amendments: DataFrame) -> DataFrame:
+    """What each amendment did: its ``action``, and for an update the ``changed_columns``.
+
+    A record's first amendment meets all its rows in the raw ``log``, and a later one meets the
+    amendment before it, unless that was a withdrawal. ``prior_rows`` counts what it met. The action
+    is ``insert``, ``update``, ``delete`` or ``none``.
+    """
+    values = [name for name in RECORD_COLUMNS if name not in RECORD_KEY]
+    content = F.when(F.expr("withdrawn IS NOT TRUE"), F.struct(*values)).alias("content")
+    versions = amendments.where(F.isnotnull("uin")).select(*RECORD_KEY, *AMENDMENT_ORDER, content)
+    versions = number_rows(
+        versions.distinct(),
+        [F.desc(name) for name in AMENDMENT_ORDER],
+        "age",
+        RECORD_KEY,
+        following={"prior": "content", "prior_id": "amendment_id"},
+    )
+    # One bit for each column in which two records differ, so that many can be added up by ``or``.
+    differences = F.expr(
+        " + ".join(f"if(content.{n} <=> prior.{n}, 0, {1 << i})" for i, n in enumerate(values))
+    )
+    firsts = versions.where(F.isnull("prior_id")).select(*RECORD_KEY, *AMENDMENT_ORDER, "content")
+    released = log.select(*RECORD_KEY, F.struct(*values).alias("prior"))
+    met = skew_join(released, materialize(firsts, "firsts"), RECORD_KEY, null_safe=True)
+    changes = (
+        union_by_name([versions, met])
+        .groupBy("amendment_id", "issued_at", *RECORD_KEY)
+        .agg(
+            F.count("prior").alias("prior_rows"),
+            F.bool_or(F.isnull("content")).alias("withdrawn"),
+            F.bit_or(F.when(F.isnotnull("prior"), differences)).alias("differences"),
+        )
+    )
+    known = F.col("prior_rows") > 0
+    action = (
+        F.when(F.col("withdrawn"), F.when(known, "delete").otherwise("none"))
+        .when(~known, "insert")
+        .when(F.col("differences") > 0, "update")
+        .otherwise("none")
+    )
+    updated = F.col("action") == "update"
+    changed = F.filter(F.lit(values), lambda _, i: updated & (F.getbit("differences", i) == 1))
+    described = changes.withColumn("action", action).withColumn("changed_columns", changed)
+    return described.drop("withdrawn", "differences")

@@ -4,10 +4,10 @@ Measures are taken per row unless a function says otherwise, so a party counts o
 members. No outlier is dropped.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatebook.conventions import STANDARD, Convention
@@ -38,6 +38,9 @@ LATENESS_BINS = EvenBins(-80, 120, 49)
 DURATION_BINS = EvenBins(0, 1200, 99)
 PARTY_SIZE_BINS = EvenBins(0, 200, 49)
 LEAD_BINS = EdgeBins((0, 1, 6, 24, 72, 168, 336, 720, 2160))
+DEFAULT_BINS = {"lateness": LATENESS_BINS, "duration": DURATION_BINS, "party_size": PARTY_SIZE_BINS}
+# Bins by measure, for those that are to differ from the default.
+ChosenBins = Mapping[str, Bins] | None
 
 PERCENTILES = (1, 25, 50, 75, 90, 99)
 
@@ -99,15 +102,35 @@ def party_size_histogram(
     return histogram(visits, F.col("total_people"), closed_by(bins, convention))
 
 
-def binned_measures(
-    convention: Convention = STANDARD, duration_bins: Bins = DURATION_BINS
-) -> BinnedMeasures:
+def binned_measures(convention: Convention = STANDARD, bins: ChosenBins = None) -> BinnedMeasures:
     """The value and the bins of each of the three histograms above."""
-    bins = {"lateness": LATENESS_BINS, "duration": duration_bins, "party_size": PARTY_SIZE_BINS}
+    if unknown := set(bins or ()) - set(DEFAULT_BINS):
+        raise ValueError(f"no such measures: {sorted(unknown)}")
+    bins = DEFAULT_BINS | dict(bins or {})
     measures = minute_measures(convention)
     return {name: (value, closed_by(bins[name], convention)) for name, value in measures.items()}
 
 
+def distribution_drift(visits: DataFrame, period: str, bins: ChosenBins = None) -> DataFrame:
+    """The three histograms for each value of ``period``, beside those of all earlier ones together.
+
+    ``distance`` is the total variation between the two: 0 for equal shares, 1 for disjoint ones,
+    and null if either has no values. Only the histograms' rows go through the windows.
+    """
+    counts = histograms(visits, binned_measures(bins=bins), [period])
+    until_now = Window.partitionBy("measure", "bin").orderBy(period)
+    whole = Window.partitionBy(period, "measure")
+
+    def share(name: str) -> Column:
+        return F.try_divide(name, F.sum(name).over(whole))
+
+    return (
+        counts.withColumn("earlier_count", F.sum("count").over(until_now) - F.col("count"))
+        .withColumn("distance", F.abs(share("count") - share("earlier_count")))
+        .withColumn("distance", F.sum("distance").over(whole) / 2)
+    )
+
+
 def measure_histograms(visits: DataFrame, convention: Convention = STANDARD) -> DataFrame:
     """The three histograms from one pass, told apart by ``measure``."""
     return histograms(visits, binned_measures(convention))

@@ -10,12 +10,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.analyses import distributions, rankings
-from gatebook.analyses.distributions import DURATION_BINS
+from gatebook.analyses.distributions import ChosenBins
 from gatebook.analyses.rankings import DEFAULT_VISITEE, PAIR_NAMES, TOP, VISITOR_NAMES
 from gatebook.conventions import STANDARD, Convention
-from gatebook.functions.bins import Bins
 from gatebook.functions.measures import has_visitor
-from gatebook.operators.histogram import BinnedMeasures, with_bins
+from gatebook.operators.histogram import BinnedMeasures, edges_by_name, with_bins
 from gatebook.operators.ranking import aggregate_sets, rank_order, top_k_per_group
 from gatebook.operators.rows import (
     check_row_count,
@@ -39,7 +38,7 @@ def suite(
     visits: DataFrame,
     convention: Convention = STANDARD,
     k: int = TOP,
-    duration_bins: Bins = DURATION_BINS,
+    bins: ChosenBins = None,
     groups: DataFrame | None = None,
 ) -> DataFrame:
     """The three rankings and the three histograms, from a single pass over the visits.
@@ -49,8 +48,7 @@ def suite(
     """
     groups = one_row(visits.sparkSession) if groups is None else groups
     by = groups.columns
-    measures = distributions.binned_measures(convention, duration_bins)
-    histograms = {f"{name}_histogram": measure for name, measure in measures.items()}
+    histograms = _histograms(convention, bins)
     keys = _RANKINGS | {statistic: (statistic,) for statistic in histograms}
     counts = aggregate_sets(
         with_bins(visits, histograms).withColumn("named", has_visitor()),
@@ -85,6 +83,7 @@ def full_report(
     convention: Convention = STANDARD,
     k: int = TOP,
     visitee: str = DEFAULT_VISITEE,
+    bins: ChosenBins = None,
 ) -> DataFrame:
     """The suite, one visitee's most frequent visitors, three summaries and the number of records.
 
@@ -95,7 +94,7 @@ def full_report(
     guests = top_k_per_group(
         rankings.visit_counts(hosted, [*host, *VISITOR], convention), host, rank_order(VISITOR), k
     ).selectExpr("'top_visitors_of' AS statistic", "place AS item", *VISITOR, "count")
-    counted = union_by_name([suite(visits, convention, k), guests])
+    counted = union_by_name([suite(visits, convention, k, bins), guests])
     figures = (
         distributions.measure_stats(visits)
         .withColumn("statistic", F.concat("measure", F.lit("_stats")))
@@ -133,6 +132,18 @@ def scaled_suite(
     return result
 
 
+def with_edges(report: DataFrame, bins: ChosenBins = None) -> DataFrame:
+    """Add ``lo`` and ``hi`` to the histogram rows of a report that was made with these bins."""
+    edges = F.try_element_at(edges_by_name(_histograms(STANDARD, bins)), "statistic")
+    number = F.col("item").try_cast("int")
+    return report.withColumns({"lo": F.get(edges, number), "hi": F.get(edges, number + 1)})
+
+
+def _histograms(convention: Convention, bins: ChosenBins) -> BinnedMeasures:
+    measures = distributions.binned_measures(convention, bins)
+    return {f"{name}_histogram": measure for name, measure in measures.items()}
+
+
 def _empty_bins(groups: DataFrame, histograms: BinnedMeasures) -> DataFrame:
     sizes = ", ".join(f"'{statistic}', {bins.count}" for statistic, (_, bins) in histograms.items())
     return groups.selectExpr("*", f"explode(map({sizes})) AS (statistic, size)").selectExpr(

@@ -3,16 +3,22 @@
 import argparse
 import inspect
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gatebook import jobs
+from gatebook.analyses.distributions import DEFAULT_BINS
 from gatebook.analyses.quality import header_audit
 from gatebook.analyses.rankings import DEFAULT_VISITEE, TOP
-from gatebook.analyses.reports import MULTIPLIERS
-from gatebook.conventions import LENIENT, STANDARD
+from gatebook.analyses.reports import MULTIPLIERS, with_edges
+from gatebook.conventions import LENIENT, STANDARD, Convention
+from gatebook.functions.bins import EvenBins
+from gatebook.functions.times import NAMED_FORMS
 from gatebook.plans.catalog import all_plans
+from gatebook.schema import TIME_COLUMNS
 from gatebook.session import build_session
+from gatebook.sinks.conformed import conform_exports
 from gatebook.sinks.strict_load import load_strictly
 from gatebook.sources.archive import archive_exports
 from gatebook.sources.exports import load_exports
@@ -44,7 +50,22 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 def _report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Count the records and give four rankings, three summaries and three histograms."""
-    return jobs.report(spark, options.folder, options.top, options.visitee, options.preview)
+    bins, convention = _bins(options), _convention(options)
+    arguments = (options.top, options.visitee, options.preview, bins, convention)
+    report = jobs.report(spark, options.folder, *arguments)
+    return with_edges(report, bins) if options.edges else report
+
+
+def _drift(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Compare each month's histograms with those of the earlier months."""
+    return jobs.release_drift(spark, options.folder, _bins(options))
+
+
+def _conform(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    """Store folders of any layout and time form as one table, and give the unreadable times."""
+    chosen, folders = _convention(options), {folder: folder for folder in options.folders}
+    done = conform_exports(spark, folders, options.target, chosen.types, chosen.time_forms)
+    return done.unreadable
 
 
 def _lenient_report(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -59,7 +80,8 @@ def _growth(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 
 def _load(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Load the files as one typed table."""
-    return load_exports(spark, options.folder, options.convention, options.by_name, options.strict)
+    convention = _convention(options)
+    return load_exports(spark, options.folder, convention, options.by_name, options.strict)
 
 
 def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
@@ -70,12 +92,12 @@ def _audit(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
 def _quarantine(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Store the sound records and the refused lines, and give the latter."""
     lines = archive_exports(spark, options.folder)
-    return load_strictly(lines, options.target, options.convention).quarantine
+    return load_strictly(lines, options.target, _convention(options)).quarantine
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     """Append the files that are new since the last run to a table."""
-    ingest = ExportIngest(spark, options.folder, options.target, options.convention)
+    ingest = ExportIngest(spark, options.folder, options.target, _convention(options))
     ingest.start(options.every).awaitTermination()
     return ingest.summary()
 
@@ -85,6 +107,19 @@ def _run(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return all_plans()[options.plan](spark, options.data_dir)
 
 
+def _convention(options: argparse.Namespace) -> Convention:
+    forms = {}
+    for column, form in options.time_form:
+        for name in TIME_COLUMNS if column == "all" else [column]:
+            forms.setdefault(name, []).append(form)
+    base = getattr(options, "convention", STANDARD)
+    return replace(base, time_forms=forms, types=dict(getattr(options, "type", [])))
+
+
+def _bins(options: argparse.Namespace) -> dict[str, EvenBins]:
+    return {name: EvenBins(float(lo), float(hi), int(n)) for name, lo, hi, n in options.bins}
+
+
 def _parser() -> argparse.ArgumentParser:
     def group() -> argparse.ArgumentParser:
         return argparse.ArgumentParser(add_help=False)
@@ -105,6 +140,24 @@ def _parser() -> argparse.ArgumentParser:
         help="read and count by the lenient convention",
     )
 
+    def repeated(flag: str, *names: str, about: str) -> argparse.ArgumentParser:
+        part = group()
+        part.add_argument(
+            flag, action="append", default=[], nargs=len(names), metavar=names, help=about
+        )
+        return part
+
+    bins = repeated(
+        "--bins", "MEASURE", "LO", "HI", "COUNT", about=f"even bins for {', '.join(DEFAULT_BINS)}"
+    )
+    forms = repeated(
+        "--time-form",
+        "COLUMN",
+        "FORM",
+        about=f"a form to try for a time column or all: {', '.join(NAMED_FORMS)} or a Spark pattern",
+    )
+    types = repeated("--type", "COLUMN", "TYPE", about="read a column as this Spark type")
+
     parser = argparse.ArgumentParser(prog="gatebook", description="Visitor-log analytics on Spark.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
@@ -114,19 +167,23 @@ def _parser() -> argparse.ArgumentParser:
         added.set_defaults(command=command)
         return added
 
-    report = add("report", _report, folder, top)
+    report = add("report", _report, folder, top, bins, forms)
+    report.add_argument("--edges", action="store_true", help="show each bin's edges")
     report.add_argument("--visitee", default=DEFAULT_VISITEE, help="whose visitors to rank")
     report.add_argument("--preview", type=int, default=20, help="records to show while loading")
     lenient_report = add("lenient-report", _lenient_report, folder, top)
     lenient_report.add_argument("--preview", type=int, default=5, help="records to show first")
     growth = add("growth", _growth, folder, lenient)
     growth.add_argument("--multipliers", type=int, nargs="+", default=MULTIPLIERS, metavar="N")
-    load = add("load", _load, folder, lenient)
+    load = add("load", _load, folder, lenient, forms, types)
     load.add_argument("--strict", action="store_true", help="fail on a bad time or party size")
     load.add_argument("--by-name", action="store_true", help="find columns by their headers")
+    conform = add("conform", _conform, target, forms, types)
+    conform.add_argument("folders", nargs="+", help="folders of published CSV files")
+    add("drift", _drift, folder, bins)
     add("audit", _audit, folder)
-    add("quarantine", _quarantine, folder, target, lenient)
-    ingest = add("ingest", _ingest, folder, target, lenient)
+    add("quarantine", _quarantine, folder, target, lenient, forms)
+    ingest = add("ingest", _ingest, folder, target, lenient, forms, types)
     ingest.add_argument("--every", metavar="INTERVAL", help="keep watching, as in '5 minutes'")
     run = add("run", _run)
     run.add_argument("plan", choices=all_plans(), metavar="plan", help="see the list command")

@@ -9,11 +9,11 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from gatebook.analyses import reports
-from gatebook.analyses.distributions import LATENESS_BINS
+from gatebook.analyses.distributions import LATENESS_BINS, ChosenBins, distribution_drift
 from gatebook.analyses.rankings import DEFAULT_VISITEE, TOP
 from gatebook.conventions import LENIENT, STANDARD, Convention
-from gatebook.sources.exports import load_exports, scan_exports
-from gatebook.sources.records import parse_records
+from gatebook.sources.exports import load_exports, read_fields
+from gatebook.sources.records import raw_records, typed_records
 from gatebook.workspace import materialize
 
 
@@ -23,15 +23,17 @@ def report(
     k: int = TOP,
     visitee: str = DEFAULT_VISITEE,
     preview: int = 20,
+    bins: ChosenBins = None,
+    convention: Convention = STANDARD,
 ) -> DataFrame:
     """The full report. Prints ``preview`` records before and after their times are parsed."""
-    raw = scan_exports(spark, folder).drop("file_name")
-    visits = parse_records(raw)
+    fields = read_fields(spark, folder).drop("file_name")
+    visits = typed_records(fields, convention)
     if preview:
-        raw.show(preview)
+        raw_records(fields, convention).show(preview)
         visits.show(preview)
     loaded = materialize(visits.select(*reports.REPORT_COLUMNS), "visits")
-    return reports.full_report(loaded, k=k, visitee=visitee)
+    return reports.full_report(loaded, convention, k, visitee, bins)
 
 
 def lenient_report(spark: SparkSession, folder: str, k: int = TOP, preview: int = 5) -> DataFrame:
@@ -39,7 +41,7 @@ def lenient_report(spark: SparkSession, folder: str, k: int = TOP, preview: int
     visits = load_exports(spark, folder, LENIENT)
     if preview:
         visits.show(preview)
-    return reports.suite(visits, LENIENT, k, duration_bins=LATENESS_BINS)
+    return reports.suite(visits, LENIENT, k, bins={"duration": LATENESS_BINS})
 
 
 def growth_experiment(
@@ -50,3 +52,10 @@ def growth_experiment(
 ) -> DataFrame:
     """The suite with the records repeated by each of the ``multipliers``."""
     return reports.scaled_suite(load_exports(spark, folder, convention), multipliers, convention)
+
+
+def release_drift(spark: SparkSession, folder: str, bins: ChosenBins = None) -> DataFrame:
+    """How far each month's histograms are from the earlier ones. A file's name opens with its month."""
+    visits = typed_records(read_fields(spark, folder))
+    months = visits.selectExpr("*", "left(file_name, 7) AS release_month")
+    return distribution_drift(months, "release_month", bins)

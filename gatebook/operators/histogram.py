@@ -38,15 +38,19 @@ def histogram(rows: DataFrame, value: Column, bins: Bins, by: Sequence[str] = ()
     return fill_bins(count_bins(rows, value, bins, by), bins.edge_array(), by)
 
 
-def histograms(rows: DataFrame, measures: BinnedMeasures) -> DataFrame:
-    """``(measure, bin, lo, hi, count)`` for several values and their bins, from a single pass."""
-    binned = with_bins(rows, measures).unpivot([], list(measures), "measure", "bin")
-    every_measure = constant_rows(rows.sparkSession, "measure", measures)
-    counts = union_by_name([binned, every_measure]).groupBy("measure", "bin").count()
-    edges = F.map_from_arrays(
-        F.lit(list(measures)), F.array(*(bins.edge_array() for _, bins in measures.values()))
-    )
-    return fill_bins(counts, edges[F.col("measure")], ["measure"])
+def histograms(rows: DataFrame, measures: BinnedMeasures, by: Sequence[str] = ()) -> DataFrame:
+    """``(*by, measure, bin, lo, hi, count)`` for several values and their bins, from one pass."""
+    binned = with_bins(rows, measures).unpivot(list(by), list(measures), "measure", "bin")
+    if not by:
+        binned = union_by_name([binned, constant_rows(rows.sparkSession, "measure", measures)])
+    counts = binned.groupBy(*by, "measure", "bin").count()
+    return fill_bins(counts, edges_by_name(measures)[F.col("measure")], [*by, "measure"])
+
+
+def edges_by_name(measures: BinnedMeasures) -> Column:
+    """A map from each measure's name to the edges of its bins."""
+    edges = F.array(*(bins.edge_array() for _, bins in measures.values()))
+    return F.map_from_arrays(F.lit(list(measures)), edges)
 
 
 def with_bins(rows: DataFrame, measures: BinnedMeasures) -> DataFrame:

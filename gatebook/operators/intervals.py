@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gatebook.operators.joins import HotKeys, skew_join
+from gatebook.workspace import materialize
+
 
 def sweep(spans: DataFrame, group: Sequence[str], start: str, end: str) -> DataFrame:
     """Follow the number of spans ``[start, end)`` in force in each group.
@@ -45,6 +48,31 @@ def new_overlaps() -> Column:
     return F.expr("starts * (in_force - starts) + starts * (starts - 1) DIV 2")
 
 
+def count_overlapping(
+    spans: DataFrame, group: Sequence[str], start: str, end: str, name: str
+) -> DataFrame:
+    """Add ``name``: how many of its group's spans ``[start, end)`` each overlaps, itself included.
+
+    Those are the spans that start before its end, less those that have ended by its start. Both
+    are running sums over a group's different instants, which the clock bounds however many spans
+    it has. No span may be empty, and ``spans`` is read several times.
+    """
+    ends = spans.selectExpr(*group, f"stack(2, {start}, true, {end}, false) AS (instant, opens)")
+    so_far = Window.partitionBy(*group).orderBy("instant")
+    starting, ending = F.count_if("opens"), F.count_if(~F.col("opens"))
+    instants = ends.groupBy(*group, "instant").agg(
+        F.count("*").alias("rows"),
+        (F.sum(starting).over(so_far) - starting).alias("_started"),
+        F.sum(ending).over(so_far).alias("_ended"),
+    )
+    instants = materialize(instants, "instants")
+    hot, counted = HotKeys(instants, [*group, "instant"], weight="rows"), spans
+    for time, total in ((end, "_started"), (start, "_ended")):
+        totals = instants.select(*group, F.col("instant").alias(time), total)
+        counted = skew_join(counted, totals, [*group, time], hot=hot, null_safe=True)
+    return counted.select(*spans.columns, (F.col("_started") - F.col("_ended")).alias(name))
+
+
 def calendar(rows: DataFrame, day: str) -> DataFrame:
     """``(day, first_day, last_day)`` for every date from the least to the greatest ``day``."""
     extent = rows.agg(F.min(day).alias("first_day"), F.max(day).alias("last_day"))

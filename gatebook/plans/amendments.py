@@ -19,6 +19,11 @@ def amendment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return amendments.amendment_history(visit_amendments(spark, data_dir))
 
 
+def amendment_change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each amendment as an insert, update or delete, with the columns that it changed."""
+    return amendments.change_feed(visit_log(spark, data_dir), visit_amendments(spark, data_dir))
+
+
 def log_as_of(spark: SparkSession, data_dir: str, day: date | None = None) -> DataFrame:
     """The log as it was known on a day, by default that of the latest release."""
     releases = monthly_releases(spark, data_dir)
@@ -31,7 +36,6 @@ def merge_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the log, merge all amendments into it, and return the merged table."""
     log = _stored_log(spark, data_dir)
     log.apply(visit_amendments(spark, data_dir))
-    log.compact()
     return log.records().drop("release_id")
 
 
@@ -43,7 +47,6 @@ def stream_apply_amendments(spark: SparkSession, data_dir: str) -> DataFrame:
         folder,
         lambda stream: follow_amendments(stream, log, f"{folder}/checkpoint"),
     )
-    log.compact()
     return log.records().where(F.isnotnull("amendment_id")).select("amendment_id", *RECORD_COLUMNS)
 
 

@@ -1,6 +1,7 @@
 """The results of the amendment plans, as DuckDB SQL."""
 
 from gatebook.plans.shared_sql import RECORD, RECORD_KEY
+from gatebook.schema import RECORD_COLUMNS
 
 
 def _amended(log: str, amendments: str) -> str:
@@ -41,3 +42,30 @@ MERGE_AMENDMENTS = f"SELECT {RECORD}, amendment_id FROM {_AMENDED_LOG}"
 STREAM_APPLY_AMENDMENTS = f"""
     SELECT amendment_id, {RECORD} FROM {_AMENDED_LOG} WHERE amendment_id IS NOT NULL
 """
+
+_IF_CHANGED = ", ".join(
+    f"if(bool_or(a.{name} IS DISTINCT FROM p.{name}), '{name}', NULL)" for name in RECORD_COLUMNS
+)
+
+AMENDMENT_CHANGE_FEED = f"""
+    WITH issued AS (
+        SELECT *, to_json([{RECORD_KEY}]) AS record,
+            row_number() OVER (PARTITION BY {RECORD_KEY} ORDER BY issued_at, amendment_id) AS n
+        FROM (SELECT DISTINCT * FROM visit_amendments WHERE uin IS NOT NULL)
+    ),
+    states AS (
+        SELECT {RECORD}, to_json([{RECORD_KEY}]) AS record, 0 AS n FROM visit_log
+        UNION ALL SELECT {RECORD}, record, n FROM issued WHERE withdrawn IS NOT TRUE
+    ),
+    compared AS (
+        SELECT amendment_id, count(p.n) AS prior_rows, [{_IF_CHANGED}] AS marks
+        FROM issued a LEFT JOIN states p ON a.record = p.record AND a.n = p.n + 1
+        GROUP BY amendment_id
+    )
+    SELECT amendment_id, issued_at, {RECORD_KEY}, prior_rows,
+        CASE WHEN withdrawn THEN if(prior_rows > 0, 'delete', 'none')
+            WHEN prior_rows = 0 THEN 'insert'
+            ELSE if(list_count(marks) > 0, 'update', 'none') END AS action,
+        if(action = 'update', [name FOR name IN marks IF name IS NOT NULL], []) AS changed_columns
+    FROM issued JOIN compared USING (amendment_id)
+"""

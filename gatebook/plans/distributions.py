@@ -5,12 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from gatebook.analyses import distributions
 from gatebook.analyses.distributions import DURATION_BINS, LATENESS_BINS, PARTY_SIZE_BINS, closed_by
 from gatebook.conventions import LENIENT
-from gatebook.sources.tables import visit_log, visits
+from gatebook.sources.tables import gate_visits, visit_log, visits
 
 
 def lateness_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean, greatest and least lateness in seconds."""
-    return distributions.lateness_stats(visits(spark, data_dir))
+    return distributions.lateness_stats(gate_visits(spark, data_dir))
 
 
 def duration_stats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,7 +25,7 @@ def party_size_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lateness, from 80 minutes early to 120 minutes late."""
-    return distributions.lateness_histogram(visits(spark, data_dir))
+    return distributions.lateness_histogram(gate_visits(spark, data_dir))
 
 
 def duration_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,7 +40,8 @@ def party_size_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lateness_histogram_wrapped(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lateness with AM and PM ignored, modulo one day, in right-closed bins."""
-    return distributions.lateness_histogram(visits(spark, data_dir, LENIENT), convention=LENIENT)
+    arrived = gate_visits(spark, data_dir, LENIENT)
+    return distributions.lateness_histogram(arrived, convention=LENIENT)
 
 
 def duration_histogram_wrapped(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,7 @@ from gatebook.analyses.reports import REPORT_COLUMNS
 from gatebook.conventions import LENIENT, Convention
 from gatebook.functions import measures, times
 from gatebook.schema import CALLER, RECORD_COLUMNS, TIME_COLUMNS, UPPER_HEADERS, VISITEE, VISITOR
-from gatebook.sources.tables import visit_log, visits
+from gatebook.sources.tables import gate_visits, visit_log, visits
 from gatebook.workspace import cached, materialize
 
 
@@ -47,7 +47,7 @@ def log_under_csv_headers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrived_visits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed rows of everyone who arrived."""
-    return records.arrivals(visits(spark, data_dir))
+    return records.arrivals(gate_visits(spark, data_dir))
 
 
 def bookings_of_visitee(spark: SparkSession, data_dir: str) -> DataFrame:

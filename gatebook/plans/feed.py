@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatebook.sources.tables import visit_feed, visits
+from gatebook.sources.tables import gate_visits, visit_feed
 from gatebook.streaming.backfill import backfill_rows
 from gatebook.streaming.feed import (
     ArrivalWaves,
@@ -37,7 +37,7 @@ def stream_party_arrival_waves(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_first_time_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
     """The people arriving in the feed who never arrived according to the released log."""
-    return _run(FirstTimeVisitors, spark, data_dir, released=visits(spark, data_dir))
+    return _run(FirstTimeVisitors, spark, data_dir, released=gate_visits(spark, data_dir))
 
 
 def _run(kind: type[FeedJob], spark: SparkSession, data_dir: str, **inputs: DataFrame) -> DataFrame:

@@ -4,8 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gatebook.conventions import LENIENT
+from gatebook.schema import VISITEE, VISITOR
+from gatebook.sinks import conformed
 from gatebook.sinks.monthly_table import MonthlyTable
 from gatebook.sinks.strict_load import load_strictly
+from gatebook.sinks.warehouse import VisitWarehouse
 from gatebook.sources import tables
 from gatebook.sources.exports import load_exports, scan_exports
 from gatebook.streaming.backfill import backfill_exports
@@ -51,3 +54,24 @@ def publish_monthly_table(spark: SparkSession, data_dir: str) -> DataFrame:
     table.publish(visits)
     table.publish_month(visits, table.read().agg(F.max("appt_month")).first()[0])
     return table.summary()
+
+
+def conform_exports(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both folders of CSV files as one typed table, whatever their layouts and time forms."""
+    archives = ("export_lines", "drifted_export_lines")
+    folders = {name: tables.export_folder(spark, data_dir, name) for name in archives}
+    path = scratch_path(spark, "conformed")
+    return conformed.conform_exports(spark, folders, path, {"total_people": "bigint"}).records
+
+
+def build_visit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the log as visits and people, the newest release last; return the visits by name."""
+    log = tables.visit_log(spark, data_dir)
+    is_newest = F.col("release_id") == (log.agg(F.max("release_id")).first()[0] or 0)
+    warehouse = VisitWarehouse(spark, scratch_path(spark, "warehouse"))
+    for delivery in (~is_newest, is_newest):
+        warehouse.load(log.where(delivery))
+    warehouse.check()
+    visitor, visitee = ["visitor_id", *VISITOR], ["visitee_id", *VISITEE]
+    columns = ["release_id", "uin", *visitor, "visitor_since", *visitee, "visitee_since"]
+    return warehouse.named_visits().select(*columns)

@@ -6,18 +6,59 @@ from gatebook.plans.shared_sql import (
     MISSING,
     RECORD,
     VISITS,
+    gate,
+    other_forms,
     raw_exports,
     raw_field,
     slash,
     typed,
     whole_number,
 )
-from gatebook.schema import UPPER_HEADERS
+from gatebook.schema import TIME_COLUMNS, UPPER_HEADERS
+
+
+def _position(header: str) -> str:
+    return f"list_position(names, regexp_replace(lower('{header}'), '[ _]', '', 'g'))"
 
 
 def _field_by_header(name: str, header: str) -> str:
-    position = f"list_position(names, regexp_replace(lower('{header}'), '[ _]', '', 'g'))"
-    return f"{raw_field(name, position, lenient=True)} AS {name}"
+    return f"{raw_field(name, _position(header), lenient=True)} AS {name}"
+
+
+def _under_headers(archive: str) -> str:
+    """An archive's record lines, each with the simplified ``names`` of its file's header."""
+    return rf"""(
+        WITH lines AS {FILLED_LINES.replace("export_lines", archive)},
+        headers AS (
+            SELECT file_name,
+                [regexp_replace(lower(f), '[ _"\x{{FEFF}}]', '', 'g') FOR f IN fields] AS names
+            FROM lines WHERE place = 1
+        )
+        SELECT '{archive}' AS origin, * FROM lines JOIN headers USING (file_name) WHERE place > 1
+    )"""
+
+
+def _conformed() -> str:
+    texts, times, recovered, unreadable = [], [], [], []
+    for name, header in UPPER_HEADERS.items():
+        texts.append(f"{raw_field('text', _position(header), lenient=True)} AS {name}")
+    for name in TIME_COLUMNS:
+        text = f"texts.{name}"
+        usual = gate(text) if name == "toa" else slash(text)
+        time = f"coalesce({gate(text)}, {slash(text)}, {other_forms(text)})"
+        times.append(f"{time} AS {name}")
+        recovered.append(f"({time} IS NOT NULL AND {usual} IS NULL)::INT")
+        unreadable.append(f"({time} IS NULL AND {text} IS NOT NULL)::INT")
+    return f"""
+        SELECT * REPLACE (
+                {", ".join(times)}, {whole_number("total_people", "BIGINT")} AS total_people),
+            {" + ".join(recovered)} AS recovered, {" + ".join(unreadable)} AS unreadable
+        FROM (
+            SELECT origin, file_name, {", ".join(texts)}
+            FROM (FROM {_under_headers("export_lines")}
+                UNION ALL FROM {_under_headers("drifted_export_lines")})
+        ) texts
+    """
 
 
 def _bad_time(position: int) -> str:
@@ -26,17 +67,13 @@ def _bad_time(position: int) -> str:
 
 CSV_SCAN_SCHEMA = f"SELECT * FROM {raw_exports()}"
 
-CSV_SCAN_BY_NAME = rf"""
-    WITH lines AS {FILLED_LINES},
-    headers AS (
-        SELECT file_name,
-            [regexp_replace(lower(f), '[ _"\x{{FEFF}}]', '', 'g') FOR f IN fields] AS names
-        FROM lines WHERE place = 1
-    )
+CSV_SCAN_BY_NAME = f"""
     SELECT file_name, {", ".join(_field_by_header(*column) for column in UPPER_HEADERS.items())}
-    FROM lines JOIN headers USING (file_name) WHERE place > 1
+    FROM {_under_headers("export_lines")}
 """
 
+CONFORM_EXPORTS = _conformed()
+
 LOAD_VISIT_LOG = f"SELECT {RECORD} FROM {typed(raw_exports())}"
 
 LOAD_VISIT_LOG_LENIENT = f"SELECT {RECORD} FROM {typed(raw_exports(lenient=True), lenient=True)}"

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gatebook.analyses import records
 from gatebook.operators.rows import replicate_checked
-from gatebook.sources.tables import visit_feed, visit_log, visits
+from gatebook.sources.tables import gate_visits, visit_feed, visit_log, visits
 
 
 def preview_rows(spark: SparkSession, data_dir: str, rows: int = 20) -> DataFrame:
@@ -24,7 +24,7 @@ def union_by_position(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visits_of_visitee(spark: SparkSession, data_dir: str) -> DataFrame:
     """Everyone who really arrived to see POTUS."""
-    return records.arrivals_for(visits(spark, data_dir))
+    return records.arrivals_for(gate_visits(spark, data_dir))
 
 
 def time_delta(spark: SparkSession, data_dir: str) -> DataFrame:

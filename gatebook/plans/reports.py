@@ -31,3 +31,8 @@ def scaled_report_suite(spark: SparkSession, data_dir: str) -> DataFrame:
 def scaled_complete_key_suite(spark: SparkSession, data_dir: str) -> DataFrame:
     """The suite over the repeated CSV records, by the lenient convention."""
     return jobs.growth_experiment(spark, tables.export_folder(spark, data_dir), convention=LENIENT)
+
+
+def release_distribution_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's three histograms, and their distance from those of all earlier months."""
+    return jobs.release_drift(spark, tables.export_folder(spark, data_dir))

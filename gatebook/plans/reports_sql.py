@@ -7,6 +7,7 @@ from gatebook.plans.shared_sql import (
     VISITOR,
     VISITS,
     histogram,
+    in_bin,
     raw_exports,
     summary,
     top_ten,
@@ -87,3 +88,34 @@ VISITOR_LOG_REPORT = f"""
 SCALED_REPORT_SUITE = _scaled_suite(lenient=False)
 
 SCALED_COMPLETE_KEY_SUITE = _scaled_suite(lenient=True)
+
+RELEASE_DISTRIBUTION_DRIFT = f"""
+    WITH loaded AS (SELECT *, file_name[:7] AS release_month FROM {typed(raw_exports())}),
+    measured AS (
+        SELECT release_month AS month, unnest(['lateness', 'duration', 'party_size']) AS name,
+            unnest([{LATENESS} / 60, {DURATION} / 60, total_people]) AS x
+        FROM loaded
+    ),
+    bins AS (
+        SELECT *, unnest(range(n)) AS bin
+        FROM (VALUES ('lateness', -80, 120, 49), ('duration', 0, 1200, 99),
+            ('party_size', 0, 200, 49)) ranges(measure, low, high, n)
+    ),
+    counted AS (
+        SELECT release_month, measure, bin::INT AS bin,
+            low + bin * (high - low) / n AS lo, low + (bin + 1) * (high - low) / n AS hi,
+            count(*) FILTER (month = release_month) AS count,
+            count(*) FILTER (month < release_month) AS earlier_count
+        FROM (SELECT DISTINCT release_month FROM loaded), (
+            FROM bins LEFT JOIN measured ON name = measure AND {in_bin("x", "low", "high", "n")}
+        )
+        GROUP BY ALL
+    ),
+    gaps AS (
+        SELECT *, abs(count / nullif(sum(count) OVER whole, 0)
+            - earlier_count / nullif(sum(earlier_count) OVER whole, 0)) AS gap
+        FROM counted WINDOW whole AS (PARTITION BY release_month, measure)
+    )
+    SELECT * EXCLUDE (gap), sum(gap) OVER (PARTITION BY release_month, measure) / 2 AS distance
+    FROM gaps
+"""

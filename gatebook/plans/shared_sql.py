@@ -37,6 +37,16 @@ def loose(text: str) -> str:
     return _time(text, shape, "%b %d %Y %H:%M", rf"regexp_replace({text}[:-3], '\s+', ' ', 'g')")
 
 
+def other_forms(text: str) -> str:
+    """The time in slash form with seconds or with a short year, or in ISO form."""
+    clock = r"([01]?\d|2[0-3]):[0-5]\d"
+    full_year = rf"regexp_replace({text}, '/(\d\d) ', '/20\1 ')"
+    seconds = _time(text, rf"\d\d?/\d\d?/\d{{4}} {clock}:[0-5]\d", "%m/%d/%Y %H:%M:%S")
+    short = _time(text, rf"\d\d?/\d\d?/\d\d {clock}", "%m/%d/%Y %H:%M", full_year)
+    iso = _time(text, r"\d{4}-\d\d-\d\d ([01]\d|2[0-3])(:[0-5]\d){2}", "%Y-%m-%d %H:%M:%S")
+    return f"coalesce({seconds}, {short}, {iso})"
+
+
 def wrapped(seconds: str) -> str:
     return f"((({seconds}) / 60 % 1440 + 1440) % 1440)"
 
@@ -71,8 +81,8 @@ FILLED_LINES = """(
 )"""
 
 
-def whole_number(text: str) -> str:
-    return rf"CASE WHEN regexp_full_match({text}, '[+-]?\d+') THEN try_cast({text} AS INT) END"
+def whole_number(text: str, kind: str = "INT") -> str:
+    return rf"CASE WHEN regexp_full_match({text}, '[+-]?\d+') THEN try_cast({text} AS {kind}) END"
 
 
 def raw_field(name: str, position: str | int, lenient: bool) -> str:
@@ -107,7 +117,7 @@ def summary(source: str, value: str) -> str:
     return f"SELECT avg({value}) AS avg, max({value}) AS max, min({value}) AS min FROM {source}"
 
 
-def in_bin(value: str, lo: str | int, hi: str | int, bins: int, right: bool = False) -> str:
+def in_bin(value: str, lo: str | int, hi: str | int, bins: str | int, right: bool = False) -> str:
     """Whether ``value`` lies in the bin numbered ``bin``, by comparisons that need no division."""
     scaled, width = f"({value} - ({lo})) * {bins}", f"({hi} - ({lo}))"
     if right:

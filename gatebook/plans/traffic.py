@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gatebook.analyses import traffic
-from gatebook.sources.tables import visits
+from gatebook.sources.tables import gate_visits, visits
 
 
 def attendance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,7 +13,7 @@ def attendance_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def arrivals_by_weekday_hour(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each gate's arrivals by hour and weekday, for staffing."""
-    return traffic.arrivals_by_weekday_hour(visits(spark, data_dir))
+    return traffic.arrivals_by_weekday_hour(gate_visits(spark, data_dir))
 
 
 def daily_traffic_trend(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gatebook.analyses import visitors
-from gatebook.sources.tables import visit_log, visits
+from gatebook.analyses import badges, visitors
+from gatebook.sources.tables import badge_loans, gate_visits, visit_log, visits
 
 
 def visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -13,7 +13,7 @@ def visitor_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def visitor_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Of those who first came in a month, how many came back in each later month."""
-    return visitors.visitor_retention(visits(spark, data_dir))
+    return visitors.visitor_retention(gate_visits(spark, data_dir))
 
 
 def double_booked_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -24,3 +24,8 @@ def double_booked_visitors(spark: SparkSession, data_dir: str) -> DataFrame:
 def visitor_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spellings that probably mean one visitor."""
     return visitors.identity_clusters(visit_log(spark, data_dir))
+
+
+def badge_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Badges that two different visitors hold at the same time, a sign of scanning errors."""
+    return badges.badge_conflicts(visit_log(spark, data_dir), badge_loans(spark, data_dir))

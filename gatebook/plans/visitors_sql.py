@@ -1,6 +1,6 @@
 """The results of the visitor plans, as DuckDB SQL."""
 
-from gatebook.plans.shared_sql import CLEANED_NAMES, VISITEE, VISITOR, VISITS
+from gatebook.plans.shared_sql import CLEANED_NAMES, VISITEE, VISITOR, VISITS, gate
 
 _NAMED = f"(SELECT *, to_json([{VISITOR}]) AS visitor FROM {VISITS} WHERE last_name IS NOT NULL)"
 
@@ -78,3 +78,23 @@ VISITOR_IDENTITY_CLUSTERS = f"""
         count(*) AS cluster_size, sum(m.row_count)::BIGINT AS cluster_rows
     FROM spellings s JOIN reach USING (id) JOIN spellings m ON m.id = member GROUP BY ALL
 """
+
+_HOLDER = f"badge_number, {VISITOR}"
+
+BADGE_CONFLICTS = f"""
+    WITH timed AS (
+        SELECT {_HOLDER}, {gate("toa")} AS held_from, {gate("tod")} AS gone
+        FROM (FROM visit_log UNION ALL BY NAME FROM badge_loans)
+        WHERE last_name IS NOT NULL AND regexp_matches(badge_number, '[0-9]')
+    ),
+    holdings AS (
+        SELECT {_HOLDER}, held_from,
+            if(max(gone) > held_from, max(gone), (held_from::DATE + 1)::TIMESTAMP) AS held_until,
+            to_json([{VISITOR}]) AS visitor
+        FROM timed WHERE held_from IS NOT NULL GROUP BY {_HOLDER}, held_from
+    )
+    SELECT a.* EXCLUDE (visitor), count(*) AS conflicts
+    FROM holdings a JOIN holdings b ON a.badge_number = b.badge_number AND a.visitor <> b.visitor
+        AND a.held_from < b.held_until AND b.held_from < a.held_until
+    GROUP BY ALL
+"""

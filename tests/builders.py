@@ -21,6 +21,8 @@ SCHEMAS = {
     "visit_feed": tables.VISIT_FEED,
     "visit_amendments": tables.VISIT_AMENDMENTS,
     "export_lines": tables.EXPORT_LINES,
+    "drifted_export_lines": tables.EXPORT_LINES,
+    "badge_loans": tables.BADGE_LOANS,
     "monthly_releases": tables.MONTHLY_RELEASES,
 }
 UPPER_HEADER = ",".join(UPPER_HEADERS.values())
@@ -42,7 +44,7 @@ def frame(spark: SparkSession, schema: StructType | str, rows: Iterable) -> Data
 
 
 def write_tables(folder: Path, **rows: Iterable) -> Path:
-    """A data folder with all five tables; those not given are empty."""
+    """A data folder with all tables; those not given are empty."""
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(schema, rows.get(name, [])), folder / f"{name}.parquet")
     return folder
@@ -83,6 +85,10 @@ class AwkwardTables:
     ROOMS = ("2, EAST", 'THE "OAK", WEST', "A\\", "#4", "x, " * 2000, None)
     BAD_SLASH_TIMES = ("junk", "", "NULL", "2/30/2023 9:00", "6/1/22 9:00", " 6/1/2022 9:00", None)
     BAD_GATE_TIMES = ("N/A", "Mar   12   2023   1:5PM", "Mar 12 2023 13:30PM", "3/12/2023 9:00")
+    OTHER_TIMES = (
+        *("3/12/2023 2:30:59", "3/12/2023 2:30:60", "2/29/00 0:00", "2/29/99 0:00", "3/12/23 2:30"),
+        *("2023-03-12 02:30:00", "2023-3-12 02:30:00", "2023-03-12 24:00:00", "2023-03-12"),
+    )
     # The night of 12 March 2023 has no 2:30 in New York, and that of 6 November 2022 two 1:30s.
     DAYS = ("2022-11-06", "2022-12-31", "2023-02-12", "2023-03-11", "2023-03-12", "2023-04-09")
 
@@ -105,6 +111,8 @@ class AwkwardTables:
                 (3, date(2023, 3, 1), date(2023, 7, 31), "https://logs.example/3"),
                 (4, date(2023, 4, 1), date(2023, 7, 31), "https://logs.example/4"),
             ],
+            drifted_export_lines=self._drifted_lines(),
+            badge_loans=self._resent([self._loan() for _ in range(150)]),
         )
 
     def _pick(self, *options):
@@ -175,12 +183,24 @@ class AwkwardTables:
             "withdrawn": self._pick(True, False, False, None),
         }
 
+    def _loan(self) -> dict:
+        return self._raw() | {"tod": self._raw()["toa"]}
+
+    def _drifted_lines(self) -> list[tuple]:
+        """One file whose columns are reversed, with one named twice and times in many forms."""
+        texts = ["", "\ufeff" + ",".join([*reversed(UPPER_HEADERS.values()), "last_name", '"a, b"'])]
+        for _ in range(60):
+            record = self._raw() | {self._pick("toa", "appt_made"): self._pick(*self.OTHER_TIMES)}
+            values = [record.get(name) for name in reversed(RECORD_COLUMNS)]
+            texts.append(csv_line(**dict(zip(RECORD_COLUMNS, values, strict=True))) + ",SECOND")
+        return [("2023.01.csv", number, 1, text) for number, text in enumerate(texts, start=1)]
+
     def _resent(self, rows: list[dict]) -> list[dict]:
         rows = rows + self._random.choices(rows, k=30) + [rows[0]] * 40
         return self._random.sample(rows, len(rows))
 
     def _record_lines(self, count: int, quoting: int = csv.QUOTE_MINIMAL) -> list[str]:
-        lines = ["", "   ", ",,", "," * 26, "ELM,CY", UPPER_HEADER]
+        lines = ["", "   ", "\t", ",,", "," * 26, "ELM,CY", UPPER_HEADER]
         for _ in range(count):
             record = self._raw()
             size = self._pick(*[record["total_people"]] * 12, "3.0", "+7", " 3", "1,200", 2**31)
@@ -197,6 +217,7 @@ class AwkwardTables:
             ("2023.03[b].csv", 3): ["", " ", quoted_header, *self._record_lines(30, csv.QUOTE_ALL)],
             ("_2023.05:late.csv.gz", 99): [swapped_header + ",Note", *self._record_lines(20)],
             ("2023.04-header.csv", 4): ["Last Name,First Name"],
+            ("2023.04-tab.csv", 4): ["\t", "FIRST,r", "SECOND,r"],
             ("2023.04-blank.csv", 4): ["", "  "],
         }
         lines = [

@@ -12,9 +12,14 @@ import duckdb
 from pyspark.sql import DataFrame
 
 from gatebook.plans.catalog import Plan
+from tests.builders import SCHEMAS
 
-TABLES = ("visit_log", "visit_feed", "visit_amendments", "export_lines", "monthly_releases")
-_SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int", "TIMESTAMP": "timestamp_ntz"}
+_SPARK_TYPES = {
+    "VARCHAR": "string",
+    "VARCHAR[]": "array<string>",
+    "INTEGER": "int",
+    "TIMESTAMP": "timestamp_ntz",
+}
 
 
 def statement_of(plan: Plan) -> str | None:
@@ -27,7 +32,7 @@ def statement_of(plan: Plan) -> str | None:
 
 def connect(data_dir: str | Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
-    for table in TABLES:
+    for table in SCHEMAS:
         connection.read_parquet(f"{data_dir}/{table}.parquet").create_view(table)
     return connection
 

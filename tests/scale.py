@@ -1,12 +1,14 @@
-"""Making small data take the paths of large data."""
+"""Making small data take the paths of large data, and seeing which steps it takes."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.classic.dataframe import DataFrame as ClassicDataFrame
 
 from gatebook.session import session_settings
+from tests.comparison import physical_plan
 
 
 @contextmanager
@@ -20,3 +22,17 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
         patch.setattr("gatebook.operators.joins.ROWS_PER_LANE", 3)
         patch.setattr("gatebook.operators.overlap.SELF_JOIN_LANE", 3)
         yield
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The physical plans of all tables that are written inside the block, in order."""
+    plans, write = [], ClassicDataFrame.write.fget
+
+    def recording(rows: DataFrame):
+        plans.append(physical_plan(rows))
+        return write(rows)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(ClassicDataFrame, "write", property(recording))
+        yield plans

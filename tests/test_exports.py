@@ -1,13 +1,16 @@
 """Reading CSV files, and moving them into and out of the archive. All lines are made up."""
 
 import gzip
+from datetime import datetime
 
 import pytest
 
 from gatebook import LENIENT, Convention
+from gatebook.cli import main
 from gatebook.schema import RECORD_COLUMNS
 from gatebook.sources.archive import archive_exports, restore_exports
 from gatebook.sources.exports import load_exports, scan_exports
+from gatebook.streaming.ingest import ExportIngest
 from tests.builders import TITLE_HEADER, UPPER_HEADER, csv_line, frame, write_csv
 from tests.comparison import assert_same_rows, rows_of
 
@@ -96,15 +99,19 @@ def test_strict_load_accepts_missing_times_and_a_bad_arrival(spark, tmp_path):
 @pytest.fixture(scope="module")
 def archive(spark):
     texts = ["", " ", UPPER_HEADER, *(f' N{n},"a, b" ' for n in range(400)), "", UPPER_HEADER]
+    texts += ["\ufeff" + UPPER_HEADER, "\t"]
     lines = [("long 100%.csv", number, text) for number, text in enumerate(texts, start=1)]
     lines += [("../short.csv", 1, TITLE_HEADER), ("../short.csv", 2, "ALDER")]
     return frame(spark, LINES, lines).repartition(7)
 
 
 @pytest.mark.usefixtures("as_at_scale")
-def test_restoring_and_archiving_is_an_exact_round_trip(spark, archive, tmp_path, configure):
+@pytest.mark.parametrize("lines_per_piece", [None, 81])
+def test_restoring_and_archiving_is_an_exact_round_trip(
+    spark, archive, tmp_path, configure, lines_per_piece
+):
     folder = str(tmp_path / "files")
-    restore_exports(archive, folder)
+    restore_exports(archive, folder, lines_per_piece=lines_per_piece)
     configure({"spark.sql.files.maxPartitionBytes": "1000"})
     assert_same_rows(archive_exports(spark, folder), rows_of(archive))
     assert [path.name for path in tmp_path.iterdir()] == ["files"]
@@ -126,3 +133,71 @@ def test_a_file_in_pieces_reads_like_the_whole(spark, archive, tmp_path, lines_p
     restore_exports(archive, pieces, lines_per_piece=lines_per_piece)
     assert len(list(tmp_path.glob("pieces/file_name=long*/piece=*"))) == 5
     assert_same_rows(scan_exports(spark, pieces), rows_of(scan_exports(spark, whole)))
+    assert_same_rows(scan_exports(spark, pieces, by_name=True), rows_of(scan_exports(spark, whole)))
+
+
+def test_lines_of_tabs_count_in_batch_and_stream(spark, tmp_path, configure):
+    files = {"a.csv": ["\t", "FIRST,r", "SECOND,r"], "b.csv": ["", "H", " \t", *["LATER"] * 99]}
+    lines = [(name, n, text) for name in files for n, text in enumerate(files[name], start=1)]
+    folder = str(tmp_path / "files")
+    restore_exports(frame(spark, LINES, lines), folder, lines_per_piece=60)
+    configure({"spark.sql.files.maxPartitionBytes": "200", "spark.sql.files.openCostInBytes": "1"})
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "2"})
+    expected = [("FIRST",), ("SECOND",), (" \t",), *[("LATER",)] * 99]
+    assert_same_rows(scan_exports(spark, folder).select("last_name"), expected)
+    ingest = ExportIngest(spark, folder, str(tmp_path / "ingest"))
+    ingest.start().awaitTermination()
+    assert_same_rows(ingest.records().select("last_name"), expected)
+
+
+@pytest.fixture
+def command(spark, tmp_path_factory):
+    """Run the command line, and read what it wrote."""
+
+    def run(*arguments):
+        output = str(tmp_path_factory.mktemp("command") / "output")
+        main([*map(str, arguments), "--output", output])
+        return spark.read.parquet(output)
+
+    return run
+
+
+def test_a_file_in_pieces_is_audited_and_quarantined_as_one(archive, tmp_path, command):
+    restore_exports(archive.where("file_name LIKE 'long%'"), f"{tmp_path}/in", lines_per_piece=100)
+    audit = command("audit", tmp_path / "in").select("layout", "record_lines", "ragged_lines")
+    assert_same_rows(audit, [("upper", 403, 401)])
+    refused = command("quarantine", tmp_path / "in", tmp_path / "strict").select("line_no")
+    assert_same_rows(refused, [(n,) for n in range(4, 408) if n != 404])
+
+
+def test_time_forms_and_types_can_be_chosen(tmp_path, command):
+    lines = ["12.03.2023 02:30,007,3000000000", "3/12/2023 9:00,7.5,x", "junk,,"]
+    write_csv(tmp_path / "a.csv", *lines, header="Appointment Start Date,BDGNBR,Total People")
+    forms = ["--time-form", "appt_start", "slash", "--time-form", "all", "dd.MM.yyyy HH:mm"]
+    types = ["--type", "badge_number", "int", "--type", "total_people", "bigint"]
+    loaded = command("load", tmp_path, "--by-name", *forms, *types)
+    assert_same_rows(
+        loaded.select("appt_start", "badge_number", "total_people"),
+        [
+            (datetime(2023, 3, 12, 2, 30), 7, 3_000_000_000),
+            (datetime(2023, 3, 12, 9), None, None),
+            (None, None, None),
+        ],
+    )
+    with pytest.raises(ValueError, match="toa"):
+        Convention(types={"toa": "int"})
+
+
+def test_the_report_shows_the_edges_of_chosen_bins(tmp_path, command):
+    write_csv(tmp_path / "a.csv", *(csv_line(total_people=size) for size in (1, 5, 10, 11)))
+    report = command("report", tmp_path, "--preview", 0, "--edges", "--bins", "party_size", 0, 10, 2)
+    bins = report.where("statistic = 'party_size_histogram'").select("lo", "hi", "count")
+    assert_same_rows(bins, [(0.0, 5.0, 1), (5.0, 10.0, 2)])
+    assert report.where("lo IS NOT NULL").count() == 49 + 99 + 2
+
+
+def test_conforming_lists_the_unreadable_times(tmp_path, command):
+    (tmp_path / "in").mkdir()
+    write_csv(tmp_path / "in" / "a.csv", csv_line(toa="soon", appt_made="NULL", appt_end=" "))
+    unreadable = command("conform", tmp_path / "table", tmp_path / "in").drop("origin")
+    assert_same_rows(unreadable, [("a.csv", "toa", "soon"), ("a.csv", "appt_end", " ")])

@@ -9,7 +9,7 @@ import pytest
 from gatebook.plans.catalog import all_plans
 from tests.builders import AwkwardTables, write_tables
 from tests.comparison import assert_matches_sql, physical_plan, rows_of, statement_of
-from tests.scale import large_data_paths
+from tests.scale import large_data_paths, written_plans
 
 PLANS = all_plans()
 UNSCALABLE_STEPS = re.compile("CartesianProduct|BroadcastNestedLoopJoin|EvalPython|InPandas")
@@ -39,8 +39,10 @@ def runs(request, spark, kind, data_dir):
     tests = (item.callspec.params for item in request.session.items if item.path == request.path)
     names = [test["name"] for test in tests if test["kind"] == kind]
     paths = large_data_paths(spark) if kind == "awkward" else nullcontext()
-    with paths, ThreadPoolExecutor(max_workers=5) as pool:
-        return {name: pool.submit(run, name) for name in names}
+    with paths, written_plans() as written, ThreadPoolExecutor(max_workers=5) as pool:
+        finished = {name: pool.submit(run, name) for name in names}
+    assert not list(filter(UNSCALABLE_STEPS.search, written))
+    return finished
 
 
 @pytest.mark.parametrize("name", PLANS)

@@ -46,6 +46,20 @@ def test_each_time_is_parsed_once(executed, name, times):
     assert executed(name).count("regexp_replace") == times
 
 
+@pytest.mark.parametrize(
+    ("name", "times"),
+    [
+        ("arrived_visits", 6),
+        ("lateness_stats", 2),
+        ("lateness_histogram", 2),
+        ("arrivals_by_weekday_hour", 1),
+    ],
+)
+def test_the_arrival_filter_reaches_the_scan(executed, name, times):
+    plan = executed(name)
+    assert "IsNotNull(toa)" in plan and plan.count("regexp_replace") == times
+
+
 @pytest.mark.parametrize("name", ["top_visitors_per_visitee", "report_suite"])
 def test_long_rankings_come_from_one_scan_and_are_cut_before_the_shuffle(executed, name):
     plan = executed(name)

@@ -6,14 +6,18 @@ from pathlib import Path
 import pytest
 
 from gatebook.analyses.amendments import log_as_of
+from gatebook.operators.rows import RowCountError
+from gatebook.plans.loading import build_visit_warehouse
+from gatebook.schema import VISITEE, VISITOR
 from gatebook.sinks.amended_log import AmendedLog
 from gatebook.sinks.keyed_table import KeyedTable
 from gatebook.sinks.monthly_table import MonthlyTable
 from gatebook.sinks.strict_load import load_strictly
+from gatebook.sinks.warehouse import VisitWarehouse
 from gatebook.sources.records import parse_records
 from gatebook.sources.tables import EXPORT_LINES, MONTHLY_RELEASES, VISIT_AMENDMENTS, VISIT_LOG
-from tests.builders import UPPER_HEADER, csv_line, frame
-from tests.comparison import assert_same_rows
+from tests.builders import UPPER_HEADER, AwkwardTables, csv_line, frame
+from tests.comparison import assert_same_rows, connect
 
 PAIRS = "k STRING, v INT"
 
@@ -109,7 +113,7 @@ def test_publishing_a_month_leaves_the_others_untouched(spark, tmp_path):
         return parse_records(frame(spark, VISIT_LOG, rows))
 
     def june_files():
-        return sorted(tmp_path.glob("appt_month=2022-06-01/*"))
+        return sorted(tmp_path.glob("*/appt_month=2022-06-01/*"))
 
     table = MonthlyTable(spark, str(tmp_path))
     for _ in range(2):
@@ -124,6 +128,62 @@ def test_publishing_a_month_leaves_the_others_untouched(spark, tmp_path):
     assert before and june_files() == before
 
 
+def test_a_month_can_be_replaced_by_nothing(spark, tmp_path):
+    rows = [{"release_id": 1, "appt_start": f"{month}/1/2022 9:00"} for month in (6, 7, 99)]
+    visits, table = parse_records(frame(spark, VISIT_LOG, rows)), MonthlyTable(spark, str(tmp_path))
+    table.publish(visits)
+    table.publish_month(visits.limit(0), date(2022, 7, 1))
+    assert_same_rows(table.read().select("appt_month"), [(date(2022, 6, 1),), (None,)])
+    table.publish_month(visits.limit(0), None)
+    assert_same_rows(table.read().select("appt_month"), [(date(2022, 6, 1),)])
+    assert len(table.superseded()) == 2
+
+
+def test_warehouse_ids_survive_a_stop_a_reload_and_an_earlier_release(spark, tmp_path, monkeypatch):
+    def release(number, *names):
+        rows = [{"release_id": number, "last_name": n, "visitee_last_name": n} for n in names]
+        return frame(spark, VISIT_LOG, rows)
+
+    def power_cut(_rows):
+        raise RuntimeError("power cut")
+
+    warehouse = VisitWarehouse(spark, str(tmp_path))
+    warehouse.load(release(2, "BIRCH", "BIRCH", None))
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError):
+        patch.setattr(warehouse.visits, "replace", power_cut)
+        warehouse.load(release(1, "ALDER", "BIRCH"))
+    warehouse.load(release(1, "ALDER", "BIRCH").union(release(2, "BIRCH", "BIRCH", None)))
+    warehouse.check()
+    columns = ("release_id", "visitor_id", "last_name", "visitor_since", "visitee_id")
+    assert_same_rows(
+        warehouse.named_visits().select(*columns),
+        [(1, 2, "ALDER", 1, 2), (1, 1, "BIRCH", 1, 1), (2, None, None, None, None)]
+        + [(2, 1, "BIRCH", 1, 1)] * 2,
+    )
+    warehouse.visitors.table.replace(warehouse.visitors.table.read().where("visitor_id = 1"))
+    with pytest.raises(RowCountError):
+        warehouse.check()
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_the_warehouse_gives_the_log_back(spark, tmp_path):
+    data_dir = str(AwkwardTables().write(tmp_path))
+    stored = build_visit_warehouse(spark, data_dir).collect()
+    roles = {"visitor": VISITOR, "visitee": VISITEE}
+    expected = ", ".join(
+        f"if({names[-1]} IS NULL, NULL, {value})"
+        for names in roles.values()
+        for value in (*names, f"min(release_id) OVER (PARTITION BY {', '.join(names)})")
+    )
+    assert_same_rows(
+        [(*row[:2], *row[3:7], *row[8:]) for row in stored],
+        connect(data_dir).sql(f"SELECT release_id, uin, {expected} FROM visit_log").fetchall(),
+    )
+    for role, names in roles.items():
+        ids, people = zip(*{(row[f"{role}_id"], tuple(row[n] for n in names)) for row in stored})
+        assert len(ids) == len(set(ids)) == len(set(people))
+
+
 def test_strict_load_stores_sound_records_typed(spark, tmp_path):
     # Made-up lines, all but the first damaged on purpose.
     texts = [
