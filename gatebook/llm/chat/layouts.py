@@ -167,11 +167,11 @@ def gather_turns(rows: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     turn, also a repeated one. A null role or text is empty, and rows without a ``conv_id`` form one
     conversation.
     """
-    turns = rows.select(
+    turns = rows.selectExpr(
         "conv_id",
         "turn",
-        *(F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name) for name in ("role", "text")),
-        F.spark_partition_id().alias("origin"),
+        *(f"coalesce(string({name}), '') AS {name}" for name in ("role", "text")),
+        "spark_partition_id() AS origin",
     )
     order = [F.asc_nulls_last("turn"), "role", "text", "origin"]
     numbered = number_rows(turns, order, "place", group=["conv_id"])
@@ -207,7 +207,7 @@ def _nodes(root: object, path: str) -> list:
 
 def _values(root: object, path: str) -> list[str]:
     values = (node for node in _nodes(root, path) if not isinstance(node, (dict, list)))
-    return [_well_formed(value) if isinstance(value, str) else json.dumps(value) for value in values]
+    return [_well_formed(each) if isinstance(each, str) else json.dumps(each) for each in values]
 
 
 def _well_formed(text: str) -> str:

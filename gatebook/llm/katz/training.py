@@ -1,6 +1,6 @@
 """Counting n-grams, discounting them, and normalising the backoff weights."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 from functools import partial
 from math import log10
 
@@ -168,7 +168,7 @@ def _estimate(
     return write_table(probabilities, table_path(path, length, PROBABILITY))
 
 
-def _attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], frequent_from: int) -> DataFrame:
+def _attach(rows: DataFrame, table: DataFrame, keys: list[str], frequent_from: int) -> DataFrame:
     """Add the last column of ``table``: from frequent entries by broadcast, from others by shuffle.
 
     An entry has no more partners than its count, so no key in the shuffle is hot.
@@ -176,8 +176,8 @@ def _attach(rows: DataFrame, table: DataFrame, keys: Sequence[str], frequent_fro
     is_frequent, wanted = F.col("count") >= frequent_from, table.columns[-1]
     frequent = F.broadcast(table.where(is_frequent).select(*keys, wanted))
     rare = table.where(~is_frequent).select(*keys, wanted)
-    others = rows.join(frequent, list(keys), "left_anti")
-    return rows.join(frequent, list(keys)).unionByName(others.join(rare, list(keys)))
+    others = rows.join(frequent, keys, "left_anti")
+    return rows.join(frequent, keys).unionByName(others.join(rare, keys))
 
 
 def _count_words(batches: Batches) -> Batches:
@@ -186,7 +186,8 @@ def _count_words(batches: Batches) -> Batches:
         numbers, hashes = pd.factorize(word_hashes(words))
         spellings = words.spellings().take(_one_of_each(numbers, len(hashes))).cast(pa.binary())
         yield pa.record_batch({"hash": hashes, "word": spellings, "count": np.bincount(numbers)})
-        yield pa.record_batch({"hash": [END], "word": pa.nulls(1, pa.binary()), "count": [len(docs)]})
+        ends = {"hash": [END], "word": pa.nulls(1, pa.binary()), "count": [len(docs)]}
+        yield pa.record_batch(ends)
 
 
 def _count_ngrams(texts: DataFrame, ranked: Broadcast, length: int, tokens: int) -> DataFrame:
@@ -209,7 +210,9 @@ def _count_ngrams(texts: DataFrame, ranked: Broadcast, length: int, tokens: int)
     return deliver(posted, shards, count_shard, ", ".join(f"{n} long" for n in names))
 
 
-def _added_up(ngrams: np.ndarray, counts: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _added_up(
+    ngrams: np.ndarray, counts: np.ndarray | None = None
+) -> tuple[np.ndarray, np.ndarray]:
     """The different n-grams with their counts as a last row, and their keys."""
     numbers, keys = pd.factorize(keys_of(ngrams))
     totals = np.bincount(numbers, counts).astype(np.int64)

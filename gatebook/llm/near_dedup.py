@@ -9,33 +9,17 @@
 
 A bucket's pairs are never listed. Its members are first compared with its smallest id alone, which
 connects a group of copies in linear time. Members that are still in different groups are then
-compared in tiles of bounded size. So every candidate pair is examined or already connected.
+compared in tiles of bounded size. In a bucket with very many of those, an exact count of each
+member's own shingles first rules out most pairs. So every candidate pair is examined, connected
+already, or known to be dissimilar.
 """
 
-from collections.abc import Iterator
-from dataclasses import dataclass
-from fractions import Fraction
 from functools import partial
-from hashlib import blake2b
-from itertools import pairwise
-from math import ceil, comb, log
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gatebook.llm.arrays import (
-    Batches,
-    binary_array,
-    list_array,
-    mix,
-    offsets_of,
-    random_words,
-    ranges,
-    slices,
-    sorted_distinct,
-)
 from gatebook.llm.frames import (
     Store,
     broadcast_if_few,
@@ -45,66 +29,15 @@ from gatebook.llm.frames import (
     store,
     without_documents,
 )
-from gatebook.llm.words import Words, run_hashes
+from gatebook.llm.minhash import Similarity, prune_tile, shingle_rows, sketch_rows, verify_tile
 from gatebook.operators.graph.components import connected_components, relabel
 from gatebook.operators.joins import HotKeys, skew_join, tiles_of
 
-BAND_HASHES = 5
-BATCH_HASHES = 32
-MIN_BATCHES = 8
 # One side of a tile holds about so many words, and however short the texts, so many documents.
 BLOCK_WORDS = 250_000
 BLOCK_DOCUMENTS = 500
 
 
-@dataclass(frozen=True)
-class Similarity:
-    """When two documents are linked.
-
-    Attributes:
-        shingle_words: The consecutive words in a shingle.
-        threshold: The least Jaccard similarity of two shingle sets, compared as an exact fraction.
-        miss_probability: The accepted chance of missing a pair that is just at the threshold. Half
-            of it sets the number of bands, and half is shared among the pruning steps.
-    """
-
-    shingle_words: int = 5
-    threshold: float = 0.8
-    miss_probability: float = 1e-6
-
-    def __post_init__(self) -> None:
-        if self.shingle_words < 1 or not (0 < self.threshold <= 1 and 0 < self.miss_probability < 1):
-            raise ValueError(f"not a usable similarity: {self}")
-
-    @property
-    def band_hashes(self) -> int:
-        """Narrower bands for low thresholds, so that a pair still agrees on a fifth of them."""
-        return max(n for n in range(1, BAND_HASHES + 1) if n == 1 or self.threshold**n >= 0.2)
-
-    @property
-    def bands(self) -> int:
-        disagree = 1 - self.threshold**self.band_hashes
-        return ceil(log(self.miss_probability / 2) / log(disagree)) if disagree else 1
-
-    @property
-    def batches(self) -> int:
-        return max(MIN_BATCHES, ceil(self.bands * self.band_hashes / BATCH_HASHES))
-
-    def least_matches(self) -> list[int]:
-        """After each batch, the fewest equal hashes with which a pair stays a candidate.
-
-        Under a uniform prior, m matches among n hashes give the similarity the posterior
-        Beta(m + 1, n - m + 1), whose mass above t is the chance that Binomial(n + 1, t) <= m. A pair
-        exactly at t has so few matches at most 1 / (1 - t) times as often as that.
-        """
-        t, bounds = self.threshold, []
-        allowed = (1 - t) * self.miss_probability / 2 / self.batches
-        for n in range(BATCH_HASHES, (self.batches + 1) * BATCH_HASHES, BATCH_HASHES):
-            masses = [comb(n + 1, m) * t**m * (1 - t) ** (n + 1 - m) for m in range(n)]
-            bounds.append(int(np.searchsorted(np.cumsum(masses), allowed)))
-        return bounds
-
-
 def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """``(doc_id, n_shingles, component_id, kept)`` for each of ``docs (doc_id, text)``.
 
@@ -119,7 +52,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     docs = one_row_per_id(id_and_text(docs))
     with interim_tables(docs.sparkSession) as interim:
         schema = "doc_id long, n_words long, n_shingles long, digest binary, signature binary"
-        sketches = docs.mapInArrow(partial(_sketch, similarity=similarity), schema)
+        sketches = docs.mapInArrow(partial(sketch_rows, similarity=similarity), schema)
         sketches = interim(sketches, "sketches")
         filled = sketches.where("n_shingles > 0")
         copies = _sharing(filled.select("digest", "doc_id"), "digest", interim)
@@ -134,7 +67,8 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         members = _sharing(_band_rows(different, similarity), "bucket", interim, "weight")
         members = interim(members, "members")
         around_firsts = interim(connect(_tiles_around_firsts(members)), "groups")
-        across_groups = connect(_tiles_across_groups(members, around_firsts, interim))
+        tiles = _tiles_across_groups(members, around_firsts, docs, similarity, interim)
+        across_groups = connect(tiles)
 
         grouped = sketches.selectExpr("doc_id", "n_shingles", "doc_id AS label")
         for leaders in (copies, around_firsts, across_groups):
@@ -147,7 +81,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
-    """``docs`` without the rows whose id ``near_duplicate_groups`` does not keep, unchanged."""
+    """``docs`` without the rows whose id ``near_duplicate_groups`` does not keep, unchanged.
+
+    Rows without an id go too, and rows that share an id become one.
+    """
+    docs = one_row_per_id(docs)
     return without_documents(docs, near_duplicate_groups(docs, similarity).where("NOT kept"))
 
 
@@ -187,12 +125,14 @@ def _tiles_around_firsts(members: DataFrame) -> DataFrame:
         "col AS doc_id",
         "col AS label",
         "col = first AS seeks",
-        "col = first AS outsider",
+        "col = first AS is_seeker",
         "0 AS band",
     )
 
 
-def _tiles_across_groups(members: DataFrame, groups: DataFrame, interim: Store) -> DataFrame:
+def _tiles_across_groups(
+    members: DataFrame, groups: DataFrame, docs: DataFrame, similarity: Similarity, interim: Store
+) -> DataFrame:
     """Tiles in which the members outside a bucket's largest group seek among all its members."""
     others = members.where("doc_id != first AND size > 2")
     others = others.join(groups, F.col("doc_id") == F.col("node"), "left")
@@ -203,16 +143,68 @@ def _tiles_across_groups(members: DataFrame, groups: DataFrame, interim: Store)
     mixed = shares.groupBy("bucket").agg(
         F.max(F.struct("weight", "label"))["label"].alias("largest"),
         F.sum("size").alias("size"),
-        F.sum("weight").alias("total"),
-        (F.sum("weight") - F.max("weight")).alias("outside"),
+        (F.sum("weight") - F.max("weight")).alias("seeking"),
+        F.sum("weight").alias("offering"),
     )
-    mixed = interim(mixed.where("outside > 0"), "mixed")
+    mixed = interim(mixed.where("seeking > 0"), "mixed")
     hot = HotKeys(mixed, ["bucket"], weight="size")
     rows = skew_join(others, mixed, ["bucket"], hot=hot, spread_by="doc_id")
     rows = rows.withColumn("outsider", F.col("label") != F.col("largest"))
-    rows = rows.withColumn("seeks", F.explode(F.array_distinct(F.array(F.lit(False), "outsider"))))
-    tile = tiles_of(["bucket"], "doc_id", F.col("seeks"), _blocks("outside"), _blocks("total"))
-    return rows.select(tile.alias("tile"), "doc_id", "label", "seeks", "outsider", "band")
+
+    crowded = F.col("seeking") > BLOCK_WORDS
+    sides = _sides(rows.where(~crowded), F.col("outsider"), F.lit(True))
+    if not mixed.where(crowded).isEmpty():
+        crowds = interim(rows.where(crowded).drop("seeking", "offering"), "crowds")
+        sides = sides.unionByName(_sides_of_crowds(crowds, docs, similarity, interim))
+    tile = tiles_of(["bucket"], "doc_id", F.col("seeks"), _blocks("seeking"), _blocks("offering"))
+    return sides.select(tile.alias("tile"), "doc_id", "label", "seeks", "is_seeker", "band")
+
+
+def _sides(rows: DataFrame, seeks: Column, offers: Column) -> DataFrame:
+    """A row for each side of the comparison that a member is on."""
+    sides = F.array_compact(F.array(F.when(seeks, True), F.when(offers, False)))
+    return rows.withColumn("is_seeker", seeks).withColumn("seeks", F.explode(sides))
+
+
+def _sides_of_crowds(
+    crowds: DataFrame, docs: DataFrame, similarity: Similarity, interim: Store
+) -> DataFrame:
+    """Sides that leave out the pairs of two distinctive members, such as pages of one template.
+
+    A distinctive outsider is sought by all other outsiders, and itself seeks only the members of
+    the largest group that are not distinctive, in a bucket apart.
+    """
+    texts = docs.join(broadcast_if_few(crowds.select("doc_id")), "doc_id", "left_semi")
+    marks = interim(_distinctive(texts, similarity), "distinctive")
+    rows = crowds.join(marks.withColumn("distinctive", F.lit(True)), "doc_id", "left")
+    outsider, plain = F.col("outsider"), F.isnull("distinctive")
+    apart = rows.withColumn("bucket", F.xxhash64("bucket"))
+    sides = _sides(rows, outsider & plain, F.lit(True))
+    sides = sides.union(_sides(apart, outsider & ~plain, ~outsider & plain)).drop("distinctive")
+    weights = sides.groupBy("bucket").agg(
+        F.expr("sum(weight) FILTER (WHERE seeks) AS seeking"),
+        F.expr("sum(weight) FILTER (WHERE NOT seeks) AS offering"),
+        F.count("*").alias("rows"),
+    )
+    weights = interim(weights.dropna(), "weights")
+    hot = HotKeys(weights, ["bucket"], weight="rows")
+    return skew_join(sides, weights.drop("rows"), ["bucket"], hot=hot, spread_by="doc_id")
+
+
+def _distinctive(docs: DataFrame, similarity: Similarity) -> DataFrame:
+    """The ids of those among ``docs`` of which no two can be similar.
+
+    Two sets at the threshold t differ in at most (1 - t) / t times their common shingles. A set is
+    distinctive if the shingles that only it has use up over half of that allowance.
+    """
+    schema = "doc_id long, size long, shingle long"
+    shingles = docs.mapInArrow(partial(shingle_rows, width=similarity.shingle_words), schema)
+    holders = shingles.groupBy("shingle").agg(
+        F.count("*").alias("holders"), F.max("doc_id").alias("doc_id"), F.max("size").alias("size")
+    )
+    own = holders.where("holders = 1").groupBy("doc_id", "size").agg(F.count("*").alias("own"))
+    allowance = (F.col("size") - F.col("own")) * (1 / similarity.threshold - 1)
+    return own.where(2 * F.col("own") > F.ceil(allowance)).select("doc_id")
 
 
 def _verified_links(
@@ -222,121 +214,13 @@ def _verified_links(
     bounds = similarity.least_matches()
 
     def prune(tile: pa.Table) -> pa.Table:
-        return _prune(tile, bounds, similarity.band_hashes)
+        return prune_tile(tile, bounds, similarity.band_hashes)
 
     def verify(tile: pa.Table) -> pa.Table:
-        a, b = np.array(list(_verify(tile, similarity)), np.int64).reshape(-1, 2).T
-        return pa.table({"a": a, "b": b})
+        return verify_tile(tile, similarity)
 
     signed = tiles.join(sketches.select("doc_id", "signature"), "doc_id")
     schema = "tile long, doc_id long, label long, partners array<long>"
     survivors = interim(signed.groupBy("tile").applyInArrow(prune, schema), "survivors")
     needed = docs.join(broadcast_if_few(survivors.select("doc_id")), "doc_id", "left_semi")
     return survivors.join(needed, "doc_id").groupBy("tile").applyInArrow(verify, "a long, b long")
-
-
-def _shingles(words: Words, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The first word and the width of every shingle, and where each text's shingles begin."""
-    widths = np.minimum(words.counts, width)
-    counts = np.where(widths > 0, words.counts - widths + 1, 0)
-    return ranges(words.firsts[:-1], counts), np.repeat(widths, counts), offsets_of(counts)
-
-
-def _sketch(batches: Batches, similarity: Similarity) -> Batches:
-    """Each text's set size, a 128-bit digest of its set, and 16 bits of each of its MinHashes."""
-    multipliers = random_words(similarity.batches * BATCH_HASHES, seed=2).astype(np.uint32) | 1
-    for docs in slices(batches, size=2**20):
-        words = Words(docs["text"])
-        starts, widths, offsets = _shingles(words, similarity.shingle_words)
-        hashes = mix(run_hashes(words.hashes(), starts, widths))
-        sets = [sorted_distinct(hashes[start:end]) for start, end in pairwise(offsets)]
-
-        narrow, filled = hashes.astype(np.uint32), words.counts > 0
-        permuted, firsts = np.empty_like(narrow), offsets[:-1][filled]
-        least = np.zeros((len(multipliers), len(docs)), np.uint32)
-        for row, multiplier in zip(least, multipliers):
-            row[filled] = np.minimum.reduceat(np.multiply(narrow, multiplier, out=permuted), firsts)
-        signatures = (least ^ (least >> 16)).astype("<u2").T
-        yield pa.record_batch(
-            {
-                "doc_id": docs["doc_id"],
-                "n_words": words.counts,
-                "n_shingles": [len(shingles) for shingles in sets],
-                "digest": [blake2b(shingles, digest_size=16).digest() for shingles in sets],
-                "signature": [signature.tobytes() for signature in signatures],
-            }
-        )
-
-
-def surviving_pairs(
-    signatures: np.ndarray, left: np.ndarray, right: np.ndarray, bounds: list[int]
-) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of rows that have at least ``bounds`` equal hashes after every batch."""
-    matches = np.zeros(len(left), np.int64)
-    for number, bound in enumerate(bounds):
-        if len(left) == 0:
-            break
-        batch = signatures[:, number * BATCH_HASHES : (number + 1) * BATCH_HASHES]
-        matches = matches + (batch[left] == batch[right]).sum(axis=1)
-        alive = matches >= bound
-        left, right, matches = left[alive], right[alive], matches[alive]
-    return left, right
-
-
-def _prune(tile: pa.Table, bounds: list[int], band_hashes: int) -> pa.Table:
-    """The documents of a tile's surviving pairs, each seeker with the ids of its partners."""
-    ids, labels, seeks, outsider = (
-        tile[name].to_numpy() for name in ("doc_id", "label", "seeks", "outsider")
-    )
-    signatures = np.frombuffer(b"".join(tile["signature"].to_pylist()), "<u2").reshape(len(ids), -1)
-    seekers, offers = np.flatnonzero(seeks), np.flatnonzero(~seeks)
-    one_way = ~outsider[offers] | (ids[seekers, None] < ids[offers])
-    left, right = np.nonzero(one_way & (labels[seekers, None] != labels[offers]))
-    left, right = surviving_pairs(signatures, seekers[left], offers[right], bounds)
-
-    # A pair belongs to the first band on which it agrees.
-    for band in range(tile["band"][0].as_py() if len(left) else 0):
-        earlier = signatures[:, band * band_hashes : (band + 1) * band_hashes]
-        differs = (earlier[left] != earlier[right]).any(axis=1)
-        left, right = left[differs], right[differs]
-
-    rows = np.concatenate([left, right])
-    needed, first_rows, numbers = np.unique(ids[rows], return_index=True, return_inverse=True)
-    seeker = numbers[: len(left)]
-    partners = ids[right][np.argsort(seeker, kind="stable")]
-    survivors = tile.select(["tile", "doc_id", "label"]).take(rows[first_rows])
-    lists = list_array(partners, np.bincount(seeker, minlength=len(needed)))
-    return survivors.append_column("partners", lists)
-
-
-def _verify(tile: pa.Table, similarity: Similarity) -> Iterator[tuple[int, int]]:
-    """Enough links to connect the labels of a tile's similar pairs. Connected ones are skipped."""
-    sets, universe = _exact_sets(tile["text"].combine_chunks(), similarity.shingle_words)
-    threshold = Fraction(str(similarity.threshold))
-    row_of = {doc_id: row for row, doc_id in enumerate(tile["doc_id"].to_pylist())}
-    groups, in_seeker = tile["label"].to_numpy().copy(), np.zeros(universe, bool)
-    for seeker, partners in enumerate(tile["partners"].to_pylist()):
-        in_seeker[sets[seeker]] = True
-        for partner in map(row_of.get, partners):
-            if groups[partner] != groups[seeker]:
-                shared = int(np.count_nonzero(in_seeker[sets[partner]]))
-                union = len(sets[seeker]) + len(sets[partner]) - shared
-                if shared * threshold.denominator >= union * threshold.numerator:
-                    yield groups[seeker], groups[partner]
-                    groups[groups == groups[partner]] = groups[seeker]
-        in_seeker[sets[seeker]] = False
-
-
-def _exact_sets(texts: pa.Array, width: int) -> tuple[list[np.ndarray], int]:
-    """The shingle sets, with equal numbers only for equal shingles, and how many numbers."""
-    words = Words(texts)
-    numbers = words.spellings().dictionary_encode().indices.to_numpy()
-    starts, widths, offsets = _shingles(words, width)
-    spelled = np.empty((len(starts), width), np.int32)
-    for step in range(width):
-        spelled[:, step] = np.where(step < widths, numbers.take(starts + step, mode="clip"), -1)
-    bounds = np.arange(len(starts) + 1) * width * spelled.itemsize
-    shingles = binary_array(spelled.ravel(), bounds).dictionary_encode()
-    numbered = shingles.indices.to_numpy()
-    sets = [sorted_distinct(numbered[start:end]) for start, end in pairwise(offsets)]
-    return sets, len(shingles.dictionary)

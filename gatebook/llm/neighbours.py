@@ -247,4 +247,4 @@ def _rank_tile(tile: pa.Table, k: int) -> pa.Table:
 
     order = np.lexsort((ids[right], -scores, left))
     best = order[np.arange(len(left)) - np.searchsorted(left, left) < k]
-    return pa.table({"query_id": ids[left[best]], "vec_id": ids[right[best]], "score": scores[best]})
+    return pa.table({"query_id": ids[left], "vec_id": ids[right], "score": scores}).take(best)

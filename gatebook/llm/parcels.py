@@ -49,7 +49,8 @@ def post(kind: str, records: np.ndarray, shards: np.ndarray) -> pa.RecordBatch:
     # Bytes of equal significance are stored together, where the zeros of small numbers vanish.
     planes = records.view(np.uint8).reshape(*records.shape, 8).transpose(0, 2, 1)
     codec, bounds = pa.Codec("zstd", 1), run_bounds(hop)
-    contents = [codec.compress(planes[..., a:b].tobytes(), asbytes=True) for a, b in pairwise(bounds)]
+    parts = (planes[..., start:end].tobytes() for start, end in pairwise(bounds))
+    contents = [codec.compress(part, asbytes=True) for part in parts]
     columns = [hop[bounds[:-1]], [kind] * len(contents), [len(records)] * len(contents)]
     return pa.record_batch([*columns, np.diff(bounds), contents], schema=_SCHEMA)
 

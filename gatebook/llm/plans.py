@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from gatebook.llm import katz, packing, toxicity, warc
 from gatebook.llm.decontamination import find_contamination
-from gatebook.llm.near_dedup import Similarity, near_duplicate_groups
+from gatebook.llm.minhash import Similarity
+from gatebook.llm.near_dedup import near_duplicate_groups
 from gatebook.llm.neighbours import VectorIndex
 from gatebook.llm.substring_dedup import remove_repeated_passages
 from gatebook.llm.token_counts import length_histogram

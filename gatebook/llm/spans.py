@@ -56,7 +56,7 @@ def words_in(spans: Column | str) -> Column:
 
 
 def cut_spans(docs: DataFrame, cuts: DataFrame) -> DataFrame:
-    """``docs`` with the merged spans of the stored table ``cuts (doc_id, spans)`` cut from ``text``.
+    """Cut the merged spans of the stored table ``cuts (doc_id, spans)`` from each ``text``.
 
     Adds or replaces ``removed_spans`` and ``removed_words``. Everything outside the spans stays
     byte for byte, including the white space on both sides, so no two words grow together.

@@ -47,9 +47,8 @@ def with_suffix_sums(counts: DataFrame) -> DataFrame:
 
     Sums run within blocks of lengths and then across the blocks, so no task gets all rows.
     """
-    counts = counts.selectExpr(
-        "n_tokens", "n_docs", "n_tokens * n_docs AS tokens", f"n_tokens div {BLOCK_LENGTHS} AS block"
-    )
+    block = f"n_tokens div {BLOCK_LENGTHS} AS block"
+    counts = counts.selectExpr("n_tokens", "n_docs", "n_tokens * n_docs AS tokens", block)
     later, everything = Window.orderBy(F.desc("block")), Window.partitionBy()
     blocks = counts.groupBy("block").agg(F.sum("n_docs").alias("d"), F.sum("tokens").alias("t"))
     blocks = blocks.select(

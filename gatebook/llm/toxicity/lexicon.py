@@ -115,11 +115,12 @@ def _count_terms(batches: Batches) -> Batches:
         text = np.repeat(np.arange(len(docs)), terms.words.counts)
         kind, text = np.divmod(sorted_distinct(terms.kinds * len(docs) + text), len(docs))
         family, toxic = terms.families()[text], labels[text]
+        cells = family // _FOLD_FAMILIES * terms.different + kind
         numbers, keys = pd.factorize(terms.keys)
 
         def per_term(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
             by_word = np.zeros((FOLDS, terms.different), np.int64)
-            combine.at(by_word.reshape(-1), family // _FOLD_FAMILIES * terms.different + kind, values)
+            combine.at(by_word.reshape(-1), cells, values)
             by_term = np.zeros((FOLDS, len(keys)), np.int64)
             for totals, words in zip(by_term, by_word):
                 combine.at(totals, numbers, words[terms.owners])

@@ -78,7 +78,7 @@ def train(docs: DataFrame, labels: DataFrame, max_examples: int = MAX_EXAMPLES)
         examples = one_row_per_id(interim(docs.join(chosen, "doc_id"), "examples"))
         lexicon = spark.sparkContext.broadcast(learn_lexicon(examples).toArrow())
         features = with_features(examples, lexicon, out_of_fold=True)
-        # Boosting makes many small jobs, so a few tasks in a fixed order are fastest and repeatable.
+        # Boosting makes many small jobs, so few tasks are fastest. A fixed order repeats the fit.
         tasks = 1 + max_examples // _EXAMPLES_PER_TASK
         features = interim(features, "features").coalesce(tasks).sortWithinPartitions("doc_id")
         return ToxicityModel(lexicon, _fit(interim(features, "ordered")))

@@ -39,10 +39,14 @@ _HTTP_HEAD = (
     b"Content-Type: text/html; charset=utf-8\r\n"
     b"Transfer-Encoding: chunked\r\n\r\n"
 )
+# The digits of Spark's base 32, and those of RFC 4648.
+_BASE32_DIGITS = "0123456789ABCDEFGHIJKLMNOPQRSTUV"
+_BASE32_ALPHABET = "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567"
 _FRAME_HEAD = re.compile(rb"([0-9A-Fa-f]+)[ \t]*(?:;[^\n]*)?\r?\n")
 _LINE_END = re.compile(rb"\r?\n")
 _HEAD_END = re.compile(rb"\r?\n\r?\n|\Z")
 _STATUS = re.compile(rb"HTTP/\S+ +(\d{3})")
+_SHA1 = re.compile("sha1:[A-Z2-7]{32}")
 _BATCH_BYTES = 2**22
 _RECORDS = pa.schema(
     {
@@ -168,7 +172,8 @@ def resolve_revisits(records: DataFrame, columns: Iterable[str]) -> DataFrame:
     is_revisit = F.col("record_type").eqNullSafe("revisit")
     originals = records.where(~is_revisit).groupBy(F.col("record_id").alias("refers_to"))
     originals = originals.agg(F.first(F.struct(*columns)).alias("original"))
-    revisits = skew_join(records.where(is_revisit), originals, ["refers_to"], "left", spread_by="record_id")
+    revisits = records.where(is_revisit)
+    revisits = skew_join(revisits, originals, ["refers_to"], "left", spread_by="record_id")
     return records.where(~is_revisit).unionByName(revisits, allowMissingColumns=True)
 
 
@@ -180,7 +185,7 @@ def base32_sha1(payload: Column | str) -> Column:
         return F.concat(*(F.lpad(F.conv(group, 16, 32), 8, "0") for group in groups))
 
     digits = F.transform(F.array(F.sha1(payload)), encode)[0]
-    return F.translate(digits, "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
+    return F.translate(digits, _BASE32_DIGITS, _BASE32_ALPHABET)
 
 
 def decode_chunked(body: bytes) -> bytes | None:
@@ -212,7 +217,12 @@ def _render(batches: Batches, segment_bytes: int, date: str) -> Batches:
 
 
 def _page_records(
-    segment_bytes: int, date: str, page_id: int, url: str | None, payload: bytes, original: int | None
+    segment_bytes: int,
+    date: str,
+    page_id: int,
+    url: str | None,
+    payload: bytes,
+    original: int | None,
 ) -> Iterator[bytes]:
     digest = _digest(payload)
 
@@ -341,6 +351,6 @@ def _payload(headers: dict[str, str], block: bytes) -> tuple[int | None, bytes |
         return status, None, "bad_chunking"
     # Some crawlers take the digest of the body as it was sent.
     declared = headers.get("warc-payload-digest", "")
-    if re.fullmatch("sha1:[A-Z2-7]{32}", declared) and declared not in map(_digest, (payload, body)):
+    if _SHA1.fullmatch(declared) and declared not in map(_digest, (payload, body)):
         return status, None, "wrong_digest"
     return status, payload, None

@@ -72,8 +72,9 @@ def test_a_window_does_not_reach_into_the_next_document(spark, benchmark):
 
 def test_an_equal_hash_with_other_words_is_no_hit():
     words = Words(pa.array(["some text"]), ALPHANUMERIC)
-    forged = {"ngram": ["other words", "some text"], "item_id_list": [["1"], ["2"]], "width": [2, 2]}
-    known = NgramSet(pa.table(forged | {"hash": np.repeat(sliding_hashes(words.hashes(), 2), 2)}))
+    forged = {"ngram": ["other words", "some text"], "item_id_list": [["1"], ["2"]]}
+    forged |= {"width": [2, 2], "hash": np.repeat(sliding_hashes(words.hashes(), 2), 2)}
+    known = NgramSet(pa.table(forged))
     assert known.occurrences(words).T.tolist() == [[0, 2, 1]]
 
 

@@ -63,7 +63,7 @@ def test_good_turing_ratios_free_exactly_the_singletons_mass():
     assert good_turing_ratios({}) == good_turing_ratios({1: 4}) == good_turing_ratios({2: 9}) == {}
 
 
-def test_trigram_scores_match_the_textbook_and_sum_to_one(spark, as_at_scale, monkeypatch, tmp_path):
+def test_trigrams_match_the_textbook_and_sum_to_one(spark, as_at_scale, monkeypatch, tmp_path):
     monkeypatch.setattr("gatebook.llm.katz.training.FREQUENT_ENTRIES", 20)
     monkeypatch.setattr("gatebook.llm.parcels.FAN_OUT", 3)
     training = zipf_texts(150, 2)
@@ -101,5 +101,6 @@ def test_odd_rows(spark):
 
 def test_empty_tables(spark):
     model = train(documents(spark, []))
-    assert_same_rows(score_documents(documents(spark, [(1, "a b")]), model), [(1, 3, 0, 0.0, 0.0, 1.0)])
+    scores = score_documents(documents(spark, [(1, "a b")]), model)
+    assert_same_rows(scores, [(1, 3, 0, 0.0, 0.0, 1.0)])
     assert score_documents(documents(spark, []), model).count() == 0

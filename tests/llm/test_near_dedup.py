@@ -4,14 +4,11 @@ from math import comb
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from gatebook.llm.near_dedup import (
-    BATCH_HASHES,
-    Similarity,
-    drop_near_duplicates,
-    near_duplicate_groups,
-    surviving_pairs,
-)
+from gatebook.llm import near_dedup
+from gatebook.llm.minhash import BATCH_HASHES, Similarity, surviving_pairs
+from gatebook.llm.near_dedup import drop_near_duplicates, near_duplicate_groups
 from tests.comparison import assert_same_rows, connected_sets
 from tests.llm.texts import documents, made_up_text, made_up_words, words_of
 
@@ -60,6 +57,23 @@ def test_groups_match_brute_force_when_buckets_are_split(spark, as_at_scale, mon
     assert_same_rows(near_duplicate_groups(documents(spark, rows), Similarity(4)), expected)
 
 
+def test_a_crowd_of_pages_of_one_template_takes_linear_work(spark, monkeypatch):
+    template, sides_of_crowds, work = made_up_text(140, 1), near_dedup._sides_of_crowds, {}
+    rows = [(n, f"{template} {made_up_text(25, n + 2)}") for n in range(3000)]
+    rows.append((3000, f"{rows[-1][1]} extra"))
+
+    def watched(crowds, *others):
+        sides = sides_of_crowds(crowds, *others)
+        pairs = sides.groupBy("bucket").agg(F.expr("count_if(seeks) * count_if(NOT seeks) AS n"))
+        work.update(members=crowds.count(), pairs=sum(row.n for row in pairs.collect()))
+        return sides
+
+    monkeypatch.setattr(near_dedup, "_sides_of_crowds", watched)
+    groups = near_duplicate_groups(documents(spark, rows))
+    assert_same_rows(groups.where("NOT kept").select("doc_id", "component_id"), [(3000, 2999)])
+    assert work["members"] > 10 * len(rows) and work["pairs"] <= 2 * work["members"]
+
+
 def test_odd_rows(spark):
     long = made_up_text(300_000, 6)
     rows = [(1, None), (2, ""), (3, " \n"), (4, "One two"), (5, "one\tTWO "), (6, "Öl"), (7, "öl")]

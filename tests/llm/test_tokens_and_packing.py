@@ -14,8 +14,8 @@ from gatebook.llm.tokens import DEFAULT_TOKENIZER, Encoder, share_tokenizer
 from tests.comparison import assert_same_rows, grouped
 from tests.llm.texts import documents, made_up_text, table
 
-AWKWARD = [" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", " ", " ", "　", "\x85", "\x1c"]
-AWKWARD += ["word", "Été", "'s", "'", "ll", "12", ".", "語", "😀", "\x00", "<|endoftext|>", " "]
+AWKWARD = [" ", " ", "  ", "\n", "\n\n", "\t", "\r\n", "\u00a0", "\u2003", "\u3000", "\x85", "\x1c"]
+AWKWARD += ["word", "Été", "'s", "'", "ll", "12", ".", "語", "😀", "\x00", "<|endoftext|>", "\u1680"]
 TEXTS = [None, "", " \n", "same", "same", made_up_text(60_000, 1)]
 TEXTS += [made_up_text(n % 40, n) for n in range(200)]
 

@@ -34,8 +34,9 @@ def test_features_of_a_worked_example():
     terms = Terms(pa.array(["you", "Hey YOU big gr0bnit!! sooo", None, "grobnit"]))
     features = dense_features(terms, np.array([0, 0, 0, 0, 0.8, 0, 0.5]))
     assert tuple(features) == FEATURES
+    densities = [0.64 / 105, 1 / 105, 1 / 105, 0.128, 0.2, 0.2]
     assert [values[1] for values in features.values()] == pytest.approx(
-        [0.64 / 105, 1 / 105, 1 / 105, 0.128, 0.2, 0.2, 0.2, 0.4, 0.8, 0.4, 0.4, 0.2, 0.2, np.log(6)]
+        [*densities, 0.2, 0.4, 0.8, 0.4, 0.4, 0.2, 0.2, np.log(6)]
     )
     assert all(values[2] == 0 for values in features.values())
     assert features["second_person_proximity"][3] == 0

@@ -45,8 +45,9 @@ def test_segments_are_reassembled_across_files_and_faults_are_named(spark, tmp_p
     (tmp_path / "b.warc.gz").write_bytes(b"".join(map(gzip.compress, members)))
     (tmp_path / "c.warc").write_bytes(record(MESSAGE, Record_ID="before") + sound[0][:-9])
 
+    records = read_archives(spark, str(tmp_path))
     assert_same_rows(
-        read_archives(spark, str(tmp_path)).select("record_id", "http_status", "payload", "problem"),
+        records.select("record_id", "http_status", "payload", "problem"),
         [
             ("sound", 404, b"hello world", None),
             ("before", 404, b"hello world", None),
@@ -82,9 +83,10 @@ def test_written_segments_spread_over_files_and_come_back(spark, tmp_path, monke
     folder = str(tmp_path / "archives")
     write_archives(table(spark, rows, PAGES), folder, segment_bytes=1000)
     assert scan_records(spark, folder).select("file").distinct().count() > len(rows)
+    escaped = "http://example.org/%C3%A9%20{}%0D%0AX:%201"
     assert_same_rows(
         read_archives(spark, folder).select("url", "payload", "problem"),
-        [(f"http://example.org/%C3%A9%20{n}%0D%0AX:%201", html.encode(), None) for n, _, html in rows],
+        [(escaped.format(n), html.encode(), None) for n, _, html in rows],
     )
 
 

@@ -7,7 +7,7 @@ from gatebook.llm import parcels
 from gatebook.llm.words import Words, run_hashes, sliding_hashes
 from tests.llm.texts import words_of
 
-TEXTS = st.lists(st.none() | st.text("aB \n\t\x00\x1cé 語", max_size=60), min_size=1)
+TEXTS = st.lists(st.none() | st.text("aB \n\t\x00\x1cé\u00a0語", max_size=60), min_size=1)
 
 
 @settings(deadline=None, database=None)
