@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from gatebook.llm import toxicity
 from gatebook.llm.decontamination import drop_contaminated
 from gatebook.llm.frames import store, unpack_row
-from gatebook.llm.near_dedup import Similarity, drop_near_duplicates
+from gatebook.llm.minhash import Similarity
+from gatebook.llm.near_dedup import drop_near_duplicates
 from gatebook.llm.packing import pack_documents
 from gatebook.llm.plans import read_table, training_labels
 from gatebook.llm.substring_dedup import remove_repeated_passages
@@ -23,7 +24,10 @@ def without_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -
 
 
 def without_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near copies keep the smallest id. Texts without words all stay."""
+    """Of each group of near copies keep the smallest id. Texts without words all stay.
+
+    Rows without an id go too, and rows that share an id become one.
+    """
     return drop_near_duplicates(docs, Similarity(shingle_words=5, threshold=0.8))
 
 
