@@ -20,7 +20,7 @@ def badge_holdings(*raw: DataFrame) -> DataFrame:
     holder = ["badge_number", *VISITOR]
     rows = union_by_name(table.select(*holder, "toa", "tod") for table in raw)
     rows = rows.where(has_visitor() & F.isnotnull("toa") & F.col("badge_number").rlike("[0-9]"))
-    timed = rows.select(*holder, gate_time("toa").alias("held_from"), gate_time("tod").alias("left"))
+    timed = rows.withColumns({"held_from": gate_time("toa"), "left": gate_time("tod")})
     midnight = F.date_add(F.to_date("held_from"), 1).cast("timestamp_ntz")
     until = F.when(F.max("left") > F.col("held_from"), F.max("left")).otherwise(midnight)
     holdings = where_derived(timed, F.isnotnull("held_from")).groupBy(*holder, "held_from")
@@ -34,6 +34,7 @@ def badge_conflicts(*raw: DataFrame) -> DataFrame:
     """
     holdings, span = materialize(badge_holdings(*raw), "holdings"), ("held_from", "held_until")
     shared = count_overlapping(holdings, ["badge_number"], *span, "all").where("`all` > 1")
-    counted = count_overlapping(materialize(shared, "shared"), ["badge_number", *VISITOR], *span, "own")
+    shared = materialize(shared, "shared")
+    counted = count_overlapping(shared, ["badge_number", *VISITOR], *span, "own")
     conflicts = (F.col("all") - F.col("own")).alias("conflicts")
     return counted.select(*holdings.columns, conflicts).where("conflicts > 0")

@@ -154,7 +154,7 @@ def _parser() -> argparse.ArgumentParser:
         "--time-form",
         "COLUMN",
         "FORM",
-        about=f"a form to try for a time column or all: {', '.join(NAMED_FORMS)} or a Spark pattern",
+        about=f"a form for a time column or all: {', '.join(NAMED_FORMS)} or a Spark pattern",
     )
     types = repeated("--type", "COLUMN", "TYPE", about="read a column as this Spark type")
 

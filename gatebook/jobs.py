@@ -55,7 +55,7 @@ def growth_experiment(
 
 
 def release_drift(spark: SparkSession, folder: str, bins: ChosenBins = None) -> DataFrame:
-    """How far each month's histograms are from the earlier ones. A file's name opens with its month."""
+    """Each month's histograms against the earlier ones. A file's name opens with its month."""
     visits = typed_records(read_fields(spark, folder))
     months = visits.selectExpr("*", "left(file_name, 7) AS release_month")
     return distribution_drift(months, "release_month", bins)

@@ -65,8 +65,9 @@ def _with_forecast(days: DataFrame, history: DataFrame) -> DataFrame:
                             min(arrived) FILTER (WHERE weekday = {_ANY_WEEKDAY}), 0))"""
         for day in range(7)
     )
+    own_and_any = F.array(F.weekday("appt_day"), F.lit(_ANY_WEEKDAY))
     week = (
-        history.withColumn("weekday", F.explode(F.array(F.weekday("appt_day"), F.lit(_ANY_WEEKDAY))))
+        history.withColumn("weekday", F.explode(own_and_any))
         .withColumn("upper_half", upper_half)
         .where("upper_half")
         .selectExpr(f"posexplode(array({medians})) AS (weekday, forecast)")

@@ -40,10 +40,8 @@ class BucketedRows:
             )
             self._stored = spark.table(name)
 
-    @classmethod
-    def write(
-        cls, rows: DataFrame, path: str, keys: Sequence[str], hot: HotKeys | None = None
-    ) -> None:
+    @staticmethod
+    def write(rows: DataFrame, path: str, keys: Sequence[str], hot: HotKeys | None = None) -> None:
         """Shuffle ``rows``, for the only time, into the new folder ``path``."""
         spark, hot = rows.sparkSession, hot or HotKeys(rows, keys)
         buckets, lanes = shuffle_partitions(spark), hot.lanes(keys)
@@ -55,11 +53,11 @@ class BucketedRows:
         _write(slotted, layout, buckets, path)
 
     def join(self, other: DataFrame, how: str = "inner") -> DataFrame:
-        """An inner, left, semi or anti join on the keys, without shuffling or sorting these rows."""
+        """An inner, left, semi or anti join on the keys. These rows stay where they are."""
         return self._join(other, how).drop("_slot")
 
     def without(self, other: DataFrame, path: str) -> BucketedRows:
-        """A copy in the new folder ``path`` that lacks the keys of ``other``, made bucket by bucket."""
+        """A copy in the new folder ``path`` without the keys of ``other``, in the same buckets."""
         rest = self._join(other, "left_anti", may_broadcast=False)
         _write(rest, self._layout, self._buckets, path)
         return BucketedRows(rest.sparkSession, path, rest.drop("_slot").schema, self._keys)

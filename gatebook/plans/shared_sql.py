@@ -123,7 +123,7 @@ def in_bin(value: str, lo: str | int, hi: str | int, bins: str | int, right: boo
     if right:
         return f"({scaled} > bin * {width} AND {scaled} <= (bin + 1) * {width})"
     return f"""({scaled} >= bin * {width} AND {scaled} < (bin + 1) * {width}
-        OR bin = {bins - 1} AND {value} = {hi})"""
+        OR bin = {bins} - 1 AND {value} = {hi})"""
 
 
 def histogram(source: str, value: str, lo: int, hi: int, bins: int, right: bool = False) -> str:

@@ -43,7 +43,7 @@ class AmendedLog:
         self._amended.upsert(latest_amendments(amendments))
 
     def compact(self) -> None:
-        """Drop the amendments that later ones replaced. The table also does so by itself at times."""
+        """Drop the amendments that later ones replaced. This also happens by itself at times."""
         self._amended.compact()
 
     def records(self) -> DataFrame:

@@ -43,5 +43,5 @@ class KeySet:
 
 
 def _bucket(keys: Sequence[str], buckets: int) -> Column:
-    """The partition that a shuffle by the keys gives a row, so each bucket is written by one task."""
+    """The partition that a shuffle by the keys gives a row, so one task writes a bucket."""
     return F.pmod(F.hash(*keys), F.lit(buckets))

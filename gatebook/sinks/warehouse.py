@@ -18,7 +18,7 @@ _VISIT = _VISIT.add("visitor_id", LongType()).add("visitee_id", LongType())
 
 
 class People:
-    """Everyone in one role: their names, ``<role>_id``, and their least release as ``<role>_since``.
+    """Everyone in one role: names, ``<role>_id``, and their least release as ``<role>_since``.
 
     A person is their exact ``names``, the last of which must be present.
     """
@@ -58,7 +58,7 @@ class People:
 
 
 class VisitWarehouse:
-    """The tables ``visitors``, ``visitees`` and ``visits`` under ``path``, for one writer at a time.
+    """The tables ``visitors``, ``visitees`` and ``visits`` under ``path``, for a single writer.
 
     People are stored before the visits that refer to them, and a release's visits are replaced as
     a whole. So a load that stopped, or that finished, can be run again without changing any id or

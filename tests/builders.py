@@ -188,7 +188,8 @@ class AwkwardTables:
 
     def _drifted_lines(self) -> list[tuple]:
         """One file whose columns are reversed, with one named twice and times in many forms."""
-        texts = ["", "\ufeff" + ",".join([*reversed(UPPER_HEADERS.values()), "last_name", '"a, b"'])]
+        names = [*reversed(UPPER_HEADERS.values()), "last_name", '"a, b"']
+        texts = ["", "\ufeff" + ",".join(names)]
         for _ in range(60):
             record = self._raw() | {self._pick("toa", "appt_made"): self._pick(*self.OTHER_TIMES)}
             values = [record.get(name) for name in reversed(RECORD_COLUMNS)]

@@ -52,7 +52,8 @@ def test_partners_are_copied_only_for_further_blocks_of_seekers(spark):
 def test_amendments_neither_shuffle_nor_rewrite_the_stored_log(spark, tmp_path):
     uins = [*[None] * 100, *["HOT"] * 100, *map(str, range(100))]
     log = AmendedLog(spark, str(tmp_path))
-    log.initialize(frame(spark, VISIT_LOG, [{"uin": u, "post": str(n)} for n, u in enumerate(uins)]))
+    rows = [{"uin": uin, "post": str(n)} for n, uin in enumerate(uins)]
+    log.initialize(frame(spark, VISIT_LOG, rows))
     files = sorted(tmp_path.glob("released/rows/*.parquet"))
     stored = spark.read.parquet(*map(str, files)).where("uin IS NULL OR uin = 'HOT'")
     assert stored.groupBy("uin", "_metadata.file_name").count().where("count > 50").isEmpty()

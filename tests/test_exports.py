@@ -190,7 +190,7 @@ def test_time_forms_and_types_can_be_chosen(tmp_path, command):
 
 def test_the_report_shows_the_edges_of_chosen_bins(tmp_path, command):
     write_csv(tmp_path / "a.csv", *(csv_line(total_people=size) for size in (1, 5, 10, 11)))
-    report = command("report", tmp_path, "--preview", 0, "--edges", "--bins", "party_size", 0, 10, 2)
+    report = command("report", tmp_path, "--edges", "--bins", "party_size", 0, 10, 2)
     bins = report.where("statistic = 'party_size_histogram'").select("lo", "hi", "count")
     assert_same_rows(bins, [(0.0, 5.0, 1), (5.0, 10.0, 2)])
     assert report.where("lo IS NOT NULL").count() == 49 + 99 + 2

@@ -110,7 +110,7 @@ def test_a_stray_future_booking_does_not_empty_the_outlook(spark):
 
 def test_days_from_over_half_a_year_ago_still_count(spark):
     arrivals = [5] * (7 * 40) + ([1] * 7 + [9] * 7) * 13
-    rows = [booking(MONDAY + timedelta(n), 0) for n, count in enumerate(arrivals) for _ in range(count)]
+    rows = [booking(MONDAY + timedelta(n), 0) for n, k in enumerate(arrivals) for _ in range(k)]
     outlook = forecast_daily_arrivals(frame(spark, TYPED_RECORD, rows))
     assert {row.forecast for row in outlook.collect()} == {5}
 

@@ -40,14 +40,16 @@ def files(**texts: list[str]) -> list[tuple]:
 
 REPEATED = row(MEETING, ALDER, STONE, stay("9:05AM", "10:05AM"), total_people=3)
 AFTERNOON = row(appt_start="7/1/2022 13:00", toa="Jul  1 2022  1:30PM", tod="Jul 1 2022 1:30PM")
+AFTERNOON |= {"release_id": 1, "uin": "U2"}
+FRIDAY = row(MEETING, release_id=2, uin="U3", appt_start="6/3/2022 9:00")
 LOG = [
     REPEATED,
     row(REPEATED, release_id=2),
     row(MEETING, BIRCH, STONE, stay("8:50AM", "8:00AM"), total_people=4),
     row(MEETING, BIRCH, REED, last_entry="6/2/2022 1:00", appt_cancel="5/30/2022 9:00"),
-    row(ALDER, REED, AFTERNOON, release_id=1, uin="U2", appt_cancel="6/30/2022 9:00", total_people=0),
+    row(ALDER, REED, AFTERNOON, appt_cancel="6/30/2022 9:00", total_people=0),
     row(ALDER_RESPELT, release_id=2, appt_start="junk", toa="NULL"),
-    row(MEETING, STONE, release_id=2, uin="U3", appt_start="6/3/2022 9:00", toa="Jun 3 2022 13:00PM"),
+    row(FRIDAY, STONE, toa="Jun 3 2022 13:00PM"),
     row(ALDER_RESPELT, REED, release_id=2, appt_start="7/1/2022 9:00", toa="N/A"),
 ]
 AMENDMENTS = [
@@ -72,7 +74,7 @@ LOANS = [
     *(row(stay("9:30AM", None, badge="LOST"), last_name=name) for name in ("ELM", "FIR")),
 ]
 EXPORTS = files(
-    month_1=[" ", "" + TITLE_HEADER, csv_line(total_people=0), "\t", ""],
+    month_1=[" ", "\ufeff" + TITLE_HEADER, csv_line(total_people=0), "\t", ""],
     month_2=[UPPER_HEADER + ",Note", csv_line(total_people=0), *[csv_line(total_people=200)] * 3],
     month_3=[""],
 )
@@ -266,8 +268,9 @@ def test_worked_example(spark, data_dir, name):
 
 def test_conforming_recovers_times_in_other_forms(spark, data_dir):
     conformed = all_plans()["conform_exports"](spark, data_dir).where("file_name = 'drifted'")
+    times = ("toa", "appt_start", "last_entry")
     assert_same_rows(
-        conformed.select("toa", "appt_start", "last_entry", "total_people", "recovered", "unreadable"),
+        conformed.select(*times, "total_people", "recovered", "unreadable"),
         [
             (june(9, 5), june(9), None, 3_000_000_000, 2, 1),
             (None, june(9), june(9).replace(second=30), None, 1, 0),
