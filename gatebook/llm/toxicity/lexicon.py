@@ -17,8 +17,7 @@ from gatebook.llm.words import LANE, LOWER_CASE, Words, byte_class
 
 FOLDS = 4
 MAX_TERMS = 100_000
-# The least toxic share that a term's uses must have, with two standard errors to spare.
-MIN_WEIGHT = 0.45
+MIN_WEIGHT = 0.4
 # A term must occur in so many unrelated toxic texts. Copies of one text prove nothing.
 MIN_FAMILIES = 3
 
@@ -85,8 +84,12 @@ class Lexicon:
 def learn_lexicon(examples: DataFrame) -> DataFrame:
     """``(term, weights)`` from ``examples (text, label)``: without each fold, and lastly with all.
 
-    A weight is zero where the evidence is too thin. At most ``MAX_TERMS`` terms are kept.
+    A weight is the toxic share of a term's uses, less two standard errors, on a scale from the
+    toxic share of all text (0) to certainty (1). It is zero where the evidence is too thin. At most
+    ``MAX_TERMS`` terms are kept.
     """
+    size = F.octet_length("text")
+    usual = examples.agg(F.try_divide(F.sum(size * F.col("label")), F.sum(size))).first()[0] or 0
     schema = "term long, fold long, toxic long, uses long, families long"
     by_fold = examples.select("text", "label").mapInArrow(_count_terms, schema)
 
@@ -94,7 +97,8 @@ def learn_lexicon(examples: DataFrame) -> DataFrame:
         def rest(name: str) -> Column:
             return F.when(F.col("fold") != fold, F.col(name))
 
-        weight = _wilson_lower_bound(F.sum(rest("toxic")), F.sum(rest("uses")))
+        share = _wilson_lower_bound(F.sum(rest("toxic")), F.sum(rest("uses")))
+        weight = F.try_divide(share - usual, F.lit(1 - usual))
         proven = (F.bit_count(F.bit_or(rest("families"))) >= MIN_FAMILIES) & (weight >= MIN_WEIGHT)
         return F.when(proven, weight).otherwise(0.0)
 
