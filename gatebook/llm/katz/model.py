@@ -24,7 +24,7 @@ class KatzModel:
     Attributes:
         order: The tokens in the longest n-gram.
         tokens, types: All and different training tokens, counting one end per text.
-        unknown: The log10 probability of the class of all unseen words.
+        unknown: The log10 probability of an unseen word, of which there are ``types + 1``.
         frequent_from: For each length, the count from which entries are few enough to broadcast.
     """
 

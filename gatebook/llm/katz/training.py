@@ -43,9 +43,9 @@ def train(docs: DataFrame, order: int = 2, path: str | None = None) -> KatzModel
     white space with A-Z lower-cased, and one end per text. Every row counts, also a repeated one;
     a null or blank text is only an end. Other columns are ignored.
 
-    The mass that the unigram discounts free goes to one class of unseen words; with no training
-    rows that is all of it. Where the discounts after a history free nothing, its count is raised
-    by one, so that no text is impossible.
+    The mass that the unigram discounts free is shared by the unseen words, which are taken to be
+    one more than the seen ones. With no training rows that is all of it. Where the discounts after
+    a history free nothing, its count is raised by one, so that no text is impossible.
     """
     if order < 1:
         raise ValueError(f"the order must be at least 1, got {order}")
@@ -59,7 +59,7 @@ def train(docs: DataFrame, order: int = 2, path: str | None = None) -> KatzModel
         ranked = spark.sparkContext.broadcast(ranked_words(vocabulary)[0])
 
         spare = 0 if spectrum.freed else 1
-        unknown = log10((spectrum.freed + spare) / (spectrum.total + spare))
+        unseen_mass = (spectrum.freed + spare) / (spectrum.total + spare)
         value = F.log10(spectrum.discounted() / (spectrum.total + spare))
         unigrams = vocabulary.select(F.col("token").alias("w1"), "count", value.alias("value"))
         shorter = write_table(unigrams, table_path(path, 1, PROBABILITY))
@@ -73,7 +73,7 @@ def train(docs: DataFrame, order: int = 2, path: str | None = None) -> KatzModel
         F.lit(order).alias("order"),
         F.lit(spectrum.total).cast("long").alias("tokens"),
         F.lit(spectrum.entries).cast("long").alias("types"),
-        F.lit(unknown).alias("unknown"),
+        F.lit(log10(unseen_mass / (spectrum.entries + 1))).alias("unknown"),
         F.lit([each.frequent_from for each in spectra]).alias("frequent_from"),
     )
     write_table(summary, f"{path}/summary")

@@ -43,7 +43,9 @@ def textbook_scores(training: list[str | None], rows: list[tuple], order: int) -
 
     def probability(history: tuple, word: str) -> float:
         seen, weight = seen_after(history)
-        return seen.get(word) or weight * (probability(history[1:], word) if history else 1)
+        if word in seen:
+            return seen[word]
+        return weight * probability(history[1:], word) if history else weight / (len(seen) + 1)
 
     unigrams, scores = followers[()], []
     smoothed_total = unigrams.total() + 0.5 * (len(unigrams) + 1)
@@ -83,7 +85,8 @@ def test_trigrams_match_the_textbook_and_sum_to_one(spark, as_at_scale, monkeypa
             return probabilities.get(ngram, 10**model.unknown)
         return weights.get(ngram[:-1], 1) * probability(ngram[1:])
 
-    tokens = [*(ngram for ngram in probabilities if len(ngram) == 1), ("unseen",)]
+    tokens = [ngram for ngram in probabilities if len(ngram) == 1]
+    tokens += [("unseen",)] * (model.types + 1)
     for history in random.Random(4).sample(sorted(weights), 200):
         assert sum(probability(history + token) for token in tokens) == pytest.approx(1, abs=1e-12)
 
