@@ -3,12 +3,14 @@
 A gear hash rolls over the bytes of a text. A chunk begins at every word whose hash is the least of
 some ``window`` consecutive words. That depends only on the text nearby, so an insertion changes the
 chunks around it and leaves all others as they were. A chunk is a repeat if its digest occurs in a
-document with a smaller id, and long runs of repeats are removed.
+document with a smaller id, and long runs of repeats are removed. A run that is nearly long enough
+is settled by an exact comparison of the words around it.
 
 Cutting at least hashes, instead of at those that match a mask, bounds the distance between cuts.
 So the promise of ``Chunking.min_words`` holds always, not just with high probability.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 
@@ -17,11 +19,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gatebook.llm.arrays import Batches, mix, random_words, slices
-from gatebook.llm.frames import id_and_text, one_row_per_id, store
+from gatebook.llm.arrays import Batches, mix, random_words, ranges, slices, sorted_distinct
+from gatebook.llm.frames import (
+    Store,
+    broadcast_if_few,
+    id_and_text,
+    interim_tables,
+    one_row_per_id,
+    store,
+)
 from gatebook.llm.spans import SPAN, cut_spans, merged, span_array
 from gatebook.llm.words import EXACT_CASE, LANE, Words, run_hashes
-from gatebook.operators.rows import where_derived
 
 GEAR = random_words(256, seed=1).astype(np.uint32)
 # Each byte shifts the 32-bit hash so far, which makes it forget a byte after LANE more.
@@ -29,6 +37,9 @@ GEAR_SHIFT = 32 // LANE
 # Shorter chunks are lengthened into their neighbour, so that no common phrase counts as a repeat.
 MIN_CHUNK_WORDS = 6
 
+_CHUNKS = f"doc_id long, digest long, span {SPAN}"
+_DIGESTS = f"{_CHUNKS}, seen boolean"
+
 
 @dataclass(frozen=True)
 class Chunking:
@@ -43,7 +54,7 @@ class Chunking:
     window: int = 8
 
     def __post_init__(self) -> None:
-        if self.window < 1 or self.min_run < MIN_CHUNK_WORDS:
+        if self.window < 1 or 2 * self.min_run <= self.min_words:
             raise ValueError(f"a window of {self.window} cannot find {self.min_words} words")
 
     @property
@@ -60,7 +71,7 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     """``docs (doc_id, text, ...)`` without the passages that a document with a smaller id has.
 
     Of a passage of ``min_words`` or more, all goes but what lies in the chunks across its two ends:
-    by default at most 7 words before and 12 after. No run of under ``min_run`` words is ever
+    by default at most 7 words before and 12 after. Nothing shorter than ``min_words`` is ever
     removed. A copy of a whole text loses all its words. Repeats within one document stay.
 
     Adds or replaces ``removed_spans`` and ``removed_words``; other columns pass through. Null and
@@ -68,47 +79,120 @@ def remove_repeated_passages(docs: DataFrame, chunking: Chunking = Chunking()) -
     rows that share an id count once, with the greatest text. An empty table gives an empty one.
     """
     docs = one_row_per_id(docs)
-    return cut_spans(docs, store(_repeated_spans(id_and_text(docs), chunking), "repeats"))
+    texts = id_and_text(docs)
+    chunks = texts.mapInArrow(partial(_digest_rows, cut=_chunks, chunking=chunking), _DIGESTS)
+    with interim_tables(docs.sparkSession) as interim:
+        runs = _by_document(_repeats(chunks)).selectExpr("doc_id", "explode_outer(spans) AS span")
+        length = F.col("span.end_word") - F.col("span.start_word")
+        runs = interim(runs.where(length >= chunking.min_run), "runs")
+        long = length >= chunking.min_words
+        cuts = runs.where(long).union(_confirmed(runs.where(~long), texts, chunking, interim))
+        return cut_spans(docs, store(_by_document(cuts), "cuts"))
+
+
+def _repeats(digests: DataFrame) -> DataFrame:
+    owned = digests.withColumn("owner", F.min("doc_id").over(Window.partitionBy("digest")))
+    return owned.where("seen OR doc_id > owner").select("doc_id", "span")
+
+
+def _by_document(spans: DataFrame) -> DataFrame:
+    return spans.groupBy("doc_id").agg(merged(F.collect_list("span")).alias("spans"))
 
 
-def _repeated_spans(docs: DataFrame, chunking: Chunking) -> DataFrame:
-    schema = f"doc_id long, digest long, seen boolean, span {SPAN}"
-    chunks = docs.mapInArrow(partial(_chunk_rows, chunking=chunking), schema)
-    owned = chunks.withColumn("owner", F.min("doc_id").over(Window.partitionBy("digest")))
-    repeats = owned.where("seen OR doc_id > owner")
-    runs = merged(F.collect_list("span"))
-    long = F.filter(runs, lambda run: run.end_word - run.start_word >= chunking.min_run)
-    return where_derived(repeats.groupBy("doc_id").agg(long.alias("spans")), F.size("spans") > 0)
+def _confirmed(runs: DataFrame, texts: DataFrame, chunking: Chunking, interim: Store) -> DataFrame:
+    """The repeated passages around runs that are too short to be one, but may be part of one.
 
+    Such a passage has the chunk in the middle of the run, and so has its earlier copy. So only the
+    stretches of ``min_words`` around the occurrences of those chunks have to be compared.
+    """
+
+    def with_texts(spans: DataFrame) -> DataFrame:
+        count = spans.count()
+        lists = spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
+        return texts.join(broadcast_if_few(lists, count), "doc_id")
+
+    if runs.isEmpty():
+        return runs
+    anchors = with_texts(runs).mapInArrow(partial(_middle_chunks, chunking=chunking), "digest long")
+    anchors = broadcast_if_few(interim(anchors.distinct(), "anchors"))
+    chunks = texts.mapInArrow(partial(_all_chunks, chunking=chunking), _CHUNKS)
+    places = interim(chunks.join(anchors, "digest", "left_semi"), "places")
+    windows = partial(_digest_rows, cut=_windows_around, chunking=chunking)
+    return _repeats(with_texts(places).mapInArrow(windows, _DIGESTS))
 
-def _chunk_rows(batches: Batches, chunking: Chunking) -> Batches:
-    """Each batch's chunks. Those that the batch itself shows to be repeats are marked ``seen``.
 
-    They need not meet their copies, so their digest is salted. A passage that most documents share
-    then sends its task only one document's rows per batch.
+def _digest_rows(batches: Batches, cut: Callable, chunking: Chunking) -> Batches:
+    """What ``cut`` makes of each batch, marked ``seen`` where the batch itself shows a repeat.
+
+    Those rows need not meet their copies, so their digest is salted. A passage that most documents
+    share then sends its task only one document's rows per batch.
     """
     for batch in filter(len, batches):
-        ids, digests, spans = zip(*(_chunks(part, chunking) for part in slices([batch])))
-        ids, digests = np.concatenate(ids), np.concatenate(digests)
+        rows = pa.concat_batches([cut(part, chunking) for part in slices([batch])])
+        ids, digests = rows["doc_id"].to_numpy(), rows["digest"].to_numpy().astype(np.uint64)
         _, kind = np.unique(digests, return_inverse=True)
         owners = np.full(len(kind), np.iinfo(np.int64).max)
         np.minimum.at(owners, kind, ids)
         seen = ids > owners[kind]
         digests[seen] = mix(mix(digests[seen]) + ids[seen].view(np.uint64))
-        columns = {"doc_id": ids, "digest": digests.view(np.int64), "seen": seen}
-        yield pa.record_batch(columns | {"span": pa.concat_arrays(spans)})
+        rows = rows.set_column(1, "digest", pa.array(digests.view(np.int64)))
+        yield rows.append_column("seen", pa.array(seen))
+
 
+def _all_chunks(batches: Batches, chunking: Chunking) -> Batches:
+    return (_chunks(docs, chunking) for docs in slices(batches))
 
-def _chunks(docs: pa.RecordBatch, chunking: Chunking) -> tuple[np.ndarray, np.ndarray, pa.Array]:
+
+def _middle_chunks(batches: Batches, chunking: Chunking) -> Batches:
+    for docs in slices(batches):
+        words = Words(docs["text"], folding=EXACT_CASE)
+        _, starts, ends = _listed_spans(docs, words)
+        cuts, chunk_starts, chunk_ends = _chunk_bounds(words, chunking)
+        middle = np.searchsorted(cuts, (starts + ends) // 2, side="right") - 1
+        yield _digested(docs, words, chunk_starts[middle], chunk_ends[middle]).select(["digest"])
+
+
+def _windows_around(docs: pa.RecordBatch, chunking: Chunking) -> pa.RecordBatch:
+    words, width = Words(docs["text"], folding=EXACT_CASE), chunking.min_words
+    text, starts, ends = _listed_spans(docs, words)
+    earliest = np.maximum(ends - width, words.firsts[text])
+    latest = np.minimum(starts, words.firsts[text + 1] - width)
+    starts = sorted_distinct(ranges(earliest, latest - earliest + 1))
+    return _digested(docs, words, starts, starts + width)
+
+
+def _listed_spans(docs: pa.RecordBatch, words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each of the documents' ``spans``: its text, and its first and end word in the batch."""
+    text, spans = docs["spans"].value_parent_indices().to_numpy(), docs["spans"].flatten()
+    starts, ends = (spans.field(name).to_numpy() for name in ("start_word", "end_word"))
+    return text, words.firsts[text] + starts, words.firsts[text] + ends
+
+
+def _chunks(docs: pa.RecordBatch, chunking: Chunking) -> pa.RecordBatch:
     words = Words(docs["text"], folding=EXACT_CASE)
+    return _digested(docs, words, *_chunk_bounds(words, chunking)[1:])
+
+
+def _chunk_bounds(words: Words, chunking: Chunking) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The cuts in the texts that are long enough, and the first and end word of their chunks."""
     cuts = cut_points(words, chunking.window)
     text, following = words.text_of(cuts), np.append(cuts, len(words))[1:]
     long_enough = words.counts[text] >= chunking.min_words
     cuts, following, text = cuts[long_enough], following[long_enough], text[long_enough]
     starts = np.minimum(cuts, words.firsts[text + 1] - MIN_CHUNK_WORDS)
-    ends = np.maximum(following, starts + MIN_CHUNK_WORDS)
-    digests = run_hashes(words.hashes(), starts, ends - starts)
-    return docs["doc_id"].to_numpy()[text], digests, span_array(words, starts, ends)
+    return cuts, starts, np.maximum(following, starts + MIN_CHUNK_WORDS)
+
+
+def _digested(
+    docs: pa.RecordBatch, words: Words, starts: np.ndarray, ends: np.ndarray
+) -> pa.RecordBatch:
+    return pa.record_batch(
+        {
+            "doc_id": docs["doc_id"].take(words.text_of(starts)),
+            "digest": run_hashes(words.hashes(), starts, ends - starts).view(np.int64),
+            "span": span_array(words, starts, ends),
+        }
+    )
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:

@@ -36,7 +36,7 @@ def test_an_insertion_moves_only_the_cuts_around_it():
 def test_every_repeat_of_fifty_words_is_cut_and_nothing_else(spark, as_at_scale):
     rows, planted = [], {}
     for number in range(300):
-        length = (50, 51, 120, 30, 12)[number % 5]
+        length = (50, 51, 120, 49, 30, 12)[number % 6]
         passage = made_up_words(length, number)
         for doc_id in (number, 1000 + number):
             own = [f"{word}{doc_id}" for word in made_up_words(60, -doc_id - 1)]
@@ -58,6 +58,17 @@ def test_every_repeat_of_fifty_words_is_cut_and_nothing_else(spark, as_at_scale)
             assert row.text == texts[row.doc_id]
 
 
+def test_a_passage_is_found_whose_halves_occur_earlier_apart(spark):
+    rows = []
+    for n in range(0, 160, 4):
+        words = made_up_words(50, n)
+        for doc_id, part in enumerate([words[:36], words[14:], words, words], start=n):
+            own = [f"{word}{doc_id}" for word in made_up_words(40, -doc_id - 1)]
+            rows.append((doc_id, " ".join([*own[:20], *part, *own[20:]])))
+    cut = remove_repeated_passages(documents(spark, rows)).where("removed_words > 0")
+    assert {row.doc_id for row in cut.collect()} >= set(range(3, 160, 4))
+
+
 def test_odd_rows(spark):
     long, inner = made_up_text(400_000, 3), f"{made_up_text(80, 4)}\n" * 3
     rows = [(1, None), (2, ""), (3, "short"), (4, "short"), (5, long), (5, long), (6, f" {long}\n")]
