@@ -107,16 +107,16 @@ def _confirmed(runs: DataFrame, texts: DataFrame, chunking: Chunking, interim: S
     """
 
     def with_texts(spans: DataFrame) -> DataFrame:
-        count = spans.count()
-        lists = spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans"))
-        return texts.join(broadcast_if_few(lists, count), "doc_id")
+        lists = interim(spans.groupBy("doc_id").agg(F.collect_list("span").alias("spans")), "spans")
+        needed = texts.join(broadcast_if_few(lists.select("doc_id")), "doc_id", "left_semi")
+        return needed.join(lists, "doc_id")
 
     if runs.isEmpty():
         return runs
     anchors = with_texts(runs).mapInArrow(partial(_middle_chunks, chunking=chunking), "digest long")
     anchors = broadcast_if_few(interim(anchors.distinct(), "anchors"))
     chunks = texts.mapInArrow(partial(_all_chunks, chunking=chunking), _CHUNKS)
-    places = interim(chunks.join(anchors, "digest", "left_semi"), "places")
+    places = chunks.join(anchors, "digest", "left_semi")
     windows = partial(_digest_rows, cut=_windows_around, chunking=chunking)
     return _repeats(with_texts(places).mapInArrow(windows, _DIGESTS))
 
