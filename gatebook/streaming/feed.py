@@ -6,7 +6,10 @@ changed, never increments. Storing a batch again after a crash therefore changes
 """
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -24,18 +27,21 @@ from gatebook.sinks.keyed_table import KeyedTable
 from gatebook.streaming.launch import launch
 from gatebook.workspace import cached
 
-_COPY_LANES = 32
-
 
 def each_message_once(feed: DataFrame) -> DataFrame:
     """Drop resent messages, however late they come.
 
-    A stream's ``dropDuplicates`` shuffles every copy to the task that owns the id. A first pass
-    thins the copies out in separate lanes, so that a flood of one message is shared among tasks.
+    A stream's ``dropDuplicates`` shuffles every copy to the task that owns the id. So the copies
+    are first thinned out where they are read, without state or shuffle: a flood of one message
+    sends that task one row per Arrow batch, and each id is remembered once.
     """
-    in_lanes = feed.withColumn("_lane", F.spark_partition_id() % _COPY_LANES)
-    thinned = in_lanes.dropDuplicates(["message_id", "_lane"]).drop("_lane")
-    return thinned.dropDuplicates(["message_id"])
+
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch["message_id"]
+            yield batch.take(pc.index_in(ids.unique(), value_set=ids))
+
+    return feed.mapInArrow(first_copies, feed.schema).dropDuplicates(["message_id"])
 
 
 def _text_columns(names: tuple[str, ...]) -> str:

@@ -62,6 +62,20 @@ def test_a_late_message_unites_two_waves(deliver):
     assert_same_rows(waves, [("U1", at(1), at(31), 3), last])
 
 
+def test_a_flood_of_one_message_is_thinned_before_the_only_store_of_ids(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    flood = [message(2**60)] * 500 + [message(2**60 + 1), message(2**60), message(3)]
+    pq.write_table(arrow_table(VISIT_FEED, flood), inbox / "flood.parquet")
+    job = HourlyArrivals(spark, str(tmp_path / "job"))
+    query = job.start(inbox_reader(spark, VISIT_FEED).parquet(str(inbox)))
+    query.awaitTermination()
+    stores = query.recentProgress[0].stateOperators
+    (ids,) = (store for store in stores if store.operatorName == "dedupe")
+    assert (ids.numRowsTotal, ids.customMetrics["numDroppedDuplicateRows"]) == (3, 0)
+    assert_same_rows(job.result().select("arrivals"), [(3,)])
+
+
 def test_a_pair_outside_the_top_keeps_its_count(deliver):
     def leader(*messages):
         return deliver(TopPairs, *messages, k=1).select("last_name", "count")
