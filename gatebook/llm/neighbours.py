@@ -15,6 +15,7 @@ from math import ceil, log2
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
@@ -31,6 +32,8 @@ _MIN_WIDTH = 16
 _PROBE_CELLS = 2**21
 # Far above the rounding error of a matrix product, so that a shortlist never loses a tie.
 _SHORTLIST_MARGIN = 1e-9
+_VECTORS = pa.schema({"vec_id": pa.int64(), "embedding": pa.list_(pa.float64())})
+_FOUND = "query_id long, vec_id long, score double"
 
 
 def hadamard(rows: np.ndarray) -> np.ndarray:
@@ -160,8 +163,13 @@ class VectorIndex:
         return vectors.mapInArrow(partial(_add_buckets, family=self.hash, probes=probes), schema)
 
     def _compare_with_all(self, queries: DataFrame, k: int) -> DataFrame:
-        rows = _sides(queries, self.rows.drop("buckets")).withColumn("bucket", F.lit(0))
-        return _nearest(rows, F.lit(queries.count()), F.lit(self.size), k)
+        """One block of queries is sent to the stored rows. More meet them in shuffled tiles."""
+        vectors, count = self.rows.drop("buckets"), queries.count()
+        if count <= BLOCK_ROWS:
+            block = queries.sparkSession.sparkContext.broadcast(queries.toArrow())
+            return _ranked(vectors.mapInArrow(partial(_scan, block=block, k=k), _FOUND), k)
+        rows = _sides(queries, vectors).withColumn("bucket", F.lit(0))
+        return _nearest(rows, F.lit(count), F.lit(self.size), k)
 
 
 def recall_of(found: DataFrame, exact: DataFrame) -> float:
@@ -195,8 +203,10 @@ def _nearest(rows: DataFrame, queries: Column, vectors: Column, k: int) -> DataF
 
     tile = tiles_of(["bucket"], "vec_id", F.col("seeks"), blocks(queries), blocks(vectors))
     tiles = rows.select(tile.alias("tile"), "vec_id", "embedding", "seeks").groupBy("tile")
-    schema = "query_id long, vec_id long, score double"
-    found = tiles.applyInArrow(lambda tile: _rank_tile(tile, k), schema)
+    return _ranked(tiles.applyInArrow(lambda tile: _rank_tile(tile, k), _FOUND), k)
+
+
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     rank = F.dense_rank().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     ranked = found.select("query_id", rank.alias("rank"), "vec_id", "score")
     return ranked.where(F.col("rank") <= k).distinct()
@@ -230,6 +240,16 @@ def _dots(components: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.nda
     return dots
 
 
+def _scan(batches: Batches, block: Broadcast, k: int) -> Batches:
+    queries = block.value.cast(_VECTORS)
+    for batch in batches:
+        for start in range(0, len(batch), BLOCK_ROWS):
+            vectors = pa.table(batch.slice(start, BLOCK_ROWS)).cast(_VECTORS)
+            tile = pa.concat_tables([queries, vectors])
+            seeks = pa.array(np.arange(len(tile)) < len(queries))
+            yield from _rank_tile(tile.append_column("seeks", seeks), k).to_batches()
+
+
 def _rank_tile(tile: pa.Table, k: int) -> pa.Table:
     ids, seeks = tile["vec_id"].to_numpy(), tile["seeks"].to_numpy()
     components = np.ascontiguousarray(_matrix(tile["embedding"].combine_chunks()).T)

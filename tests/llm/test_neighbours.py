@@ -3,7 +3,7 @@ import pytest
 
 from gatebook.llm import plans
 from gatebook.llm.neighbours import CrossPolytopeHash, VectorIndex, hadamard, recall_of
-from tests.comparison import assert_same_rows, rows_of
+from tests.comparison import assert_same_rows, physical_plan, rows_of
 from tests.llm.texts import sql_rows, table
 
 VECTORS = "vec_id long, embedding array<double>"
@@ -67,6 +67,17 @@ def test_a_crowded_bucket_is_split_and_tuning_holds_beyond_its_sample(
     assert_same_rows(found.where("query_id % 3 = 0"), rows_of(exact.where("query_id % 3 = 0")))
 
 
+def test_one_block_of_queries_is_searched_exactly_without_moving_a_vector(spark, monkeypatch):
+    monkeypatch.setattr("gatebook.llm.neighbours.BLOCK_ROWS", 16)
+    vectors = np.random.default_rng(4).normal(size=(600, 8)).astype(np.float32)
+    vectors[::3] = vectors[0]
+    rows = list(enumerate(vectors.tolist()))
+    index = VectorIndex(table(spark, rows, "vec_id long, embedding array<float>"))
+    found = index.exact_search(table(spark, rows[:16], VECTORS))
+    assert "FlatMapGroupsInArrow" not in physical_plan(found)
+    assert_same_rows(found, brute_force(rows, list(range(16))))
+
+
 def test_odd_rows(spark):
     usable = [(0, [1.0, 0.0]), (1, [-1.0, 0.0]), (2, [0.0, 2.0]), (3, [1.0, 0.0])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
