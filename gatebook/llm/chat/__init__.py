@@ -6,6 +6,7 @@ from gatebook.llm.chat.layouts import (
     Layout,
     Turn,
     canonical_turns,
+    gather_by_length,
     gather_turns,
     layout_census,
 )
@@ -19,6 +20,7 @@ __all__ = [
     "audit_formatted",
     "canonical_turns",
     "format_turns",
+    "gather_by_length",
     "gather_turns",
     "layout_census",
     "parse_formatted",

@@ -18,6 +18,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.llm.arrays import Batches, slices
+from gatebook.llm.frames import store
+from gatebook.operators.joins import HotKeys, skew_join
 from gatebook.operators.numbering import number_rows
 
 TURNS = "array<struct<role: string, text: string>>"
@@ -165,19 +167,42 @@ def gather_turns(rows: DataFrame, part_turns: int = PART_TURNS) -> DataFrame:
     A conversation comes in parts of ``part_turns`` turns, numbered from 0, so that none has to fit
     in one task. Turns go by number with nulls last, and ties by role and text. Every row is a
     turn, also a repeated one. A null role or text is empty, and rows without a ``conv_id`` form one
-    conversation.
+    conversation. Other columns are ignored, and an empty table gives no rows.
     """
-    turns = rows.selectExpr(
-        "conv_id",
-        "turn",
-        *(f"coalesce(string({name}), '') AS {name}" for name in ("role", "text")),
-        "spark_partition_id() AS origin",
+    whole, in_parts = gather_by_length(rows, part_turns)
+    return whole.unionByName(in_parts)
+
+
+def gather_by_length(rows: DataFrame, part_turns: int = PART_TURNS) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``gather_turns`` in two tables: conversations of one part, and longer ones.
+
+    The long ones are found from the ids alone. Only their turns have to be numbered across tasks;
+    all other text is shuffled once.
+    """
+    texts = (f"coalesce(string({name}), '') AS {name}" for name in ("role", "text"))
+    turns = rows.selectExpr("conv_id", "turn", *texts)
+    sizes = turns.groupBy("conv_id").agg(F.count("*").alias("size"))
+    long = store(sizes.where(F.col("size") > part_turns), "long-conversations")
+    if long.isEmpty():
+        whole = _parts(turns, "0L")
+        return whole, whole.limit(0)
+
+    hot = HotKeys(long, ["conv_id"], weight="size")
+    of_short, of_long = (
+        skew_join(turns, long, ["conv_id"], how, hot=hot, null_safe=True)
+        for how in ("left_anti", "left_semi")
     )
+    of_long = of_long.withColumn("origin", F.spark_partition_id())
     order = [F.asc_nulls_last("turn"), "role", "text", "origin"]
-    numbered = number_rows(turns, order, "place", group=["conv_id"])
-    ordered = F.sort_array(F.collect_list(F.struct("place", "role", "text")))
-    parts = numbered.groupBy("conv_id", F.expr(f"(place - 1) div {part_turns}").alias("part"))
-    return parts.agg(F.transform(ordered, lambda turn: turn.dropFields("place")).alias("turns"))
+    numbered = number_rows(of_long, order, "place", group=["conv_id"])
+    return _parts(of_short, "0L"), _parts(numbered, f"(place - 1) div {part_turns}")
+
+
+def _parts(turns: DataFrame, part: str) -> DataFrame:
+    ordered = F.sort_array(F.collect_list(F.struct(F.isnull("turn"), "turn", "role", "text")))
+    spoken = F.transform(ordered, lambda turn: F.struct(turn["role"], turn["text"])).cast(TURNS)
+    parts = turns.withColumn("part", F.expr(part)).groupBy("conv_id", "part")
+    return parts.agg(spoken.alias("turns"))
 
 
 def field_paths(node: object, path: str = "") -> set[str]:

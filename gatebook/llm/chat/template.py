@@ -53,16 +53,18 @@ def format_turns(conversations: DataFrame) -> DataFrame:
     return rows.mapInArrow(_format, f"conv_id long, part long, formatted string, {spans}")
 
 
-def audit_formatted(formatted: DataFrame) -> DataFrame:
+def audit_formatted(formatted: DataFrame, whole: bool = False) -> DataFrame:
     """Read the rows of ``format_turns`` back, and give each conversation's counts and digests.
 
     ``turns_sha256`` covers role, line feed, text and line feed of every turn. ``loss_chars`` and
     ``loss_sha256`` cover the unescaped text under the mask. A digest has to see its input in order,
-    so a conversation's parts stream through one task, which holds one batch at a time.
+    so a conversation's parts stream through one task, which holds one batch at a time. Where each
+    row is known to be a ``whole`` conversation, nothing is shuffled.
     """
-    rows = formatted.select("conv_id", "part", "formatted", "loss_spans").repartition("conv_id")
-    ordered = rows.sortWithinPartitions("conv_id", "part", "formatted")
-    return ordered.mapInArrow(_audit, from_arrow_schema(_AUDIT))
+    rows = formatted.select("conv_id", "part", "formatted", "loss_spans")
+    if not whole:
+        rows = rows.repartition("conv_id").sortWithinPartitions("conv_id", "part", "formatted")
+    return rows.mapInArrow(_audit, from_arrow_schema(_AUDIT))
 
 
 def escape(text: str) -> str:

@@ -9,7 +9,7 @@ from hypothesis import strategies as st
 from gatebook.llm import chat
 from gatebook.llm.chat.layouts import field_paths, fingerprint_of
 from gatebook.llm.chat.template import CONTROL_STRINGS, escape, render, unescape
-from tests.comparison import assert_same_rows
+from tests.comparison import assert_same_rows, physical_plan
 from tests.llm.texts import table
 
 RECORDS = "conv_id long, part long, record string"
@@ -108,6 +108,20 @@ def test_turn_rows_come_back_from_the_formatted_text_in_order(spark, as_at_scale
     assert_same_rows(chat.audit_formatted(chat.format_turns(parts)), expected)
 
 
+def test_short_conversations_are_shuffled_once_and_only_long_ones_come_in_parts(spark):
+    sizes = {1: 1, 2: 4, 3: 5, None: 9}
+    rows = [(key, n, "user", "Q") for key, size in sizes.items() for n in range(size)]
+    short, long = chat.gather_by_length(table(spark, rows, ROWS), part_turns=4)
+    assert_same_rows(
+        long.selectExpr("conv_id", "part", "size(turns)"),
+        [(3, 0, 4), (3, 1, 1), (None, 0, 4), (None, 1, 4), (None, 2, 1)],
+    )
+    audited = chat.audit_formatted(chat.format_turns(short), whole=True)
+    assert physical_plan(audited).count("Exchange hashpartitioning") == 1
+    assert_same_rows(audited.select("conv_id", "n_turns"), [(1, 1), (2, 4)])
+    assert_same_rows(audited, chat.audit_formatted(chat.format_turns(short)).collect())
+
+
 def test_empty_tables(spark):
     assert chat.gather_turns(table(spark, [], ROWS)).count() == 0
     turns = chat.canonical_turns(table(spark, [], RECORDS))
