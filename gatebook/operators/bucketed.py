@@ -4,8 +4,9 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,19 @@ from pyspark.sql.types import StructType
 from gatebook.folders import Folder
 from gatebook.operators.joins import HotKeys, fits_broadcast, lanes_of
 from gatebook.operators.rows import one_row
-from gatebook.session import shuffle_partitions
+from gatebook.session import session_settings, shuffle_partitions
+from gatebook.workspace import scratch_path
+
+# Neighbouring rows go to a bucket together, so that its files are few and compress well.
+ROWS_PER_RUN = 2**17
+# A task holds what was looked up for one bucket in memory, so buckets must not grow with the table.
+_RUNS_PER_BUCKET = 4
+_IN_PLACE = {
+    # Lets a join use buckets that go by only one of its keys.
+    "spark.sql.requireAllClusterKeysForCoPartition": "false",
+    # Lets a task write several buckets or partitions without sorting its rows first.
+    "spark.sql.maxConcurrentOutputFileWriters": "32",
+}
 
 
 class BucketedRows:
@@ -31,14 +44,7 @@ class BucketedRows:
         layout = spark.read.schema("buckets INT, lanes STRING").parquet(f"{path}/layout")
         self._layout, (self._buckets, lanes) = layout, layout.first()
         self._lanes = lanes_of(keys, {int(n): hashes for n, hashes in json.loads(lanes).items()})
-        columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
-        location = Folder(spark, f"{path}/rows").uri().replace("\\", "\\\\").replace("'", "\\'")
-        with _passing_table_name(spark) as name:
-            spark.sql(
-                f"""CREATE TABLE {name} ({columns}, _slot BIGINT) USING parquet
-                CLUSTERED BY (_slot) INTO {self._buckets} BUCKETS LOCATION '{location}'"""
-            )
-            self._stored = spark.table(name)
+        self._stored = _read_buckets(spark, schema, self._buckets, path)
 
     @staticmethod
     def write(rows: DataFrame, path: str, keys: Sequence[str], hot: HotKeys | None = None) -> None:
@@ -77,18 +83,56 @@ class BucketedRows:
         return joined.drop("_partner_slot", "_partner_key")
 
 
+@contextmanager
+def replaced_in_place(
+    rows: DataFrame, columns: Sequence[str], look_up: Callable[[DataFrame], DataFrame]
+) -> Iterator[DataFrame]:
+    """Wide ``rows`` with ``columns`` replaced by what ``look_up`` finds, for use inside the block.
+
+    The other columns are never shuffled or sorted. The rows are numbered and stored in buckets by
+    the tasks that read them. ``look_up`` gets ``columns`` and the numbers, which it must keep, and
+    only its result travels to the buckets.
+    """
+    spark = rows.sparkSession
+    buckets = max(shuffle_partitions(spark), ceil(rows.count() / ROWS_PER_RUN / _RUNS_PER_BUCKET))
+    run = F.expr(f"_row div {ROWS_PER_RUN}")
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    scratch = Folder(spark, scratch_path(spark, "in-place"))
+    with scratch.while_needed(), session_settings(spark, _IN_PLACE):
+        _write_buckets(numbered.withColumn("_slot", run), buckets, scratch.path)
+        stored = _read_buckets(spark, numbered.schema, buckets, scratch.path)
+        found = look_up(stored.select("_row", *columns)).withColumn("_slot", run)
+        joined = stored.drop(*columns).join(found.hint("shuffle_hash"), ["_slot", "_row"])
+        yield joined.drop("_slot", "_row")
+
+
 def _slot(keys: Sequence[str], lane: Column) -> Column:
     return F.xxhash64(*keys, lane)
 
 
 def _write(slotted: DataFrame, layout: DataFrame, buckets: int, path: str) -> None:
-    spark = slotted.sparkSession
     layout.write.parquet(f"{path}/layout")
+    _write_buckets(slotted, buckets, path)
+
+
+def _write_buckets(slotted: DataFrame, buckets: int, path: str) -> None:
+    spark = slotted.sparkSession
     with _passing_table_name(spark) as name:
         writer = slotted.write.bucketBy(buckets, "_slot")
         writer.saveAsTable(name, format="parquet", path=Folder(spark, f"{path}/rows").uri())
 
 
+def _read_buckets(spark: SparkSession, schema: StructType, buckets: int, path: str) -> DataFrame:
+    columns = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    location = Folder(spark, f"{path}/rows").uri().replace("\\", "\\\\").replace("'", "\\'")
+    with _passing_table_name(spark) as name:
+        spark.sql(
+            f"""CREATE TABLE {name} ({columns}, _slot BIGINT) USING parquet
+            CLUSTERED BY (_slot) INTO {buckets} BUCKETS LOCATION '{location}'"""
+        )
+        return spark.table(name)
+
+
 @contextmanager
 def _passing_table_name(spark: SparkSession) -> Iterator[str]:
     """Spark knows buckets only through its catalog. Dropping an external table keeps its files."""

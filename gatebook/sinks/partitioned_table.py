@@ -12,11 +12,20 @@ class PartitionedTable:
     """Folders ``version=<n>/<column>=<value>``, of which each value's highest version counts.
 
     A write gets its number only once it is complete, so readers see all of it or none. The table
-    has one writer at a time and deletes nothing. ``column`` holds numbers or dates.
+    has one writer at a time and deletes nothing. ``column`` holds numbers or dates. Rows that
+    come in tasks of a fit size can be written without a shuffle, by turning off ``rebalance``.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, column: str) -> None:
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        column: str,
+        rebalance: bool = True,
+    ) -> None:
         self._spark, self._schema, self._column = spark, schema, column
+        self._rebalance = rebalance
         self._folder = Folder(spark, path)
 
     def replace(self, rows: DataFrame, *emptied: object) -> None:
@@ -26,7 +35,9 @@ class PartitionedTable:
         """
         number = len(self._folder.names())
         attempt = self._folder / f"_attempt-{number}"
-        rows = rows.to(self._schema).hint("rebalance", self._column)
+        rows = rows.to(self._schema)
+        if self._rebalance:
+            rows = rows.hint("rebalance", self._column)
         rows.write.partitionBy(self._column).parquet(attempt.path)
         for value in emptied:
             partition = attempt / f"{self._column}={_NULL_PARTITION if value is None else value}"

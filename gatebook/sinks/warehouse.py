@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
-from gatebook.operators.joins import join_null_safe, skew_join
+from gatebook.operators.bucketed import replaced_in_place
+from gatebook.operators.joins import HotKeys, join_null_safe, skew_join
 from gatebook.operators.numbering import number_rows
 from gatebook.operators.rows import check_row_count, union_by_name
 from gatebook.schema import VISITEE, VISITOR
@@ -41,12 +42,15 @@ class People:
         new = new.withColumn(self.id, F.col("number") + last_id)
         self.table.upsert(union_by_name([new, changed.where(F.isnotnull(self.id))]))
 
-    def replace_names(self, rows: DataFrame) -> DataFrame:
-        ids = self.table.read().drop(self._since)
-        return skew_join(rows, ids, self._names, "left", null_safe=True).drop(*self._names)
+    def replace_names(self, rows: DataFrame, log: DataFrame) -> DataFrame:
+        """Ids for the names in ``rows``. Hot names are counted in the ``log`` they come from."""
+        ids, hot = self.table.read().drop(self._since), HotKeys(log, self._names)
+        return skew_join(rows, ids, self._names, "left", hot=hot, null_safe=True).drop(*self._names)
 
-    def add_names(self, visits: DataFrame) -> DataFrame:
-        return skew_join(visits, self.table.read(), [self.id], "left")
+    def add_names(self, rows: DataFrame, visits: DataFrame) -> DataFrame:
+        """Names for the ids in ``rows``. Hot ids are counted in their stored ``visits``."""
+        hot = HotKeys(visits, [self.id])
+        return skew_join(rows, self.table.read(), [self.id], "left", hot=hot)
 
     def check(self, visits: DataFrame) -> None:
         """Fail unless every id in ``visits`` belongs to exactly one person."""
@@ -68,13 +72,20 @@ class VisitWarehouse:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.visitors = People(spark, path, "visitor", VISITOR)
         self.visitees = People(spark, path, "visitee", VISITEE)
-        self.visits = PartitionedTable(spark, f"{path}/visits", _VISIT, "release_id")
+        self.visits = PartitionedTable(
+            spark, f"{path}/visits", _VISIT, "release_id", rebalance=False
+        )
 
     def load(self, log: DataFrame) -> None:
         """Store some whole releases of the raw log. Earlier visits are neither read nor written."""
+
+        def ids_of(names: DataFrame) -> DataFrame:
+            return self.visitors.replace_names(self.visitees.replace_names(names, log), log)
+
         self.visitors.register(log)
         self.visitees.register(log)
-        self.visits.replace(self.visitors.replace_names(self.visitees.replace_names(log)))
+        with replaced_in_place(log, (*VISITOR, *VISITEE), ids_of) as visits:
+            self.visits.replace(visits)
 
     def check(self) -> None:
         for people in (self.visitors, self.visitees):
@@ -82,4 +93,6 @@ class VisitWarehouse:
 
     def named_visits(self) -> DataFrame:
         """Every visit with the names and first releases that are stored under its two ids."""
-        return self.visitors.add_names(self.visitees.add_names(self.visits.read()))
+        visits = self.visits.read()
+        # Visitees are few and often broadcast. Added last, their names then miss every shuffle.
+        return self.visitees.add_names(self.visitors.add_names(visits, visits), visits)

@@ -36,3 +36,10 @@ def written_plans() -> Iterator[list[str]]:
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(ClassicDataFrame, "write", property(recording))
         yield plans
+
+
+def shuffled_bytes(spark: SparkSession) -> int:
+    """All that the local session has written to shuffles so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()

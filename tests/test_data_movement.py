@@ -18,10 +18,11 @@ from gatebook.operators.overlap import tiled_sides
 from gatebook.plans import quality
 from gatebook.sinks.amended_log import AmendedLog
 from gatebook.sinks.key_set import KeySet
+from gatebook.sinks.warehouse import VisitWarehouse
 from gatebook.sources.tables import VISIT_AMENDMENTS, VISIT_LOG
 from tests.builders import frame
 from tests.comparison import assert_same_rows, physical_plan
-from tests.scale import written_plans
+from tests.scale import shuffled_bytes, written_plans
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
 
@@ -68,6 +69,36 @@ def test_amendments_neither_shuffle_nor_rewrite_the_stored_log(spark, tmp_path):
     assert sorted(tmp_path.glob("released/rows/*.parquet")) == files
 
 
+NOTE_BYTES = 4_000
+
+
+@pytest.fixture
+def noted_log(spark, tmp_path):
+    """600 records, each with a long note that does not compress."""
+    chance = random.Random(1)
+    rows = [
+        {
+            "release_id": n % 2,
+            "uin": str(n),
+            "last_name": chance.choice([None, "HOT", str(n)]),
+            "visitee_last_name": chance.choice([None, "HOT", str(n % 50)]),
+            "meeting_room": chance.randbytes(NOTE_BYTES // 2).hex(),
+        }
+        for n in range(600)
+    ]
+    frame(spark, VISIT_LOG, rows).write.parquet(str(tmp_path / "log"))
+    return spark.read.parquet(str(tmp_path / "log"))
+
+
+def test_the_warehouse_shuffles_names_but_not_visits(spark, tmp_path, noted_log, monkeypatch):
+    monkeypatch.setattr("gatebook.operators.bucketed.ROWS_PER_RUN", 8, raising=False)
+    warehouse = VisitWarehouse(spark, str(tmp_path / "warehouse"))
+    before = shuffled_bytes(spark)
+    warehouse.load(noted_log)
+    assert 0 < shuffled_bytes(spark) - before < noted_log.count() * NOTE_BYTES / 5
+    assert_same_rows(warehouse.named_visits().select(*noted_log.columns), noted_log.collect())
+
+
 def graph_of(spark, links):
     schema = f"{LEFT} BIGINT, {RIGHT} BIGINT, weight BIGINT, members BIGINT"
     return BipartiteGraph(frame(spark, schema, [(a, b, 1, 1) for a, b in links]))
