@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gatebook.operators.joins import skew_join
+from gatebook.operators.key_filter import KeyFilter
 from gatebook.operators.numbering import number_rows
 from gatebook.operators.rows import union_by_name
 from gatebook.schema import AMENDMENT_ORDER, RECORD_COLUMNS, RECORD_KEY
@@ -38,8 +39,10 @@ def log_as_of(log: DataFrame, releases: DataFrame, amendments: DataFrame, day: d
     released = skew_join(log, published, ["release_id"], "left_semi")
     issued = amendments.where(F.to_date("issued_at") <= day)
     latest = materialize(latest_amendments(issued), "amendments")
-    untouched = skew_join(
-        released, latest.select(*RECORD_KEY), RECORD_KEY, "left_anti", null_safe=True
+    keys = latest.select(*RECORD_KEY)
+    amended = KeyFilter(keys, RECORD_KEY)
+    untouched = amended.ruled_out(released).unionByName(
+        skew_join(amended.candidates(released), keys, RECORD_KEY, "left_anti", null_safe=True)
     )
     rows = union_by_name([untouched, latest.where("withdrawn IS NOT TRUE")])
     return rows.select("release_id", *RECORD_COLUMNS, "amendment_id")
@@ -92,8 +95,11 @@ def change_feed(log: DataFrame, amendments: DataFrame) -> DataFrame:
         " + ".join(f"if(content.{n} <=> prior.{n}, 0, {1 << i})" for i, n in enumerate(values))
     )
     firsts = versions.where(F.isnull("prior_id")).select(*RECORD_KEY, *AMENDMENT_ORDER, "content")
-    released = log.select(*RECORD_KEY, F.struct(*values).alias("prior"))
-    met = skew_join(released, materialize(firsts, "firsts"), RECORD_KEY, null_safe=True)
+    firsts = materialize(firsts, "firsts")
+    # Few records are ever amended, so most of the log need not be shuffled.
+    amended = KeyFilter(firsts, RECORD_KEY).candidates(log)
+    released = amended.select(*RECORD_KEY, F.struct(*values).alias("prior"))
+    met = skew_join(released, firsts, RECORD_KEY, null_safe=True)
     changes = (
         union_by_name([versions, met])
         .groupBy("amendment_id", "issued_at", *RECORD_KEY)

@@ -2,10 +2,11 @@
 
 import random
 import re
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
+from gatebook.analyses.amendments import change_feed, log_as_of
 from gatebook.operators.graph.bipartite import (
     LEFT,
     RIGHT,
@@ -19,7 +20,8 @@ from gatebook.plans import quality
 from gatebook.sinks.amended_log import AmendedLog
 from gatebook.sinks.key_set import KeySet
 from gatebook.sinks.warehouse import VisitWarehouse
-from gatebook.sources.tables import VISIT_AMENDMENTS, VISIT_LOG
+from gatebook.sources.tables import MONTHLY_RELEASES, VISIT_AMENDMENTS, VISIT_LOG
+from gatebook.workspace import materialize
 from tests.builders import frame
 from tests.comparison import assert_same_rows, physical_plan
 from tests.scale import shuffled_bytes, written_plans
@@ -99,6 +101,45 @@ def test_the_warehouse_shuffles_names_but_not_visits(spark, tmp_path, noted_log,
     assert_same_rows(warehouse.named_visits().select(*noted_log.columns), noted_log.collect())
 
 
+def resized(spark, log):
+    """Amendments that give the first twenty records a party size."""
+    issued = {"issued_at": datetime(2023, 7, 1), "total_people": 2}
+    records = log.where("int(uin) < 20").drop("release_id").collect()
+    rows = [{**row.asDict(), **issued, "amendment_id": int(row.uin)} for row in records]
+    return frame(spark, VISIT_AMENDMENTS, rows)
+
+
+def test_the_change_feed_shuffles_only_amended_records(spark, noted_log):
+    amendments, before = resized(spark, noted_log), shuffled_bytes(spark)
+    changes = change_feed(noted_log, amendments).select("prior_rows", "action", "changed_columns")
+    assert_same_rows(changes, [(1, "update", ["total_people"])] * 20)
+    assert 0 < shuffled_bytes(spark) - before < noted_log.count() * NOTE_BYTES / 2
+
+
+def test_the_earlier_log_shuffles_only_amended_records(spark, noted_log, configure):
+    day = date(2023, 7, 1)
+    published = [{"release_id": n, "published_on": day} for n in (0, 1)]
+    releases = materialize(frame(spark, MONTHLY_RELEASES, published).coalesce(1), "releases")
+    # Enough for the list of releases, which is short at any scale, but not for the amended keys.
+    configure({"spark.sql.autoBroadcastJoinThreshold": "600"})
+    amendments, before = resized(spark, noted_log), shuffled_bytes(spark)
+    known = log_as_of(noted_log, releases, amendments, day)
+    expected = noted_log.selectExpr("uin", "meeting_room", "if(int(uin) < 20, 2, NULL)")
+    assert_same_rows(known.select("uin", "meeting_room", "total_people"), expected.collect())
+    assert 0 < shuffled_bytes(spark) - before < noted_log.count() * NOTE_BYTES / 2
+
+
+def test_an_overfull_key_filter_changes_no_result(spark, noted_log, monkeypatch):
+    monkeypatch.setattr("gatebook.operators.key_filter.MAX_WORDS", 1)
+    day, amendments = date(2023, 7, 1), resized(spark, noted_log)
+    published = [{"release_id": n, "published_on": day} for n in (0, 1)]
+    known = log_as_of(noted_log, frame(spark, MONTHLY_RELEASES, published), amendments, day)
+    expected = [(str(n), n if n < 20 else None) for n in range(600)]
+    assert_same_rows(known.select("uin", "amendment_id"), expected)
+    changes = change_feed(noted_log, amendments).select("amendment_id", "prior_rows")
+    assert_same_rows(changes, [(n, 1) for n in range(20)])
+
+
 def graph_of(spark, links):
     schema = f"{LEFT} BIGINT, {RIGHT} BIGINT, weight BIGINT, members BIGINT"
     return BipartiteGraph(frame(spark, schema, [(a, b, 1, 1) for a, b in links]))
