@@ -85,16 +85,20 @@ class BucketedRows:
 
 @contextmanager
 def replaced_in_place(
-    rows: DataFrame, columns: Sequence[str], look_up: Callable[[DataFrame], DataFrame]
+    rows: DataFrame,
+    columns: Sequence[str],
+    look_up: Callable[[DataFrame], DataFrame],
+    length: int | None = None,
 ) -> Iterator[DataFrame]:
     """Wide ``rows`` with ``columns`` replaced by what ``look_up`` finds, for use inside the block.
 
     The other columns are never shuffled or sorted. The rows are numbered and stored in buckets by
     the tasks that read them. ``look_up`` gets ``columns`` and the numbers, which it must keep, and
-    only its result travels to the buckets.
+    only its result travels to the buckets. The rows are counted unless their ``length`` is given.
     """
     spark = rows.sparkSession
-    buckets = max(shuffle_partitions(spark), ceil(rows.count() / ROWS_PER_RUN / _RUNS_PER_BUCKET))
+    length = rows.count() if length is None else length
+    buckets = max(shuffle_partitions(spark), ceil(length / ROWS_PER_RUN / _RUNS_PER_BUCKET))
     run = F.expr(f"_row div {ROWS_PER_RUN}")
     numbered = rows.withColumn("_row", F.monotonically_increasing_id())
     scratch = Folder(spark, scratch_path(spark, "in-place"))

@@ -48,6 +48,20 @@ class HotKeys:
         return lanes_of(keys, self.by_lanes)
 
 
+class NoHotKeys(HotKeys):
+    """For a table whose keys are known to differ, so that there is nothing to count."""
+
+    def __init__(self) -> None:
+        self.by_lanes = {}
+
+
+def hot_among(counts: DataFrame, keys: Sequence[str], weight: str, total: int) -> HotKeys:
+    """The hot keys of ``total`` rows, from stored ``counts``, whose scan skips the other keys."""
+    all_lanes = _LANES_PER_PARTITION * shuffle_partitions(counts.sparkSession)
+    lane = max(ROWS_PER_LANE, total // all_lanes)
+    return HotKeys(counts.where(F.col(weight) > lane), keys, weight)
+
+
 def lanes_of(keys: Sequence[str], by_lanes: Mapping[int, Sequence[int]]) -> Column:
     """A key's lanes, as one SQL text because ``isin`` would call the JVM for each hash."""
     key = f"xxhash64({', '.join(f'`{name}`' for name in keys)})"

@@ -71,7 +71,7 @@ def build_visit_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = VisitWarehouse(spark, scratch_path(spark, "warehouse"))
     for delivery in (~is_newest, is_newest):
         warehouse.load(log.where(delivery))
-    warehouse.check()
+    hot_ids = warehouse.check()
     visitor, visitee = ["visitor_id", *VISITOR], ["visitee_id", *VISITEE]
     columns = ["release_id", "uin", *visitor, "visitor_since", *visitee, "visitee_since"]
-    return warehouse.named_visits().select(*columns)
+    return warehouse.named_visits(hot_ids).select(*columns)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gatebook.folders import Folder
-from gatebook.operators.joins import skew_join
+from gatebook.operators.joins import NoHotKeys, skew_join
 from gatebook.operators.rows import union_by_name
 
 _COMMIT_NAME = re.compile(r"(\d{10})-(snapshot|changes)")
@@ -23,7 +23,8 @@ class KeyedTable:
     folded into a new snapshot. The table has one writer at a time and deletes nothing.
 
     Of the rows with one key, the one written last holds; or, if ``greatest`` names columns, the one
-    that is greatest in those, whenever it was written.
+    that is greatest in those, whenever it was written. ``unique`` promises that no key is repeated
+    even in ``replace``, which spares every read a search of the snapshot for hot keys.
     """
 
     def __init__(
@@ -34,6 +35,7 @@ class KeyedTable:
         keys: Sequence[str],
         compact_after: int = 16,
         greatest: Sequence[str] = (),
+        unique: bool = False,
     ) -> None:
         self._spark = spark
         self._folder = Folder(spark, path)
@@ -41,6 +43,7 @@ class KeyedTable:
         self._keys = list(keys)
         self._compact_after = compact_after
         self._greatest = greatest
+        self._unique = unique
 
     def exists(self) -> bool:
         return bool(self._live())
@@ -66,6 +69,7 @@ class KeyedTable:
             self._scan(changes).select(*self._keys),
             self._keys,
             "left_anti",
+            hot=NoHotKeys() if self._unique else None,
             spread_by="_position",
             null_safe=True,
         ).drop("_position")

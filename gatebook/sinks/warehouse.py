@@ -1,11 +1,14 @@
 """The log as a table of visits that refers by id to tables of visitors and visitees."""
 
+from collections.abc import Mapping
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructType
 
 from gatebook.operators.bucketed import replaced_in_place
-from gatebook.operators.joins import HotKeys, join_null_safe, skew_join
+from gatebook.operators.joins import HotKeys, fits_broadcast, hot_among, join_null_safe, skew_join
 from gatebook.operators.numbering import number_rows
 from gatebook.operators.rows import check_row_count, union_by_name
 from gatebook.schema import VISITEE, VISITOR
@@ -18,6 +21,17 @@ _VISIT = StructType([field for field in VISIT_LOG if field.name not in (*VISITOR
 _VISIT = _VISIT.add("visitor_id", LongType()).add("visitee_id", LongType())
 
 
+@dataclass(frozen=True)
+class Delivery:
+    """A registered log in one role: ``ids`` for its people, ``counts`` of ``visits`` by name.
+
+    Names that make no person are counted too, because their rows also go through the joins.
+    """
+
+    ids: DataFrame
+    counts: DataFrame
+
+
 class People:
     """Everyone in one role: names, ``<role>_id``, and their least release as ``<role>_since``.
 
@@ -27,38 +41,51 @@ class People:
     def __init__(self, spark: SparkSession, path: str, role: str, names: tuple[str, ...]) -> None:
         self.id, self._since, self._names = f"{role}_id", f"{role}_since", names
         schema = [f"{self.id} BIGINT", *(f"{n} STRING" for n in names), f"{self._since} BIGINT"]
-        self.table = KeyedTable(spark, f"{path}/{role}s", ", ".join(schema), names)
+        self.table = KeyedTable(spark, f"{path}/{role}s", ", ".join(schema), names, unique=True)
 
-    def register(self, log: DataFrame) -> None:
+    def register(self, log: DataFrame) -> Delivery:
         """Give the next free ids to the people of ``log`` who have none. No id ever changes."""
-        named = log.where(F.isnotnull(self._names[-1])).groupBy(*self._names)
-        delivered = named.agg(F.min("release_id").alias("release"))
+        delivered = log.groupBy(*self._names).agg(
+            F.min("release_id").alias("release"), F.count("*").alias("visits")
+        )
         compared = join_null_safe(delivered, self.table.read(), self._names, "left")
-        changed = compared.where(F.isnull(self.id) | (F.col("release") < F.col(self._since)))
-        changed = materialize(changed.withColumn(self._since, F.col("release")), "people")
+        compared = materialize(compared, "people")
+        known = compared.where(F.isnotnull(self.id))
+        unknown = compared.where(F.isnull(self.id) & F.isnotnull(self._names[-1]))
 
         last_id = self.table.versions().agg(F.max(self.id)).first()[0] or 0
-        new = number_rows(changed.where(F.isnull(self.id)), self._names, "number")
+        new = number_rows(unknown.select(*self._names, "release"), self._names, "number")
         new = new.withColumn(self.id, F.col("number") + last_id)
-        self.table.upsert(union_by_name([new, changed.where(F.isnotnull(self.id))]))
-
-    def replace_names(self, rows: DataFrame, log: DataFrame) -> DataFrame:
-        """Ids for the names in ``rows``. Hot names are counted in the ``log`` they come from."""
-        ids, hot = self.table.read().drop(self._since), HotKeys(log, self._names)
-        return skew_join(rows, ids, self._names, "left", hot=hot, null_safe=True).drop(*self._names)
-
-    def add_names(self, rows: DataFrame, visits: DataFrame) -> DataFrame:
-        """Names for the ids in ``rows``. Hot ids are counted in their stored ``visits``."""
-        hot = HotKeys(visits, [self.id])
-        return skew_join(rows, self.table.read(), [self.id], "left", hot=hot)
-
-    def check(self, visits: DataFrame) -> None:
-        """Fail unless every id in ``visits`` belongs to exactly one person."""
-        used = visits.where(F.isnotnull(self.id)).select(self.id, F.lit(True).alias("used"))
+        changed = union_by_name([new, known.where(F.col("release") < F.col(self._since))])
+        self.table.upsert(changed.withColumn(self._since, F.col("release")))
+
+        ids = self.table.read().drop(self._since)
+        if last_id and not fits_broadcast(ids):
+            # Only this delivery's people need the shuffle. The filter skips the earlier files.
+            added = self.table.versions().where(F.col(self.id) > last_id)
+            ids = union_by_name([known, added]).select(*ids.columns)
+        return Delivery(ids, compared.select(*self._names, "visits"))
+
+    def replace_names(self, rows: DataFrame, delivery: Delivery, length: int) -> DataFrame:
+        """Ids for the names in ``rows``, which are the ``length`` rows of that ``delivery``."""
+        hot = hot_among(delivery.counts, self._names, "visits", length)
+        found = skew_join(rows, delivery.ids, self._names, "left", hot=hot, null_safe=True)
+        return found.drop(*self._names)
+
+    def add_names(self, rows: DataFrame, hot: HotKeys, spread_by: str) -> DataFrame:
+        """Names for the ids in ``rows``. ``hot`` and ``spread_by`` are as in ``skew_join``."""
+        return skew_join(rows, self.table.read(), [self.id], "left", hot=hot, spread_by=spread_by)
+
+    def check(self, visits: DataFrame) -> DataFrame:
+        """Fail unless every id in ``visits`` has exactly one person. Returns the visits per id."""
+        used = visits.select(self.id, F.lit(True).alias("used"))
         held = self.table.read().select(self.id, F.lit(True).alias("held"))
         ids = union_by_name([used, held]).groupBy(self.id)
-        faulty = ids.agg((F.bool_or("used") & (F.count("held") != 1)).alias("bad")).where("bad")
+        counts = ids.agg(F.count("used").alias("visits"), F.count("held").alias("people"))
+        counts = materialize(counts.where("visits > 0"), "ids")
+        faulty = counts.where(F.isnotnull(self.id) & (F.col("people") != 1))
         check_row_count(f"values of {self.id} without exactly one person", faulty.count(), 0)
+        return counts.drop("people")
 
 
 class VisitWarehouse:
@@ -78,21 +105,38 @@ class VisitWarehouse:
 
     def load(self, log: DataFrame) -> None:
         """Store some whole releases of the raw log. Earlier visits are neither read nor written."""
+        visitors, visitees = self.visitors.register(log), self.visitees.register(log)
+        length = _length(visitees.counts)
 
         def ids_of(names: DataFrame) -> DataFrame:
-            return self.visitors.replace_names(self.visitees.replace_names(names, log), log)
+            hosted = self.visitees.replace_names(names, visitees, length)
+            return self.visitors.replace_names(hosted, visitors, length)
 
-        self.visitors.register(log)
-        self.visitees.register(log)
-        with replaced_in_place(log, (*VISITOR, *VISITEE), ids_of) as visits:
+        with replaced_in_place(log, (*VISITOR, *VISITEE), ids_of, length) as visits:
             self.visits.replace(visits)
 
-    def check(self) -> None:
-        for people in (self.visitors, self.visitees):
-            people.check(self.visits.read())
+    def check(self) -> dict[str, HotKeys]:
+        """Fail unless every stored id has one person. Returns the hot keys of each id column."""
+        visits = self.visits.read()
+        counts = {people.id: people.check(visits) for people in (self.visitors, self.visitees)}
+        length = _length(counts[self.visitees.id])
+        return {key: hot_among(counts[key], [key], "visits", length) for key in counts}
 
-    def named_visits(self) -> DataFrame:
-        """Every visit with the names and first releases that are stored under its two ids."""
+    def named_visits(self, hot: Mapping[str, HotKeys] | None = None) -> DataFrame:
+        """Every visit with the names and first releases that are stored under its two ids.
+
+        ``hot`` is what ``check`` returned. Without it, the ids of the visits are counted here.
+        """
         visits = self.visits.read()
+        # Spreading hot ids by the whole row would read and shuffle columns that nobody selects.
+        named = visits.withColumn("_position", F.col("_metadata.row_index"))
         # Visitees are few and often broadcast. Added last, their names then miss every shuffle.
-        return self.visitees.add_names(self.visitors.add_names(visits, visits), visits)
+        for people in (self.visitors, self.visitees):
+            ids = hot[people.id] if hot else HotKeys(visits, [people.id])
+            named = people.add_names(named, ids, "_position")
+        return named.drop("_position")
+
+
+def _length(counts: DataFrame) -> int:
+    """All the visits in one role's ``counts``. Both roles give the same; visitees are fewer."""
+    return counts.agg(F.sum("visits")).first()[0] or 0

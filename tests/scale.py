@@ -1,6 +1,7 @@
 """Making small data take the paths of large data, and seeing which steps it takes."""
 
-from collections.abc import Iterator
+import uuid
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pytest
@@ -43,3 +44,20 @@ def shuffled_bytes(spark: SparkSession) -> int:
     context = spark.sparkContext._jsc.sc()
     context.listenerBus().waitUntilEmpty()
     return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def rows_read(spark: SparkSession, work: Callable[[], object]) -> int:
+    """The rows that ``work`` reads from files, plus the batches that it reads from caches."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        work()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    stages = {stage for job in jobs for stage in job.stageIds}
+    # A long session soon forgets skipped stages, which have read nothing.
+    known = filter(tracker.getStageInfo, stages)
+    return sum(store.lastStageAttempt(stage).inputRecords() for stage in known)

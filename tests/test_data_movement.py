@@ -16,7 +16,8 @@ from gatebook.operators.graph.bipartite import (
 )
 from gatebook.operators.joins import HotKeys
 from gatebook.operators.overlap import tiled_sides
-from gatebook.plans import quality
+from gatebook.plans import loading, quality
+from gatebook.schema import VISITOR
 from gatebook.sinks.amended_log import AmendedLog
 from gatebook.sinks.key_set import KeySet
 from gatebook.sinks.warehouse import VisitWarehouse
@@ -24,7 +25,7 @@ from gatebook.sources.tables import MONTHLY_RELEASES, VISIT_AMENDMENTS, VISIT_LO
 from gatebook.workspace import materialize
 from tests.builders import frame
 from tests.comparison import assert_same_rows, physical_plan
-from tests.scale import shuffled_bytes, written_plans
+from tests.scale import rows_read, shuffled_bytes, written_plans
 
 pytestmark = pytest.mark.usefixtures("as_at_scale")
 
@@ -101,6 +102,40 @@ def test_the_warehouse_shuffles_names_but_not_visits(spark, tmp_path, noted_log,
     assert_same_rows(warehouse.named_visits().select(*noted_log.columns), noted_log.collect())
 
 
+def test_the_warehouse_counts_names_and_ids_only_once(spark, tmp_path):
+    rows = [{"release_id": 1, "last_name": "HOT", "visitee_last_name": "HOT"}] * 2000
+    frame(spark, VISIT_LOG, rows).write.parquet(str(tmp_path / "visit_log.parquet"))
+    read = rows_read(spark, lambda: loading.build_visit_warehouse(spark, str(tmp_path)).collect())
+    # One pass finds the newest release, two register, three store, two check and one reads back.
+    assert read // len(rows) == 9
+
+
+def test_a_delivery_looks_up_only_its_own_people(spark, tmp_path, noted_log):
+    people = VisitWarehouse(spark, str(tmp_path / "warehouse")).visitors
+    people.register(noted_log)
+    later = [{"release_id": 2, "last_name": name} for name in ("HOT", "NEW", None)]
+    ids = people.register(frame(spark, VISIT_LOG, later)).ids
+    stored = people.table.read().where("last_name IN ('HOT', 'NEW')").select(*ids.columns)
+    assert_same_rows(ids, stored.collect())
+    assert 2 <= rows_read(spark, ids.collect) <= 4
+    assert rows_read(spark, people.table.read) == 0
+
+
+def test_the_warehouse_spreads_hot_and_missing_people(spark, tmp_path, noted_log):
+    warehouse = VisitWarehouse(spark, str(tmp_path / "warehouse"))
+    with written_plans() as plans:
+        warehouse.load(noted_log)
+    is_crowded = "last_name IS NULL OR last_name = 'HOT'"
+    names = noted_log.where(is_crowded).selectExpr(f"xxhash64({', '.join(VISITOR)})").distinct()
+    assert all(str(name) in plans[-1] for (name,) in names.collect())
+    hot = warehouse.check()
+    crowded = warehouse.named_visits(hot).where(is_crowded)
+    spread = crowded.where(hot["visitor_id"].lanes(["visitor_id"]) > 1)
+    assert spread.count() == noted_log.where(is_crowded).count()
+    plan = physical_plan(warehouse.named_visits(hot).select("uin", "last_name", "visitee_since"))
+    assert "_lane" in plan and "meeting_room" not in plan
+
+
 def resized(spark, log):
     """Amendments that give the first twenty records a party size."""
     issued = {"issued_at": datetime(2023, 7, 1), "total_people": 2}

@@ -165,6 +165,35 @@ def test_warehouse_ids_survive_a_stop_a_reload_and_an_earlier_release(spark, tmp
         warehouse.check()
 
 
+def test_the_warehouse_takes_empty_nameless_and_repeated_rows_but_no_shared_id(spark, tmp_path):
+    warehouse = VisitWarehouse(spark, str(tmp_path))
+    warehouse.load(frame(spark, VISIT_LOG, []))
+    assert warehouse.named_visits(warehouse.check()).isEmpty()
+    # Made-up names. An empty last name makes a person, and a null one does not.
+    names = [("ANN", None), (None, None), ("ANN", ""), (None, "ALDER"), (None, "ALDER")]
+    rows = [{"release_id": 1, "first_name": first, "last_name": last} for first, last in names]
+    warehouse.load(frame(spark, VISIT_LOG, rows))
+    columns, people = ("visitor_id", "first_name", "last_name"), warehouse.visitors.table
+    assert_same_rows(people.read().select(*columns), [(1, None, "ALDER"), (2, "ANN", "")])
+    assert_same_rows(
+        warehouse.named_visits(warehouse.check()).select(*columns),
+        [(None, None, None), (1, None, "ALDER")] * 2 + [(2, "ANN", "")],
+    )
+    people.upsert(people.read().where("visitor_id = 1").replace("ALDER", "BIRCH"))
+    with pytest.raises(RowCountError, match="visitor_id .* found 1"):
+        warehouse.check()
+
+
+@pytest.mark.usefixtures("as_at_scale")
+def test_an_earlier_release_finds_each_id_once_without_a_broadcast(spark, tmp_path):
+    people = VisitWarehouse(spark, str(tmp_path)).visitors
+    people.register(frame(spark, VISIT_LOG, [{"release_id": 2, "last_name": "BIRCH"}]))
+    earlier = [{"release_id": 1, "last_name": name} for name in ("ALDER", "BIRCH")]
+    ids = people.register(frame(spark, VISIT_LOG, earlier)).ids
+    assert_same_rows(ids.select("visitor_id", "last_name"), [(1, "BIRCH"), (2, "ALDER")])
+    assert_same_rows(people.table.read().select("visitor_id", "visitor_since"), [(1, 1), (2, 1)])
+
+
 @pytest.mark.usefixtures("as_at_scale")
 def test_the_warehouse_gives_the_log_back(spark, tmp_path):
     data_dir = str(AwkwardTables().write(tmp_path))
