conform_exports: stop reading a file at its header

Symptom: Loading CSV files by their headers read most lines twice, once to find the headers and once for the records.
Evidence: The two header stages read 823,756 lines to find 98 headers, because each task sent whole Arrow batches to a Python worker that kept one line.
Fix: The header scan uses Spark's limit per task, so it stops at the first filled line and needs no Python worker. csv_scan_by_name uses the same scan.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1480 -> 1038 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 4.01 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 151 -> 151 MB; at 6 GB of input CPU 8107 -> 4639 s, shuffle 5.14 -> 5.14 GB, spill 0.00 -> 0.00 GB, read 32.23 -> 20.18 GB, longest task 9 -> 6 s, peak JVM execution memory of a task 268 -> 268 MB; with hot keys, at 1 GB of input CPU 1726 -> 1020 s, shuffle 0.86 -> 0.86 GB, spill 0.00 -> 0.00 GB, read 5.18 -> 4.01 GB, longest task 7 -> 3 s, peak JVM execution memory of a task 151 -> 151 MB.

@@ -9,7 +9,6 @@ A file restored from the archive may lie in several pieces. They are read as tha
 
 import uuid
 from collections.abc import Iterator
-from itertools import islice
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,14 +78,15 @@ def stream_record_lines(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_headers(spark: SparkSession, folder: str) -> DataFrame:
     """``(file_path, line)`` for each file's header. A task stops reading once it has found it."""
+    lines = _one_split_per_task(spark, folder, _WHOLE_FILES).where(piece() == 0)
+    return _first_of_each_task(lines.select(file_path(), "line"))
 
-    def first_line(batches: Iterator) -> Iterator:
-        # Asking for a second batch ends a short file's input, so that Spark can reuse the worker.
-        for batch in list(islice(batches, 2))[:1]:
-            yield batch.slice(0, 1)
 
-    lines = _one_split_per_task(spark, folder, _WHOLE_FILES).where(piece() == 0)
-    return lines.select(file_path(), "line").mapInArrow(first_line, "file_path STRING, line STRING")
+def _first_of_each_task(rows: DataFrame) -> DataFrame:
+    """Spark plans a limit as a global one above one for each task. This keeps only the latter."""
+    spark, local_limit = rows.sparkSession, rows.limit(1)._jdf.queryExecution().analyzed().child()
+    dataset = getattr(spark._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(dataset.ofRows(spark._jsparkSession, local_limit), spark)
 
 
 def _one_split_per_task(spark: SparkSession, folder: str, size: int | None = None) -> DataFrame:

@@ -8,11 +8,14 @@ import pytest
 from gatebook import LENIENT, Convention
 from gatebook.cli import main
 from gatebook.schema import RECORD_COLUMNS
+from gatebook.sinks.conformed import conform_exports
 from gatebook.sources.archive import archive_exports, restore_exports
 from gatebook.sources.exports import load_exports, scan_exports
+from gatebook.sources.lines import read_headers
 from gatebook.streaming.ingest import ExportIngest
 from tests.builders import TITLE_HEADER, UPPER_HEADER, csv_line, frame, write_csv
 from tests.comparison import assert_same_rows, rows_of
+from tests.scale import rows_read
 
 LINES = "file_name STRING, line_no BIGINT, line_text STRING"
 NAMES = ("last_name", "first_name")
@@ -201,3 +204,23 @@ def test_conforming_lists_the_unreadable_times(tmp_path, command):
     write_csv(tmp_path / "in" / "a.csv", csv_line(toa="soon", appt_made="NULL", appt_end=" "))
     unreadable = command("conform", tmp_path / "table", tmp_path / "in").drop("origin")
     assert_same_rows(unreadable, [("a.csv", "toa", "soon"), ("a.csv", "appt_end", " ")])
+
+
+def test_conforming_reads_no_records_to_find_the_headers(spark, tmp_path):
+    (tmp_path / "in").mkdir()
+    for name in "abc":
+        write_csv(tmp_path / "in" / f"{name}.csv", *[csv_line(last_name="ALDER")] * 500)
+    folders, target = {"releases": str(tmp_path / "in")}, str(tmp_path / "table")
+    assert 1500 < rows_read(spark, lambda: conform_exports(spark, folders, target)) < 1520
+
+
+def test_a_header_is_the_first_filled_line_of_each_file(spark, tmp_path):
+    texts = {"nil": "", "blank": "\n \n", "late": "\n \nA\n1\n", "tab": "\t\nA\n", "two": "A\nA\n"}
+    for name, text in texts.items():
+        (tmp_path / f"{name}.csv").write_text(text)
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b"B\n1\n"))
+    headers = read_headers(spark, str(tmp_path))
+    assert_same_rows(
+        headers.selectExpr("substring_index(file_path, '/', -1)", "line"),
+        [("late.csv", "A"), ("tab.csv", "\t"), ("two.csv", "A"), ("packed.csv.gz", "B")],
+    )
