scaled_report_suite: generate each enlarged table once

Symptom: Every enlarged table was generated twice, once for the statistics and once to count its rows.
Evidence: The plan had 11 scans of the cached visits, and a second stage of 320 tasks repeated the replication only to count.
Fix: The party size histogram also keeps its count of rows in no bin, so its total is the table's length. The row count and its check come from that total. scaled_complete_key_suite shares the change.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1732 -> 1662 s, shuffle 3.36 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 3.03 GB, longest task 12 -> 12 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 7595 -> 7321 s, shuffle 18.61 -> 18.61 GB, spill 0.00 -> 0.00 GB, read 23.47 -> 16.34 GB, longest task 21 -> 20 s, peak JVM execution memory of a task 503 -> 503 MB; with hot keys, at 1 GB of input CPU 1685 -> 1554 s, shuffle 3.36 -> 3.36 GB, spill 0.00 -> 0.00 GB, read 4.26 -> 3.03 GB, longest task 10 -> 11 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -6,7 +6,7 @@ summary's figure. Columns that a statistic does not use are null.
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gatebook.analyses import distributions, rankings
@@ -32,6 +32,7 @@ REPORT_COLUMNS = (*PAIR_NAMES, "toa", "appt_start", "appt_end", "total_people")
 MULTIPLIERS = (1, 2, 5, 10, 20)
 
 _RANKINGS = {"top_visitors": VISITOR_NAMES, "top_visitees": VISITEE, "top_pairs": PAIR_NAMES}
+_NO_BIN = -1
 
 
 def suite(
@@ -40,11 +41,13 @@ def suite(
     k: int = TOP,
     bins: ChosenBins = None,
     groups: DataFrame | None = None,
+    unbinned: Sequence[str] = (),
 ) -> DataFrame:
     """The three rankings and the three histograms, from a single pass over the visits.
 
     All six are grouping sets of one aggregation, so the table is read and parsed once. ``groups``
-    lists non-null values of some columns of ``visits``, to get a suite for each of them.
+    lists non-null values of some columns of ``visits``, to get a suite for each of them. The
+    histograms named in ``unbinned`` also get an item -1, which counts the rows that are in no bin.
     """
     groups = one_row(visits.sparkSession) if groups is None else groups
     by = groups.columns
@@ -58,16 +61,18 @@ def suite(
         F.count_if("named").alias("visitors"),
     )
     keeps_nulls = F.col("statistic").isin([] if convention.complete_names else list(_RANKINGS))
-    counts = where_derived(counts, F.col("complete") | keeps_nulls).select(
+    keeps_rest = F.col("statistic").isin(list(unbinned))
+    counts = where_derived(counts, F.col("complete") | keeps_nulls | keeps_rest).select(
         *by,
         "statistic",
-        F.coalesce(*histograms).alias("bin"),
+        F.coalesce(*histograms, F.when(keeps_rest, _NO_BIN)).alias("bin"),
         *PAIR_NAMES,
         F.when(keeps_nulls, F.col("visitors")).otherwise(F.col("rows")).alias("count"),
     )
 
     # A bin is ranked too, against a row of zero that remains only if the bin is empty.
-    entrants = union_by_name([counts, _empty_bins(groups, histograms)])
+    first_bin = F.when(keeps_rest, _NO_BIN).otherwise(0)
+    entrants = union_by_name([counts, _empty_bins(groups, histograms, first_bin)])
     # Only the visitors' ranking puts the last name before the middle initial.
     visitors_last_name = F.when(F.col("statistic") == "top_visitors", F.col("last_name"))
     ties = [PAIR_NAMES[0], visitors_last_name, *PAIR_NAMES[1:]]
@@ -112,7 +117,7 @@ def scaled_suite(
     """The suite and the row count with every record repeated, once for each ``multiplier``.
 
     This shows how the statistics cope with growth. The visits are loaded once and cached. The
-    enlarged tables are generated from the cache and checked for their length, but never stored;
+    enlarged tables are generated once from the cache and checked for length, but never stored;
     they go through the suite side by side, so five sizes take no more shuffles than one.
     """
     multipliers = list(dict.fromkeys(multipliers))
@@ -122,10 +127,8 @@ def scaled_suite(
         enlarged = union_by_name(
             replicate(loaded, times).withColumn("multiplier", F.lit(times)) for times in multipliers
         )
-        lengths = sizes.join(enlarged.groupBy("multiplier").count(), "multiplier", "left")
-        lengths = lengths.fillna(0).selectExpr("*", "'row_count' AS statistic", "0 AS item")
-        result = union_by_name([suite(enlarged, convention, groups=sizes), lengths])
-        result = materialize(result, "scaled-suite")
+        result = suite(enlarged, convention, groups=sizes, unbinned=["party_size_histogram"])
+        result = materialize(_with_row_counts(result), "scaled-suite")
     counted = result.where(F.col("statistic") == "row_count").select("multiplier", "count")
     for times, length in counted.collect():
         check_row_count(f"replication by {times}", length, times * records)
@@ -144,8 +147,20 @@ def _histograms(convention: Convention, bins: ChosenBins) -> BinnedMeasures:
     return {f"{name}_histogram": measure for name, measure in measures.items()}
 
 
-def _empty_bins(groups: DataFrame, histograms: BinnedMeasures) -> DataFrame:
+def _empty_bins(groups: DataFrame, histograms: BinnedMeasures, first: Column) -> DataFrame:
     sizes = ", ".join(f"'{statistic}', {bins.count}" for statistic, (_, bins) in histograms.items())
-    return groups.selectExpr("*", f"explode(map({sizes})) AS (statistic, size)").selectExpr(
-        *groups.columns, "statistic", "explode(sequence(0, size - 1)) AS bin", "0L AS count"
+    return (
+        groups.selectExpr("*", f"explode(map({sizes})) AS (statistic, size)")
+        .withColumn("bin", F.explode(F.sequence(first, F.col("size") - 1)))
+        .selectExpr(*groups.columns, "statistic", "bin", "0L AS count")
+    )
+
+
+def _with_row_counts(report: DataFrame) -> DataFrame:
+    """Turn each item for unbinned rows into a ``row_count``, by adding its histogram's bins."""
+    is_rest = F.col("item") == _NO_BIN
+    total = F.sum("count").over(Window.partitionBy("multiplier", "statistic"))
+    row_count = {"statistic": "row_count", "item": 0, "count": total}
+    return report.withColumns(
+        {name: F.when(is_rest, value).otherwise(F.col(name)) for name, value in row_count.items()}
     )

@@ -9,6 +9,7 @@ from gatebook.operators.rows import RowCountError
 from gatebook.schema import TYPED_RECORD
 from gatebook.sources.exports import load_exports
 from tests.builders import TITLE_HEADER, csv_line, frame, write_csv
+from tests.scale import written_plans
 
 COLUMNS = ("last_name", "first_name", "middle_initial", "toa", "appt_start", "appt_end")
 COLUMNS += ("total_people", "visitee_last_name", "visitee_first_name")
@@ -136,6 +137,22 @@ def test_growth_fails_if_replication_loses_rows(spark, folder, monkeypatch):
         reports.scaled_suite(load_exports(spark, folder), [2])
 
 
+def test_growth_generates_each_enlarged_table_once(spark, folder):
+    with written_plans() as plans:
+        jobs.growth_experiment(spark, folder, [1, 2, 3])
+    assert "".join(plans).count("InMemoryTableScan") == 3
+
+
+@pytest.mark.parametrize("sizes", [[], [3, 3], [None, None, -1, 0, 200, 201]])
+def test_growth_counts_the_rows_that_are_in_no_bin(spark, sizes):
+    visits = frame(spark, TYPED_RECORD, [{"total_people": size} for size in sizes])
+    rows = reports.scaled_suite(visits, [1, 3]).collect()
+    lengths = [(row.multiplier, row.item, row[-1]) for row in rows if row.statistic == "row_count"]
+    assert sorted(lengths) == [(1, 0, len(sizes)), (3, 0, 3 * len(sizes))]
+    items = [row.item for row in rows if row.statistic == "party_size_histogram"]
+    assert sorted(items) == sorted([*range(49)] * 2)
+
+
 def test_command_line_prints_previews_and_the_report(spark, folder, capsys):
     main(["report", folder, "--top", "1", "--visitee", "STONE"])
     printed = capsys.readouterr().out
